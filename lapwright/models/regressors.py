@@ -1,0 +1,41 @@
+"""The three baseline regressors, as MLlib estimators."""
+
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+from lapwright.schemas import LAP_TIME
+
+SEED = 42
+TREES = 100
+FOREST_DEPTH = 10
+
+# MLlib tries splits between quantiles of an input. Its default of 32 is too coarse for recent lap times.
+SPLIT_CANDIDATES = 64
+
+
+def linear_regression() -> LinearRegression:
+    """Least squares with an intercept, solved from one pass over the rows while the inputs are few.
+
+    The inputs are linearly dependent, and a vanishing ridge penalty picks one of the equally good fits.
+    """
+    return LinearRegression(labelCol=LAP_TIME, regParam=1e-6, elasticNetParam=0.0, maxIter=1000, tol=1e-9)
+
+
+def random_forest(trees: int = TREES, max_depth: int = FOREST_DEPTH) -> RandomForestRegressor:
+    """Trees on bootstrap samples, with every input eligible at every split.
+
+    A fully grown tree has a leaf per lap, so the model would be as large as the data. ``max_depth`` bounds
+    it instead; MLlib allows up to 30.
+    """
+    return RandomForestRegressor(
+        labelCol=LAP_TIME,
+        numTrees=trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="all",
+        maxBins=SPLIT_CANDIDATES,
+        seed=SEED,
+    )
+
+
+def gradient_boosting(trees: int = TREES) -> GBTRegressor:
+    """Trees of depth 3 on squared loss at a rate of 0.1, each from every row and input."""
+    return GBTRegressor(labelCol=LAP_TIME, maxIter=trees, maxDepth=3, stepSize=0.1, maxBins=SPLIT_CANDIDATES, seed=SEED)
