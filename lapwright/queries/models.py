@@ -112,10 +112,10 @@ def _model_data(spark: SparkSession, data_dir: str) -> ModelData:
 
 def _predict_all(spark: SparkSession, data_dir: str, regressor: Estimator) -> DataFrame:
     data = _model_data(spark, data_dir)
-    return LapTimeModel.fit(data, regressor).score(data.rows).select(*_MODEL_ROW, "prediction")
+    return data.encode().fit(regressor).score(data.rows).select(*_MODEL_ROW, "prediction")
 
 
 def _boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _model_data(spark, data_dir)
-    model = LapTimeModel.fit(data, regressors.gradient_boosting())
+    model = data.encode().fit(regressors.gradient_boosting())
     return model.score(data.test).select(*evaluation.SCORED_COLUMNS)

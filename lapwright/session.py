@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Race files are small. The default cost of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job has a few hundred distinct generated classes. The default of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -40,6 +40,15 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, {"compression": "none", "parquet.enable.dictionary": "false"})
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of rows that must keep their partitions, with a reliable checkpoint."""
+    spark = rows.sparkSession
+    folder = _shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside a block when it ends. Nothing may read them afterwards."""
