@@ -15,15 +15,18 @@ from lapwright.session import run_together
 from lapwright.sources.scratch import stage_lookup
 
 
-def add_features(enriched: DataFrame, valid_only: bool = True, learn_from: Column | None = None) -> DataFrame:
-    """Add all features to a stored table of enriched laps.
+def add_features(
+    enriched: DataFrame, valid_only: bool = True, learn_from: Column | None = None, gathered: Sequences | None = None
+) -> DataFrame:
+    """Add all features to enriched laps.
 
     With ``valid_only``, other rows keep null features and affect no lap. Without it, or without the
     ``valid_lap`` column, every row counts. ``learn_from`` selects the laps that give the compound lives
     and the mean circuit length, so that a test season can be kept out of them.
 
     A few narrow scans give the lookups. The laps themselves are shuffled once, into ranges of race and
-    driver, which serve both windows and a later sort by race, driver and lap.
+    driver, which serve both windows and a later sort by race, driver and lap. Laps that their ``gathered``
+    sequences have brought together already aren't shuffled again.
     """
     kept = [name for name in enriched.columns if name not in FEATURES.names]
     counted = F.col("valid_lap").eqNullSafe(True) if valid_only and "valid_lap" in kept else F.lit(True)
@@ -34,13 +37,13 @@ def add_features(enriched: DataFrame, valid_only: bool = True, learn_from: Colum
         laps.sparkSession,
         lambda: stage_lookup(race_lengths(basis)),
         lambda: stage_lookup(compound_lives(learning).drop("stints")),
-        lambda: Sequences.measure(laps, SEQUENCE_KEYS),
+        lambda: gathered or Sequences.measure(laps, SEQUENCE_KEYS),
     )
     sequences = sequences.divided_by("_counted")
     featured = (
         laps.join(lengths, "race_id", "left")
         .join(lives, "compound", "left")
-        .transform(sequences.gather, in_key_order=True)
+        .transform(sequences.gather, in_key_order=gathered is None)
         .transform(add_pace_features, sequences, place="_place")
         .transform(add_degradation, sequences, order=[*sequence_order(laps), "_place"])
         .transform(add_race_features)

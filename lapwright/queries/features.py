@@ -13,6 +13,7 @@ from lapwright.features.temperature import add_temperature_features, temperature
 from lapwright.features.tires import add_degradation, add_tire_life_features, compound_lives, stint_summaries
 from lapwright.limits import TEST_SEASON
 from lapwright.operators.circuits import with_circuit_attributes
+from lapwright.operators.cleaning import clean_laps
 from lapwright.plans.features import build_features
 from lapwright.queries.inputs import featured_laps, store_enriched, valid_master_laps, valid_sequences
 from lapwright.schemas import LAP_KEY, LAP_TIME
@@ -42,7 +43,7 @@ def features_from_past_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featured_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every featured column, to see what costs the models their rows."""
-    return null_profile(featured_laps(spark, data_dir))
+    return null_profile(featured_laps(spark, data_dir, clean_laps))
 
 
 def race_progress_features(spark: SparkSession, data_dir: str) -> DataFrame:

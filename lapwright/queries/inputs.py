@@ -1,5 +1,7 @@
 """The stages that queries start from, built from a folder of source tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.features.pace import SEQUENCE_KEYS
@@ -10,7 +12,7 @@ from lapwright.operators.sequences import Sequences
 from lapwright.plans.features import build_features
 from lapwright.plans.modelling import train_boosted_model
 from lapwright.sources.named_files import write_files
-from lapwright.sources.scratch import scratch_path, stage
+from lapwright.sources.scratch import scratch_path
 from lapwright.sources.tables import read_source, write_table
 
 
@@ -41,9 +43,12 @@ def enriched_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_circuit_attributes(master_laps(spark, data_dir), read_source(spark, data_dir, "circuits"))
 
 
-def featured_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched laps with all features, for a query that passes over them once."""
-    return add_features(stage(enriched_laps(spark, data_dir)))
+def featured_laps(spark: SparkSession, data_dir: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The laps that ``clean`` keeps, with all features, from one shuffle and without storing a stage."""
+    raw = raw_laps(spark, data_dir)
+    sequences = Sequences.measure(raw, SEQUENCE_KEYS)
+    enriched = with_circuit_attributes(clean(sequences.gather(raw)), read_source(spark, data_dir, "circuits"))
+    return add_features(enriched, gathered=sequences)
 
 
 def store_master(spark: SparkSession, data_dir: str) -> str:

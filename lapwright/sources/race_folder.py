@@ -154,16 +154,19 @@ def with_unscanned_lines(lines: DataFrame, folder: str, sizes: dict[str, int]) -
 
 
 def _records_of(lines: DataFrame) -> DataFrame:
-    record = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.where(~F.col("line").isin("", "\r")).select("file_name", "position", record.alias("record"))
+    """Lines without their carriage return. An empty one keeps only its file name."""
+    return lines.selectExpr(
+        "file_name",
+        r"IF(line IN ('', '\r'), NULL, position) AS position",
+        r"IF(line IN ('', '\r'), NULL, IF(endswith(line, '\r'), left(line, length(line) - 1), line)) AS record",
+    )
 
 
 def _manifest(lines: DataFrame, names: DataFrame) -> DataFrame:
     record = F.col("record")
-    named = lines.select("file_name").distinct().unionByName(names)
     files = (
         _records_of(lines)
-        .unionByName(named, allowMissingColumns=True)
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.min("position").alias("header_position"),

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lapwright.features.table import add_features
 from lapwright.functions.sorting import ascending
 from lapwright.queries import extraction, features, inputs, validation
 from lapwright.schemas import LAP_KEY
@@ -14,7 +15,8 @@ from tests.support import physical_plan
 
 
 def test_the_sorted_featured_table_shuffles_its_laps_once_and_stays_in_the_jvm(spark, odd_dir):
-    plan = physical_plan(inputs.featured_laps(spark, odd_dir).orderBy(*ascending(*LAP_KEY)))
+    enriched = spark.read.parquet(inputs.store_enriched(spark, odd_dir))
+    plan = physical_plan(add_features(enriched).orderBy(*ascending(*LAP_KEY)))
     assert plan.count("Exchange rangepartitioning") == 1
     assert not any(step in plan for step in ("hashpartitioning", "Python", "NestedLoop", "Cartesian"))
 
