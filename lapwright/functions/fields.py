@@ -55,13 +55,9 @@ def parse_integer(name: str) -> Column:
 
 def parse_duration(name: str) -> Column:
     """Milliseconds, rounded down, of a duration such as ``0 days 01:02:03.456000``."""
-    clock = f"ltrim('+', substring_index({name}, ' ', -1))"
-    milliseconds = f"""try_cast(
-        CAST(substring_index({name}, ' ', 1) AS DECIMAL(12)) * {_DAY_MS}
-        + int(substr({clock}, 1, 2)) * 3600000
-        + int(substr({clock}, 4, 2)) * 60000
-        + int(substr({clock}, 7, 2)) * 1000
-        + int(rpad(substr({clock}, 10, 3), 3, '0')) AS BIGINT)"""
+    total = f"""CAST(part[0] AS DECIMAL(12)) * {_DAY_MS} + int(part[1]) * 3600000 + int(part[2]) * 60000
+        + int(part[3]) * 1000 + int(rpad(part[4], 3, '0'))"""
+    milliseconds = f"transform(array(split({name} || '.', ' days |:|[.]')), part -> try_cast({total} AS BIGINT))[0]"
     return F.when(F.col(name).rlike(_DURATION), F.expr(milliseconds))
 
 

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A job has a few hundred distinct generated classes. The default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Whole-stage code for the wide tables is too large for the JIT, and scans them ten times slower.
+    "spark.sql.codegen.maxFields": "24",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -23,6 +23,8 @@ UNREADABLE, EMPTY, MISSING_COLUMNS, ADMITTED = "unreadable", "empty", "missing_c
 
 # Recursive lookup keeps Spark from taking a subfolder for a partition; its files are filtered out unread.
 SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "lineSep": "\n"}
+_BYTES_PER_TASK = 32 * 2**20
+_FILES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class RaceFiles:
     def read(cls, spark: SparkSession, folder: str) -> "RaceFiles":
         """Read the files directly in a folder whose names end in ``.csv``."""
         sizes = list_race_files(spark, folder)
-        lines = number_lines(scanned_lines(spark.read.options(**SCAN_OPTIONS).text(folder), folder))
+        lines = number_lines(scanned_lines(spark.read.options(**SCAN_OPTIONS).text(folder), folder), sizes)
         names = name_table(spark, "file_name", sizes)
         return cls.from_lines(with_unscanned_lines(lines, folder, sizes), names)
 
@@ -136,10 +138,15 @@ def scanned_lines(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly scanned lines a ``position`` that sorts them as they stand in their file."""
+def number_lines(lines: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Give freshly scanned lines a ``position`` that sorts them as they stand in their file.
+
+    Tasks are merged by the listed ``sizes``, so that thousands of tiny files become a few staged ones.
+    """
+    by_size = sum(sizes.values()) // _BYTES_PER_TASK + len(sizes) // _FILES_PER_TASK
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, by_size)
     position = F.struct("split_start", F.monotonically_increasing_id().alias("line_id"))
-    return lines.select("file_name", position.alias("position"), "line")
+    return lines.select("file_name", position.alias("position"), "line").coalesce(tasks)
 
 
 def with_unscanned_lines(lines: DataFrame, folder: str, sizes: dict[str, int]) -> DataFrame:

@@ -9,7 +9,7 @@ from lapwright.functions.numeric import flag
 from lapwright.limits import LAP_TIME_SECONDS
 from lapwright.operators.cleaning import without_nan
 from lapwright.operators.sequences import Sequences
-from lapwright.schemas import LAP_TIME
+from lapwright.schemas import LAP_TIME, PACE_FEATURES
 from lapwright.sources.scratch import stage, stage_lookup
 from lapwright.streaming.batch_table import BatchTable
 from lapwright.streaming.feed import lap_seconds
@@ -42,21 +42,24 @@ class LivePaceFeatures(UpdatedTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         laps = stage_lookup(batch)
-        if batch_id == 0:
-            changed = _with_pace(laps)
-        else:
-            known = stage(self.features.matching(laps.select(*_SEQUENCE), batch_id - 1))
-            changed = _with_pace(laps.union(known.select(*_LAP))).subtract(known)
-        self.features.write(changed, batch_id)
+        if batch_id > 0:
+            known = self.features.matching(laps.select(*_SEQUENCE), batch_id - 1)
+            laps = stage(known.withColumn("is_known", F.lit(True))).unionByName(laps, allowMissingColumns=True)
+        self.features.write(_changed_pace(laps), batch_id)
 
     def read(self) -> DataFrame:
         return self.features.read()
 
 
-def _with_pace(laps: DataFrame) -> DataFrame:
+def _changed_pace(laps: DataFrame) -> DataFrame:
+    """The features of the laps that are new or, if ``is_known``, came with other features."""
     sequences = Sequences.measure(laps, _SEQUENCE)
-    timed = sequences.gather(laps).distinct().withColumn(LAP_TIME, lap_seconds())
-    return add_pace_features(timed, sequences, _LAP_ORDER).drop(LAP_TIME)
+    stored = F.lit(None)
+    if "is_known" in laps.columns:
+        stored = F.when(F.max("is_known"), F.array(*map(F.max, PACE_FEATURES.names)))
+    distinct = sequences.gather(laps).groupBy(*_LAP).agg(stored.alias("stored"))
+    paced = add_pace_features(distinct.withColumn(LAP_TIME, lap_seconds()), sequences, _LAP_ORDER)
+    return paced.where(~F.array(*PACE_FEATURES.names).eqNullSafe(F.col("stored"))).drop("stored", LAP_TIME)
 
 
 class LiveStints(UpdatedTable):

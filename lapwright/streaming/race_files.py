@@ -53,7 +53,7 @@ class LiveMaster(UpdatedTable):
         """The batch's files, and those new in the inbox that a stream never shows, such as empty ones."""
         sizes = race_folder.list_race_files(self.spark, self.inbox)
         unseen = {name: size for name, size in sizes.items() if size <= len(BOM_UTF8) or not is_scanned(name)}
-        lines = race_folder.with_unscanned_lines(race_folder.number_lines(batch), self.inbox, unseen)
+        lines = race_folder.with_unscanned_lines(race_folder.number_lines(batch, sizes), self.inbox, unseen)
         names = name_table(self.spark, "file_name", unseen)
         if batch_id > 0 and unseen:
             taken = stage(self.table("files").matching(names, batch_id - 1).select("file_name"))
