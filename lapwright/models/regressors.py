@@ -8,8 +8,8 @@ SEED = 42
 TREES = 100
 FOREST_DEPTH = 10
 
-# MLlib tries splits between quantiles of an input. Its default of 32 is too coarse for recent lap times.
-SPLIT_CANDIDATES = 64
+# MLlib tries splits between quantiles of an input. Shallow trees can afford twice its default number.
+BOOSTING_BINS = 64
 
 
 def linear_regression() -> LinearRegression:
@@ -27,15 +27,10 @@ def random_forest(trees: int = TREES, max_depth: int = FOREST_DEPTH) -> RandomFo
     it instead; MLlib allows up to 30.
     """
     return RandomForestRegressor(
-        labelCol=LAP_TIME,
-        numTrees=trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="all",
-        maxBins=SPLIT_CANDIDATES,
-        seed=SEED,
+        labelCol=LAP_TIME, numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=SEED
     )
 
 
 def gradient_boosting(trees: int = TREES) -> GBTRegressor:
     """Trees of depth 3 on squared loss at a rate of 0.1, each from every row and input."""
-    return GBTRegressor(labelCol=LAP_TIME, maxIter=trees, maxDepth=3, stepSize=0.1, maxBins=SPLIT_CANDIDATES, seed=SEED)
+    return GBTRegressor(labelCol=LAP_TIME, maxIter=trees, maxDepth=3, stepSize=0.1, maxBins=BOOSTING_BINS, seed=SEED)

@@ -96,10 +96,13 @@ def _across_slices(
         (F.sum("subtotal").over(group.orderBy(SLICE)) - F.col("subtotal")).alias("before"),
         F.sum("subtotal").over(group).alias("total"),
     )
-    inside = inside_slice(Window.partitionBy("_piece").orderBy(*order))
+    inside = inside_slice(Window.partitionBy(SLICE, *keys).orderBy(*order))
+    # Slices are of even size already. Hashing them would give some tasks several and others none.
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         sliced.select("*", piece)
         .join(stage_lookup(offsets), "_piece")
+        .repartitionById(tasks, SLICE)
         .withColumn("before", F.col("before") + inside)
         .drop("_piece", SLICE)
     )

@@ -144,7 +144,7 @@ def number_lines(lines: DataFrame, sizes: dict[str, int]) -> DataFrame:
     Tasks are merged by the listed ``sizes``, so that thousands of tiny files become a few staged ones.
     """
     by_size = sum(sizes.values()) // _BYTES_PER_TASK + len(sizes) // _FILES_PER_TASK
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, by_size)
+    tasks = max(2 * lines.sparkSession.sparkContext.defaultParallelism, by_size)
     position = F.struct("split_start", F.monotonically_increasing_id().alias("line_id"))
     return lines.select("file_name", position.alias("position"), "line").coalesce(tasks)
 
