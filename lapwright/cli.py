@@ -5,15 +5,24 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.limits import SEASONS, TEST_SEASON
 from lapwright.models.regressors import FOREST_DEPTH, TREES
 from lapwright.plans import cleaning, end_to_end, extraction, features, modelling, reports, validation
+from lapwright.schemas import FEATURED_LAPS, RAW_LAPS, SESSION_LAPS, WEATHER_SAMPLES
 from lapwright.session import session_builder
 from lapwright.sources.paths import require_apart
 from lapwright.sources.scratch import scratch_scope
 from lapwright.sources.tables import Feed, read_table
+from lapwright.streaming.features import LivePaceFeatures, LiveStints
+from lapwright.streaming.feed import LiveCleaningCounts, LiveCleanLaps
+from lapwright.streaming.live_table import LiveTable
+from lapwright.streaming.race_files import LiveMaster
+from lapwright.streaming.scoring import LiveScores
+from lapwright.streaming.sources import landing_stream
+from lapwright.streaming.validation import LiveIssues
+from lapwright.streaming.weather import LiveWeatherMatches, laps_and_samples
 
 _REPORTS = {
     "overview": reports.OVERVIEW,
@@ -23,10 +32,19 @@ _REPORTS = {
     "tracks": reports.TRACKS,
     "feature-selection": reports.FEATURE_SELECTION,
 }
+_LIVE_TABLES = {
+    "clean-laps": (LiveCleanLaps, SESSION_LAPS),
+    "cleaning-counts": (LiveCleaningCounts, SESSION_LAPS),
+    "pace": (LivePaceFeatures, SESSION_LAPS),
+    "stints": (LiveStints, SESSION_LAPS),
+    "issues": (LiveIssues, RAW_LAPS),
+}
 
 # Arguments are named like the parameters of the jobs. Those not listed here are plain paths.
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "report": {"choices": _REPORTS},
+    "table": {"choices": _LIVE_TABLES},
+    "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--years": {"type": int, "nargs": "+", "default": SEASONS, "help": "seasons to extract"},
     "--valid-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "leave invalid laps out"},
     "--learn-before": {"type": int, "help": "learn compound lives and mean length from before this season"},
@@ -69,6 +87,36 @@ def _report(spark: SparkSession, report: str, master_path: str, output_dir: str)
     reports.publish_report(spark, _REPORTS[report], master_path, output_dir)
 
 
+def _follow(spark: SparkSession, table: str, landing_dir: str, table_dir: str, once: bool) -> None:
+    """Keep a live table current from the Parquet files of laps that land in a folder."""
+    kind, schema = _LIVE_TABLES[table]
+    _keep_current(kind(spark, table_dir), landing_stream(spark, landing_dir, schema), once)
+
+
+def _follow_weather(spark: SparkSession, laps_dir: str, samples_dir: str, table_dir: str, once: bool) -> None:
+    """Match landing laps to landing weather samples."""
+    laps, samples = landing_stream(spark, laps_dir, SESSION_LAPS), landing_stream(spark, samples_dir, WEATHER_SAMPLES)
+    _keep_current(LiveWeatherMatches(spark, table_dir), laps_and_samples(laps, samples), once)
+
+
+def _follow_files(spark: SparkSession, folder: str, table_dir: str, once: bool) -> None:
+    """Clean race files into a master table as they arrive in a folder."""
+    live = LiveMaster(spark, table_dir, folder)
+    _keep_current(live, live.arrivals(), once)
+
+
+def _follow_scores(spark: SparkSession, landing_dir: str, model_path: str, table_dir: str, once: bool) -> None:
+    """Score landing featured laps with a saved model."""
+    _keep_current(LiveScores(spark, table_dir, model_path), landing_stream(spark, landing_dir, FEATURED_LAPS), once)
+
+
+def _keep_current(live: LiveTable, stream: DataFrame, once: bool) -> None:
+    if once:
+        live.catch_up(stream)
+    else:
+        live.start(stream).awaitTermination()
+
+
 _JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "extract": (_extract, "feed_dir store_dir --years"),
     "validate-store": (_validate_store, "raw_path report_dir"),
@@ -90,6 +138,10 @@ _JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "ablate": (modelling.run_ablation, "featured_path output_dir --test-season --trees"),
     "analyse": (modelling.analyse_model, "featured_path model_path output_dir --test-season"),
     "score": (modelling.score_featured_table, "featured_path model_path output_path --season"),
+    "follow": (_follow, "table landing_dir table_dir --once"),
+    "follow-weather": (_follow_weather, "laps_dir samples_dir table_dir --once"),
+    "follow-files": (_follow_files, "folder table_dir --once"),
+    "follow-scores": (_follow_scores, "landing_dir model_path table_dir --once"),
 }
 
 

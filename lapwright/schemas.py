@@ -24,11 +24,6 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
-def subset(whole: StructType, *names: str) -> StructType:
-    """The named columns of a schema."""
-    return StructType([whole[name] for name in names])
-
-
 RACE_CALENDAR = schema(
     session_id=INTEGER, series=TEXT, race_year=INTEGER, round_number=INTEGER, event_name=TEXT, venue=TEXT
 )

@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Whole-stage code for the wide tables is too large for the JIT, and scans them ten times slower.
     "spark.sql.codegen.maxFields": "24",
+    # The live tables remember every lap that they have seen, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

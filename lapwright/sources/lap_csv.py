@@ -29,7 +29,7 @@ def write_lap_csv(laps: DataFrame, path: str, table: StructType, by: str, keep_o
     Everything at the path is replaced, or with ``keep_others`` only the data sets being written.
     """
     rows = arrange_in_folders(laps, by).select(FOLDER, *csv_columns(table))
-    write_folders(rows.write.format("csv").options(**CSV_OPTIONS), path, keep_others)
+    write_folders(laps.sparkSession, rows.write.format("csv").options(**CSV_OPTIONS), path, keep_others)
 
 
 def read_lap_csv(spark: SparkSession, path: str, table: StructType) -> DataFrame:

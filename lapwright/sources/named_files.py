@@ -33,13 +33,6 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
 
-def list_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly in a folder; none if it doesn't exist."""
-    files, root = _locate(qualified(spark, folder))
-    entries = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-
-
 def write_files(texts: DataFrame, folder: str) -> None:
     """Write each row's ``file_text``, unchanged and as UTF-8, to its ``file_name`` within a folder.
 

@@ -1,8 +1,13 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads from."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark and the jobs leave in an output folder: parts, markers, race folders, reports and model stages.
+_OUTPUT_ENTRY = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|race=.*|each|metadata|stages")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds a path, and the path as that file system takes it."""
@@ -22,6 +27,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names directly in a folder, a file's own name, or nothing if the path doesn't exist."""
+    files, location = hadoop_path(spark, path)
+    if not files.exists(location):
+        return []
+    hadoop = spark._jvm.org.apache.hadoop
+    # One string crosses from the JVM far faster than thousands of objects.
+    joined = hadoop.util.StringUtils.join("\0", hadoop.fs.FileUtil.stat2Paths(files.listStatus(location)))
+    return [entry.rsplit("/", 1)[-1] for entry in joined.split("\0") if entry]
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return an output path, unless overwriting it would destroy anything but an earlier output."""
+    foreign = [name for name in entries(spark, path) if not _OUTPUT_ENTRY.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"Refusing to overwrite {path}: {foreign[0]} is not the output of a job")
+    return path
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that names the input if it isn't there."""
     if not exists(spark, path):

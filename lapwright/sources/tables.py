@@ -13,7 +13,7 @@ from lapwright.functions.fields import parse_field
 from lapwright.functions.sorting import ascending
 from lapwright.schemas import CSV_HEADERS, FEATURED_LAPS, SOURCE_TABLES
 from lapwright.sources.lap_csv import CSV_OPTIONS, csv_columns
-from lapwright.sources.paths import require
+from lapwright.sources.paths import replaceable, require
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -64,6 +64,7 @@ def read_circuits(spark: SparkSession, path: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Overwrite a table and return it as read back. With ``order``, its part files follow that order."""
     spark = rows.sparkSession
+    path = replaceable(spark, path)
     if order:
         rows = rows.orderBy(*ascending(*order))
     if _is_csv(path):

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lapwright.operators.cleaning import clean_and_count, cleaning_reports
-from lapwright.schemas import MASTER_LAPS
+from lapwright.schemas import MASTER_LAPS, TEXT, schema
 from lapwright.session import run_together
 from lapwright.sources import race_folder
 from lapwright.sources.literal import name_table
@@ -39,7 +39,10 @@ class LiveMaster(UpdatedTable):
         )
 
     def read(self) -> DataFrame:
-        return self.table("master").read()
+        try:
+            return self.table("master").read()
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], schema(schema(file_name=TEXT), MASTER_LAPS))
 
     def reports(self) -> DataFrame:
         """The cleaning report of each admitted file."""
