@@ -32,9 +32,10 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     files, location = hadoop_path(spark, path)
     if not files.exists(location):
         return []
-    hadoop = spark._jvm.org.apache.hadoop
+    apache = spark._jvm.org.apache
+    listed = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
     # One string crosses from the JVM far faster than thousands of objects.
-    joined = hadoop.util.StringUtils.join("\0", hadoop.fs.FileUtil.stat2Paths(files.listStatus(location)))
+    joined = apache.commons.lang3.StringUtils.joinWith("\0", listed)
     return [entry.rsplit("/", 1)[-1] for entry in joined.split("\0") if entry]
 
 
