@@ -1,12 +1,10 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads from."""
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What Spark and the jobs leave in an output folder: parts, markers, race folders, reports and model stages.
-_OUTPUT_ENTRY = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*|race=.*|each|metadata|stages")
+_OUTPUT_ENTRIES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,race=*,each,metadata,stages}"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -27,23 +25,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def entries(spark: SparkSession, path: str) -> list[str]:
-    """The names directly in a folder, a file's own name, or nothing if the path doesn't exist."""
-    files, location = hadoop_path(spark, path)
-    if not files.exists(location):
-        return []
-    apache = spark._jvm.org.apache
-    listed = apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
-    # One string crosses from the JVM far faster than thousands of objects.
-    joined = apache.commons.lang3.StringUtils.joinWith("\0", listed)
-    return [entry.rsplit("/", 1)[-1] for entry in joined.split("\0") if entry]
+def last_complete_folder(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the folders that match a glob pattern and that Spark finished writing."""
+    files, location = hadoop_path(spark, pattern)
+    folders = (status.getPath() for status in reversed(files.globStatus(location) or []))
+    return next((each.getName() for each in folders if exists(spark, f"{each.toString()}/_SUCCESS")), None)
 
 
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return an output path, unless overwriting it would destroy anything but an earlier output."""
-    foreign = [name for name in entries(spark, path) if not _OUTPUT_ENTRY.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"Refusing to overwrite {path}: {foreign[0]} is not the output of a job")
+    files, location = hadoop_path(spark, path)
+    if files.exists(location):
+        outputs = files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_ENTRIES))
+        if len(outputs) < len(files.listStatus(location)):
+            raise FileExistsError(f"Refusing to overwrite {path}, which holds files that no job wrote")
     return path
 
 
