@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.limits import LAP_TIME_SECONDS
-from lapwright.schemas import LAP_TIME, NUMBER
+from lapwright.schemas import INTEGER, LAP_TIME, NUMBER, schema
 
 # Why a lap is excluded, by the name under which reports count that reason.
 EXCLUSION_REASONS = {
@@ -14,6 +14,10 @@ EXCLUSION_REASONS = {
     "short_laps": "Unrealistically Short Lap",
     "long_laps": "Red Flag / Extremely Long Lap",
 }
+FAULT_COUNTS = schema(**dict.fromkeys(EXCLUSION_REASONS, INTEGER))
+CLEANING_REPORT = schema(
+    schema(rows_read=INTEGER, duplicates=INTEGER), FAULT_COUNTS, rows_removed=INTEGER, rows_kept=INTEGER
+)
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Lap tables as CSV in the standard file format, with one data set per race or per source file."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lapwright.functions.fields import format_field, parse_duration

@@ -9,9 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
-    """A table of the given rows, with its columns declared as in SQL."""
-    declared = to_arrow_schema(StructType.fromDDL(columns))
+def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: StructType | str) -> DataFrame:
+    """A table of the given rows, with its columns declared as a schema or in SQL."""
+    declared = to_arrow_schema(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), declared))
 
 

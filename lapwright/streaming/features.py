@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lapwright.features.pace import add_pace_features
 from lapwright.features.tires import OLD_TIRE_AGE, SLOPE_LAPS, wear_slope
@@ -9,9 +10,9 @@ from lapwright.functions.numeric import flag
 from lapwright.limits import LAP_TIME_SECONDS
 from lapwright.operators.cleaning import without_nan
 from lapwright.operators.sequences import Sequences
-from lapwright.schemas import LAP_TIME, PACE_FEATURES
-from lapwright.sources.scratch import stage, stage_lookup
-from lapwright.streaming.batch_table import BatchTable
+from lapwright.schemas import INTEGER, LAP_TIME, NUMBER, PACE_FEATURES, SESSION_LAPS, schema, subset
+from lapwright.sources.scratch import stage
+from lapwright.streaming.batch_table import BatchTable, Touched
 from lapwright.streaming.feed import lap_seconds
 from lapwright.streaming.live_table import UpdatedTable
 
@@ -20,6 +21,14 @@ _LAP_ORDER = ("lap_number", "lap_time_ms")
 _LAP = (*_SEQUENCE, *_LAP_ORDER)
 _STINT = (*_SEQUENCE, "stint")
 _STINT_ORDER = (*_LAP_ORDER, "tire_age")
+_STINT_STATE = schema(
+    subset(SESSION_LAPS, *_STINT),
+    laps=INTEGER,
+    last_lap=NUMBER,
+    tire_age=NUMBER,
+    degradation_slope=NUMBER,
+    recent=ArrayType(schema(subset(SESSION_LAPS, *_LAP_ORDER), tire_age=NUMBER)),
+)
 
 
 def _usable_laps(stream: DataFrame) -> DataFrame:
@@ -35,33 +44,24 @@ class LivePaceFeatures(UpdatedTable):
 
     @property
     def features(self) -> BatchTable:
-        return self.table("features", *_LAP)
+        return self.table("features", schema(subset(SESSION_LAPS, *_LAP), PACE_FEATURES), *_LAP)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _usable_laps(stream).select(*_LAP)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        laps = stage_lookup(batch)
-        if batch_id > 0:
-            known = self.features.matching(laps.select(*_SEQUENCE), batch_id - 1)
-            laps = stage(known.withColumn("is_known", F.lit(True))).unionByName(laps, allowMissingColumns=True)
-        self.features.write(_changed_pace(laps), batch_id)
+        known = self.features.after(batch_id - 1, Touched.by(batch, *_SEQUENCE)).withColumn("is_known", F.lit(True))
+        laps = stage(known.unionByName(batch, allowMissingColumns=True))
+        sequences = Sequences.measure(laps, _SEQUENCE)
+        stored = F.when(F.max("is_known"), F.array(*map(F.max, PACE_FEATURES.names))).alias("stored")
+        distinct = sequences.gather(laps).groupBy(*_LAP).agg(stored).withColumn(LAP_TIME, lap_seconds())
+        paced = add_pace_features(distinct, sequences, _LAP_ORDER)
+        self.features.write(paced.where(~F.array(*PACE_FEATURES.names).eqNullSafe(F.col("stored"))), batch_id)
 
     def read(self) -> DataFrame:
         return self.features.read()
 
 
-def _changed_pace(laps: DataFrame) -> DataFrame:
-    """The features of the laps that are new or, if ``is_known``, came with other features."""
-    sequences = Sequences.measure(laps, _SEQUENCE)
-    stored = F.lit(None)
-    if "is_known" in laps.columns:
-        stored = F.when(F.max("is_known"), F.array(*map(F.max, PACE_FEATURES.names)))
-    distinct = sequences.gather(laps).groupBy(*_LAP).agg(stored.alias("stored"))
-    paced = add_pace_features(distinct.withColumn(LAP_TIME, lap_seconds()), sequences, _LAP_ORDER)
-    return paced.where(~F.array(*PACE_FEATURES.names).eqNullSafe(F.col("stored"))).drop("stored", LAP_TIME)
-
-
 class LiveStints(UpdatedTable):
     """One row per stint with its tyre age and latest rate of wear.
 
@@ -71,7 +71,7 @@ class LiveStints(UpdatedTable):
 
     @property
     def stints(self) -> BatchTable:
-        return self.table("stints", *_STINT)
+        return self.table("stints", _STINT_STATE, *_STINT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         laps = _usable_laps(stream).dropna(subset="stint").withColumnRenamed("tyre_life", "tire_age")
@@ -79,10 +79,10 @@ class LiveStints(UpdatedTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lap = F.struct(*_STINT_ORDER)
-        parts = stage_lookup(batch).select(*_STINT, F.lit(1).alias("laps"), "tire_age", F.array(lap).alias("recent"))
-        if batch_id > 0:
-            known = self.stints.matching(parts.select(*_STINT), batch_id - 1)
-            parts = parts.union(known.select(*parts.columns))
+        # The state store must see the batch only once.
+        new = stage(batch).select(*_STINT, F.lit(1).alias("laps"), "tire_age", F.array(lap).alias("recent"))
+        known = self.stints.after(batch_id - 1, Touched.by(new, *_STINT))
+        parts = known.select(*new.columns).union(new)
         totals = parts.groupBy(*_STINT).agg(F.sum("laps").alias("laps"), F.max("tire_age").alias("tire_age"))
         backwards = Window.partitionBy(*_STINT).orderBy(*map(F.desc_nulls_first, _STINT_ORDER))
         latest = (

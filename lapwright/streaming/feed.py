@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.operators.cleaning import fault_counts, flag_laps, time_fault, without_nan
+from lapwright.operators.cleaning import FAULT_COUNTS, fault_counts, flag_laps, time_fault, without_nan
+from lapwright.schemas import INTEGER, NUMBER, TIMESTAMP, schema
 from lapwright.streaming.batch_table import BatchTable
 from lapwright.streaming.live_table import AppendedTable, UpdatedTable
 
 MONITORING_PERIOD = "10 minutes"
+_COUNTS = schema(
+    schema(session_id=INTEGER, period_start=TIMESTAMP, rows_read=INTEGER),
+    FAULT_COUNTS,
+    valid_laps=INTEGER,
+    mean_lap_time=NUMBER,
+)
 
 
 def lap_seconds() -> Column:
@@ -28,7 +35,7 @@ class LiveCleaningCounts(UpdatedTable):
 
     @property
     def counts(self) -> BatchTable:
-        return self.table("counts", "session_id", "period_start")
+        return self.table("counts", _COUNTS, "session_id", "period_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         fault = time_fault(lap_seconds())

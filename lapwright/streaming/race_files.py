@@ -5,16 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lapwright.operators.cleaning import clean_and_count, cleaning_reports
-from lapwright.schemas import MASTER_LAPS, TEXT, schema
+from lapwright.operators.cleaning import CLEANING_REPORT, clean_and_count, cleaning_reports
+from lapwright.schemas import INTEGER, MASTER_LAPS, TEXT, schema
 from lapwright.session import run_together
 from lapwright.sources import race_folder
 from lapwright.sources.literal import name_table
 from lapwright.sources.race_folder import ADMITTED, RaceFiles, is_scanned
-from lapwright.sources.scratch import stage
+from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.streaming.batch_table import BatchTable
 from lapwright.streaming.live_table import UpdatedTable
 from lapwright.streaming.sources import ANY_FILE_AGE
 
+_FILE = schema(file_name=TEXT)
+
 
 @dataclass(frozen=True)
 class LiveMaster(UpdatedTable):
@@ -22,6 +25,18 @@ class LiveMaster(UpdatedTable):
 
     inbox: str
 
+    @property
+    def master(self) -> BatchTable:
+        return self.table("master", schema(_FILE, MASTER_LAPS))
+
+    @property
+    def reports(self) -> BatchTable:
+        return self.table("reports", schema(_FILE, CLEANING_REPORT))
+
+    @property
+    def admissions(self) -> BatchTable:
+        return self.table("admissions", schema(_FILE, status=TEXT, data_rows=INTEGER, missing_headers=TEXT))
+
     def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
         """The stream to follow: the lines of each new file in the inbox."""
         reader = self.spark.readStream.options(**race_folder.SCAN_OPTIONS, **ANY_FILE_AGE)
@@ -33,24 +48,17 @@ class LiveMaster(UpdatedTable):
         counted = stage(clean_and_count(files.laps_to_clean()).drop("other_fields"))
         run_together(
             self.spark,
-            lambda: self.table("master").write(counted.select("file_name", *MASTER_LAPS.names), batch_id),
-            lambda: self.table("reports").write(cleaning_reports(counted, "file_name"), batch_id),
-            lambda: self.table("files").write(files.admission(), batch_id),
+            lambda: self.master.write(counted, batch_id),
+            lambda: self.reports.write(cleaning_reports(counted, "file_name"), batch_id),
+            lambda: self.admissions.write(files.admission(), batch_id),
         )
 
     def read(self) -> DataFrame:
-        try:
-            return self.table("master").read()
-        except FileNotFoundError:
-            return self.spark.createDataFrame([], schema(schema(file_name=TEXT), MASTER_LAPS))
-
-    def reports(self) -> DataFrame:
-        """The cleaning report of each admitted file."""
-        return self.table("reports").read()
+        return self.master.read()
 
     def rejected(self) -> DataFrame:
         """The files that added no rows, and why."""
-        return self.table("files").read().where(f"status != '{ADMITTED}'")
+        return self.admissions.read().where(f"status != '{ADMITTED}'")
 
     def _files_of(self, batch: DataFrame, batch_id: int) -> RaceFiles:
         """The batch's files, and those new in the inbox that a stream never shows, such as empty ones."""
@@ -58,7 +66,7 @@ class LiveMaster(UpdatedTable):
         unseen = {name: size for name, size in sizes.items() if size <= len(BOM_UTF8) or not is_scanned(name)}
         lines = race_folder.with_unscanned_lines(race_folder.number_lines(batch, sizes), self.inbox, unseen)
         names = name_table(self.spark, "file_name", unseen)
-        if batch_id > 0 and unseen:
-            taken = stage(self.table("files").matching(names, batch_id - 1).select("file_name"))
+        if unseen:
+            taken = stage_lookup(self.admissions.after(batch_id - 1).join(names, "file_name", "semi"))
             lines, names = (rows.join(taken, "file_name", "anti") for rows in (lines, names))
         return RaceFiles.from_lines(lines, names)

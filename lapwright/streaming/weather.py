@@ -5,60 +5,62 @@ from pyspark.sql import functions as F
 
 from lapwright.operators.cleaning import without_nan
 from lapwright.operators.weather import CLOCK, with_nearest_weather
-from lapwright.schemas import WEATHER
+from lapwright.schemas import INTEGER, SESSION_LAPS, WEATHER, WEATHER_SAMPLES, schema, subset
 from lapwright.session import run_together
-from lapwright.sources.scratch import stage, stage_lookup
-from lapwright.streaming.batch_table import BatchTable
+from lapwright.sources.scratch import stage
+from lapwright.streaming.batch_table import BatchTable, Touched
 from lapwright.streaming.live_table import UpdatedTable
 
-LAP_COLUMNS = ("session_id", CLOCK, "driver", "lap_number")
-_SAMPLE_COLUMNS = ("session_id", CLOCK, "sample_id", *WEATHER.names)
+_LAP = subset(SESSION_LAPS, "session_id", CLOCK, "driver", "lap_number")
+_LAP_ID = schema(arrival_batch=INTEGER, arrival_row=INTEGER)
+_SAMPLE = subset(WEATHER_SAMPLES, "session_id", CLOCK, "sample_id", *WEATHER.names)
+_MATCH = schema(_LAP, _LAP_ID, schema(sample_id=INTEGER, gap_ms=INTEGER), WEATHER)
 
 
 def laps_and_samples(laps: DataFrame, samples: DataFrame) -> DataFrame:
     """The lap stream and the weather stream as the one stream that ``LiveWeatherMatches`` follows."""
-    return laps.select(*LAP_COLUMNS).unionByName(samples.select(*_SAMPLE_COLUMNS), allowMissingColumns=True)
+    return laps.select(*_LAP.names).unionByName(samples.select(*_SAMPLE.names), allowMissingColumns=True)
 
 
 class LiveWeatherMatches(UpdatedTable):
     """Every lap with the nearest weather sample that has arrived so far.
 
-    A join of two streams can't take a match back. So a batch matches its own laps, and again the earlier
-    laps of the sessions that got a sample, and upserts those that are new or have a nearer sample now.
+    A join of two streams can't take a match back. So a batch matches its own laps, and again those earlier
+    laps that one of its samples may be nearer to, and upserts the laps that are new or changed sample.
     """
 
     @property
     def samples(self) -> BatchTable:
-        return self.table("samples")
+        return self.table("samples", _SAMPLE)
 
     @property
     def matches(self) -> BatchTable:
-        return self.table("matches", "session_id", "lap_id")
+        return self.table("matches", _MATCH, *_LAP_ID.names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_nan(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Repeated laps stay separate rows, so each gets an id. Staging fixes it before anything reads it.
-        lap_id = F.struct(F.lit(batch_id).cast("long").alias("batch"), F.monotonically_increasing_id().alias("row"))
-        arrived = stage_lookup(batch.withColumn("lap_id", lap_id))
-        new_samples = arrived.where("sample_id IS NOT NULL").select(*_SAMPLE_COLUMNS)
-        laps, _ = run_together(
+        sessions, _ = run_together(
             self.spark,
-            lambda: self._laps_to_match(arrived, new_samples, batch_id),
-            lambda: self.samples.write(new_samples, batch_id),
+            lambda: Touched.by(batch, "session_id"),
+            lambda: self.samples.write(batch.where("sample_id IS NOT NULL"), batch_id),
+        )
+        # Repeated laps stay separate rows, so each gets an id. Staging fixes it before anything reads it.
+        new = batch.where("sample_id IS NULL").selectExpr(
+            *_LAP.names, f"{batch_id}L AS arrival_batch", "monotonically_increasing_id() AS arrival_row", "sample_id"
         )
-        matched = with_nearest_weather(laps, self.samples.matching(arrived.select("session_id"), batch_id))
-        changed = matched.where(f"lap_id.batch = {batch_id} OR NOT sample_id <=> earlier_sample")
-        self.matches.write(changed.drop("earlier_sample"), batch_id)
+        earlier = _within_reach(self.matches.after(batch_id - 1, sessions), batch.where("sample_id IS NOT NULL"))
+        laps = stage(new.union(earlier.select(*new.columns))).withColumnRenamed("sample_id", "earlier_sample")
+        matched = with_nearest_weather(laps, self.samples.after(batch_id, sessions))
+        self.matches.write(matched.where(f"arrival_batch = {batch_id} OR NOT sample_id <=> earlier_sample"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("lap_id")
+        return self.matches.read().drop(*_LAP_ID.names)
+
 
-    def _laps_to_match(self, arrived: DataFrame, new_samples: DataFrame, batch_id: int) -> DataFrame:
-        columns = [*LAP_COLUMNS, "lap_id", "sample_id AS earlier_sample"]
-        laps = arrived.where("sample_id IS NULL").selectExpr(*columns)
-        if batch_id == 0:
-            return laps
-        earlier = self.matches.matching(new_samples.select("session_id"), batch_id - 1)
-        return laps.union(stage(earlier.selectExpr(*columns)))
+def _within_reach(matches: DataFrame, samples: DataFrame) -> DataFrame:
+    """The laps that are no further from the stretch of their session's new samples than from their match."""
+    stretches = samples.groupBy("session_id").agg(F.min(CLOCK).alias("first"), F.max(CLOCK).alias("last"))
+    distance = f"greatest(try_subtract(first, {CLOCK}), try_subtract({CLOCK}, last))"
+    return matches.join(stretches, "session_id").where(f"gap_ms IS NULL OR {distance} <= abs(gap_ms)")

@@ -132,7 +132,7 @@ def random_samples(count):
 
 
 def write_tables_with_odd_rows(source, target):
-    """Copy a folder of source tables, adding the awkward rows."""
+    """Copy a folder of source tables, adding the awkward rows and shuffling all."""
     added = {
         "raw_laps": random_rows(LAP_VALUES, 900),
         "session_laps": random_rows(MESSAGE_VALUES, 600),
@@ -143,4 +143,6 @@ def write_tables_with_odd_rows(source, target):
     for name in SOURCE_TABLES:
         given = pq.read_table(source / f"{name}.parquet")
         odd = pa.Table.from_pylist(added.get(name, []), given.schema)
-        pq.write_table(pa.concat_tables([given, odd]), target / f"{name}.parquet")
+        rows = pa.concat_tables([given, odd])
+        shuffled = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
+        pq.write_table(shuffled, target / f"{name}.parquet")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lapwright.schemas import RAW_LAPS, SESSION_LAPS, WEATHER_SAMPLES
+from lapwright.schemas import INTEGER, RAW_LAPS, SESSION_LAPS, TEXT, WEATHER_SAMPLES, schema
 from lapwright.streaming import batch_table
 from lapwright.streaming.batch_table import BatchTable
 from lapwright.streaming.features import LivePaceFeatures, LiveStints
@@ -19,13 +19,13 @@ from tests.support import assert_rows, column, lap, table
 class Landing:
     """A folder in which rows arrive."""
 
-    def __init__(self, spark, folder, schema):
+    def __init__(self, spark, folder, columns):
         folder.mkdir()
-        self.spark, self.folder, self.schema = spark, str(folder), schema
-        self.stream = landing_stream(spark, self.folder, schema)
+        self.spark, self.folder, self.columns = spark, str(folder), columns
+        self.stream = landing_stream(spark, self.folder, columns)
 
     def send(self, *rows):
-        table(self.spark, rows, self.schema).coalesce(1).write.parquet(self.folder, mode="append")
+        table(self.spark, rows, self.columns).coalesce(1).write.parquet(self.folder, mode="append")
         return self.stream
 
 
@@ -121,16 +121,16 @@ def test_every_file_is_taken_once_whenever_it_arrives(spark, folder, twice, tmp_
     files = [PlainFile.parse(name, text) for name, text in entries if name.endswith(".csv") and "/" not in name]
     admitted = [file for file in files if file.status == "admitted"]
     assert_rows(live.read(), [(file.name, *row) for file in admitted for row, _ in file.cleaned()])
-    assert_rows(live.reports(), [file.report() for file in admitted])
+    assert_rows(live.reports.read(), [file.report() for file in admitted])
     assert_rows(live.rejected(), [file.admission() for file in files if file not in admitted])
 
 
 def test_folded_batches_keep_the_latest_rows_and_the_removals(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "_FAN_IN", 2)
-    stored = BatchTable(spark, str(tmp_path), ("name",))
+    stored = BatchTable(spark, str(tmp_path), schema(name=TEXT, version=INTEGER), ("name",))
     for batch_id, name in enumerate("abcabd"):
         removed = table(spark, [("c",)], "name string") if batch_id == 4 else None
-        stored.write(table(spark, [(name, batch_id)], "name string, version long"), batch_id, removed)
+        stored.write(table(spark, [(name, batch_id)], stored.columns), batch_id, removed)
     (tmp_path / "batch-0000000006").mkdir()
     assert_rows(stored.read(), [("a", 3), ("b", 4), ("d", 5)])
     assert {path.split("/")[-2][-1] for path in stored.read().inputFiles()} == {"3", "5"}
