@@ -47,8 +47,8 @@ def parse_number(name: str) -> Column:
 def parse_integer(name: str) -> Column:
     """A decimal without a fraction: 3.0 is 3, and 3.5 is null."""
     text = F.col(name)
-    digits_only = text.rlike(r"\A-?\d{16,19}\z")
-    return F.when(digits_only, text.try_cast("long")).when(
+    too_long_for_a_double = (F.octet_length(text) > 15) & text.rlike(r"\A-?\d+\z")
+    return F.when(too_long_for_a_double, text.try_cast("long")).when(
         text.rlike(_DECIMAL), whole_number(text.try_cast("double"))
     )
 

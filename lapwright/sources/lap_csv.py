@@ -33,7 +33,7 @@ def write_lap_csv(laps: DataFrame, path: str, table: StructType, by: str, keep_o
 
 def read_lap_csv(spark: SparkSession, path: str, table: StructType) -> DataFrame:
     """Read back what ``write_lap_csv`` wrote. Only an empty field is null."""
-    as_written = [StructField(f.name, TEXT if f.name in DURATION_COLUMNS else f.dataType) for f in table]
-    reader = spark.read.format("csv").options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST")
-    rows = load_folders(spark, reader, path, StructType(as_written))
+    as_written = [StructField(CSV_HEADERS[f.name], TEXT if f.name in DURATION_COLUMNS else f.dataType) for f in table]
+    reader = spark.read.format("csv").options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    rows = load_folders(spark, reader, path, StructType(as_written)).toDF(*table.names)
     return rows.withColumns({name: parse_duration(name) for name in DURATION_COLUMNS})
