@@ -1,11 +1,9 @@
 """A driver's recent pace, from earlier laps of the same race only."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from lapwright.operators.sequences import Sequences
+from lapwright.operators.sequences import LookBack, Sequences
 from lapwright.schemas import LAP_TIME, RAW_LAPS
 
 SEQUENCE_KEYS = ("race_id", "driver")
@@ -21,34 +19,30 @@ def sequence_order(laps: DataFrame) -> list[str]:
     return [name for name in _SEQUENCE_ORDER if name in present]
 
 
-def add_pace_features(
-    laps: DataFrame,
-    sequences: Sequences | None = None,
-    order: Sequence[str] | None = None,
-    place: str | None = None,
-) -> DataFrame:
+def _history(window: WindowSpec) -> dict[str, Column]:
+    return {
+        "prev_lap_time": F.lag(LAP_TIME, 1).over(window),
+        "prev_lap_time_2": F.lag(LAP_TIME, 2).over(window),
+        "rolling_mean_3": F.avg(LAP_TIME).over(window.rowsBetween(-3, -1)),
+        "rolling_mean_5": F.avg(LAP_TIME).over(window.rowsBetween(-5, -1)),
+        "rolling_std_5": F.stddev_samp(LAP_TIME).over(window.rowsBetween(-5, -1)),
+    }
+
+
+def _changes() -> dict[str, Column]:
+    return {
+        "lap_delta": F.col(LAP_TIME) - F.col("prev_lap_time"),
+        "pace_trend": F.col("rolling_mean_3") - F.col("rolling_mean_5"),
+    }
+
+
+PACE = LookBack(depth=5, measures=_history, derived=_changes)
+
+
+def add_pace_features(laps: DataFrame, sequences: Sequences | None = None) -> DataFrame:
     """Add the previous two times, rolling means and spread, and the change and trend of pace.
 
     Looking back counts rows, so it steps over laps that aren't there and runs through pit stops. A lap
-    without a race or driver belongs to no sequence and gets nulls. ``place`` names a further column that
-    records how identical rows were ordered, for later windows to agree with.
+    without a race or driver gets nulls. Passing the measured ``sequences`` saves a pass over the laps.
     """
-    sequences = sequences or Sequences.measure(laps, SEQUENCE_KEYS)
-    in_sequence = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in sequences.keys))
-
-    def history(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "prev_lap_time": F.lag("_time", 1).over(window),
-            "prev_lap_time_2": F.lag("_time", 2).over(window),
-            "rolling_mean_3": F.avg("_time").over(window.rowsBetween(-3, -1)),
-            "rolling_mean_5": F.avg("_time").over(window.rowsBetween(-5, -1)),
-            "rolling_std_5": F.stddev_samp("_time").over(window.rowsBetween(-5, -1)),
-            **({place: F.row_number().over(window)} if place else {}),
-        }
-
-    timed = laps.withColumn("_time", F.when(in_sequence, F.col(LAP_TIME)))
-    changes = {
-        "lap_delta": F.expr(f"{LAP_TIME} - prev_lap_time"),
-        "pace_trend": F.expr("rolling_mean_3 - rolling_mean_5"),
-    }
-    return sequences.look_back(timed, order or sequence_order(laps), 5, history).withColumns(changes).drop("_time")
+    return (sequences or Sequences.measure(laps, SEQUENCE_KEYS)).look_back(laps, sequence_order(laps), PACE)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.features.circuit import add_circuit_features
-from lapwright.features.pace import SEQUENCE_KEYS, add_pace_features, sequence_order
+from lapwright.features.pace import PACE, SEQUENCE_KEYS, sequence_order
 from lapwright.features.race import add_race_features, race_lengths
 from lapwright.features.temperature import add_temperature_features
-from lapwright.features.tires import add_degradation, add_tire_life_features, compound_lives
+from lapwright.features.tires import DEGRADATION, add_tire_life_features, compound_lives
 from lapwright.operators.cleaning import without_nan
 from lapwright.operators.sequences import Sequences
 from lapwright.schemas import FEATURES
@@ -39,13 +39,12 @@ def add_features(
         lambda: stage_lookup(compound_lives(learning).drop("stints")),
         lambda: gathered or Sequences.measure(laps, SEQUENCE_KEYS),
     )
-    sequences = sequences.divided_by("_counted")
+    looks = [look.also_within("_counted") for look in (PACE, DEGRADATION)]
     featured = (
         laps.join(lengths, "race_id", "left")
         .join(lives, "compound", "left")
         .transform(sequences.gather, in_key_order=gathered is None)
-        .transform(add_pace_features, sequences, place="_place")
-        .transform(add_degradation, sequences, order=[*sequence_order(laps), "_place"])
+        .transform(sequences.look_back, sequence_order(laps), *looks)
         .transform(add_race_features)
         .transform(add_tire_life_features)
         .transform(add_circuit_features, learning)

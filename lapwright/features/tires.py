@@ -1,13 +1,11 @@
 """Tyre age against the typical life of the compound, and the rate at which tyres wear."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.features.pace import SEQUENCE_KEYS, sequence_order
 from lapwright.functions.numeric import flag, nearest_whole, ratio, rounded
-from lapwright.operators.sequences import Sequences
+from lapwright.operators.sequences import LookBack, Sequences
 from lapwright.schemas import LAP_TIME
 from lapwright.sources.scratch import stage_lookup
 
@@ -67,24 +65,25 @@ def wear_slope() -> Column:
     return F.when(enough & age_moves, F.regr_slope(LAP_TIME, "tire_age"))
 
 
-def add_degradation(
-    laps: DataFrame, sequences: Sequences | None = None, order: Sequence[str] | None = None
-) -> DataFrame:
+def _latest_slope(window: WindowSpec) -> dict[str, Column]:
+    latest = window.rowsBetween(1 - SLOPE_LAPS, 0)
+    enough = F.regr_count(LAP_TIME, "tire_age").over(latest) >= FEWEST_SLOPE_LAPS
+    return {"degradation_slope": F.when(enough, F.regr_slope(LAP_TIME, "tire_age").over(latest) + 0.0)}
+
+
+def _whole_rate() -> dict[str, Column]:
+    return {"degradation_rate": nearest_whole(F.col("degradation_slope"))}
+
+
+DEGRADATION = LookBack(depth=SLOPE_LAPS - 1, measures=_latest_slope, derived=_whole_rate, within=("stint",))
+
+
+def add_degradation(laps: DataFrame, sequences: Sequences | None = None) -> DataFrame:
     """Add the least-squares slope of lap time on tyre age over the stint's latest five laps.
 
     ``degradation_slope`` is the slope itself, and ``degradation_rate`` the slope in whole seconds.
     """
-    stints = (sequences or Sequences.measure(laps, SEQUENCE_KEYS)).divided_by("stint")
-    usable = " AND ".join(f"{name} IS NOT NULL" for name in (*stints.keys, "stint", LAP_TIME))
-
-    def slope(window: WindowSpec) -> dict[str, Column]:
-        latest = window.rowsBetween(1 - SLOPE_LAPS, 0)
-        enough = F.count("_age").over(latest) >= FEWEST_SLOPE_LAPS
-        return {"degradation_slope": F.when(enough, F.regr_slope(LAP_TIME, "_age").over(latest) + 0.0)}
-
-    aged = laps.withColumn("_age", F.expr(f"IF({usable}, tire_age, NULL)"))
-    sloped = stints.look_back(aged, order or sequence_order(laps), SLOPE_LAPS - 1, slope)
-    return sloped.withColumn("degradation_rate", nearest_whole(F.col("degradation_slope"))).drop("_age")
+    return (sequences or Sequences.measure(laps, SEQUENCE_KEYS)).look_back(laps, sequence_order(laps), DEGRADATION)
 
 
 def stint_summaries(laps: DataFrame, lives: DataFrame) -> DataFrame:

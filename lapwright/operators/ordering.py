@@ -28,7 +28,13 @@ def cut_slices(rows: DataFrame, order: Sequence[Column | str], row_count: int) -
     Range boundaries come from a sample, so the result is staged to give every reader the same slices.
     """
     slices = math.ceil(2 * row_count / task_rows(rows))
-    return stage(rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+    return stage(ranged.withColumn(SLICE, F.spark_partition_id()))
+
+
+def spread_slices(sliced: DataFrame) -> DataFrame:
+    """Deal whole slices out to tasks in turn. Hashing them would give some tasks several and others none."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], **orders: Sequence[Column | str]) -> DataFrame:
@@ -97,12 +103,10 @@ def _across_slices(
         F.sum("subtotal").over(group).alias("total"),
     )
     inside = inside_slice(Window.partitionBy(SLICE, *keys).orderBy(*order))
-    # Slices are of even size already. Hashing them would give some tasks several and others none.
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         sliced.select("*", piece)
         .join(stage_lookup(offsets), "_piece")
-        .repartitionById(tasks, SLICE)
+        .transform(spread_slices)
         .withColumn("before", F.col("before") + inside)
         .drop("_piece", SLICE)
     )

@@ -11,10 +11,28 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.functions.sorting import ascending
-from lapwright.operators.ordering import SLICE, cut_slices, task_rows
+from lapwright.operators.ordering import SLICE, cut_slices, spread_slices, task_rows
 from lapwright.sources.scratch import stage_lookup
 
 
+@dataclass(frozen=True)
+class LookBack:
+    """Columns that ``measures`` builds from a window reaching at most ``depth`` rows back.
+
+    The window also stops at the columns in ``within``, such as the stint. ``derived`` builds further
+    columns from the measures of the same row.
+    """
+
+    depth: int
+    measures: Callable[[WindowSpec], dict[str, Column]]
+    derived: Callable[[], dict[str, Column]] = dict
+    within: tuple[str, ...] = ()
+
+    def also_within(self, column: str) -> "LookBack":
+        """The same measures, kept apart for each value of another column."""
+        return replace(self, within=(column, *self.within))
+
+
 @dataclass(frozen=True)
 class Sequences:
     """How a table falls into sequences, and which of them are too long for one task."""
@@ -22,7 +40,6 @@ class Sequences:
     keys: tuple[str, ...]
     oversized: DataFrame | None = None
     oversized_rows: int = 0
-    divisions: tuple[str, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Sequences":
@@ -33,10 +50,6 @@ class Sequences:
             return cls(tuple(keys))
         return cls(tuple(keys), stage_lookup(oversized.select(F.struct(*keys).alias("_key"))), oversized_rows)
 
-    def divided_by(self, *columns: str) -> "Sequences":
-        """The same sequences, with windows that also stop at further columns, such as the stint."""
-        return replace(self, divisions=(*self.divisions, *columns))
-
     def gather(self, rows: DataFrame, in_key_order: bool = False) -> DataFrame:
         """Bring each sequence together, if all of them fit a task.
 
@@ -49,29 +62,36 @@ class Sequences:
             return rows.repartitionByRange(*ascending(*self.keys))
         return rows.repartition(*self.keys)
 
-    def look_back(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        depth: int,
-        measures: Callable[[WindowSpec], dict[str, Column]],
-    ) -> DataFrame:
-        """Add the columns that ``measures`` builds from a window reaching at most ``depth`` rows back."""
-        keys = [*self.keys, *self.divisions]
+    def look_back(self, rows: DataFrame, order: Sequence[str], *looks: LookBack) -> DataFrame:
+        """Add the columns of each look. A row with a null key belongs to no sequence and gets nulls."""
         if self.oversized is None:
-            return rows.withColumns(measures(Window.partitionBy(*keys).orderBy(*ascending(*order))))
+            return self._windows(rows, order, looks, lambda _: [])
 
         keyed = rows.withColumn("_key", F.struct(*self.keys))
         short, long = (keyed.join(self.oversized, "_key", how).drop("_key") for how in ("anti", "semi"))
-        sliced = cut_slices(long, ascending(*keys, *order), self.oversized_rows)
-        borrowed = _rows_to_borrow(sliced, keys, order, depth).withColumn("_borrowed", F.lit(True))
-        return (
-            short.unionByName(sliced, allowMissingColumns=True)
-            .unionByName(borrowed, allowMissingColumns=True)
-            .withColumns(measures(Window.partitionBy(*keys, SLICE).orderBy(*ascending(*order))))
-            .where(F.col("_borrowed").isNull())
-            .drop(SLICE, "_borrowed")
+        sliced = padded = cut_slices(long, ascending(*self.keys, *order), self.oversized_rows)
+        for number, look in enumerate(looks):
+            borrowed = _rows_to_borrow(sliced, [*self.keys, *look.within], order, look.depth)
+            padded = padded.unionByName(borrowed.withColumn("_for_look", F.lit(number)), allowMissingColumns=True)
+        of_long = self._windows(
+            spread_slices(padded), order, looks, lambda number: [SLICE, F.nullif("_for_look", F.lit(number))]
         )
+        of_short = self._windows(short.repartition(*self.keys), order, looks, lambda _: [])
+        return of_short.unionByName(of_long.where("_for_look IS NULL").drop(SLICE, "_for_look"))
+
+    def _windows(
+        self, rows: DataFrame, order: Sequence[str], looks: Sequence[LookBack], further_keys: Callable[[int], list]
+    ) -> DataFrame:
+        for number, look in enumerate(looks):
+            keys = [*self.keys, *look.within]
+            window = Window.partitionBy(*further_keys(number), *keys).orderBy(*ascending(*order))
+            has_keys = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+            measures = {name: F.when(has_keys, value) for name, value in look.measures(window).items()}
+            if number == 0:
+                # Later looks must line up identical rows as the first one did.
+                measures["_place"], order = F.row_number().over(window), [*order, "_place"]
+            rows = rows.withColumns(measures).withColumns(look.derived())
+        return rows.drop("_place")
 
 
 def _rows_to_borrow(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:

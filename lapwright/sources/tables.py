@@ -45,7 +45,7 @@ class Feed:
 def read_table(spark: SparkSession, path: str, what: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a stored table, failing with a message about ``what`` if it or a required column is missing."""
     require(spark, path, what)
-    rows = _typed(_read_csv_text(spark, path)) if _is_csv(path) else spark.read.parquet(path)
+    rows = standardise_types(_read_csv_text(spark, path)) if _is_csv(path) else spark.read.parquet(path)
     _require_columns(rows, required, f"{what} at {path}")
     return rows
 
@@ -56,7 +56,7 @@ def read_circuits(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, "circuit list", ["circuit", "line_no"])
     require(spark, path, "circuit list")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    circuits = _typed(_read_csv_text(spark, path).withColumn("line_no", place))
+    circuits = standardise_types(_read_csv_text(spark, path).withColumn("line_no", place))
     _require_columns(circuits, ["circuit"], f"circuit list at {path}")
     return circuits
 
@@ -69,11 +69,19 @@ def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFr
         rows = rows.orderBy(*ascending(*order))
     if _is_csv(path):
         rows.select(*csv_columns(rows.schema)).write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
-        return _typed(_read_csv_text(spark, path))
+        return standardise_types(_read_csv_text(spark, path))
     rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def standardise_types(text: DataFrame) -> DataFrame:
+    """Rename and type the known CSV headers of a table of text. Junk becomes null, and other columns stay."""
+    rows = text.withColumnsRenamed({header: name for name, header in CSV_HEADERS.items()})
+    present = set(rows.columns)
+    rows = rows.withColumns({f.name: parse_field(f) for f in FEATURED_LAPS if f.name in present})
+    return rows.fillna({"exclusion_reason": ""}) if "exclusion_reason" in present else rows
+
+
 def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
@@ -82,13 +90,6 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
 
 
-def _typed(text: DataFrame) -> DataFrame:
-    rows = text.withColumnsRenamed({header: name for name, header in CSV_HEADERS.items()})
-    present = set(rows.columns)
-    rows = rows.withColumns({f.name: parse_field(f) for f in FEATURED_LAPS if f.name in present})
-    return rows.fillna({"exclusion_reason": ""}) if "exclusion_reason" in present else rows
-
-
 def _require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None:
     present = set(rows.columns)
     missing = [name for name in required if name not in present]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lapwright.features.pace import add_pace_features
+from lapwright.features.pace import PACE
 from lapwright.features.tires import OLD_TIRE_AGE, SLOPE_LAPS, wear_slope
 from lapwright.functions.numeric import flag
 from lapwright.limits import LAP_TIME_SECONDS
@@ -55,7 +55,7 @@ class LivePaceFeatures(UpdatedTable):
         sequences = Sequences.measure(laps, _SEQUENCE)
         stored = F.when(F.max("is_known"), F.array(*map(F.max, PACE_FEATURES.names))).alias("stored")
         distinct = sequences.gather(laps).groupBy(*_LAP).agg(stored).withColumn(LAP_TIME, lap_seconds())
-        paced = add_pace_features(distinct, sequences, _LAP_ORDER)
+        paced = sequences.look_back(distinct, _LAP_ORDER, PACE)
         self.features.write(paced.where(~F.array(*PACE_FEATURES.names).eqNullSafe(F.col("stored"))), batch_id)
 
     def read(self) -> DataFrame:

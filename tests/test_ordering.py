@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from lapwright.operators.ordering import with_ranks, with_running_total
-from lapwright.operators.sequences import Sequences
+from lapwright.operators.sequences import LookBack, Sequences
 from tests.support import assert_rows, table
 
 COLUMNS = "team string, at long, weight long"
@@ -32,13 +32,15 @@ def test_running_totals_carry_across_slices(spark, tiny_tasks):
     assert_rows(totals, [(*row, weight_before(*row[:2]), weight_before(row[0], 999)) for row in ROWS])
 
 
-def test_a_window_reaches_back_through_several_short_slices(spark, tiny_tasks):
-    rows = table(spark, ROWS, COLUMNS)
-    sequences = Sequences.measure(rows, ["team"]).divided_by("weight")
-    assert sequences.oversized is not None
-    seen = sequences.look_back(rows, ["at"], 4, lambda w: {"seen": F.collect_list("at").over(w.rowsBetween(-4, -1))})
+def test_windows_reach_back_through_several_short_slices(spark, tiny_tasks):
+    def last_four(name, *within):
+        return LookBack(4, lambda window: {name: F.collect_list("at").over(window.rowsBetween(-4, -1))}, within=within)
 
-    def earlier(team, at, weight):
-        return [row[1] for row in ROWS if (row[0], row[2]) == (team, weight) and row[1] < at][-4:]
+    def earlier(team, at, weights):
+        return team and [row[1] for row in ROWS if row[0] == team and row[1] < at and row[2] in weights][-4:]
 
-    assert_rows(seen, [(*row, earlier(*row)) for row in ROWS])
+    rows = table(spark, ROWS, COLUMNS)
+    sequences = Sequences.measure(rows, ["team"])
+    assert sequences.oversized is not None
+    seen = sequences.look_back(rows, ["at"], last_four("of_team"), last_four("of_weight", "weight"))
+    assert_rows(seen, [(*row, earlier(*row[:2], range(6)), earlier(*row[:2], row[2:])) for row in ROWS])
