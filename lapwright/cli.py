@@ -11,7 +11,7 @@ from lapwright.limits import SEASONS, TEST_SEASON
 from lapwright.models.regressors import FOREST_DEPTH, TREES
 from lapwright.plans import cleaning, end_to_end, extraction, features, modelling, reports, validation
 from lapwright.schemas import FEATURED_LAPS, RAW_LAPS, SESSION_LAPS, WEATHER_SAMPLES
-from lapwright.session import session_builder
+from lapwright.session import start_session
 from lapwright.sources.paths import require_apart
 from lapwright.sources.scratch import scratch_scope
 from lapwright.sources.tables import Feed, read_table
@@ -117,7 +117,7 @@ def _keep_current(live: LiveTable, stream: DataFrame, once: bool) -> None:
         live.start(stream).awaitTermination()
 
 
-_JOBS: dict[str, tuple[Callable[..., Any], str]] = {
+JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "extract": (_extract, "feed_dir store_dir --years"),
     "validate-store": (_validate_store, "raw_path report_dir"),
     "clean-store": (_clean_store, "raw_path master_path report_dir"),
@@ -149,7 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser with a subcommand for each job."""
     parser = argparse.ArgumentParser(prog="lapwright", description="Lap-timing analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, (job, arguments) in _JOBS.items():
+    for name, (job, arguments) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments.split():
@@ -162,10 +162,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapwright").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
+    spark = start_session()
     with scratch_scope(spark):
         arguments.pop("job")(spark, **arguments)
-
-
-if __name__ == "__main__":
-    main()

@@ -42,6 +42,11 @@ def validate_featured_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_featured_table(spark, store_featured(spark, data_dir), scratch_path(spark, "reports")).issues
 
 
+def featured_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the validation of the stored featured table in one verdict."""
+    return validate_featured_table(spark, store_featured(spark, data_dir), scratch_path(spark, "reports")).summary
+
+
 def duplicate_lap_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find laps recorded more than once, and tell exact copies from conflicting versions."""
     return duplicate_keys(raw_laps(spark, data_dir), LAP_KEY)

@@ -9,32 +9,39 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has a few hundred distinct generated classes. The default of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     # Split the partitions of a hot join key even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Race files are small. The default cost of 4 MB would give a task only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
-    # A job has a few hundred distinct generated classes. The default of 100 would compile them over and over.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Whole-stage code for the wide tables is too large for the JIT, and scans them ten times slower.
+    # The JIT is slow to optimise whole-stage code for the wide tables, which made scans ten times slower.
     "spark.sql.codegen.maxFields": "24",
     # The live tables remember every lap that they have seen, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def session_builder(app_name: str = "lapwright") -> SparkSession.Builder:
-    """A builder with the settings that suit these jobs. Results never depend on them."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """Get a session with settings that suit these jobs. Results never depend on them.
+
+    The defaults give way to any value that the builder, the command line or the cluster has set.
+    """
+    spark = (builder or SparkSession.builder.appName("lapwright")).config(map=STARTUP_SETTINGS).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What Spark and the jobs leave in an output folder: parts, markers, race folders, reports and model stages.
-_OUTPUT_ENTRIES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,race=*,each,metadata,stages}"
+_OUTPUT_ENTRIES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*,race=*,each,metadata,stages}"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

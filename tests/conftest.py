@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lapwright.operators.ordering import TASK_ROWS_SETTING
-from lapwright.session import session_builder
+from lapwright.session import start_session
 from tests.odd_rows import write_tables_with_odd_rows
 from tests.support import connect
 
@@ -15,14 +16,12 @@ from tests.support import connect
 def spark(tmp_path_factory):
     # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = (
-        session_builder("lapwright-tests")
-        .master("local[*]")
+    session = start_session(
+        SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapwright.schemas import RAW_LAPS, SOURCE_TABLES
+from lapwright.sources.scratch import stage
 
 PLAIN_LAP = {
     "race_id": "T-ALP24",
@@ -56,6 +58,12 @@ def connect(data_dir):
     return duck
 
 
+def run_side_by_side(spark, data_dir, queries):
+    """Run queries a few at a time, since tiny ones mostly wait on planning. Returns a finished future for each."""
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(lambda each: stage(each(spark, data_dir)), query) for query in queries}
+
+
 def physical_plan(frame):
     """The plan that Spark starts a query with, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,29 @@ from lapwright.sources.named_files import write_files
 from lapwright.sources.race_folder import RaceFiles
 from tests.odd_rows import race_file, record
 from tests.plain_files import PlainFile, plain_files
-from tests.support import assert_matches_sql, assert_rows, column, table
+from tests.support import assert_matches_sql, assert_rows, column, run_side_by_side, table
+
+QUERIES = (
+    streams.stream_race_files,
+    race_files.files_to_featured_laps,
+    race_files.replace_redelivered_races,
+    validation.validation_text_report,
+    validation.validation_summary,
+    validation.validate_race_files,
+    race_files.merge_race_files,
+    race_files.cleaning_totals,
+    race_files.cleaning_report,
+    race_files.clean_race_files,
+    race_files.season_from_file_name,
+    race_files.read_race_files,
+    race_files.file_admission,
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir):
+    results = run_side_by_side(spark, odd_dir, QUERIES)
+    return lambda query: results[query].result()
 
 
 @pytest.fixture(scope="module")
@@ -28,60 +50,60 @@ def admitted(files):
     return [file for file in files if file.status == "admitted"]
 
 
-def test_admission(spark, odd_dir, files):
-    assert_rows(race_files.file_admission(spark, odd_dir), [file.admission() for file in files])
+def test_admission(result_of, files):
+    assert_rows(result_of(race_files.file_admission), [file.admission() for file in files])
 
 
-def test_fields_bind_by_name_and_junk_becomes_null(spark, odd_dir, admitted):
-    laps = race_files.read_race_files(spark, odd_dir)
+def test_fields_bind_by_name_and_junk_becomes_null(result_of, admitted):
+    laps = result_of(race_files.read_race_files)
     assert laps.drop("file_name").schema == RAW_LAPS
     assert_rows(laps, [(file.name, *file.lap(record)) for file in admitted for record in file.records])
 
 
-def test_season_comes_from_the_file_name(spark, odd_dir, admitted):
+def test_season_comes_from_the_file_name(result_of, admitted):
     expected = []
     for file in admitted:
         season = 2000 + int(file.name[-6:-4]) if re.search(r"[0-9]{2}\.csv$", file.name) else None
         years = [file.lap(record)[1] for record in file.records]
         others = sum(year not in (None, season) for year in years) if season else 0
         expected.append((file.name, season, len(years), years.count(None), others))
-    assert_rows(race_files.season_from_file_name(spark, odd_dir), expected)
+    assert_rows(result_of(race_files.season_from_file_name), expected)
 
 
-def test_cleaning(spark, odd_dir, admitted):
+def test_cleaning(result_of, admitted):
     expected = [(file.name, *row) for file in admitted for row, _ in file.cleaned()]
-    assert_rows(race_files.clean_race_files(spark, odd_dir), expected)
+    assert_rows(result_of(race_files.clean_race_files), expected)
 
 
-def test_cleaning_reports_and_their_totals(spark, odd_dir, admitted):
+def test_cleaning_reports_and_their_totals(result_of, admitted):
     reports = [file.report() for file in admitted]
-    assert_rows(race_files.cleaning_report(spark, odd_dir), reports)
+    assert_rows(result_of(race_files.cleaning_report), reports)
     read, *_, removed, kept = (sum(counts) for counts in list(zip(*reports))[1:])
-    assert_rows(race_files.cleaning_totals(spark, odd_dir), [(len(reports), read, kept, removed)])
+    assert_rows(result_of(race_files.cleaning_totals), [(len(reports), read, kept, removed)])
 
 
-def test_merging_takes_every_readable_file_as_it_is(spark, odd_dir, files):
+def test_merging_takes_every_readable_file_as_it_is(result_of, files):
     expected = [(*file.lap(record), *file.flags(record)) for file in files for record in file.records]
-    assert_rows(race_files.merge_race_files(spark, odd_dir), expected)
+    assert_rows(result_of(race_files.merge_race_files), expected)
 
 
-def test_validation(spark, odd_dir, files):
-    issues = validation.validate_race_files(spark, odd_dir)
+def test_validation(result_of, files):
+    issues = result_of(validation.validate_race_files)
     assert_rows(issues.drop("detail"), [issue for file in files for issue in file.issues()])
 
 
-def test_verdict_and_text_report(spark, odd_dir, files):
+def test_verdict_and_text_report(result_of, files):
     severities = Counter(issue[3] for file in files for issue in file.issues())
     faultless = sum(not file.issues() for file in files)
     verdict = (len(files), faultless, severities["ERROR"], severities["WARNING"], "ISSUES FOUND")
-    assert_rows(validation.validation_summary(spark, odd_dir), [verdict])
-    lines = column(validation.validation_text_report(spark, odd_dir), "line", "line_no")
+    assert_rows(result_of(validation.validation_summary), [verdict])
+    lines = column(result_of(validation.validation_text_report), "line", "line_no")
     assert lines[1:3] == ["Status: ISSUES FOUND", f"Files checked: {len(files)}"]
     assert sum(line.startswith("== ") for line in lines) == len(files) - faultless
     assert sum(line.startswith("  ") for line in lines) == severities.total()
 
 
-def test_delivered_races_replace_stored_ones(spark, odd_dir, duck, admitted):
+def test_delivered_races_replace_stored_ones(result_of, duck, admitted):
     stored, delivered = {}, {}
     for row in duck.sql(sql.statement("clean_stored_laps")).fetchall():
         stored.setdefault(row[0], []).append(row)
@@ -93,14 +115,14 @@ def test_delivered_races_replace_stored_ones(spark, odd_dir, duck, admitted):
         outcome = "kept" if race not in delivered else "replaced" if race in stored else "added"
         times = [row[8] for row in rows if row[17]]
         expected.append((race, outcome, len(stored.get(race, [])), len(rows), len(times), fmean(times or [0]) or None))
-    assert_rows(race_files.replace_redelivered_races(spark, odd_dir), expected)
+    assert_rows(result_of(race_files.replace_redelivered_races), expected)
 
 
-def test_features_from_files(spark, odd_dir, duck, admitted):
+def test_features_from_files(result_of, duck, admitted):
     rows = [dict(zip(MASTER_LAPS.names, row)) for file in admitted for row, _ in file.cleaned()]
     duck.register("cleaned_files", pa.Table.from_pylist(rows, to_arrow_schema(MASTER_LAPS)))
     statement = sql.statement("build_featured_laps").replace(sql.statement("clean_stored_laps"), "FROM cleaned_files")
-    assert_matches_sql(race_files.files_to_featured_laps(spark, odd_dir), duck.sql(statement))
+    assert_matches_sql(result_of(race_files.files_to_featured_laps), duck.sql(statement))
 
 
 def test_random_quoting_is_read_like_the_csv_module_even_across_splits(spark, tmp_path, settings):
@@ -144,6 +166,6 @@ def test_unpacking_refuses_a_name_that_leaves_the_folder(spark, tmp_path):
     assert not (tmp_path / "outside.csv").exists()
 
 
-def test_a_watched_folder_ends_up_with_the_cleaned_rows(spark, odd_dir, admitted):
+def test_a_watched_folder_ends_up_with_the_cleaned_rows(result_of, admitted):
     expected = [(file.name, *row) for file in admitted for row, _ in file.cleaned()]
-    assert_rows(streams.stream_race_files(spark, odd_dir), expected)
+    assert_rows(result_of(streams.stream_race_files), expected)

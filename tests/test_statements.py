@@ -4,7 +4,7 @@ import pytest
 
 from lapwright.operators.ordering import TASK_ROWS_SETTING
 from lapwright.queries import extraction, features, models, reports, sql, statistics, store, streams, validation
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_side_by_side
 
 STATED = {
     name: function
@@ -14,9 +14,15 @@ STATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    tests = [item for item in request.session.items if item.originalname == "test_query_matches_its_statement"]
+    return run_side_by_side(spark, odd_dir, [STATED[test.callspec.params["name"]] for test in tests])
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, odd_dir, duck, name):
-    assert_matches_sql(STATED[name](spark, odd_dir), duck.sql(sql.statement(name)))
+def test_query_matches_its_statement(results, duck, name):
+    assert_matches_sql(results[STATED[name]].result(), duck.sql(sql.statement(name)))
 
 
 @pytest.mark.parametrize(

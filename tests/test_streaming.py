@@ -2,6 +2,7 @@
 
 import pytest
 
+from lapwright.cli import main
 from lapwright.schemas import INTEGER, RAW_LAPS, SESSION_LAPS, TEXT, WEATHER_SAMPLES, schema
 from lapwright.streaming import batch_table
 from lapwright.streaming.batch_table import BatchTable
@@ -66,6 +67,16 @@ def test_a_copy_is_dropped_after_a_restart_and_a_very_late_lap_is_kept(spark, fe
     assert_rows(twice(live, feed.send(*later)).select("lap_number", "valid_lap"), [(1.0, True), (2.0, False)])
 
 
+def test_a_running_stream_and_the_command_line_share_one_checkpoint(spark, feed, folder):
+    live = LiveCleanLaps(spark, folder)
+    query = live.start(feed.send(message(1)), interval="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    feed.send(message(1), message(2))
+    main(["follow", "clean-laps", feed.folder, folder, "--once"])
+    assert column(live.read(), "lap_number") == [1.0, 2.0]
+
+
 def test_counts_continue_after_a_restart(spark, feed, folder, twice):
     live = LiveCleaningCounts(spark, folder)
     live.catch_up(feed.send(message(1), message(2, 30)))
