@@ -57,6 +57,7 @@ def parse_duration(name: str) -> Column:
     """Milliseconds, rounded down, of a duration such as ``0 days 01:02:03.456000``."""
     total = f"""CAST(part[0] AS DECIMAL(12)) * {_DAY_MS} + int(part[1]) * 3600000 + int(part[2]) * 60000
         + int(part[3]) * 1000 + int(rpad(part[4], 3, '0'))"""
+    # Naming the parts through a lambda splits the text once, and keeps a whole typed row's code small enough to JIT.
     milliseconds = f"transform(array(split({name} || '.', ' days |:|[.]')), part -> try_cast({total} AS BIGINT))[0]"
     return F.when(F.col(name).rlike(_DURATION), F.expr(milliseconds))
 

@@ -7,3 +7,11 @@ from pyspark.sql import functions as F
 def ascending(*names: str) -> list[Column]:
     """Ascending sort keys with nulls last. Text compares by code point."""
     return [F.asc_nulls_last(name) for name in names]
+
+
+def ascending_with_ties_spread(*names: str) -> list[Column]:
+    """The same order, in which any number of rows that tie can still be shared among tasks.
+
+    Ties are told apart by the partition that they come from, which unlike a random salt is the same on a retry.
+    """
+    return [*ascending(*names), F.spark_partition_id()]

@@ -65,7 +65,7 @@ class Sequences:
     def look_back(self, rows: DataFrame, order: Sequence[str], *looks: LookBack) -> DataFrame:
         """Add the columns of each look. A row with a null key belongs to no sequence and gets nulls."""
         if self.oversized is None:
-            return self._windows(rows, order, looks, lambda _: [])
+            return self._windows(rows, order, looks)
 
         keyed = rows.withColumn("_key", F.struct(*self.keys))
         short, long = (keyed.join(self.oversized, "_key", how).drop("_key") for how in ("anti", "semi"))
@@ -73,18 +73,18 @@ class Sequences:
         for number, look in enumerate(looks):
             borrowed = _rows_to_borrow(sliced, [*self.keys, *look.within], order, look.depth)
             padded = padded.unionByName(borrowed.withColumn("_for_look", F.lit(number)), allowMissingColumns=True)
-        of_long = self._windows(
-            spread_slices(padded), order, looks, lambda number: [SLICE, F.nullif("_for_look", F.lit(number))]
-        )
-        of_short = self._windows(short.repartition(*self.keys), order, looks, lambda _: [])
+        of_long = self._windows(spread_slices(padded), order, looks, sliced=True)
+        of_short = self._windows(short.repartition(*self.keys), order, looks)
         return of_short.unionByName(of_long.where("_for_look IS NULL").drop(SLICE, "_for_look"))
 
     def _windows(
-        self, rows: DataFrame, order: Sequence[str], looks: Sequence[LookBack], further_keys: Callable[[int], list]
+        self, rows: DataFrame, order: Sequence[str], looks: Sequence[LookBack], sliced: bool = False
     ) -> DataFrame:
         for number, look in enumerate(looks):
             keys = [*self.keys, *look.within]
-            window = Window.partitionBy(*further_keys(number), *keys).orderBy(*ascending(*order))
+            # A slice's own rows and those borrowed for this look share a window. Other borrowed rows stay out.
+            pieces = [SLICE, F.nullif("_for_look", F.lit(number))] if sliced else []
+            window = Window.partitionBy(*pieces, *keys).orderBy(*ascending(*order))
             has_keys = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
             measures = {name: F.when(has_keys, value) for name, value in look.measures(window).items()}
             if number == 0:

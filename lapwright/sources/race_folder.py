@@ -94,6 +94,7 @@ class RaceFiles:
         )
 
     def _records(self, *statuses: str) -> DataFrame:
+        """The data records of the files with some status: standard columns typed, and the others as text."""
         layouts = self.manifest.where(F.col("status").isin(*statuses)).select(
             "file_name", "header_position", "places", "other_places"
         )
@@ -155,9 +156,7 @@ def with_unscanned_lines(lines: DataFrame, folder: str, sizes: dict[str, int]) -
     if not unscanned:
         return lines
     further = read_lines(name_table(lines.sparkSession, "file_name", unscanned), folder)
-    return lines.unionByName(
-        further.selectExpr("file_name", "struct(0L AS split_start, line_id) AS position", "line")
-    )
+    return lines.unionByName(further.selectExpr("file_name", "struct(0L AS split_start, line_id) AS position", "line"))
 
 
 def _records_of(lines: DataFrame) -> DataFrame:
@@ -170,6 +169,7 @@ def _records_of(lines: DataFrame) -> DataFrame:
 
 
 def _manifest(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per file. ``places`` has the field number of each known column, or -1, and ``other_places`` the rest."""
     record = F.col("record")
     files = (
         _records_of(lines)

@@ -4,14 +4,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapwright.features.table import add_features
 from lapwright.functions.sorting import ascending
 from lapwright.queries import extraction, features, inputs, validation
-from lapwright.schemas import LAP_KEY
+from lapwright.schemas import LAP_KEY, RAW_LAPS
 from lapwright.session import run_together
+from lapwright.sources.lap_csv import write_lap_csv
 from lapwright.sources.scratch import scratch_path, scratch_scope, stage, stage_lookup
-from tests.support import physical_plan
+from tests.support import PLAIN_LAP, physical_plan
 
 
 def test_the_sorted_featured_table_shuffles_its_laps_once_and_stays_in_the_jvm(spark, odd_dir):
@@ -45,6 +47,14 @@ def test_a_lookup_is_broadcast_only_while_its_uncompressed_size_is_small(spark,
         assert ("Broadcast" in physical_plan(spark.range(10**9).join(lookup, "id"))) == broadcast
 
 
+def test_copies_of_one_lap_are_exported_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    values = [F.lit(PLAIN_LAP[field.name]).cast(field.dataType).alias(field.name) for field in RAW_LAPS]
+    write_lap_csv(stage(spark.range(0, 800, 1, 8).select(*values)), str(tmp_path), RAW_LAPS, by="race_id")
+    lines = [len(path.read_text().splitlines()) - 1 for path in tmp_path.rglob("part-*")]
+    assert sum(lines) == 800 and max(lines) <= 400
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def is_stored(frame):
         return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
