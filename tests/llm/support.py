@@ -25,7 +25,7 @@ def prose(seed: int, words: int) -> str:
     rng = random.Random(seed)
     syllables = ["an", "ber", "co", "dé", "el", "fu", "ga", "hin", "io", "ka", "lü", "mo", "ne", "or", "pa", "ris"]
     chosen = (
-        rng.choice(["the", "of", "and"]) if rng.random() < 0.25 else "".join(rng.choices(syllables, k=rng.randint(1, 4)))
+        rng.choice(["the", "of", "a"]) if rng.random() < 0.25 else "".join(rng.choices(syllables, k=rng.randint(1, 4)))
         for _ in range(words)
     )
     return " ".join(word + rng.choice([""] * 9 + [",", "."]) for word in chosen)
