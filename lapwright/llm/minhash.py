@@ -104,7 +104,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     copies = _copies(linkable)
     members = _bucket_members(linkable.join(copies, ["doc_id", "content"], "left_anti"))
     wanted = texts.toDF("node", "text").join(members.select("node").distinct(), "node", "left_semi").distinct()
-    sets = stage(wanted.mapInArrow(partial(_full_sets, method), "node long, signature array<long>, shingles array<long>"))
+    columns = "node long, signature array<long>, shingles array<long>"
+    sets = stage(wanted.mapInArrow(partial(_full_sets, method), columns))
 
     settled = components(_links_to_leaders(members, sets, method))
     links = _remaining_links(members, sets, settled, method).union(settled).union(copies.select("doc_id", "first"))

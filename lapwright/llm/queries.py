@@ -1,18 +1,94 @@
 """Ready-made queries. Each takes a session and a folder of tables, and runs one operator over a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwright.llm.attention import GatedAttention
+from lapwright.llm.embedding_dedup import embedding_duplicates
 from lapwright.llm.minhash import near_duplicates
+from lapwright.llm.mixing import cycling_weights, mix_sources
+from lapwright.llm.neighbour_graph import NeighbourGraph
+from lapwright.llm.packing import pack_pieces
+from lapwright.llm.quality import fit_quality_model, score_quality
 from lapwright.llm.suffix_dedup import remove_repeats
+from lapwright.llm.tokens import token_pieces, tokenizer_path
+from lapwright.llm.warc import read_archive, write_archive
+from lapwright.sources.scratch import scratch_path, stage
 from lapwright.sources.tables import source_path
 
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SCALE = 1.5
+MAX_EPOCHS = 2
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 0
+SEQUENCE_TOKENS = 2048
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings``, ``pages`` or ``conversations`` from a folder of tables."""
     return spark.read.parquet(source_path(data_dir, name))
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Pack documents, keeping of each piece's token ids only their checksum."""
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document for a mix of 150% of the corpus, with at most two epochs of a source."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), MIX_SCALE, MAX_EPOCHS, carry=["source"])
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and read them back. A revisit is measured by the response that it refers to."""
+    folder = scratch_path(spark, "archive")
+    write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = stage(
+        read_archive(spark, folder).select(
+            F.coalesce("refers_to", "record_id").alias("response_id"),
+            "page_id",
+            F.length("payload").cast("long").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+            "record_type",
+        )
+    )
+    responses = records.where("record_type = 'response'")
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    resolved = revisits.join(originals, "response_id", "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95, and the group that they put it in."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product found for each vector whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return NeighbourGraph.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a model that never saw the labels of the held-out third."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_model(docs, data_dir), keep_text=False)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> GatedAttention:
+    """Fit the quality classifier on the folder's labels, but for the third that is held out to judge it."""
+    return fit_quality_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+
+
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -27,3 +103,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

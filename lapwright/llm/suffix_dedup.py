@@ -136,7 +136,8 @@ def _mark_anchors(block: pa.Table, window: int, buckets: int) -> pa.Table:
     bucket = ((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     bounds = arrays.run_bounds(bucket)
     sender = pa.repeat(block["block"][0], len(bounds) - 1)
-    return pa.table({"bucket": bucket[bounds[:-1]], "sender": sender, "marks": arrays.list_column(marks.view("i8"), bounds)})
+    lists = arrays.list_column(marks.view(np.int64), bounds)
+    return pa.table({"bucket": bucket[bounds[:-1]], "sender": sender, "marks": lists})
 
 
 def _shared_grams(bucket: pa.Table, crowd: int) -> pa.Table:
@@ -227,7 +228,8 @@ def _pass_on(run: Run, node: int, network: _Network, level: int) -> pa.Table:
     order = np.argsort(targets, kind="stable")
     bounds = arrays.run_bounds(targets[order])
     packed = [part.pack() for part in run.subsets([rows[order[start:stop]] for start, stop in pairwise(bounds)])]
-    return pa.concat_tables([mail, pa.table([targets[order][bounds[:-1]], packed, pa.nulls(len(packed))], schema=_MAIL)])
+    runs = pa.table([targets[order][bounds[:-1]], packed, pa.nulls(len(packed))], schema=_MAIL)
+    return pa.concat_tables([mail, runs])
 
 
 def _unite_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -57,10 +57,12 @@ class Run:
         suffixes[own] = np.frombuffer(self.tails, np.uint8)
         for column, written in zip(suffixes.T, own.T):
             column[:] = np.repeat(column[written], np.diff(np.flatnonzero(written), append=len(column)))
-        return [
-            self._front_code(self.records[rows], suffixes[rows], np.append(0, np.minimum.reduceat(shared, rows + 1)[:-1]))
-            for rows in selections
-        ]
+
+        def subset(rows: np.ndarray) -> Run:
+            least_between = np.minimum.reduceat(shared, rows + 1)[:-1]
+            return self._front_code(self.records[rows], suffixes[rows], np.append(0, least_between))
+
+        return [subset(rows) for rows in selections]
 
     @classmethod
     def _front_code(cls, records: np.ndarray, suffixes: np.ndarray, shared: np.ndarray) -> "Run":

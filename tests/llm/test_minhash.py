@@ -53,7 +53,7 @@ def test_query_matches_brute_force(spark, data_root):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aAbé\0 \n\x1c", max_size=40) | st.text("ab", max_size=20), min_size=1, max_size=6))
+@given(st.lists(st.none() | st.text("aAbé\0 \n\x1c") | st.text("ab", min_size=7), min_size=1, max_size=6))
 def test_hashed_sets_overlap_as_the_shingles_do(texts):
     values, bounds = hashed_sets(texts)
     hashed = [set(each) for each in np.split(values, bounds[1:-1])]
