@@ -38,10 +38,19 @@ def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     The defaults give way to any value that the builder, the command line or the cluster has set.
     """
     spark = (builder or SparkSession.builder.appName("lapwright")).config(map=STARTUP_SETTINGS).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session those of the ``DEFAULT_SETTINGS`` for which it has no value of its own.
+
+    The readers of lap tables and the live tables call this, so their plans are safe in any session. The settings
+    stay, because a returned DataFrame runs later.
+    """
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 @contextmanager

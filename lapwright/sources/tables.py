@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapwright.functions.fields import parse_field
 from lapwright.functions.sorting import ascending
 from lapwright.schemas import CSV_HEADERS, FEATURED_LAPS, SOURCE_TABLES
+from lapwright.session import apply_defaults
 from lapwright.sources.lap_csv import CSV_OPTIONS, csv_columns
 from lapwright.sources.paths import replaceable, require
 
@@ -23,6 +24,7 @@ def source_path(data_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
+    apply_defaults(spark)
     return spark.read.schema(SOURCE_TABLES[name]).parquet(source_path(data_dir, name))
 
 
@@ -44,6 +46,7 @@ class Feed:
 
 def read_table(spark: SparkSession, path: str, what: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a stored table, failing with a message about ``what`` if it or a required column is missing."""
+    apply_defaults(spark)
     require(spark, path, what)
     rows = standardise_types(_read_csv_text(spark, path)) if _is_csv(path) else spark.read.parquet(path)
     _require_columns(rows, required, f"{what} at {path}")
