@@ -3,14 +3,16 @@
 Both are tables, numbered by Spark and applied by joins, so the number of labels is free to grow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.models.dataset import CATEGORICAL
 from lapwright.operators.ordering import with_ranks
-from lapwright.sources.scratch import stage_lookup
+from lapwright.session import run_together
+from lapwright.sources.scratch import stage, stage_lookup
 
 NULL_LABEL = "nan"
 
@@ -25,9 +27,8 @@ def label_codes(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_label_codes(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace text columns by their ``label_codes``."""
-    codes = stage_lookup(label_codes(laps.select(*columns).distinct(), columns).drop("laps"))
-    for name in columns:
-        laps = _join_code(laps, codes, name, F.coalesce(name, F.lit(NULL_LABEL)))
+    codes = stage(label_codes(laps.select(*columns).distinct(), columns))
+    laps = _join_codes(laps, codes, {name: F.coalesce(name, F.lit(NULL_LABEL)) for name in columns})
     return laps.withColumns({name: F.col(f"_{name}") for name in columns}).drop(*(f"_{n}" for n in columns))
 
 
@@ -44,17 +45,18 @@ def category_slots(laps: DataFrame, columns: Sequence[str] = CATEGORICAL) -> Dat
 
 def with_hot_slots(laps: DataFrame, slots: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Add ``slot_count`` and each lap's ascending ``hot_slots``. A null or unseen value sets no slot."""
-    slots = stage_lookup(slots)
-    coded = laps
-    for name in columns:
-        coded = _join_code(coded, slots, name, F.col(name).cast("string"))
-    return coded.select(
+    slots = stage(slots)
+    return _join_codes(laps, slots, {name: F.col(name).cast("string") for name in columns}).select(
         *laps.columns,
         F.lit(slots.count()).cast("long").alias("slot_count"),
         F.array_compact(F.array(*(f"_{name}" for name in columns))).alias("hot_slots"),
     )
 
 
-def _join_code(laps: DataFrame, codes: DataFrame, name: str, label: Column) -> DataFrame:
-    own = codes.where(F.col("column_name") == name).selectExpr("label AS _label", f"code AS _{name}")
-    return laps.join(own, label == F.col("_label"), "left").drop("_label")
+def _join_codes(laps: DataFrame, codes: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """Join a lookup per column, so that one with too many labels to broadcast doesn't make the others shuffle."""
+    parts = (codes.where(F.col("column_name") == name).select("label", "code") for name in labels)
+    lookups = run_together(laps.sparkSession, *(partial(stage_lookup, part) for part in parts))
+    for (name, label), lookup in zip(labels.items(), lookups):
+        laps = laps.join(lookup.toDF("_label", f"_{name}"), label == F.col("_label"), "left").drop("_label")
+    return laps
