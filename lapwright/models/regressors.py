@@ -6,31 +6,43 @@ from lapwright.schemas import LAP_TIME
 
 SEED = 42
 TREES = 100
-FOREST_DEPTH = 10
+FOREST_DEPTH = 14
+BOOSTING_DEPTH = 3
+LEARNING_RATE = 0.1
 
 # MLlib tries splits between quantiles of an input. Shallow trees can afford twice its default number.
+FOREST_BINS = 32
 BOOSTING_BINS = 64
 
 
 def linear_regression() -> LinearRegression:
     """Least squares with an intercept, solved from one pass over the rows while the inputs are few.
 
-    The inputs are linearly dependent, and a vanishing ridge penalty picks one of the equally good fits.
+    Above 4,096 inputs MLlib reaches the same fit by L-BFGS, in a pass per step. The inputs are linearly
+    dependent, and a vanishing ridge penalty picks one of the equally good fits.
     """
     return LinearRegression(labelCol=LAP_TIME, regParam=1e-6, elasticNetParam=0.0, maxIter=1000, tol=1e-9)
 
 
-def random_forest(trees: int = TREES, max_depth: int = FOREST_DEPTH) -> RandomForestRegressor:
+def random_forest(trees: int = TREES, max_depth: int = FOREST_DEPTH, bins: int = FOREST_BINS) -> RandomForestRegressor:
     """Trees on bootstrap samples, with every input eligible at every split.
 
-    A fully grown tree has a leaf per lap, so the model would be as large as the data. ``max_depth`` bounds
-    it instead; MLlib allows up to 30.
+    A fully grown tree has a leaf per lap, and every executor holds the whole model. ``max_depth`` bounds its size
+    instead, which doubles with each level; MLlib allows up to 30.
     """
     return RandomForestRegressor(
-        labelCol=LAP_TIME, numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=SEED
+        labelCol=LAP_TIME, numTrees=trees, maxDepth=max_depth, maxBins=bins, featureSubsetStrategy="all", seed=SEED
     )
 
 
-def gradient_boosting(trees: int = TREES) -> GBTRegressor:
-    """Trees of depth 3 on squared loss at a rate of 0.1, each from every row and input."""
-    return GBTRegressor(labelCol=LAP_TIME, maxIter=trees, maxDepth=3, stepSize=0.1, maxBins=BOOSTING_BINS, seed=SEED)
+def gradient_boosting(
+    trees: int = TREES, max_depth: int = BOOSTING_DEPTH, rate: float = LEARNING_RATE, bins: int = BOOSTING_BINS
+) -> GBTRegressor:
+    """Trees on squared loss, each from every row and input.
+
+    The first tree is the starting estimate, and each later one corrects ``rate`` times the residual. MLlib fits
+    those to twice the residual, so its step is half the rate.
+    """
+    return GBTRegressor(
+        labelCol=LAP_TIME, maxIter=trees, maxDepth=max_depth, stepSize=rate / 2, maxBins=bins, seed=SEED
+    )
