@@ -1,10 +1,10 @@
 """Where a lap lies within its race."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.functions.numeric import flag, ratio
-from lapwright.sources.scratch import stage_lookup
+from lapwright.sources.scratch import is_broadcast, stage_lookup
 
 FINAL_LAPS = 10
 
@@ -14,14 +14,32 @@ def race_lengths(laps: DataFrame) -> DataFrame:
     return laps.groupBy("race_id").agg(F.max("lap_number").alias("total_race_laps"))
 
 
+def join_race_lengths(laps: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Add the staged lengths. If they can't be broadcast, the join goes by race and driver, which splits a race."""
+    if is_broadcast(lengths):
+        return laps.join(lengths, "race_id", "left").select(*laps.columns, "total_race_laps")
+    key = F.struct("race_id", "driver").alias("_sequence")
+    of_drivers = lengths_per_driver(laps, lengths).select(key, "total_race_laps")
+    return laps.select("*", key).join(of_drivers, "_sequence").drop("_sequence")
+
+
+def lengths_per_driver(laps: DataFrame, lengths: DataFrame) -> DataFrame:
+    """The race's length once for each of its drivers, null included."""
+    return stage_lookup(laps.select("race_id", "driver").distinct().join(lengths, "race_id", "left"))
+
+
+def hand_out_lengths(rows: DataFrame) -> DataFrame:
+    """Give each driver's laps the length from the row of ``lengths_per_driver`` that was put among them."""
+    return rows.withColumn("total_race_laps", F.max("total_race_laps").over(Window.partitionBy("race_id", "driver")))
+
+
 def add_race_features(laps: DataFrame) -> DataFrame:
     """Add the race's length, the lap's progress through it, the laps left, and its phase and half.
 
     The length is aggregated and joined back, because a window would put a whole race into one task.
     """
     if "total_race_laps" not in laps.columns:
-        lengths = stage_lookup(race_lengths(laps))
-        laps = laps.join(lengths, "race_id", "left").select(*laps.columns, "total_race_laps")
+        laps = join_race_lengths(laps, stage_lookup(race_lengths(laps)))
     progress = ratio("lap_number", "total_race_laps")
     remaining = F.try_subtract("total_race_laps", "lap_number")
     return laps.withColumns(

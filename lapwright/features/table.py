@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from lapwright.features.circuit import add_circuit_features
 from lapwright.features.pace import PACE, SEQUENCE_KEYS, sequence_order
-from lapwright.features.race import add_race_features, race_lengths
+from lapwright.features.race import (
+    add_race_features,
+    hand_out_lengths,
+    join_race_lengths,
+    lengths_per_driver,
+    race_lengths,
+)
 from lapwright.features.temperature import add_temperature_features
 from lapwright.features.tires import DEGRADATION, add_tire_life_features, compound_lives
 from lapwright.operators.cleaning import without_nan
 from lapwright.operators.sequences import Sequences
 from lapwright.schemas import FEATURES
 from lapwright.session import run_together
-from lapwright.sources.scratch import stage_lookup
+from lapwright.sources.scratch import is_broadcast, stage_lookup
 
 
 def add_features(
-    enriched: DataFrame, valid_only: bool = True, learn_from: Column | None = None, gathered: Sequences | None = None
+    enriched: DataFrame, valid_only: bool = True, learn_from: Column | None = None, drop_repeats: bool = False
 ) -> DataFrame:
     """Add all features to enriched laps.
 
@@ -25,26 +31,38 @@ def add_features(
     and the mean circuit length, so that a test season can be kept out of them.
 
     A few narrow scans give the lookups. The laps themselves are shuffled once, into ranges of race and
-    driver, which serve both windows and a later sort by race, driver and lap. Laps that their ``gathered``
-    sequences have brought together already aren't shuffled again.
+    driver, which serve both windows and a later sort by race, driver and lap. With ``drop_repeats`` that shuffle
+    goes by hash and also removes repeated rows, which the lookups, being maxima, needn't wait for. Race lengths
+    too many to broadcast travel through the same shuffle, as one more row per driver.
     """
     kept = [name for name in enriched.columns if name not in FEATURES.names]
     counted = F.col("valid_lap").eqNullSafe(True) if valid_only and "valid_lap" in kept else F.lit(True)
     laps = without_nan(enriched.select(*kept)).withColumn("_counted", counted)
-    basis = laps.where("_counted")
-    learning = basis if learn_from is None else basis.where(learn_from)
+    learnt = F.col("_counted") if learn_from is None else F.col("_counted") & learn_from
+    learning = laps.where(learnt)
     lengths, lives, sequences = run_together(
         laps.sparkSession,
-        lambda: stage_lookup(race_lengths(basis)),
+        lambda: stage_lookup(race_lengths(laps.where("_counted"))),
         lambda: stage_lookup(compound_lives(learning).drop("stints")),
-        lambda: gathered or Sequences.measure(laps, SEQUENCE_KEYS),
+        lambda: Sequences.measure(laps, SEQUENCE_KEYS),
     )
+    rows = laps.join(lives, "compound", "left")
+    travelling = sequences.oversized is None and not is_broadcast(lengths)
+    if travelling:
+        rows = rows.unionByName(lengths_per_driver(laps, lengths), allowMissingColumns=True)
+    else:
+        rows = join_race_lengths(rows, lengths)
+    rows = sequences.gather(rows, in_key_order=not drop_repeats)
+    if drop_repeats:
+        rows = rows.distinct()
+        # A filter would be pushed below the shuffle, and the mean length could then no longer share it.
+        learning = rows.select(F.when(learnt, F.col("length_km")).alias("length_km"))
+    if travelling:
+        rows = hand_out_lengths(rows).where("_counted IS NOT NULL")
+
     looks = [look.also_within("_counted") for look in (PACE, DEGRADATION)]
     featured = (
-        laps.join(lengths, "race_id", "left")
-        .join(lives, "compound", "left")
-        .transform(sequences.gather, in_key_order=gathered is None)
-        .transform(sequences.look_back, sequence_order(laps), *looks)
+        sequences.look_back(rows, sequence_order(laps), *looks)
         .transform(add_race_features)
         .transform(add_tire_life_features)
         .transform(add_circuit_features, learning)

@@ -62,7 +62,12 @@ def clean_laps(laps: DataFrame) -> DataFrame:
 
 def clean_valid_laps(laps: DataFrame) -> DataFrame:
     """The valid rows of ``clean_laps``, with the time filter applied first so that it reaches the scan."""
-    return valid_laps(clean_laps(laps.where(F.col(LAP_TIME).between(*LAP_TIME_SECONDS))))
+    return valid_laps(clean_laps(realistic_laps(laps)))
+
+
+def realistic_laps(laps: DataFrame) -> DataFrame:
+    """The raw laps whose time cleaning won't flag."""
+    return laps.where(F.col(LAP_TIME).between(*LAP_TIME_SECONDS))
 
 
 def valid_laps(cleaned: DataFrame) -> DataFrame:

@@ -1,28 +1,25 @@
 """Queries for the features of the stored laps, by group and all together."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright import schemas
 from lapwright.features.circuit import add_circuit_features
+from lapwright.features.gaps import race_gaps
 from lapwright.features.pace import add_pace_features
 from lapwright.features.race import add_race_features
 from lapwright.features.temperature import add_temperature_features, temperature_category_counts
 from lapwright.features.tires import add_degradation, add_tire_life_features, compound_lives, stint_summaries
 from lapwright.limits import TEST_SEASON
 from lapwright.operators.circuits import with_circuit_attributes
-from lapwright.operators.cleaning import clean_laps
 from lapwright.plans.features import build_features
 from lapwright.queries.inputs import featured_laps, store_enriched, valid_master_laps, valid_sequences
 from lapwright.schemas import LAP_KEY, LAP_TIME
-from lapwright.sources.scratch import scratch_path, stage
+from lapwright.sources.reports import write_csv_report
+from lapwright.sources.scratch import scratch_path
 from lapwright.sources.tables import read_source
 from lapwright.statistics.profiles import null_profile
 
-log = logging.getLogger(__name__)
-
 
 def build_featured_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the 25 features to the valid enriched laps and store the 50-column table."""
@@ -43,7 +40,7 @@ def features_from_past_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featured_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every featured column, to see what costs the models their rows."""
-    return null_profile(featured_laps(spark, data_dir, clean_laps))
+    return null_profile(featured_laps(spark, data_dir, valid_only=False))
 
 
 def race_progress_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +53,11 @@ def lap_pace_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_pace_features(*valid_sequences(spark, data_dir)).select(*LAP_KEY, LAP_TIME, *schemas.PACE_FEATURES.names)
 
 
+def race_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each lap of the feed its gaps to the leader and the cars ahead and behind, and how they changed."""
+    return race_gaps(read_source(spark, data_dir, "session_laps"))
+
+
 def compound_life(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how many laps each tyre compound typically lasts."""
     return compound_lives(valid_master_laps(spark, data_dir))
@@ -93,11 +95,10 @@ def circuit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each valid lap's heat, and log the number of laps per temperature category."""
+    """Describe each valid lap's heat, and write a report of the laps per temperature category."""
     laps = add_temperature_features(valid_master_laps(spark, data_dir))
-    laps = stage(laps.select(*LAP_KEY, "air_temp", "track_temp", *schemas.TEMPERATURE_FEATURES.names))
-    log.info("Laps per temperature category: %s", dict(temperature_category_counts(laps).collect()))
-    return laps
+    write_csv_report(temperature_category_counts(laps), scratch_path(spark, "temperature-categories"))
+    return laps.select(*LAP_KEY, "air_temp", "track_temp", *schemas.TEMPERATURE_FEATURES.names)
 
 
 def temperature_category_laps(spark: SparkSession, data_dir: str) -> DataFrame:

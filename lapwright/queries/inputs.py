@@ -1,13 +1,11 @@
 """The stages that queries start from, built from a folder of source tables."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.features.pace import SEQUENCE_KEYS
 from lapwright.features.table import add_features
 from lapwright.operators.circuits import with_circuit_attributes
-from lapwright.operators.cleaning import clean_laps, clean_valid_laps
+from lapwright.operators.cleaning import clean_laps, clean_valid_laps, flag_laps, realistic_laps, without_nan
 from lapwright.operators.sequences import Sequences
 from lapwright.plans.features import build_features
 from lapwright.plans.modelling import train_boosted_model
@@ -43,12 +41,11 @@ def enriched_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_circuit_attributes(master_laps(spark, data_dir), read_source(spark, data_dir, "circuits"))
 
 
-def featured_laps(spark: SparkSession, data_dir: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The laps that ``clean`` keeps, with all features, from one shuffle and without storing a stage."""
+def featured_laps(spark: SparkSession, data_dir: str, valid_only: bool) -> DataFrame:
+    """The cleaned laps, or only the valid ones, with all features, from one shuffle and without storing a stage."""
     raw = raw_laps(spark, data_dir)
-    sequences = Sequences.measure(raw, SEQUENCE_KEYS)
-    enriched = with_circuit_attributes(clean(sequences.gather(raw)), read_source(spark, data_dir, "circuits"))
-    return add_features(enriched, gathered=sequences)
+    flagged = flag_laps(without_nan(realistic_laps(raw) if valid_only else raw)).drop("fault")
+    return add_features(with_circuit_attributes(flagged, read_source(spark, data_dir, "circuits")), drop_repeats=True)
 
 
 def store_master(spark: SparkSession, data_dir: str) -> str:

@@ -9,7 +9,6 @@ from lapwright.models import comparison, evaluation, regressors
 from lapwright.models.dataset import TEST, complete_laps, split_by_season, training_laps
 from lapwright.models.encoding import category_slots, with_hot_slots
 from lapwright.models.lap_time_model import LapTimeModel, ModelData
-from lapwright.operators.cleaning import clean_valid_laps
 from lapwright.plans import modelling
 from lapwright.queries.extraction import sessions_to_featured_laps
 from lapwright.queries.inputs import featured_laps, store_boosted_model, store_featured
@@ -22,12 +21,12 @@ _MODEL_ROW = ("split", *LAP_KEY, LAP_TIME)
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the model rows: valid, complete laps without leaking columns, split by season."""
-    return split_by_season(featured_laps(spark, data_dir, clean_valid_laps))
+    return split_by_season(featured_laps(spark, data_dir, valid_only=True))
 
 
 def one_hot_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the categories of train and test laps as slots defined by the training seasons alone."""
-    featured = featured_laps(spark, data_dir, clean_valid_laps)
+    featured = stage(featured_laps(spark, data_dir, valid_only=True))
     encoded = with_hot_slots(split_by_season(featured), category_slots(training_laps(featured)))
     return encoded.select(*_MODEL_ROW, "slot_count", "hot_slots")
 
@@ -58,6 +57,11 @@ def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.train_baselines(spark, store_featured(spark, data_dir), scratch_path(spark, "baselines"))["errors"]
 
 
+def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank four settings of the boosted model on the last training season, and test the refitted winner."""
+    return modelling.tune_boosting(spark, store_featured(spark, data_dir), scratch_path(spark, "tuning"))
+
+
 def ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the boosted model depends on pace history and on race and circuit length."""
     return modelling.run_ablation(spark, store_featured(spark, data_dir), scratch_path(spark, "ablation"))["errors"]
@@ -108,7 +112,7 @@ def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_data(spark: SparkSession, data_dir: str) -> ModelData:
-    return ModelData.prepare(stage(featured_laps(spark, data_dir, clean_valid_laps)))
+    return ModelData.prepare(stage(featured_laps(spark, data_dir, valid_only=True)))
 
 
 def _predict_all(spark: SparkSession, data_dir: str, regressor: Estimator) -> DataFrame:

@@ -40,6 +40,12 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, {"compression": "none", "parquet.enable.dictionary": "false"})
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether a staged lookup passes Spark's size check for a broadcast."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of rows that must keep their partitions, with a reliable checkpoint."""
     spark = rows.sparkSession

@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -69,6 +72,28 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffled_rows(spark, folder):
+    """Fill a counter with the rows that each stage of a block's jobs shuffles, by an event log in a folder."""
+    context, jvm, rows = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    options = jvm.org.apache.spark.SparkConf(False)
+    options.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options, context.hadoopConfiguration()
+    )
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield rows
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().split("\n")[:-1]):
+        if "Task Metrics" in event:
+            rows[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def rows_of(frame):
     """A DataFrame's rows as tuples."""
     return list(zip(*(values.to_pylist() for values in frame.toArrow().columns)))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from lapwright.features.table import add_features
 from lapwright.functions.sorting import ascending
-from lapwright.queries import extraction, features, inputs, validation
+from lapwright.models.encoding import with_label_codes
+from lapwright.plans.features import build_features
+from lapwright.queries import extraction, features, inputs, models, validation
 from lapwright.schemas import LAP_KEY, RAW_LAPS
 from lapwright.session import run_together
 from lapwright.sources.lap_csv import write_lap_csv
-from lapwright.sources.scratch import scratch_path, scratch_scope, stage, stage_lookup
-from tests.support import PLAIN_LAP, physical_plan
+from lapwright.sources.scratch import is_broadcast, scratch_path, scratch_scope, stage, stage_lookup
+from tests.support import PLAIN_LAP, physical_plan, shuffled_rows
 
 
 def test_the_sorted_featured_table_shuffles_its_laps_once_and_stays_in_the_jvm(spark, odd_dir):
@@ -23,6 +25,30 @@ def test_the_sorted_featured_table_shuffles_its_laps_once_and_stays_in_the_jvm(s
     assert not any(step in plan for step in ("hashpartitioning", "Python", "NestedLoop", "Cartesian"))
 
 
+@pytest.mark.parametrize("lengths_are_broadcast", [True, False])
+def test_all_jobs_of_a_feature_build_together_shuffle_the_laps_once(
+    spark, data_root, tmp_path_factory, monkeypatch, lengths_are_broadcast
+):
+    monkeypatch.setattr("lapwright.features.table.is_broadcast", lambda lookup: lengths_are_broadcast)
+    folder = str(data_root / "sf0.001")
+    enriched, laps = inputs.store_enriched(spark, folder), inputs.raw_laps(spark, folder).count()
+    builds = [
+        lambda: stage(models.temporal_split(spark, folder)),
+        lambda: build_features(spark, enriched, scratch_path(spark, "featured")),
+    ]
+    for build in builds:
+        with shuffled_rows(spark, tmp_path_factory.mktemp("log")) as rows:
+            build()
+        assert sum(count > laps / 2 for count in rows.values()) == 1, rows
+
+
+def test_too_many_drivers_to_broadcast_leave_the_other_codes_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    laps = stage(spark.range(30_000).selectExpr("md5(string(id)) AS driver", "'a' AS team", "'b' AS compound"))
+    plan = physical_plan(with_label_codes(laps, ["compound", "driver", "team"]))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+
+
 def test_cleaning_and_pace_share_one_shuffle_and_the_time_filter_reaches_the_scan(spark, odd_dir):
     plan = physical_plan(features.lap_pace_features(spark, odd_dir))
     assert plan.count("Exchange") == 1
@@ -44,7 +70,8 @@ def test_a_lookup_is_broadcast_only_while_its_uncompressed_size_is_small(spark,
     settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     for rows, broadcast in [(10, True), (1000, False)]:
         lookup = stage_lookup(spark.range(0, rows, 1, 1).selectExpr("id", "repeat('x', 500) AS text"))
-        assert ("Broadcast" in physical_plan(spark.range(10**9).join(lookup, "id"))) == broadcast
+        plan = physical_plan(spark.range(10**9).join(lookup, "id"))
+        assert ("Broadcast" in plan) == is_broadcast(lookup) == broadcast
 
 
 def test_copies_of_one_lap_are_exported_by_several_tasks(spark, settings, tmp_path):
