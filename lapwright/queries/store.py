@@ -11,8 +11,8 @@ from lapwright.queries.inputs import master_laps, raw_laps, store_master
 from lapwright.schemas import LAP_KEY, LAP_TIME, RAW_LAPS
 from lapwright.sources.lap_csv import read_lap_csv, write_lap_csv
 from lapwright.sources.scratch import scratch_path
-from lapwright.sources.tables import read_source, source_path, write_table
-from lapwright.statistics.profiles import table_summary
+from lapwright.sources.tables import read_source, read_table, source_path, write_table
+from lapwright.statistics.profiles import seasons_covered, table_summary
 
 
 def clean_stored_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +21,16 @@ def clean_stored_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the master table's numbers of rows, columns, races and seasons."""
+    """Give the master table's numbers of rows, columns, races and seasons, and list the seasons."""
     return table_summary(master_laps(spark, data_dir))
 
 
+def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored master table's seasons in order, and show which seasons of the calendar it lacks."""
+    master = read_table(spark, store_master(spark, data_dir), "master table")
+    return seasons_covered(master, read_source(spark, data_dir, "race_calendar"))
+
+
 def sorted_master_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master table ordered by race, driver and lap, and give each lap its place in it."""
     master = write_table(master_laps(spark, data_dir), scratch_path(spark, "master"), LAP_KEY)

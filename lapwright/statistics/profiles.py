@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.operators.ordering import numbered
+from lapwright.operators.ordering import numbered, with_ranks
 from lapwright.sources.literal import name_table
 from lapwright.sources.scratch import stage
 
@@ -40,7 +40,7 @@ def null_profile(laps: DataFrame) -> DataFrame:
 
 
 def table_summary(laps: DataFrame) -> DataFrame:
-    """One row with a lap table's numbers of rows, columns, races and seasons, and its range of seasons."""
+    """One row with a lap table's numbers of rows, columns, races and seasons, and which seasons those are."""
     races = laps.groupBy("race_id", "race_year").count()
     return races.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
@@ -49,9 +49,27 @@ def table_summary(laps: DataFrame) -> DataFrame:
         F.count_distinct("race_year").alias("seasons"),
         F.min("race_year").alias("first_season"),
         F.max("race_year").alias("last_season"),
+        F.concat_ws(",", F.sort_array(F.collect_set("race_year")).cast("array<string>")).alias("season_list"),
     )
 
 
+def seasons_covered(master: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each year's scheduled races, stored races and laps. ``season_no`` counts the years that have laps."""
+    stored = master.groupBy("race_year", "race_id").agg(F.count("*").alias("laps"))
+    years = (
+        stored.unionByName(calendar.select("race_year"), allowMissingColumns=True)
+        .dropna(subset="race_year")
+        .groupBy("race_year")
+        .agg(
+            F.count_if(F.col("laps").isNull()).alias("scheduled_races"),
+            F.count("race_id").alias("stored_races"),
+            F.coalesce(F.sum("laps"), F.lit(0)).alias("laps"),
+        )
+    )
+    ranked = with_ranks(years, [], place=[F.col("laps") == 0, "race_year"])
+    return ranked.select("race_year", F.when(F.col("laps") > 0, F.col("place")).alias("season_no"), *years.columns[1:])
+
+
 def crosstab(laps: DataFrame, down: str, across: str) -> DataFrame:
     """The ``laps`` of every combination of two columns' non-null values, zeros included.
 
