@@ -28,10 +28,15 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readable report on the race files, and return its numbered lines."""
     result = validate_race_folder(spark, unpack_race_files(spark, data_dir), scratch_path(spark, "reports"))
-    lines = report_lines(result.issues, "race_id", result.summary)
+    lines = report_lines(result.issues, result.items, "race_id", result.summary)
     return with_ranks(lines, [], line_no=lines.columns).select("line_no", "race_id", "line")
 
 
+def validation_report_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report on the race files, and return every column, compound and run of missing laps that it names."""
+    return validate_race_folder(spark, unpack_race_files(spark, data_dir), scratch_path(spark, "reports")).items
+
+
 def validate_stored_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all lap checks for every race in the store and list those that fail."""
     return validation.validate_laps(raw_laps(spark, data_dir))
