@@ -1,4 +1,4 @@
-"""Splitting lines of CSV text whose columns aren't known in advance.
+"""Splitting and joining lines of CSV text whose columns aren't known in advance.
 
 Spark's CSV reader binds all files to one header by position, and quietly repairs an unclosed quote.
 Delivered files each have their own header and must be rejected when broken, so their lines are split here.
@@ -25,6 +25,16 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def join_fields(fields: Column) -> Column:
+    """The record that holds some fields, quoted where they need it. Null is an empty field."""
+
+    def quote(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, quote), ",", "")
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)

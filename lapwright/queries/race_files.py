@@ -1,12 +1,20 @@
 """Queries on a delivery of race CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwright.operators import cleaning
 from lapwright.operators.seasons import season_agreement
-from lapwright.plans.cleaning import apply_delivery, clean_race_folder, merge_race_folder, publish_cleaning_reports
+from lapwright.plans.cleaning import (
+    apply_delivery,
+    clean_race_folder,
+    merge_cleaned_files,
+    merge_race_folder,
+    publish_cleaning_reports,
+)
 from lapwright.plans.end_to_end import folder_to_features
 from lapwright.queries.inputs import master_laps, unpack_race_files
+from lapwright.schemas import LAP_KEY, LAP_TIME
 from lapwright.sources.race_folder import RaceFiles
 from lapwright.sources.race_store import CleanRaceStore
 from lapwright.sources.scratch import scratch_path
@@ -34,6 +42,15 @@ def clean_race_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_race_folder(spark, unpack_race_files(spark, data_dir), f"{output}/cleaned", f"{output}/reports").laps
 
 
+def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and merge the files with the columns that they add, and return each lap's further headers and values."""
+    output = scratch_path(spark, "cleaning")
+    clean_race_folder(spark, unpack_race_files(spark, data_dir), f"{output}/cleaned", f"{output}/reports")
+    master = merge_cleaned_files(spark, f"{output}/cleaned", f"{output}/master", extra_fields=True).master
+    extras = F.map_keys("extra_fields").alias("extra_headers"), F.map_values("extra_fields").alias("extra_values")
+    return master.select(*LAP_KEY, LAP_TIME, "valid_lap", *extras)
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's rows read, repeated, flagged and kept, and store these reports as JSON."""
     counted = cleaning.clean_and_count(_delivery(spark, data_dir).laps_to_clean())

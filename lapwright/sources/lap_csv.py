@@ -22,18 +22,19 @@ def csv_columns(table: StructType) -> list[Column]:
     return [format_field(field).alias(CSV_HEADERS.get(field.name, field.name)) for field in table]
 
 
-def write_lap_csv(laps: DataFrame, path: str, table: StructType, by: str, keep_others: bool = False) -> None:
+def write_lap_csv(laps: DataFrame, path: str, table: StructType, by: str, **options: str) -> None:
     """Write the table's columns as one CSV data set per value of ``by``, ordered by driver and lap.
 
-    Everything at the path is replaced, or with ``keep_others`` only the data sets being written.
+    Everything at the path is replaced. ``options`` go to the writer.
     """
     rows = arrange_in_folders(laps, by).select(FOLDER, *csv_columns(table))
-    write_folders(laps.sparkSession, rows.write.format("csv").options(**CSV_OPTIONS), path, keep_others)
+    write_folders(laps.sparkSession, rows.write.format("csv").options(**CSV_OPTIONS, **options), path)
 
 
-def read_lap_csv(spark: SparkSession, path: str, table: StructType) -> DataFrame:
-    """Read back what ``write_lap_csv`` wrote. Only an empty field is null."""
+def read_lap_csv(spark: SparkSession, path: str | list[str], table: StructType, *metadata: Column) -> DataFrame:
+    """Read back what ``write_lap_csv`` wrote, with any columns of file ``metadata``. Only an empty field is null."""
     as_written = [StructField(CSV_HEADERS[f.name], TEXT if f.name in DURATION_COLUMNS else f.dataType) for f in table]
     reader = spark.read.format("csv").options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    rows = load_folders(spark, reader, path, StructType(as_written)).toDF(*table.names)
+    scan = load_folders(spark, reader, path, StructType(as_written))
+    rows = scan.select(*(scan[CSV_HEADERS[name]].alias(name) for name in table.names), *metadata)
     return rows.withColumns({name: parse_duration(name) for name in DURATION_COLUMNS})

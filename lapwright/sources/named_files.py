@@ -8,6 +8,7 @@ import io
 import posixpath
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -16,7 +17,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lapwright.sources.paths import qualified
 
@@ -26,9 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LINES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The name and size of each file directly in a folder."""
-    files, root = _locate(qualified(spark, folder))
+def is_scanned(name: str, size: int) -> bool:
+    """Whether Spark's text scan is sure to give a line for a file of this name and size."""
+    return size > len(BOM_UTF8) and not name.startswith((".", "_")) and ":" not in name
+
+
+def file_sizes(folder: str) -> dict[str, int]:
+    """The name and size of each file directly in a folder, whose path must be qualified."""
+    files, root = _locate(folder)
     entries = files.get_file_info(fs.FileSelector(root))
     return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
@@ -80,8 +86,8 @@ def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for name in batch["file_name"].to_pylist():
             with io.BufferedReader(files.open_input_file(f"{root}/{name}")) as stream:
-                if stream.peek(3).startswith(b"\xef\xbb\xbf"):
-                    stream.read(3)
+                if stream.peek(len(BOM_UTF8)).startswith(BOM_UTF8):
+                    stream.read(len(BOM_UTF8))
                 numbered = enumerate(stream)
                 while chunk := list(islice(numbered, _LINES_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(

@@ -32,6 +32,12 @@ def last_complete_folder(spark: SparkSession, pattern: str) -> str | None:
     return next((each.getName() for each in folders if exists(spark, f"{each.toString()}/_SUCCESS")), None)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    files, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or []]
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return an output path, unless overwriting it would destroy anything but an earlier output."""
     files, location = hadoop_path(spark, path)

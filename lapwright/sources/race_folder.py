@@ -5,6 +5,7 @@ aggregate over the lines gives the manifest, which says for each file whether it
 columns lie. Joining the lines to it binds their fields by name.
 """
 
+from codecs import BOM_UTF8
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,9 @@ from lapwright.functions.csv_lines import ends_inside_quotes, split_fields
 from lapwright.functions.fields import NULL_MARKERS, is_one_of, parse_boolean, parse_field, parse_text
 from lapwright.operators.ordering import with_running_total
 from lapwright.schemas import CSV_HEADERS, MASTER_LAPS, RAW_LAPS
+from lapwright.session import apply_defaults
 from lapwright.sources.literal import name_table
-from lapwright.sources.named_files import list_files, read_lines
+from lapwright.sources.named_files import file_sizes, is_scanned, read_lines
 from lapwright.sources.paths import qualified, require
 from lapwright.sources.scratch import stage, stage_lookup
 
@@ -37,10 +39,17 @@ class RaceFiles:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RaceFiles":
         """Read the files directly in a folder whose names end in ``.csv``."""
+        apply_defaults(spark)
         sizes = list_race_files(spark, folder)
-        lines = number_lines(scanned_lines(spark.read.options(**SCAN_OPTIONS).text(folder), folder), sizes)
-        names = name_table(spark, "file_name", sizes)
-        return cls.from_lines(with_unscanned_lines(lines, folder, sizes), names)
+        # Merging tasks by size turns thousands of tiny files into a few staged ones.
+        by_size = sum(sizes.values()) // _BYTES_PER_TASK + len(sizes) // _FILES_PER_TASK
+        lines = number_lines(scanned_lines(spark.read.options(**SCAN_OPTIONS).text(folder), folder))
+        lines = lines.coalesce(max(2 * spark.sparkContext.defaultParallelism, by_size))
+        passed_over = [name for name, size in sizes.items() if not is_scanned(name, size)]
+        names = name_table(spark, "file_name", passed_over)
+        if any(sizes[name] for name in passed_over):
+            lines = lines.unionByName(unscanned_lines(names, folder))
+        return cls.from_lines(lines, names)
 
     @classmethod
     def from_lines(cls, lines: DataFrame, names: DataFrame) -> "RaceFiles":
@@ -49,9 +58,11 @@ class RaceFiles:
         manifest = stage_lookup(_manifest(lines, names))
         spanning = manifest.where("may_span_lines").select("file_name")
         if not spanning.isEmpty():
-            rejoined = _join_quoted_line_breaks(lines.join(spanning, "file_name", "semi"))
-            lines = stage(lines.join(spanning, "file_name", "anti").unionByName(rejoined))
-            manifest = stage_lookup(_manifest(lines, names))
+            spanning = stage_lookup(spanning)
+            rejoined = stage(_join_quoted_line_breaks(lines.join(spanning, "file_name", "semi")))
+            lines = lines.join(spanning, "file_name", "anti").unionByName(rejoined)
+            settled = manifest.where("may_span_lines IS NOT TRUE")
+            manifest = stage_lookup(settled.unionByName(_manifest(rejoined, spanning)))
         return cls(manifest, lines)
 
     def admission(self) -> DataFrame:
@@ -79,11 +90,20 @@ class RaceFiles:
         )
 
     def laps_to_merge(self) -> DataFrame:
-        """The records of all readable files as master rows. What a file lacks is null."""
+        """The records of all readable files as master rows. What a file lacks is null.
+
+        ``extra_fields`` maps each further header to the record's text under it, if any. Of equal headers the first
+        counts.
+        """
+        known = tuple(CSV_HEADERS[name] for name in MASTER_LAPS.names)
+        counts = f"array_position(other_headers, entry.header) = at + 1 AND NOT {is_one_of('entry.header', known)}"
+        entries = "zip_with(other_headers, other_fields, (header, text) -> struct(header AS header, text AS text))"
+        extras = f"filter({entries}, (entry, at) -> entry.text IS NOT NULL AND {counts})"
         return self._records(ADMITTED, MISSING_COLUMNS).select(
             *RAW_LAPS.names,
             parse_boolean("valid_lap").alias("valid_lap"),
             parse_text("exclusion_reason").alias("exclusion_reason"),
+            F.map_from_entries(F.sort_array(F.expr(extras))).alias("extra_fields"),
         )
 
     def laps_to_validate(self) -> DataFrame:
@@ -96,7 +116,7 @@ class RaceFiles:
     def _records(self, *statuses: str) -> DataFrame:
         """The data records of the files with some status: standard columns typed, and the others as text."""
         layouts = self.manifest.where(F.col("status").isin(*statuses)).select(
-            "file_name", "header_position", "places", "other_places"
+            "file_name", "header_position", "places", "other_places", "other_headers"
         )
         fields = (
             _records_of(self.lines)
@@ -109,6 +129,7 @@ class RaceFiles:
             "file_name",
             *(f"get(fields, places.{name}) AS {name}" for name in MASTER_LAPS.names),
             f"transform(other_places, place -> IF({marker}, NULL, get(fields, place))) AS other_fields",
+            "other_headers",
             "places.valid_lap >= 0 AS has_valid_lap",
         )
         junk = parse_text("rainfall").isNotNull() & parse_boolean("rainfall").isNull()
@@ -118,45 +139,31 @@ class RaceFiles:
 def list_race_files(spark: SparkSession, folder: str) -> dict[str, int]:
     """The name and size of each race file in a folder. A missing folder is an error."""
     require(spark, folder, "folder of race files")
-    return {name: size for name, size in list_files(spark, folder).items() if name.endswith(".csv")}
-
-
-def is_scanned(name: str) -> bool:
-    """Whether Spark's file scans can read a file of this name."""
-    return not name.startswith((".", "_")) and ":" not in name
+    return {name: size for name, size in file_sizes(qualified(spark, folder)).items() if name.endswith(".csv")}
 
 
 def scanned_lines(scan: DataFrame, folder: str) -> DataFrame:
     """The lines that a text scan, batch or streaming, found directly in the folder, with their origin."""
     root = qualified(scan.sparkSession, folder).rstrip("/")
     depth = len([part for part in root.split("/") if part]) + 1
-    # These two conditions depend on the path alone, so Spark applies them to files, not to lines.
+    # These conditions depend on path and size alone, so Spark applies them to files, not to lines.
     direct = scan.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth}")
-    return direct.where("NOT contains(_metadata.file_name, ':')").selectExpr(
+    return direct.where(f"NOT contains(_metadata.file_name, ':') AND _metadata.file_size > {len(BOM_UTF8)}").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "value AS line",
     )
 
 
-def number_lines(lines: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Give freshly scanned lines a ``position`` that sorts them as they stand in their file.
-
-    Tasks are merged by the listed ``sizes``, so that thousands of tiny files become a few staged ones.
-    """
-    by_size = sum(sizes.values()) // _BYTES_PER_TASK + len(sizes) // _FILES_PER_TASK
-    tasks = max(2 * lines.sparkSession.sparkContext.defaultParallelism, by_size)
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give freshly scanned lines a ``position`` that sorts them as they stand in their file."""
     position = F.struct("split_start", F.monotonically_increasing_id().alias("line_id"))
-    return lines.select("file_name", position.alias("position"), "line").coalesce(tasks)
+    return lines.select("file_name", position.alias("position"), "line")
 
 
-def with_unscanned_lines(lines: DataFrame, folder: str, sizes: dict[str, int]) -> DataFrame:
-    """Add the lines of those listed files that Spark's scans pass over."""
-    unscanned = [name for name, size in sizes.items() if size and not is_scanned(name)]
-    if not unscanned:
-        return lines
-    further = read_lines(name_table(lines.sparkSession, "file_name", unscanned), folder)
-    return lines.unionByName(further.selectExpr("file_name", "struct(0L AS split_start, line_id) AS position", "line"))
+def unscanned_lines(names: DataFrame, folder: str) -> DataFrame:
+    """The numbered lines of files that Spark's scans pass over."""
+    return read_lines(names, folder).selectExpr("file_name", "struct(0L AS split_start, line_id) AS position", "line")
 
 
 def _records_of(lines: DataFrame) -> DataFrame:
@@ -198,6 +205,7 @@ def _manifest(lines: DataFrame, names: DataFrame) -> DataFrame:
         "header_position",
         F.struct(*(F.expr(f"{at} AS {name}") for at, name in zip(places, MASTER_LAPS.names))).alias("places"),
         F.expr(f"array_except(transform(header, (h, i) -> i), array({', '.join(places)})) AS other_places"),
+        F.expr(f"filter(header, (h, i) -> i NOT IN ({', '.join(places)})) AS other_headers"),
         F.expr("first_open_quote < last_quote AS may_span_lines"),
     ).withColumn("status", _status())
 

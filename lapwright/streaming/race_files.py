@@ -1,21 +1,22 @@
 """Cleaning race files into the master table as they arrive in a folder."""
 
-from codecs import BOM_UTF8
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from lapwright.operators.cleaning import CLEANING_REPORT, clean_and_count, cleaning_reports
 from lapwright.schemas import INTEGER, MASTER_LAPS, TEXT, schema
-from lapwright.session import run_together
+from lapwright.session import default_setting, run_together
 from lapwright.sources import race_folder
 from lapwright.sources.literal import name_table
-from lapwright.sources.race_folder import ADMITTED, RaceFiles, is_scanned
+from lapwright.sources.race_folder import ADMITTED, RaceFiles
 from lapwright.sources.scratch import stage, stage_lookup
 from lapwright.streaming.batch_table import BatchTable
 from lapwright.streaming.live_table import UpdatedTable
+from lapwright.streaming.passed_over import passed_over_names
 from lapwright.streaming.sources import ANY_FILE_AGE
 
+FILES_PER_BATCH = 1000
 _FILE = schema(file_name=TEXT)
 
 
@@ -37,11 +38,17 @@ class LiveMaster(UpdatedTable):
     def admissions(self) -> BatchTable:
         return self.table("admissions", schema(_FILE, status=TEXT, data_rows=INTEGER, missing_headers=TEXT))
 
-    def arrivals(self, files_per_batch: int = 1000) -> DataFrame:
-        """The stream to follow: the lines of each new file in the inbox."""
+    def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream to follow: the lines of each new file in the inbox, or its name if Spark passes over it."""
         reader = self.spark.readStream.options(**race_folder.SCAN_OPTIONS, **ANY_FILE_AGE)
         scan = reader.option("maxFilesPerTrigger", files_per_batch).text(self.inbox)
-        return race_folder.scanned_lines(scan, self.inbox)
+        lines = race_folder.scanned_lines(scan, self.inbox)
+        return lines.unionByName(passed_over_names(self.spark, self.inbox), allowMissingColumns=True)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        # With a Python source in the stream, Spark would otherwise put everything that has arrived into one batch.
+        with default_setting(stream.sparkSession, "spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true"):
+            return super().catch_up(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         files = self._files_of(batch, batch_id)
@@ -61,12 +68,8 @@ class LiveMaster(UpdatedTable):
         return self.admissions.read().where(f"status != '{ADMITTED}'")
 
     def _files_of(self, batch: DataFrame, batch_id: int) -> RaceFiles:
-        """The batch's files, and those new in the inbox that a stream never shows, such as empty ones."""
-        sizes = race_folder.list_race_files(self.spark, self.inbox)
-        unseen = {name: size for name, size in sizes.items() if size <= len(BOM_UTF8) or not is_scanned(name)}
-        lines = race_folder.with_unscanned_lines(race_folder.number_lines(batch, sizes), self.inbox, unseen)
-        names = name_table(self.spark, "file_name", unseen)
-        if unseen:
-            taken = stage_lookup(self.admissions.after(batch_id - 1).join(names, "file_name", "semi"))
-            lines, names = (rows.join(taken, "file_name", "anti") for rows in (lines, names))
-        return RaceFiles.from_lines(lines, names)
+        """The files whose lines are in the batch, and those that it only names and that weren't taken before."""
+        named = batch.where("line IS NULL").select("file_name")
+        names = stage_lookup(named.join(self.admissions.after(batch_id - 1), "file_name", "anti"))
+        lines = race_folder.number_lines(batch.where("line IS NOT NULL"))
+        return RaceFiles.from_lines(lines.unionByName(race_folder.unscanned_lines(names, self.inbox)), names)

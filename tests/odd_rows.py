@@ -112,6 +112,17 @@ ODD_FILES = {
         record(race="F-FLG22", lap="4", time="") + ",1,Noted",
         header=HEADER + ",ValidLap,ExclusionReason,Exporter,Stint",
     ),
+    "extras.csv": race_file(
+        record(race="F-EXT24") + ', 007 ,"a,""b""\nc",x,later,',
+        record(race="F-EXT24") + ",7,NA,,later,y",
+        record(race="F-EXT24") + ",7,NA,,other,y",
+        record(race="F-EXT24", lap="2"),
+        header=HEADER + ',note,Note,"odd, ""name""",note,',
+    ),
+    "lists.csv": race_file(
+        *(record(race="F-LST24", lap=2 * n + 1).replace("SOFT", f"MIX{n % 12}") for n in range(15)),
+        *(record(race="F-LST24", driver="BBB", lap=n) for n in (1, 2_000_000_002)),
+    ),
     "few.csv": "LapNumber,RaceID\n1,F-FEW24\n1,F-FEW24\n0,F-FEW24\n",
     "UPPER.CSV": SIX_LAPS,
     "year=2020/F-OLD20.csv": SIX_LAPS,

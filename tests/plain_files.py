@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 
@@ -85,13 +86,20 @@ class PlainFile:
         used = {self.header.index(header) for header in known if header in self.header}
         return tuple(text for place, text in enumerate(record) if place not in used)
 
-    def cleaned(self):
+    def extras(self, record):
+        """The further headers under which a record has text, and that text."""
+        further = set(self.header) - {*STANDARD, "ValidLap", "ExclusionReason"}
+        headers = sorted(header for header in further if self.field(record, header) is not None)
+        return tuple(headers), tuple(self.field(record, header) for header in headers)
+
+    def cleaned(self, with_extras=False):
         """The cleaned rows, each with the reason that cleaning gave it."""
         distinct = set()
         for record in self.records:
             valid, reason = self.flags(record)
             others = self.others(record, [*STANDARD, "ValidLap", "ExclusionReason"])
-            distinct.add((self.lap(record), valid if "ValidLap" in self.header else True, reason or "", others))
+            lap = self.lap(record) + (self.extras(record) if with_extras else ())
+            distinct.add((lap, valid if "ValidLap" in self.header else True, reason or "", others))
         for lap, valid, reason, _ in distinct:
             time = lap[RAW_LAPS.names.index("lap_time_seconds")]
             fault = REASONS[0] if time is None else REASONS[1] if time < 45 else REASONS[2] if time > 250 else None
@@ -113,6 +121,16 @@ class PlainFile:
             if count
         ]
 
+    def items(self):
+        laps = [dict(zip(RAW_LAPS.names, self.lap(record))) for record in self.records]
+        compounds = {lap["compound"] for lap in laps} - KNOWN_COMPOUNDS
+        found = [("columns_exist", header, None, None, 1) for header in (self.missing if laps else [])]
+        found += [("compound_valid", compound, None, None, 1) for compound in compounds]
+        for driver in {lap["driver"] for lap in laps} - {None}:
+            numbers = sorted({lap["lap_number"] for lap in laps if lap["driver"] == driver} - {None})
+            found += [("consecutive_laps", driver, a + 1, b - 1, b - a - 1) for a, b in pairwise(numbers) if b - a > 1]
+        return [(self.name.removesuffix(".csv"), *item) for item in found]
+
     def _lap_issues(self):
         laps = [dict(zip(RAW_LAPS.names, self.lap(record))) for record in self.records]
         keys = {(lap["driver"], lap["lap_number"]) for lap in laps}

@@ -22,6 +22,8 @@ QUERIES = (
     race_files.files_to_featured_laps,
     race_files.replace_redelivered_races,
     validation.validation_text_report,
+    validation.validation_report_items,
+    race_files.carry_extra_columns,
     validation.validation_summary,
     validation.validate_race_files,
     race_files.merge_race_files,
@@ -100,7 +102,18 @@ def test_verdict_and_text_report(result_of, files):
     lines = column(result_of(validation.validation_text_report), "line", "line_no")
     assert lines[1:3] == ["Status: ISSUES FOUND", f"Files checked: {len(files)}"]
     assert sum(line.startswith("== ") for line in lines) == len(files) - faultless
-    assert sum(line.startswith("  ") for line in lines) == severities.total()
+    assert sum(line.startswith(("  ERROR", "  WARNING")) for line in lines) == severities.total()
+    assert sum(line.lstrip().startswith("- ") for line in lines) == sum(len(file.items()) for file in files)
+
+
+def test_every_missing_column_unknown_compound_and_gap_is_an_item(result_of, files):
+    assert_rows(result_of(validation.validation_report_items), [item for file in files for item in file.items()])
+
+
+def test_extra_columns_survive_cleaning_and_merging(result_of, admitted):
+    rows = [row for file in admitted for row, _ in file.cleaned(with_extras=True)]
+    expected = [(row[0], row[4], row[6], row[8], row[19], list(row[17]), list(row[18])) for row in rows]
+    assert_rows(result_of(race_files.carry_extra_columns), expected)
 
 
 def test_delivered_races_replace_stored_ones(result_of, duck, admitted):
@@ -147,6 +160,18 @@ def test_random_quoting_is_read_like_the_csv_module_even_across_splits(spark, tm
     assert_rows(read.laps(), laps)
 
 
+def test_two_stray_quotes_far_apart_make_one_field_and_restage_no_other_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "256k"})
+    between = [record(lap=lap) for lap in range(2, 20_000)]
+    (tmp_path / "stray.csv").write_text(race_file(record(name='"Cup'), *between, record(name='Cup"'), record(lap=2)))
+    (tmp_path / "plain.csv").write_text(race_file(*between[:5]))
+    read = RaceFiles.read(spark, str(tmp_path))
+    assert_rows(read.admission(), [("plain.csv", "admitted", 5, ""), ("stray.csv", "admitted", 2, "")])
+    assert column(read.laps(), "race_name")[-1].split("\n")[1:-1] == between
+    staged = spark.read.schema(read.lines.schema).parquet(*read.lines.inputFiles())
+    assert staged.where("file_name = 'plain.csv'").count() == 6 < staged.count() - len(between)
+
+
 def test_bytes_that_are_not_utf8_make_a_file_unreadable(spark, tmp_path):
     # Deliberately written in the wrong encoding for the test.
     (tmp_path / "latin.csv").write_bytes(race_file(record(name="Trophée")).encode("latin-1"))

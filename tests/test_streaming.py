@@ -1,20 +1,22 @@
 """Live tables across stops, batches that are run twice, and late arrivals."""
 
+import re
+
 import pytest
 
 from lapwright.cli import main
 from lapwright.schemas import INTEGER, RAW_LAPS, SESSION_LAPS, TEXT, WEATHER_SAMPLES, schema
-from lapwright.streaming import batch_table
-from lapwright.streaming.batch_table import BatchTable
+from lapwright.streaming import batch_table, sources
+from lapwright.streaming.batch_table import BatchTable, Touched, superseded_folders
 from lapwright.streaming.features import LivePaceFeatures, LiveStints
 from lapwright.streaming.feed import LiveCleaningCounts, LiveCleanLaps
 from lapwright.streaming.race_files import LiveMaster
-from lapwright.streaming.sources import landing_stream
+from lapwright.streaming.sources import landing_stream, replay
 from lapwright.streaming.validation import LiveIssues
 from lapwright.streaming.weather import LiveWeatherMatches, laps_and_samples
-from tests.odd_rows import NOON, ODD_FILES
+from tests.odd_rows import NOON, ODD_FILES, SIX_LAPS
 from tests.plain_files import PlainFile
-from tests.support import assert_rows, column, lap, table
+from tests.support import assert_rows, column, lap, physical_plan, table
 
 
 class Landing:
@@ -136,6 +138,40 @@ def test_every_file_is_taken_once_whenever_it_arrives(spark, folder, twice, tmp_
     assert_rows(live.rejected(), [file.admission() for file in files if file not in admitted])
 
 
+def test_a_file_that_spark_passes_over_starts_a_batch_of_its_own(spark, folder, twice, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    live = LiveMaster(spark, folder, str(inbox))
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).write_text(SIX_LAPS)
+    assert live.catch_up(live.arrivals(files_per_batch=1)).count() == 12 == 2 * live.master.after(0).count()
+    (inbox / "_x.csv").write_text(SIX_LAPS)
+    assert_rows(twice(live, live.arrivals()).groupBy("file_name").count(), [("_x.csv", 6), ("a.csv", 6), ("b.csv", 6)])
+
+
+def test_a_plain_session_keeps_its_state_off_the_heap(spark, feed, folder, tmp_path):
+    plain = spark.newSession()
+    feed.send(message(1))
+    LiveCleanLaps(plain, folder).catch_up(landing_stream(plain, feed.folder, SESSION_LAPS))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "live/checkpoint/offsets/0").read_text()
+
+
+def test_a_replay_takes_more_batches_rather_than_larger_ones(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sources, "_MOST_FILES_PER_BATCH", 2)
+    writer = replay(spark.range(0, 120, 1, 1)).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [20] * 6
+
+
+def test_many_touched_keys_still_reach_the_scan(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), schema(id=INTEGER))
+    stored.write(table(spark, [(None,), *((number,) for number in range(1000))], stored.columns), 0)
+    wanted = [None, *range(0, 600, 3)]
+    rows = stored.after(0, Touched.by(table(spark, [(number,) for number in wanted], stored.columns), "id"))
+    assert re.search(r"PushedFilters: \[[^]]*Or\(", physical_plan(rows)) and column(rows, "id") == wanted
+
+
 def test_folded_batches_keep_the_latest_rows_and_the_removals(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_table, "_FAN_IN", 2)
     stored = BatchTable(spark, str(tmp_path), schema(name=TEXT, version=INTEGER), ("name",))
@@ -145,3 +181,4 @@ def test_folded_batches_keep_the_latest_rows_and_the_removals(spark, tmp_path, m
     (tmp_path / "batch-0000000006").mkdir()
     assert_rows(stored.read(), [("a", 3), ("b", 4), ("d", 5)])
     assert {path.split("/")[-2][-1] for path in stored.read().inputFiles()} == {"3", "5"}
+    assert [path[-1] for path in superseded_folders(spark, stored.path)] == ["0", "1", "2"]
