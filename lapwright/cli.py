@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.limits import SEASONS, TEST_SEASON
 from lapwright.models.regressors import FOREST_DEPTH, TREES
-from lapwright.plans import cleaning, end_to_end, extraction, features, modelling, reports, validation
+from lapwright.plans import cleaning, end_to_end, extraction, features, modelling, reports, strategy, validation
 from lapwright.schemas import FEATURED_LAPS, RAW_LAPS, SESSION_LAPS, WEATHER_SAMPLES
 from lapwright.session import start_session
-from lapwright.sources.paths import require_apart
+from lapwright.sources.paths import matching_paths, require_apart
 from lapwright.sources.scratch import scratch_scope
 from lapwright.sources.tables import Feed, read_table
+from lapwright.streaming.batch_table import superseded_folders
 from lapwright.streaming.features import LivePaceFeatures, LiveStints
 from lapwright.streaming.feed import LiveCleaningCounts, LiveCleanLaps
 from lapwright.streaming.live_table import LiveTable
@@ -52,6 +53,9 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--season": {"type": int, "help": "score this season alone"},
     "--trees": {"type": int, "default": TREES, "help": "trees per ensemble"},
     "--forest-depth": {"type": int, "default": FOREST_DEPTH, "help": "depth limit of the forest, at most 30"},
+    "--depths": {"type": int, "nargs": "+", "default": modelling.TUNED_DEPTHS, "help": "tree depths to try"},
+    "--rates": {"type": float, "nargs": "+", "default": modelling.TUNED_RATES, "help": "learning rates to try"},
+    "--extra-fields": {"action": "store_true", "help": "keep the columns that files add, as one map column"},
 }
 
 
@@ -110,6 +114,13 @@ def _follow_scores(spark: SparkSession, landing_dir: str, model_path: str, table
     _keep_current(LiveScores(spark, table_dir, model_path), landing_stream(spark, landing_dir, FEATURED_LAPS), once)
 
 
+def _list_superseded(spark: SparkSession, table_dir: str) -> None:
+    """Print the folders of a live table that can be removed once the reads now running have ended."""
+    for table in matching_paths(spark, f"{table_dir}/*"):
+        for folder in superseded_folders(spark, table):
+            print(folder)
+
+
 def _keep_current(live: LiveTable, stream: DataFrame, once: bool) -> None:
     if once:
         live.catch_up(stream)
@@ -124,7 +135,7 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "validate-files": (validation.validate_race_folder, "folder report_dir"),
     "clean-files": (cleaning.clean_race_folder, "folder output_dir report_dir"),
     "merge-files": (cleaning.merge_race_folder, "folder master_path"),
-    "merge-cleaned": (cleaning.merge_cleaned_files, "cleaned_dir master_path"),
+    "merge-cleaned": (cleaning.merge_cleaned_files, "cleaned_dir master_path --extra-fields"),
     "apply-delivery": (cleaning.apply_delivery, "folder store_dir report_path"),
     "enrich": (features.enrich_master, "master_path circuits_path output_path report_dir"),
     "features": (features.build_features, "enriched_path output_path --valid-only --learn-before"),
@@ -135,13 +146,16 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "report": (_report, "report master_path output_dir"),
     "train": (modelling.train_baselines, "featured_path output_dir --test-season --trees --forest-depth"),
     "train-boosted": (modelling.train_boosted_model, "featured_path model_path --test-season --trees"),
+    "tune": (modelling.tune_boosting, "featured_path output_dir --test-season --trees --depths --rates"),
     "ablate": (modelling.run_ablation, "featured_path output_dir --test-season --trees"),
     "analyse": (modelling.analyse_model, "featured_path model_path output_dir --test-season"),
     "score": (modelling.score_featured_table, "featured_path model_path output_path --season"),
+    "strategy": (strategy.plan_one_stop, "master_path output_dir --test-season"),
     "follow": (_follow, "table landing_dir table_dir --once"),
     "follow-weather": (_follow_weather, "laps_dir samples_dir table_dir --once"),
     "follow-files": (_follow_files, "folder table_dir --once"),
     "follow-scores": (_follow_scores, "landing_dir model_path table_dir --once"),
+    "list-superseded": (_list_superseded, "table_dir"),
 }
 
 

@@ -8,7 +8,8 @@ TRACK_POSITION = (1, 24)
 TIRE_AGE_LAPS = (0, 80)
 
 # The tyre compounds that timing data may name.
-COMPOUNDS = ("SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET", "UNKNOWN", "TEST_UNKNOWN")
+DRY_COMPOUNDS = ("SOFT", "MEDIUM", "HARD")
+COMPOUNDS = (*DRY_COMPOUNDS, "INTERMEDIATE", "WET", "UNKNOWN", "TEST_UNKNOWN")
 
 SEASONS = (2022, 2023, 2024, 2025)
 TEST_SEASON = 2025

@@ -3,12 +3,23 @@
 import pytest
 
 from lapwright.operators.ordering import TASK_ROWS_SETTING
-from lapwright.queries import extraction, features, models, reports, sql, statistics, store, streams, validation
+from lapwright.queries import (
+    extraction,
+    features,
+    models,
+    reports,
+    sql,
+    statistics,
+    store,
+    strategy,
+    streams,
+    validation,
+)
 from tests.support import assert_matches_sql, run_side_by_side
 
 STATED = {
     name: function
-    for module in (extraction, store, validation, features, statistics, reports, models, streams)
+    for module in (extraction, store, validation, features, statistics, reports, models, strategy, streams)
     for name, function in vars(module).items()
     if name in sql.names() and function.__module__ == module.__name__
 }
@@ -27,7 +38,13 @@ def test_query_matches_its_statement(results, duck, name):
 
 @pytest.mark.parametrize(
     ("name", "task_rows"),
-    [("build_featured_laps", 60), ("lap_time_box_stats", 2000), ("driver_team_report", 30), ("nearest_weather", 60)],
+    [
+        ("build_featured_laps", 60),
+        ("temporal_split", 10**6),
+        ("lap_time_box_stats", 2000),
+        ("driver_team_report", 30),
+        ("nearest_weather", 60),
+    ],
 )
 def test_result_is_the_same_when_nothing_fits_a_task_or_a_broadcast(spark, odd_dir, duck, settings, name, task_rows):
     settings({TASK_ROWS_SETTING: task_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
