@@ -34,7 +34,7 @@ def is_scanned(name: str, size: int) -> bool:
 
 def file_sizes(folder: str) -> dict[str, int]:
     """The name and size of each file directly in a folder, whose path must be qualified."""
-    files, root = _locate(folder)
+    files, root = locate(folder)
     entries = files.get_file_info(fs.FileSelector(root))
     return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
@@ -45,7 +45,7 @@ def write_files(texts: DataFrame, folder: str) -> None:
     A file appears under its name only when complete, so a retried task or a watching stream is safe.
     """
     target = qualified(texts.sparkSession, folder)
-    files, root = _locate(target)
+    files, root = locate(target)
     files.create_dir(root)
     written = texts.select("file_name", "file_text").mapInArrow(partial(_write, target), "file_name string")
     written.write.format("noop").mode("append").save()
@@ -58,7 +58,8 @@ def read_lines(names: DataFrame, folder: str) -> DataFrame:
     return lines.withColumn("line", lines["line"].cast("string"))
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a qualified Hadoop path, and the path as that file system takes it."""
     scheme, rest = path.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -66,7 +67,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _locate(folder)
+    files, root = locate(folder)
     for batch in batches:
         for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
             path = posixpath.normpath(f"{root}/{name}")
@@ -82,7 +83,7 @@ def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _locate(folder)
+    files, root = locate(folder)
     for batch in batches:
         for name in batch["file_name"].to_pylist():
             with io.BufferedReader(files.open_input_file(f"{root}/{name}")) as stream:
