@@ -14,11 +14,11 @@ from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.llm.seekable import SeekableReader, seek_table
+from lapwright.sources.named_files import locate
 from lapwright.sources.paths import qualified
 from lapwright.sources.scratch import stage_lookup
 
@@ -139,7 +139,7 @@ def _frames(batches: Iterable[pa.RecordBatch], frame_bytes: int) -> Iterator[_Fr
 
 
 def _write_bundles(frames: Iterator[_Frame], folder: str, bundle_bytes: int) -> Iterator[pa.RecordBatch]:
-    files, path = _open_folder(folder)
+    files, path = locate(folder)
     compressor = zstandard.ZstdCompressor(write_checksum=True)
     for first in frames:
         name, sizes = f"{uuid.uuid4().hex}.warc.zst", []
@@ -180,7 +180,7 @@ def _read(frames: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_frames(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, path = _open_folder(folder)
+    files, path = locate(folder)
     for name, wanted in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bundle")):
         with files.open_input_file(f"{path}/{name}") as bundle:
             reader = SeekableReader(bundle)
@@ -198,7 +198,3 @@ def _parse(frame: bytes, offset: int) -> Iterator[tuple[str, bytes]]:
         stop = start + int(_CONTENT_LENGTH.search(header)[1])
         yield header.decode(), frame[frame.index(_END_OF_HEADER, start) + len(_END_OF_HEADER) : stop]
         offset = stop + len(_END_OF_HEADER)
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.removeprefix("file:"))
