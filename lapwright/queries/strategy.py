@@ -6,19 +6,23 @@ from lapwright.limits import TEST_SEASON
 from lapwright.plans.strategy import plan_one_stop
 from lapwright.queries.inputs import store_master, valid_master_laps
 from lapwright.sources.scratch import scratch_path, stage
-from lapwright.strategy.costs import dry_laps, pit_losses, wear_lines
+from lapwright.strategy.costs import DRY_LAP_INPUTS, dry_laps, pit_losses, wear_lines
 
 
 def pit_stop_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what a pit stop costs at each circuit, from the dry races before the test season."""
-    return pit_losses(dry_laps(stage(valid_master_laps(spark, data_dir))), TEST_SEASON)
+    return pit_losses(_dry_laps(spark, data_dir), TEST_SEASON)
 
 
 def tire_wear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit for each circuit and dry compound what a tyre of a given age costs against the driver's own pace."""
-    return wear_lines(dry_laps(stage(valid_master_laps(spark, data_dir))), TEST_SEASON)
+    return wear_lines(_dry_laps(spark, data_dir), TEST_SEASON)
 
 
 def one_stop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend a pit lap and next compound to each starter of the test season, and predict their position."""
     return plan_one_stop(spark, store_master(spark, data_dir), scratch_path(spark, "strategy"))["recommendations"]
+
+
+def _dry_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dry_laps(stage(valid_master_laps(spark, data_dir).select(*DRY_LAP_INPUTS)))

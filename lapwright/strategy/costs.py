@@ -17,6 +17,7 @@ from lapwright.statistics.quantiles import quartiles, value_counts
 SLOWED_SHARE = 0.07
 
 _LAP_VALUES = ("race_year", "circuit", LAP_TIME, "compound", "tire_age", "pit_in_ms", "pit_out_ms")
+DRY_LAP_INPUTS = (*LAP_KEY, *_LAP_VALUES, "rainfall", "valid_lap")
 _RACING = "lap_number > 1 AND pit_in_ms IS NULL AND pit_out_ms IS NULL"
 
 
