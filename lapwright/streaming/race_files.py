@@ -8,7 +8,6 @@ from lapwright.operators.cleaning import CLEANING_REPORT, clean_and_count, clean
 from lapwright.schemas import INTEGER, MASTER_LAPS, TEXT, schema
 from lapwright.session import default_setting, run_together
 from lapwright.sources import race_folder
-from lapwright.sources.literal import name_table
 from lapwright.sources.race_folder import ADMITTED, RaceFiles
 from lapwright.sources.scratch import stage, stage_lookup
 from lapwright.streaming.batch_table import BatchTable
