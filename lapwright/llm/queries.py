@@ -8,7 +8,7 @@ from lapwright.llm.embedding_dedup import embedding_duplicates
 from lapwright.llm.minhash import near_duplicates
 from lapwright.llm.mixing import cycling_weights, mix_sources
 from lapwright.llm.neighbour_graph import NeighbourGraph
-from lapwright.llm.packing import pack_pieces
+from lapwright.llm.packing import pack_pieces, training_sequences
 from lapwright.llm.quality import fit_quality_model, score_quality
 from lapwright.llm.suffix_dedup import remove_repeats
 from lapwright.llm.tokens import token_pieces, tokenizer_path
@@ -69,8 +69,12 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Pack documents, keeping of each piece's token ids only their checksum."""
-    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """Pack documents as ``packing_manifest`` does, and give each sequence with its token ids."""
+    return training_sequences(pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,5 +142,9 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID, by_word=True)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
