@@ -4,6 +4,9 @@ Each stage takes the session, what its predecessor kept and the folder of tables
 columns of the documents. This module belongs to ``lapwright.llm``.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,12 @@ from lapwright.llm.minhash import drop_near_duplicates
 from lapwright.llm.mixing import cycling_weights, mixed_documents
 from lapwright.llm.quality import keep_good_documents
 from lapwright.llm.suffix_dedup import without_repeats
-from lapwright.sources.scratch import stage
+from lapwright.session import start_session
+from lapwright.sources.paths import require_apart
+from lapwright.sources.scratch import scratch_path, scratch_scope
+from lapwright.sources.tables import source_path, write_table
+
+_INPUTS = ("documents", "labels")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +63,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Texts of any length are taken whole, extra columns reach the last stage untouched, and no rows give no rows.
     """
+    return _apply(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables, and write the training sequences with their token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables_dir")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args(argv)
+    spark = start_session()
+    require_apart(spark, arguments.output_path, *(source_path(arguments.tables_dir, name) for name in _INPUTS))
+    with scratch_scope(spark):
+        mixed = _apply(spark, arguments.tables_dir, STAGES[:-1])
+        write_table(queries.packed_sequences(mixed), arguments.output_path)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
+    """Each stage's intermediate tables are removed as soon as its result is written."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for name, step in stages:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(step(spark, docs, sf_dir), path)
     return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
