@@ -3,7 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from lapwright.llm.queries import read_corpus_table
 from lapwright.sources.scratch import stage
-from tests.llm.support import WORD, mutated, prose, remaining, removed_spans, table
+from tests.llm.support import WORD, mutated, remaining, removed_spans, table
 
 
 def stage_results(spark, docs, folder):
@@ -54,3 +54,9 @@ def test_an_empty_corpus_gives_no_sequences(spark, data_root, tmp_path):
         nothing.write.parquet(str(tmp_path / f"{name}.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and "sequence_id" in packed.columns
+
+
+def test_the_command_line_writes_sequences_of_token_ids(spark, data_root, tmp_path):
+    corpus_pipeline.main([str(data_root / "sf0.001"), str(tmp_path)])
+    lengths = [len(row.ids) // 4 for row in spark.read.parquet(str(tmp_path)).collect()]
+    assert max(lengths) <= 2048 and sum(lengths) > 0.97 * 2048 * len(lengths)
