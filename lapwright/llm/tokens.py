@@ -6,16 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from lapwright.llm import arrays
+from lapwright.llm.words import hash_words
 
 TOKEN = np.dtype("<u4")
-_CHUNK_BYTES = 8 << 20
-_WORDS_PER_CALL = 2000
+_CHUNK_BYTES = 1 << 17
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,34 +59,45 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of the first ``MOST_WORDS`` distinct words that it meets, among which are the common ones."""
+    """Tokenizes only the words that it doesn't remember. A word's 64-bit hash picks its slot in a table of fixed size.
 
-    MOST_WORDS = 800_000
+    The slots point into a pool of ids. When that is full, everything is forgotten.
+    """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, slots: int = 1 << 22) -> None:
         super().__init__(definition)
         self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self.words, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, TOKEN), np.zeros(1, np.int64)
+        self.slots = np.zeros(slots, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
+        self.pool, self.used = np.zeros(4 * slots, TOKEN), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = min(len(self.words), self.MOST_WORDS)
-        coded = pa.concat_arrays([self.words[:known], split.flatten()]).dictionary_encode()
-        self._learn(coded.dictionary, known)
-
-        words = coded.indices.to_numpy()[known:]
-        sizes = np.diff(self.bounds)[words]
-        text_bounds = arrays.bounds_of(sizes)[arrays.bounds_of(split.value_lengths().to_numpy())]
-        return self.ids[arrays.ranges(self.bounds[words], sizes)], text_bounds
-
-    def _learn(self, words: pa.Array, known: int) -> None:
-        """Tokenize the words after the ``known`` ones, many to a call, with a line break as a token after each."""
-        calls = (words[start : start + _WORDS_PER_CALL] for start in range(known, len(words), _WORDS_PER_CALL))
-        ids, _ = super().encode(pa.array(["\n".join(each.to_pylist()) + "\n" for each in calls], pa.string()))
+        data, bounds = arrays.flat_bytes(texts)
+        words = hash_words(data, bounds, fold_case=False)
+        if self.used > 3 * len(self.slots):
+            self.slots[:], self.used = 0, 0
+        entries = self.slots.take((words.hashes % np.uint64(len(self.slots))).view(np.int64))
+        unknown = np.flatnonzero(entries["hash"] != words.hashes)
+        hashes, first, which = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
+        entries[unknown] = self._learn(data, words.starts[unknown[first]], words.sizes[unknown[first]], hashes)[which]
+        ids = self.pool[arrays.ranges(entries["start"], entries["size"])]
+        return ids, arrays.bounds_of(entries["size"])[words.bounds]
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Tokenize some words in one call, with a line break as a token after each, and return their entries."""
+        listed = data.take(arrays.ranges(starts, sizes + 1), mode="clip")
+        listed[np.cumsum(sizes + 1) - 1] = ord("\n")
+        ids, _ = super().encode(pa.array([listed.tobytes().decode()]))
         breaks = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
-        self.words = words
-        self.ids = np.concatenate([self.ids[: self.bounds[known]], np.delete(ids, breaks)])
-        self.bounds = np.concatenate([self.bounds[: known + 1], self.bounds[known] + breaks - np.arange(len(breaks))])
+
+        entries = np.empty(len(hashes), self.slots.dtype)
+        entries["hash"], entries["size"] = hashes, np.diff(breaks, prepend=-1) - 1
+        entries["start"] = self.used + breaks - entries["size"]
+        if self.used + len(ids) > len(self.pool):
+            self.pool = np.resize(self.pool, self.used + len(ids))
+        self.pool[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        self.slots[hashes % np.uint64(len(self.slots))] = entries
+        return entries
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -21,8 +21,8 @@ class Words:
     bounds: np.ndarray
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Find and hash the words of texts that lie end to end. A to Z count as a to z."""
+def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> Words:
+    """Find and hash the words of texts that lie end to end. With ``fold_case``, A to Z count as a to z."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = (data != 0x20) & (data - np.uint8(0x09) > 4)
     continues = inside[:-1] & inside[1:]
@@ -31,11 +31,11 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     sizes = np.flatnonzero(inside[:-1] & ~continues) - starts
 
     # A word is hashed in cells of eight bytes, each together with the number of bytes from it to the word's end.
-    lowered = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
+    spelt = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5) if fold_case else data
     cells = (sizes + 7) // 8
     skipped = 8 * ranges(0, cells)
     remaining = (np.repeat(sizes, cells) - skipped).astype(np.uint64)
-    loaded = overlapping_words(lowered)[np.repeat(starts, cells) + skipped]
+    loaded = overlapping_words(spelt)[np.repeat(starts, cells) + skipped]
     loaded <<= np.uint64(64) - np.uint64(8) * np.minimum(remaining, np.uint64(8))
     hashes = np.add.reduceat(scramble(loaded + remaining * _ODD), bounds_of(cells)[:-1])
     return Words(starts, sizes, scramble(hashes), np.searchsorted(starts, bounds))

@@ -61,9 +61,8 @@ def test_odd_rows_become_whole_sequences(spark, tokenizer, by_word):
 
 
 def test_a_full_word_memory_changes_no_ids(tokenizer):
-    encoder = _WordEncoder(tokenizer.to_str())
-    encoder.MOST_WORDS = 20
-    for text in (prose(seed, 100) for seed in range(4)):
+    encoder = _WordEncoder(tokenizer.to_str(), slots=64)
+    for text in (prose(seed % 5, seed * 4) for seed in range(30)):
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
