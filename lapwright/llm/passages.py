@@ -6,6 +6,8 @@ from lapwright.llm import arrays
 from lapwright.llm.words import hash_words
 
 PASSAGE_BYTES = 512
+# Shares are taken of at least this much, or the one full stop of a very short text would look like a flood of them.
+_FEWEST_BYTES, _FEWEST_WORDS = 128, 20
 _LONGEST_WORD = 24
 _REPEAT_DISTANCES = (1, 2, 3)
 _REPEAT_GRAMS = (1, 2, 4)
@@ -48,6 +50,6 @@ def describe(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         keys = np.sort(passage[starts] << 32 | (grams >> np.uint64(32)).astype(np.int64))
         tallies.append(np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=count))
 
-    byte_shares = histogram(arrays.owners(bounds), data, 256) / np.maximum(sizes, 1)[:, None]
-    word_shares = np.column_stack(tallies) / np.maximum(np.diff(words.bounds), 1)[:, None]
+    byte_shares = histogram(arrays.owners(bounds), data, 256) / np.maximum(sizes, _FEWEST_BYTES)[:, None]
+    word_shares = np.column_stack(tallies) / np.maximum(np.diff(words.bounds), _FEWEST_WORDS)[:, None]
     return np.sqrt(np.column_stack([byte_shares, word_shares, sizes / PASSAGE_BYTES]), dtype=np.float32)
