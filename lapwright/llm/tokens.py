@@ -15,6 +15,7 @@ from lapwright.llm.words import hash_words
 
 TOKEN = np.dtype("<u4")
 _CHUNK_BYTES = 1 << 17
+_WORDS_PER_CALL = 512
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -83,10 +84,11 @@ class _WordEncoder(_TextEncoder):
         return ids, arrays.bounds_of(entries["size"])[words.bounds]
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Tokenize some words in one call, with a line break as a token after each, and return their entries."""
-        listed = data.take(arrays.ranges(starts, sizes + 1), mode="clip")
-        listed[np.cumsum(sizes + 1) - 1] = ord("\n")
-        ids, _ = super().encode(pa.array([listed.tobytes().decode()]))
+        """Tokenize some words, many to a call, with a line break as a token after each, and return their entries."""
+        listed, bounds = data.take(arrays.ranges(starts, sizes + 1), mode="clip"), arrays.bounds_of(sizes + 1)
+        listed[bounds[1:] - 1] = ord("\n")
+        calls = arrays.binary_column(listed, np.append(bounds[::_WORDS_PER_CALL], len(listed)))
+        ids, _ = super().encode(calls.cast(pa.string()))
         breaks = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
 
         entries = np.empty(len(hashes), self.slots.dtype)
