@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JIT is slow to optimise whole-stage code for the wide tables, which made scans ten times slower.
     "spark.sql.codegen.maxFields": "24",
+    # A task holds several copies of an Arrow batch, outside the heap. The default size is eight times this.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The live tables remember every lap that they have seen, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +47,7 @@ def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session those of the ``DEFAULT_SETTINGS`` for which it has no value of its own.
 
-    The readers of lap tables and the live tables call this, so their plans are safe in any session. The settings
+    The table readers and the live tables call this, so their plans are safe in any session. The settings
     stay, because a returned DataFrame runs later.
     """
     for key, value in DEFAULT_SETTINGS.items():
