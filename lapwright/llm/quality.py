@@ -1,6 +1,7 @@
 """A quality classifier that reads every passage of a document and learns from labels which ones matter."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from lapwright.llm import arrays
 from lapwright.llm.attention import GatedAttention
 from lapwright.llm.passages import FEATURES, cut_passages, describe
+from lapwright.sources.scratch import stage
 
 _CHUNK_PASSAGES = 1024
 _CHUNK_BYTES = 2 << 20
@@ -30,11 +32,9 @@ def fit_quality_model(
     ``max_documents`` or ``max_bytes``. Labels that are null or have no document are ignored, and a document
     labelled several times has their mean. With no labels at all, every document will score 0.5.
     """
-    sample = _labelled_sample(docs, labels, max_documents, max_bytes, seed).toArrow().sort_by("draw")
-    data, bounds = arrays.flat_bytes(sample["text"])
-    passages, bags = cut_passages(bounds)
-    features = np.concatenate([np.zeros((0, FEATURES), np.float32), *_described(data, passages)])
-    return GatedAttention.fit(features, bags, sample["label"].to_numpy(), steps, seed)
+    bags = _training_bags(_labelled_sample(docs, labels, max_documents, max_bytes, seed).toArrow().sort_by("draw"))
+    pa.default_memory_pool().release_unused()
+    return GatedAttention.fit(*bags, steps, seed)
 
 
 def score_quality(docs: DataFrame, model: GatedAttention, keep_text: bool = True) -> DataFrame:
@@ -72,13 +72,20 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     chosen = present.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw").limit(max_documents)
     chosen = docs.sparkSession.createDataFrame(chosen.toArrow())
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("draw", "label").agg(F.min(F.coalesce("text", F.lit(""))).alias("text"))
+    texts = stage(texts.groupBy("draw", "label").agg(F.min(F.coalesce("text", F.lit(""))).alias("text")))
 
     sizes = texts.select("draw", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     fitting = sizes.withColumn("bytes", F.sum("size").over(Window.orderBy("draw"))).where(F.col("bytes") <= max_bytes)
     return texts.join(F.broadcast(fitting), "draw", "left_semi")
 
 
+def _training_bags(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, bounds = arrays.flat_bytes(sample["text"])
+    passages, bags = cut_passages(bounds)
+    features = np.fromiter(chain.from_iterable(_described(data, passages)), (np.float32, FEATURES), bags[-1])
+    return features, bags, np.array(sample["label"])
+
+
 def _described(data: np.ndarray, passages: np.ndarray) -> Iterator[np.ndarray]:
     for start in range(0, len(passages) - 1, _CHUNK_PASSAGES):
         yield describe(data, passages[start : start + _CHUNK_PASSAGES + 1])
