@@ -62,7 +62,9 @@ class _Network:
         return node + (routes.astype(np.int64) // stride % self.fan - node // stride % self.fan) * stride
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, sort: SuffixSort = SuffixSort()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 100, sort: SuffixSort = SuffixSort(), whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further forward in the same one. Texts of any length
@@ -70,6 +72,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, sort: SuffixSort = Suffix
 
     Returns a row per input row, in which ``text`` has given way to ``n_bytes``, ``spans`` (the maximal removed
     byte ranges) and ``kept`` (the remaining bytes). Other columns stay, unless they have one of those names.
+    With ``whole_characters``, a span also takes the rest of any character that it would split.
 
     A null text is empty, and no rows give no rows. Rows without an id come after all others. Rows that tie in
     the id are ordered by a hash of their text, so of wholly repeated rows one keeps its text.
@@ -100,7 +103,10 @@ def remove_repeats(docs: DataFrame, window: int = 100, sort: SuffixSort = Suffix
     )
     for level in range(network.levels):
         mail = _merge_level(mail, window, network, level + 1)
-    cut = blocks.cogroup(mail.groupBy("target")).applyInArrow(_cut_block, StructType([dealt.schema["row"], *result]))
+    reported = blocks.cogroup(mail.groupBy("target"))
+    cut = reported.applyInArrow(
+        lambda block, inbox: _cut_block(block, inbox, whole_characters), StructType([dealt.schema["row"], *result])
+    )
     return cut.select("row.*", *result.names)
 
 
@@ -111,8 +117,8 @@ def without_repeats(docs: DataFrame, window: int = 100, sort: SuffixSort = Suffi
     that was null or empty from the start stays as it was.
     """
     carried = docs.select("doc_id", "text", F.struct("*").withField("text", F.left("text", F.lit(0))).alias("rest"))
-    cut = remove_repeats(carried, window, sort).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    text = F.concat("rest.text", F.arrow_udf(_whole_characters, "string")("kept", "spans"))
+    cut = remove_repeats(carried, window, sort, whole_characters=True).where("length(kept) > 0 OR n_bytes = 0")
+    text = F.concat("rest.text", F.col("kept").cast("string"))
     return cut.select(F.col("rest").withField("text", text).alias("row")).select("row.*")
 
 
@@ -240,10 +246,13 @@ def _unite_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.column_stack([starts[apart[:-1]], stops[apart[1:]]]).ravel()
 
 
-def _cut_block(block: pa.Table, inbox: pa.Table) -> pa.Table:
+def _cut_block(block: pa.Table, inbox: pa.Table, whole_characters: bool) -> pa.Table:
     block = _in_corpus_order(block)
     data, bounds = arrays.flat_bytes(block["text"])
-    edges = _unite_ranges(*arrays.flat_values(inbox["spans"])[0].reshape(-1, 2).T)
+    reported = arrays.flat_values(inbox["spans"])[0].reshape(-1, 2)
+    while whole_characters and (splitting := _inside_character(data, reported)).any():
+        reported = reported + splitting * [-1, 1]
+    edges = _unite_ranges(*reported.T)
     seams = np.flatnonzero((edges[:-1] == edges[1:]) & ~np.isin(edges[1:], bounds))
     edges = np.delete(edges, np.concatenate([seams, seams + 1]))
     starts, stops = edges.reshape(-1, 2).T
@@ -258,14 +267,5 @@ def _cut_block(block: pa.Table, inbox: pa.Table) -> pa.Table:
     )
 
 
-def _whole_characters(kept: pa.Array, spans: pa.Array) -> pa.Array:
-    """Decode the stretches between cuts one by one, so that halves of two characters can't form a third."""
-
-    def decode(data: bytes, removed: list[dict[str, int]]) -> str:
-        seams, gone = [], 0
-        for span in removed:
-            seams.append(span["start"] - gone)
-            gone += span["stop"] - span["start"]
-        return "".join(data[start:stop].decode(errors="ignore") for start, stop in pairwise([0, *seams, len(data)]))
-
-    return pa.array((decode(data.as_py(), removed.as_py()) for data, removed in zip(kept, spans)), pa.string())
+def _inside_character(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (places < len(data)) & (data.take(places, mode="clip") & 0xC0 == 0x80)

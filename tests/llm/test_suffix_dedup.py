@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from lapwright.llm import queries
@@ -40,7 +41,8 @@ def test_removal_matches_brute_force(spark, window, sort):
         assert (row.n_bytes, row.kept) == (len((text or "").encode()), remaining(text, spans))
 
 
-def test_query_matches_brute_force(spark, data_root):
+def test_query_matches_brute_force_when_a_block_spans_many_arrow_batches(spark, data_root, settings):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "20k"})
     folder = str(data_root / "sf0.01")
     texts = [row.text for row in queries.read_corpus_table(spark, folder, "documents").orderBy("doc_id").collect()]
     expected = [
@@ -56,7 +58,7 @@ def sorted_run(strings):
     return Run.sort(np.zeros(len(strings), record_type(16)), suffixes)
 
 
-@settings(deadline=None, database=None)
+@hypothesis_settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.text("\0ab", max_size=16), min_size=1, max_size=8), min_size=1, max_size=9))
 def test_loser_tree_gives_the_front_coded_sorted_union(parts):
     merged = merge_runs([Run.unpack(sorted_run(part).pack(), 16) for part in parts])
