@@ -21,6 +21,7 @@ from lapwright.sources.scratch import stage, stage_lookup
 _CHUNK_BYTES = 1 << 19
 _TILE_ROWS = 2048
 _TILE_SHINGLES = 1 << 20
+_VISITORS_AT_ONCE = 16
 _LEADERS_TRIED = 2
 _LINKS = "one long, other long"
 
@@ -121,9 +122,10 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Of rows that repeat an id, the one whose text sorts first stays. Rows without an id all stay.
     """
     dropped = near_duplicates(docs, method).where(~F.col("kept")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    return rows.withColumn("place", place).where((F.col("place") == 1) | F.col("doc_id").isNull()).select("row.*")
+    firsts = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1").drop("place")
+    return firsts.join(dropped, "doc_id", "left_anti").union(rows.where("doc_id IS NULL")).select("row.*")
 
 
 def differing_minima(one: Column, other: Column, method: MinHash) -> Column:
@@ -189,7 +191,8 @@ def _strays_visit(rows: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = sizes.groupBy("group").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
     roles = {"visits": F.col("component") != F.col("largest"), "hosts": F.lit(True)}
-    return rows.join(stage_lookup(mixed), "group").withColumns(roles).drop("largest")
+    # Spark splits a hot key of this join only if no later step relies on its partitioning, hence the staging.
+    return stage(rows.join(stage_lookup(mixed), "group").withColumns(roles).drop("largest"))
 
 
 def _link_tile(method: MinHash, confirm: bool, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
@@ -199,23 +202,33 @@ def _link_tile(method: MinHash, confirm: bool, visitors: pa.Table, hosts: pa.Tab
     visitor_places, host_places = places[: len(visitors)], places[len(visitors) :]
     roots = np.arange(len(labels))
 
-    words = method.hashes // 64
-    own, theirs = (
-        arrays.matrix(side["signature"], method.bits * words).view(np.uint64).reshape(-1, method.bits, words)
-        for side in (visitors, hosts)
-    )
-    host_sets = arrays.flat_values(hosts["shingles"]) if confirm else None
-    for row, place in enumerate(visitor_places):
-        met = np.flatnonzero(roots[host_places] != roots[place])
-        differing = np.bitwise_count(np.bitwise_or.reduce(theirs[met] ^ own[row], axis=1)).sum(axis=1)
-        met = met[method.plausible(differing)]
-        if confirm and len(met):
+    plausible = _plausible_pairs(method, visitors, hosts)
+    if confirm:
+        host_sets = arrays.flat_values(hosts["shingles"])
+        for row, place in enumerate(visitor_places):
+            met = np.flatnonzero(plausible[row] & (roots[host_places] != roots[place]))
             met = met[_similar_sets(method, visitors["shingles"][row].values.to_numpy(), *host_sets, met)]
-        unite(roots, np.full(len(met), place), host_places[met])
+            unite(roots, np.full(len(met), place), host_places[met])
+    else:
+        visitor, host = plausible.nonzero()
+        unite(roots, visitor_places[visitor], host_places[host])
     joined = roots != np.arange(len(labels))
     return pa.table({"one": labels[joined], "other": labels[roots[joined]]})
 
 
+def _plausible_pairs(method: MinHash, visitors: pa.Table, hosts: pa.Table) -> np.ndarray:
+    own, theirs = (
+        arrays.flat_values(side["signature"])[0].view(np.uint64).reshape(len(side), method.bits, -1).T.copy()
+        for side in (visitors, hosts)
+    )
+    plausible = []
+    for start in range(0, len(visitors), _VISITORS_AT_ONCE):
+        differences = own[:, :, start : start + _VISITORS_AT_ONCE, None] ^ theirs[:, :, None]
+        differing = np.bitwise_count(np.bitwise_or.reduce(differences, axis=1)).sum(axis=0, dtype=np.int32)
+        plausible.append(method.plausible(differing))
+    return np.concatenate(plausible)
+
+
 def _similar_sets(
     method: MinHash, own: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
 ) -> np.ndarray:

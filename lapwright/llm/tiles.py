@@ -32,7 +32,8 @@ def compare_in_tiles(
         return F.transform(F.when(F.col(role), F.sequence(F.lit(0), F.col(f"{opposite}_chunks") - 1)), seat)
 
     def meet(tile: pa.Table) -> pa.Table:
-        return compare(tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"])))
+        visitors, hosts = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))
+        return compare(visitors, hosts) if len(visitors) and len(hosts) else pa.table({})
 
     all_seats = F.flatten(F.array_compact(F.array(seats("visits", "hosts"), seats("hosts", "visits"))))
     seated = rows.join(shapes, "group").select(*rows.drop("visits", "hosts").columns, F.inline(all_seats))
