@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,8 @@ from lapwright.llm.anchors import CONTEXT_BITS, find_anchors
 from lapwright.llm.suffix_runs import Run, find_repeats, merge_runs, record_type
 
 _RESULT = "n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-_MAIL = pa.schema({"target": pa.int64(), "run": pa.binary(), "spans": pa.list_(pa.int64())})
-_MAIL_COLUMNS = "target long, run binary, spans array<long>"
+_MAIL = pa.schema({"target": pa.int32(), "run": pa.binary(), "spans": pa.list_(pa.int64())})
+_MAIL_COLUMNS = "target int, run binary, spans array<long>"
 _RUN_SUFFIXES = 1 << 16
 
 
@@ -36,14 +36,15 @@ _RUN_SUFFIXES = 1 << 16
 class SuffixSort:
     """The size of the pieces of work. Results never depend on it.
 
-    A block holds about ``block_bytes`` of text, and a merge hears from at most ``fan_in`` senders. A gram with
-    more than ``crowd`` different surroundings would overload one merge, so its windows are sorted one by one
-    and spread by all their bytes.
+    A block holds about ``block_bytes`` of text and has a task of its own, until there are ``max_tasks``. A merge
+    hears from at most ``fan_in`` senders. A gram with more than ``crowd`` different surroundings would overload
+    one merge, so its windows are sorted one by one and spread by all their bytes.
     """
 
     block_bytes: int = 8 << 20
     fan_in: int = 256
     crowd: int = 20_000
+    max_tasks: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -52,11 +53,16 @@ class _Network:
 
     fan: int
     levels: int
+    max_tasks: int
 
     @property
     def nodes(self) -> int:
         return self.fan**self.levels
 
+    def deliver(self, rows: DataFrame, node: str) -> GroupedData:
+        """Deal nodes out to tasks in turn. Hashing them would give some tasks several and others none."""
+        return rows.repartitionById(min(self.nodes, self.max_tasks), node).groupBy(node)
+
     def next_nodes(self, node: int, level: int, routes: np.ndarray) -> np.ndarray:
         stride = self.fan**level
         return node + (routes.astype(np.int64) // stride % self.fan - node // stride % self.fan) * stride
@@ -84,26 +90,26 @@ def remove_repeats(
     network = _plan_network(docs, sort)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     dealt = docs.select(
-        F.shiftright(F.shiftright(draw, 32) * network.nodes, 31).alias("block"),
+        F.shiftright(F.shiftright(draw, 32) * network.nodes, 31).cast("int").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
         draw.alias("draw"),
         "text",
         F.struct("*").dropFields("text").alias("row"),
     )
-    blocks = dealt.groupBy("block")
+    blocks = network.deliver(dealt, "block")
 
     marks = blocks.applyInArrow(
-        lambda block: _mark_anchors(block, window, network.nodes), "bucket long, sender long, marks array<long>"
+        lambda block: _mark_anchors(block, window, network.nodes), "bucket int, sender int, marks array<long>"
     )
-    shared = marks.groupBy("bucket").applyInArrow(
-        lambda bucket: _shared_grams(bucket, sort.crowd), "target long, grams array<long>"
+    shared = network.deliver(marks, "bucket").applyInArrow(
+        lambda bucket: _shared_grams(bucket, sort.crowd), "target int, grams array<long>"
     )
-    mail = blocks.cogroup(shared.groupBy("target")).applyInArrow(
+    mail = blocks.cogroup(network.deliver(shared, "target")).applyInArrow(
         lambda block, grams: _sort_block(block, grams, window, network), _MAIL_COLUMNS
     )
     for level in range(network.levels):
         mail = _merge_level(mail, window, network, level + 1)
-    reported = blocks.cogroup(mail.groupBy("target"))
+    reported = blocks.cogroup(network.deliver(mail, "target"))
     cut = reported.applyInArrow(
         lambda block, inbox: _cut_block(block, inbox, whole_characters), StructType([dealt.schema["row"], *result])
     )
@@ -127,7 +133,7 @@ def _plan_network(docs: DataFrame, sort: SuffixSort) -> _Network:
     total = docs.select(F.sum(row_bytes)).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / sort.block_bytes))
     levels = max(1, math.ceil(math.log(blocks, sort.fan_in)))
-    return _Network(math.ceil(blocks ** (1 / levels)), levels)
+    return _Network(math.ceil(blocks ** (1 / levels)), levels, sort.max_tasks)
 
 
 def _in_corpus_order(block: pa.Table) -> pa.Table:
@@ -139,7 +145,7 @@ def _mark_anchors(block: pa.Table, window: int, buckets: int) -> pa.Table:
     anchors = find_anchors(*arrays.flat_bytes(_in_corpus_order(block)["text"]), window)
     marks = np.sort(np.concatenate([np.zeros(0, np.uint64), *(each["mark"].copy() for each in anchors)]))
     marks = np.concatenate([marks[:2], marks[2:][marks[2:] != marks[:-2]]])
-    bucket = ((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    bucket = ((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     bounds = arrays.run_bounds(bucket)
     sender = pa.repeat(block["block"][0], len(bounds) - 1)
     lists = arrays.list_column(marks.view(np.int64), bounds)
@@ -216,7 +222,7 @@ def _merge_level(mail: DataFrame, window: int, network: _Network, level: int) ->
             return reported
         return pa.concat_tables([reported, _pass_on(merge_runs(runs), inbox["target"][0].as_py(), network, level)])
 
-    return mail.groupBy("target").applyInArrow(merge, _MAIL_COLUMNS)
+    return network.deliver(mail, "target").applyInArrow(merge, _MAIL_COLUMNS)
 
 
 def _pass_on(run: Run, node: int, network: _Network, level: int) -> pa.Table:
