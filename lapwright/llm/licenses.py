@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm.license_templates import TEMPLATES
-from lapwright.sources.literal import literal_table
 from lapwright.sources.scratch import stage, stage_lookup
 
 UNRECOGNISED = "NOASSERTION"
@@ -16,6 +15,8 @@ _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|less
 # Words of which every licence notice has one, in lower case.
 _CUES = ("licen", "rights reserved", "public domain", "hereby granted", "redistribut", "creative commons", "cc by")
 _CODE_LINE = r"(?m)^(?![ \t]*(?:$|#|//|/?\*|--|;|%|<!--|\"\"\"))"
+# A line without words ends a paragraph, and so does one too long to be part of wrapped text.
+_PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n|(?<![^\n])[^\n]{160,}+"
 _HOLDER = r"(?im)^[^\p{L}\n]*(copyright[^\p{L}\n]*(c\)|©|\d{4})|©).*?(?=all rights reserved|licen|$)"
 _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
 
@@ -68,7 +69,7 @@ def _notices(text: Column, whole: Column) -> Column:
         return F.exists(F.array(F.lower(part)), lambda lowered: F.greatest(*(lowered.contains(cue) for cue in _CUES)))
 
     header = F.when(whole, text).otherwise(F.split(F.concat(F.lit("\n"), text), _CODE_LINE, 2)[0])
-    stretches = F.concat(F.array(header), F.split(text, r"\n[^\p{L}\d\n]*+\n"), F.split(text, "\n"))
+    stretches = F.concat(F.array(header), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
     notices = F.transform(F.filter(stretches, has_cue), lambda notice: F.regexp_replace(notice, _HOLDER, ""))
     return F.when(has_cue(text), F.array_distinct(notices))
 
@@ -79,8 +80,9 @@ def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], t
     Term weights come from the templates, so a file's result doesn't depend on the rest of the corpus. The tables
     that are broadcast are made from that argument alone.
     """
-    listed = [{"license": name, "notice": text} for name, texts in templates.items() for text in texts]
-    known = _term_counts(literal_table(wordings.sparkSession, listed, "license string, notice string"), "license")
+    names, texts = zip(*((name, text) for name, texts in templates.items() for text in texts))
+    listed = wordings.sparkSession.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(F.lit([*names]), F.lit([*texts]))))
+    known = _term_counts(listed.toDF("license", "notice"), "license")
     rarity = F.log((len(templates) + 1) / F.count_distinct("license")).alias("idf")
     idf = stage_lookup(known.groupBy("term").agg(rarity))
 
