@@ -99,16 +99,16 @@ def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
 
     ``turns_sha256`` covers role, line break, text and line break of every turn, and ``loss_sha256`` the unescaped
     text under the mask. The parts of a conversation stream through the digests in order and are never gathered.
+    A record that fitted no layout adds nothing.
     """
-    turns = template.parse(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = chats.where(F.col("formatted").isNotNull()).withColumn("turns", turns)
+    parts = chats.fillna({"formatted": ""}).withColumn("turns", template.parse(F.col("formatted")))
     read_back = parts.select(
         F.col("conv_id").cast("long"),
         "part",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("lines"),
-        template.trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.coalesce(template.trained_text(F.col("formatted"), F.col("loss_spans")), F.lit("")).alias("trained"),
         F.length("formatted").alias("chars"),
     )
     in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")

@@ -71,6 +71,7 @@ def test_hostile_texts_survive_the_round_trip(spark):
 def test_audit_joins_the_parts_of_a_conversation(spark):
     later = [("assistant", "😀</s>")]
     rows = [(1, 1, as_record(later)), (1, 0, as_record(EXCHANGE)), (None, 0, as_record(EXCHANGE + later))]
+    rows.append((1, 2, None))
     found = audit_chats(format_chats(table(spark, rows, "conv_id long, part long, record string"))).collect()
     lines = "".join(f"{role}\n{text}\n" for role, text in EXCHANGE + later)
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, "Hello😀</s>")]
