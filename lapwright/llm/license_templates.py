@@ -13,13 +13,14 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"],
     "ISC": ["ISC License"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, v. 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -53,12 +54,14 @@ STANDARD_TEXTS = {
         f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used "
         "to endorse or promote products derived from this software without specific prior written permission."
     ),
+    "GPL-1.0": _GNU_NOTICE.format("General Public License", "1"),
     "GPL-2.0": _GNU_NOTICE.format("General Public License", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General Public License", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
+    "LGPL-2.0": _GNU_NOTICE.format("Library General Public License", "2"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General Public License", "3"),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",

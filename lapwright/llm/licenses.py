@@ -13,7 +13,16 @@ _NO_GRANT = "LicenseRef-All-Rights-Reserved"
 
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
 # Words of which every licence notice has one, in lower case.
-_CUES = ("licen", "rights reserved", "public domain", "hereby granted", "redistribut", "creative commons", "cc by")
+_CUES = (
+    "licen",
+    "rights reserved",
+    "public domain",
+    "hereby granted",
+    "redistribut",
+    "creative commons",
+    "cc by",
+    "cc0",
+)
 _CODE_LINE = r"(?m)^(?![ \t]*(?:$|#|//|/?\*|--|;|%|<!--|\"\"\"))"
 # A line without words ends a paragraph, and so does one too long to be part of wrapped text.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n|(?<![^\n])[^\n]{160,}+"
@@ -22,7 +31,7 @@ _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
 
 
 def scan_licenses(
-    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.5
+    files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.7
 ) -> DataFrame:
     """Name the licence of each file (``path`` with forward slashes, ``text``).
 
