@@ -37,4 +37,6 @@ def compare_in_tiles(
 
     all_seats = F.flatten(F.array_compact(F.array(seats("visits", "hosts"), seats("hosts", "visits"))))
     seated = rows.join(shapes, "group").select(*rows.drop("visits", "hosts").columns, F.inline(all_seats))
-    return seated.groupBy("group", "tile").applyInArrow(meet, schema)
+    # Tiles are small but slow, so their partitions must not be merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return seated.repartition(tasks, "group", "tile").groupBy("group", "tile").applyInArrow(meet, schema)
