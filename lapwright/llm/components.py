@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import task_rows
 from lapwright.sources.scratch import stage
 
@@ -15,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links (``one``, ``other``) its ``component``: the smallest node it can reach.
 
     Each step merges every node into one of its neighbours, chosen by a hash, which removes a fixed share of
-    the nodes whatever the shape of the graph. The steps are aggregates and equi-joins, so a node with very
+    the nodes whatever the shape of the graph. The steps are aggregates and salted joins, so a node with very
     many links is no burden. They end when the links that are left fit a task.
     """
     return stage(_contract(links, 0))
@@ -42,9 +43,9 @@ def _contract(links: DataFrame, depth: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("choice")["end"].alias("merged"))
     )
+    half_merged = stage(salted_join(links, choices.toDF("one", "merged_one"), ["one"], ["other"]))
     contracted = (
-        links.join(choices.toDF("one", "merged_one"), "one")
-        .join(choices.toDF("other", "merged_other"), "other")
+        salted_join(half_merged, choices.toDF("other", "merged_other"), ["other"], ["one"])
         .select(F.least("merged_one", "merged_other"), F.greatest("merged_one", "merged_other"))
         .toDF("one", "other")
         .distinct()
@@ -52,7 +53,7 @@ def _contract(links: DataFrame, depth: int) -> DataFrame:
     coarse = _contract(contracted, depth + 1).toDF("merged", "label")
     labels = stage(choices.join(coarse, "merged", "left").select("node", F.coalesce("label", "merged").alias("label")))
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(stage(smallest), "label").select("node", "component")
+    return salted_join(labels, stage(smallest), ["label"], ["node"]).select("node", "component")
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

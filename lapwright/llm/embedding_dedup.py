@@ -13,7 +13,8 @@ from lapwright.llm.components import components, unite
 from lapwright.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from lapwright.llm.tiles import compare_in_tiles
 from lapwright.llm.vectors import Vectors
-from lapwright.sources.scratch import stage
+from lapwright.operators.joins import salted_join
+from lapwright.sources.scratch import stage, stage_lookup
 
 _TILE_VALUES = 1 << 18
 _VECTORS_AT_ONCE = 256
@@ -62,7 +63,7 @@ def embedding_duplicates(
     among_copies = vectors.nodes.where("copies > 1").select("node", F.col("copies") - 1)
     counts = found.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
     groups = counts.join(components(found.select("node", "root").toDF("one", "other")), "node", "left")
-    linked = vectors.usable.select("vec_id", "node").join(groups, "node")
+    linked = salted_join(vectors.usable.select("vec_id", "node"), stage_lookup(groups), ["node"], ["vec_id"])
     component = F.coalesce("component", "node", "vec_id")
     return (
         rows.select(F.col("vec_id").cast("long"))

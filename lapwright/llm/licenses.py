@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm.license_templates import TEMPLATES
+from lapwright.operators.joins import salted_join
 from lapwright.sources.scratch import stage, stage_lookup
 
 UNRECOGNISED = "NOASSERTION"
@@ -56,18 +57,18 @@ def scan_licenses(
             _notices(F.col("text"), governs).alias("notices"),
         ).withColumn("wording", F.when(F.size("notices") > 0, F.sha2(F.array_join("notices", "\0"), 256)))
     )
-    matches = _best_matches(scanned.where("wording IS NOT NULL").select("wording", "notices"), templates, threshold)
+    worded = scanned.where("wording IS NOT NULL")
+    matches = _best_matches(worded.select("wording", "notices"), templates, threshold)
     unknown_terms = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).alias("similarity"))
     own = F.coalesce("match", F.when(F.col("governs"), unknown_terms)).withField("evidence", F.col("row.path"))
     judged = stage(
-        scanned.where("wording IS NOT NULL")
-        .join(stage_lookup(matches), "wording", "left")
+        salted_join(worded, stage_lookup(matches), ["wording"], ["row.path"], "left")
         .unionByName(scanned.where("wording IS NULL"), allowMissingColumns=True)
         .select("row", "directory", "governs", own.alias("own"))
     )
 
     found = F.coalesce("own", "ruling").withField("inherited", F.col("own").isNull())
-    ruled = judged.join(stage_lookup(_directory_rulings(judged)), "directory", "left")
+    ruled = salted_join(judged, stage_lookup(_directory_rulings(judged)), ["directory"], ["row.path"], "left")
     return ruled.withColumn("found", found).select("row.*", "found.*")
 
 
@@ -133,5 +134,5 @@ def _directory_rulings(judged: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(0), F.size(steps))
     ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), ""))
     lineage = judged.select("directory").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
-    ruled = lineage.join(stage_lookup(rulings), "ancestor")
+    ruled = salted_join(lineage, stage_lookup(rulings), ["ancestor"], ["directory"])
     return ruled.groupBy("directory").agg(F.max_by("ruling", F.length("ancestor")).alias("ruling"))

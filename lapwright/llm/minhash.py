@@ -16,6 +16,7 @@ from lapwright.llm import arrays
 from lapwright.llm.components import components, unite
 from lapwright.llm.tiles import compare_in_tiles
 from lapwright.llm.words import hash_words, shingle_sets
+from lapwright.operators.joins import salted_join
 from lapwright.sources.scratch import stage, stage_lookup
 
 _CHUNK_BYTES = 1 << 19
@@ -23,6 +24,7 @@ _TILE_ROWS = 2048
 _TILE_SHINGLES = 1 << 20
 _VISITORS_AT_ONCE = 16
 _LEADERS_TRIED = 2
+_FOLLOWERS_PER_TASK = 16_384
 _LINKS = "one long, other long"
 
 
@@ -140,20 +142,24 @@ def _copies(sketches: DataFrame) -> DataFrame:
     """The rows whose set equals that of a document with a smaller id, which is named in ``first``."""
     repeated = sketches.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     repeated = stage_lookup(repeated.where(F.col("first") < F.col("last")).drop("last"))
-    return stage(sketches.select("doc_id", "content").join(repeated, "content").where("doc_id > first"))
+    matched = salted_join(sketches.select("doc_id", "content"), repeated, ["content"], ["doc_id"])
+    return stage(matched.where("doc_id > first"))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The ``node`` of every bucket (``group``) that holds several, with its smallest as ``leader``."""
     entries = sketches.select(F.col("doc_id").alias("node"), F.explode("bands").alias("group"))
     buckets = entries.groupBy("group").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    return stage(entries.join(stage_lookup(buckets.where(F.col("leader") < F.col("last")).drop("last")), "group"))
+    shared = stage_lookup(buckets.where(F.col("leader") < F.col("last")).drop("last"))
+    return stage(salted_join(entries, shared, ["group"], ["node"]))
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         values = sets.select("node", column)
-        return pairs.join(values.toDF("leader", "theirs"), "leader").join(values.toDF("node", "own"), "node")
+        theirs = values.toDF("leader", "theirs")
+        led = salted_join(stage(pairs), theirs, ["leader"], ["node"], part_rows=_FOLLOWERS_PER_TASK)
+        return led.join(values.toDF("node", "own"), "node")
 
     differing = differing_minima(F.col("own"), F.col("theirs"), method)
     candidates = members.where(F.col("node") != F.col("leader")).select("node", "leader").distinct()
@@ -180,7 +186,8 @@ def _remaining_links(members: DataFrame, sets: DataFrame, settled: DataFrame, me
     by_signature = partial(_link_tile, method, False)
     plausible = compare_in_tiles(_strays_visit(in_buckets), by_signature, _LINKS, F.lit(1 / _TILE_ROWS))
 
-    in_neighbourhoods = stage(labelled.join(components(plausible).toDF("component", "group"), "component"))
+    neighbourhoods = components(plausible).toDF("component", "group")
+    in_neighbourhoods = stage(salted_join(labelled, neighbourhoods, ["component"], ["node"]))
     load = 1 / _TILE_ROWS + F.size("shingles") / _TILE_SHINGLES
     return compare_in_tiles(_strays_visit(in_neighbourhoods), partial(_link_tile, method, True), _LINKS, load)
 
@@ -191,8 +198,7 @@ def _strays_visit(rows: DataFrame) -> DataFrame:
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = sizes.groupBy("group").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
     roles = {"visits": F.col("component") != F.col("largest"), "hosts": F.lit(True)}
-    # Spark splits a hot key of this join only if no later step relies on its partitioning, hence the staging.
-    return stage(rows.join(stage_lookup(mixed), "group").withColumns(roles).drop("largest"))
+    return stage(salted_join(rows, stage_lookup(mixed), ["group"], ["node"]).withColumns(roles).drop("largest"))
 
 
 def _link_tile(method: MinHash, confirm: bool, visitors: pa.Table, hosts: pa.Table) -> pa.Table:

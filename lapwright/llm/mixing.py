@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwright.llm.prefix_sums import with_sum_before
 from lapwright.llm.words import WHITE_SPACE
+from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_ranks
 from lapwright.sources.scratch import stage, stage_lookup
 
@@ -43,7 +44,7 @@ def mix_sources(
     summed = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").cast("double").alias("weight"))
     sources = stage(sizes.join(summed.where("weight > 0"), "origin", "left").fillna({"weight": 0.0}))
     ordered = with_sum_before(sized, "origin", F.col("size"), ["doc_id", "size"])
-    rows = ordered.join(stage_lookup(_with_targets(sources, scale, max_epochs)), "origin")
+    rows = salted_join(ordered, stage_lookup(_with_targets(sources, scale, max_epochs)), ["origin"], ["draw"])
 
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     last_epoch = F.least("size", F.greatest(budget % epoch - F.col("before"), F.lit(0)))

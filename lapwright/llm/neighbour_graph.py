@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from lapwright.llm import arrays
 from lapwright.llm.graph_steps import best_candidates, greedy_search, inner_products, with_reverse_links
 from lapwright.llm.vectors import Vectors
+from lapwright.operators.joins import salted_join
 from lapwright.session import default_setting
-from lapwright.sources.scratch import stage
+from lapwright.sources.scratch import stage, stage_lookup
 
 _LINKS = "shard int, place int, links array<int>, changed long"
 _BLOCK_QUERIES = 2048
@@ -83,9 +84,9 @@ class NeighbourGraph:
                 "query_id long, node long, score double",
             )
         )
-        nearest = _first(found, "query_id", [F.desc("score"), "node"], count + 1).drop("rank")
-        members = _first(usable.select("node", "vec_id"), "node", ["vec_id"], count + 1).drop("rank")
-        others = nearest.join(members, "node").where("vec_id != query_id")
+        nearest = stage(_first(found, "query_id", [F.desc("score"), "node"], count + 1).drop("rank"))
+        members = stage_lookup(_first(usable.select("node", "vec_id"), "node", ["vec_id"], count + 1).drop("rank"))
+        others = salted_join(nearest, members, ["node"], ["query_id"]).where("vec_id != query_id")
         ranked = _first(others, "query_id", [F.desc("score"), "vec_id"], count)
         return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -13,8 +13,9 @@ from lapwright.llm.quality import fit_quality_model, score_quality
 from lapwright.llm.suffix_dedup import remove_repeats
 from lapwright.llm.tokens import token_pieces, tokenizer_path
 from lapwright.llm.warc import read_archive, write_archive
+from lapwright.operators.joins import salted_join
 from lapwright.session import apply_defaults
-from lapwright.sources.scratch import scratch_path, stage
+from lapwright.sources.scratch import scratch_path, stage, stage_lookup
 from lapwright.sources.tables import source_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -99,9 +100,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     responses = records.where("record_type = 'response'")
-    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    resolved = revisits.join(originals, "response_id", "left")
+    revisited = responses.join(revisits.select("response_id").distinct(), "response_id", "left_semi")
+    originals = stage_lookup(revisited.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
+    resolved = salted_join(revisits, originals, ["response_id"], ["page_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapwright.operators.joins import salted_join
 from lapwright.sources.scratch import stage_lookup
 
 
@@ -36,7 +37,8 @@ def compare_in_tiles(
         return compare(visitors, hosts) if len(visitors) and len(hosts) else pa.table({})
 
     all_seats = F.flatten(F.array_compact(F.array(seats("visits", "hosts"), seats("hosts", "visits"))))
-    seated = rows.join(shapes, "group").select(*rows.drop("visits", "hosts").columns, F.inline(all_seats))
+    shaped = salted_join(rows, shapes, ["group"], ["node"])
+    seated = shaped.select(*rows.drop("visits", "hosts").columns, F.inline(all_seats))
     # Tiles are small but slow, so their partitions must not be merged by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return seated.repartition(tasks, "group", "tile").groupBy("group", "tile").applyInArrow(meet, schema)

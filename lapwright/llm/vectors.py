@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwright.operators.joins import salted_join
 from lapwright.sources.scratch import stage, stage_lookup
 
 
@@ -33,6 +34,7 @@ class Vectors:
         unique = stage(by_id.agg(F.min("embedding").alias("embedding")))
         nodes = stage(unique.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         copied = stage_lookup(nodes.where("copies > 1").select("embedding", "node"))
-        usable = unique.join(copied, "embedding", "left").withColumn("node", F.coalesce("node", "vec_id"))
+        matched = salted_join(unique, copied, ["embedding"], ["vec_id"], "left")
+        usable = matched.withColumn("node", F.coalesce("node", "vec_id"))
         count, dimensions = nodes.select(F.count("*"), F.max(F.size("embedding"))).first()
         return cls(usable, nodes, count, dimensions or 1)

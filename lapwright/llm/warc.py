@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.llm.seekable import SeekableReader, seek_table
+from lapwright.operators.joins import salted_join
 from lapwright.sources.named_files import locate
 from lapwright.sources.paths import qualified
 from lapwright.sources.scratch import stage_lookup
@@ -92,7 +93,8 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .where("copies > 1")
     )
     revisited = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
-    return payloads.join(stage_lookup(repeated), "content", "left").withColumn("original", revisited)
+    matched = salted_join(payloads, stage_lookup(repeated), ["content"], ["page_id", "url"], "left")
+    return matched.withColumn("original", revisited)
 
 
 def _records(pages: DataFrame, date: str) -> DataFrame:
