@@ -30,6 +30,7 @@ _RESULT = "n_bytes long, spans array<struct<start: long, stop: long>>, kept bina
 _MAIL = pa.schema({"target": pa.int32(), "run": pa.binary(), "spans": pa.list_(pa.int64())})
 _MAIL_COLUMNS = "target int, run binary, spans array<long>"
 _RUN_SUFFIXES = 1 << 16
+_SKETCH_MARKS = 16
 
 
 @dataclass(frozen=True)
@@ -141,10 +142,14 @@ def _in_corpus_order(block: pa.Table) -> pa.Table:
 
 
 def _mark_anchors(block: pa.Table, window: int, buckets: int) -> pa.Table:
-    """Send the block's marks to the buckets of their grams. Two copies of a mark say as much as any number."""
+    """Send the block's marks to the buckets of their grams, a few per gram however common it is.
+
+    Two copies of a mark say as much as any number, and a gram's least marks tell how many surroundings it has.
+    """
     anchors = find_anchors(*arrays.flat_bytes(_in_corpus_order(block)["text"]), window)
     marks = np.sort(np.concatenate([np.zeros(0, np.uint64), *(each["mark"].copy() for each in anchors)]))
-    marks = np.concatenate([marks[:2], marks[2:][marks[2:] != marks[:-2]]])
+    marks = _first_of_runs(marks, marks, 2)
+    marks = _first_of_runs(marks, marks >> CONTEXT_BITS, 2 * _SKETCH_MARKS)
     bucket = ((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     bounds = arrays.run_bounds(bucket)
     sender = pa.repeat(block["block"][0], len(bounds) - 1)
@@ -152,16 +157,27 @@ def _mark_anchors(block: pa.Table, window: int, buckets: int) -> pa.Table:
     return pa.table({"bucket": bucket[bounds[:-1]], "sender": sender, "marks": lists})
 
 
+def _first_of_runs(values: np.ndarray, sorted_keys: np.ndarray, count: int) -> np.ndarray:
+    return np.concatenate([values[:count], values[count:][sorted_keys[count:] != sorted_keys[:-count]]])
+
+
+def _count_surroundings(marks: np.ndarray) -> np.ndarray:
+    """Each gram's number of distinct sorted marks: exact if few, else estimated from how close the least lie."""
+    distinct = marks[arrays.run_bounds(marks)[:-1]]
+    bounds = arrays.run_bounds(distinct >> CONTEXT_BITS)
+    counts, contexts = np.diff(bounds), 1 << int(CONTEXT_BITS)
+    last = distinct.take(bounds[:-1] + _SKETCH_MARKS - 1, mode="clip") % np.uint64(contexts)
+    return np.where(counts < _SKETCH_MARKS, counts, (_SKETCH_MARKS - 1) * contexts / np.maximum(last, 1))
+
+
 def _shared_grams(bucket: pa.Table, crowd: int) -> pa.Table:
     """Tell each sender which of its grams occur more than once. The lowest bit of an answer marks a crowded one."""
     marks, bounds = arrays.flat_values(bucket["marks"])
     order = np.argsort(marks)
     marks, senders = marks[order].view(np.uint64), bucket["sender"].to_numpy()[arrays.owners(bounds)][order]
     grams = (marks >> CONTEXT_BITS).astype(np.int64)
-    groups = arrays.run_bounds(grams)
-    sizes = np.diff(groups)
-    surroundings = np.diff(np.searchsorted(arrays.run_bounds(marks), groups))
-    answers = 2 * grams + np.repeat(surroundings > crowd, sizes)
+    sizes = np.diff(arrays.run_bounds(grams))
+    answers = 2 * grams + np.repeat(_count_surroundings(marks) > crowd, sizes)
 
     chosen = np.flatnonzero(np.repeat(sizes > 1, sizes))
     chosen = chosen[np.argsort(senders[chosen])]

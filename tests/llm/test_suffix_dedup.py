@@ -3,13 +3,16 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from lapwright.llm import queries
-from lapwright.llm.suffix_dedup import SuffixSort, remove_repeats, without_repeats
+from lapwright.llm.anchors import CONTEXT_BITS
+from lapwright.llm.arrays import flat_values
+from lapwright.llm.suffix_dedup import SuffixSort, _mark_anchors, _shared_grams, remove_repeats, without_repeats
 from lapwright.llm.suffix_runs import Run, merge_runs, record_type
 from tests.llm.support import documents, mutated, prose, remaining, removed_spans, table
 
@@ -53,6 +56,20 @@ def test_query_matches_brute_force_when_a_block_spans_many_arrow_batches(spark,
     assert [(row.n_removed, row.n_spans, row.kept_sha256) for row in found] == expected
 
 
+def test_a_line_in_every_document_sends_few_marks_and_is_still_found_crowded():
+    line = prose(2, 22)
+    texts = [f"{prose(seed, 20)} {line} {prose(-seed, 21)}" for seed in range(4000)]
+    numbers = np.arange(len(texts))
+    sent = _mark_anchors(pa.table({"block": 0 * numbers, "doc": numbers, "draw": numbers, "text": texts}), 100, 1)
+    grams = flat_values(sent["marks"])[0].view(np.uint64) >> CONTEXT_BITS
+    assert np.unique_counts(grams).counts.max() == 32
+
+    def any_crowded(crowd):
+        return (flat_values(_shared_grams(sent, crowd)["grams"])[0] % 2).any()
+
+    assert any_crowded(1000) and not any_crowded(12_000)
+
+
 def sorted_run(strings):
     suffixes = np.array([list(each.encode().ljust(16, b"\0")) for each in strings], np.uint8)
     return Run.sort(np.zeros(len(strings), record_type(16)), suffixes)
