@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapwright.functions.csv_lines import ends_inside_quotes, split_fields
 from lapwright.functions.fields import NULL_MARKERS, is_one_of, parse_boolean, parse_field, parse_text
+from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_running_total
 from lapwright.schemas import CSV_HEADERS, MASTER_LAPS, RAW_LAPS
 from lapwright.session import apply_defaults
@@ -119,8 +120,7 @@ class RaceFiles:
             "file_name", "header_position", "places", "other_places", "other_headers"
         )
         fields = (
-            _records_of(self.lines)
-            .join(layouts, "file_name")
+            salted_join(_records_of(self.lines), layouts, ["file_name"], ["position"])
             .where("position != header_position")
             .withColumn("fields", split_fields(F.col("record")))
         )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.functions.numeric import TOLERANCE
+from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_running_total
 from lapwright.sources.literal import name_table
 from lapwright.sources.scratch import stage, stage_lookup
@@ -68,7 +69,7 @@ def box_stats(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
 
 def outliers(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """The rows beyond a fence of their group's box plot, with the ``side`` and the ``fence`` they passed."""
-    fenced = rows.join(_fences(value_counts(rows, value, keys), keys), list(keys))
+    fenced = salted_join(rows, _fences(value_counts(rows, value, keys), keys), keys, [value])
     return (
         fenced.withColumn("value", F.col(value))
         .where(f"NOT {_INSIDE}")
