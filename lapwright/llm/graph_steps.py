@@ -37,20 +37,37 @@ def with_reverse_links(nearest: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return np.hstack([nearest, reverse])
 
 
+def entry_nodes(links: np.ndarray, beam: int) -> np.ndarray:
+    """The first ``beam`` nodes, and each further one that no earlier entry links to.
+
+    Every node is then at most one link from an entry. One entry per connected component would not do: a walk
+    doesn't cross the poor matches that lie between two loosely linked clusters.
+    """
+    is_entry, covered = np.zeros((2, len(links)), bool)
+    for node, linked in enumerate(links):
+        if node < beam or not covered[node]:
+            is_entry[node] = covered[linked] = True
+    return np.flatnonzero(is_entry)
+
+
 def greedy_search(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int
+    vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray, own: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the best ``beam`` nodes that a best-first walk meets, and their scores, in no order.
 
-    A walk starts at the shard's first nodes, and ends when it has followed the links of all its best ones.
+    A walk starts at the best of all ``entries`` and the query's ``own`` node, which is any entry for a query from
+    another shard. It ends when it has followed the links of all its best nodes.
     """
-    walks = np.arange(len(queries))[:, None]
-    best = np.tile(np.arange(min(beam, len(vectors))), (len(queries), 1))
-    scores = queries @ vectors[:beam].T
+    walks, beam = np.arange(len(queries))[:, None], min(beam, len(entries))
+    starts = np.column_stack([np.tile(entries, (len(queries), 1)), own])
+    own_scores = np.where(np.isin(own, entries), -np.inf, inner_products(queries, walks[:, 0], vectors, own))
+    pooled = np.column_stack([queries @ vectors[entries].T, own_scores])
+    kept = np.argpartition(-pooled, beam - 1, axis=1)[:, :beam]
+    best, scores = starts[walks, kept], pooled[walks, kept]
     unexplored = np.ones(best.shape, bool)
     # Zero until a walk meets a node. The number written then tells apart the links that reach it in one step.
     met = np.zeros((len(queries), len(vectors)), np.int16)
-    met[:, :beam] = 1
+    met[walks, starts] = 1
     while unexplored.any():
         chosen = np.argsort(np.where(unexplored, -scores, np.inf), axis=1)[:, :_EXPANDED_AT_ONCE]
         unexplored[walks, chosen] = False

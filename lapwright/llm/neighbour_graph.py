@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, on a graph built by NN-descent (Dong, Charikar and Li, 2011).
 
-The vectors are dealt into shards by a hash, and links stay within a shard. That bounds what a task holds, spreads
-any dense region over all shards, and keeps recall the same at every size. Each query walks every shard.
+The vectors are dealt into shards by a hash, and links stay within a shard. That bounds what a task holds and spreads
+any dense region over all shards. Each query walks every shard, from entries that leave no node out of reach.
 """
 
 import math
@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm import arrays
-from lapwright.llm.graph_steps import best_candidates, greedy_search, inner_products, with_reverse_links
+from lapwright.llm.graph_steps import best_candidates, entry_nodes, greedy_search, inner_products, with_reverse_links
 from lapwright.llm.vectors import Vectors
 from lapwright.operators.joins import salted_join
 from lapwright.session import default_setting
@@ -67,7 +68,7 @@ class NeighbourGraph:
         of the original vectors in double precision. A wider ``beam`` finds more of the true neighbours.
         """
         usable = stage(self.vectors.usable)
-        queries = stage(usable.join(query_ids.select("vec_id"), "vec_id", "left_semi").select("vec_id", "embedding"))
+        queries = stage(usable.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
         blocks, width = max(1, math.ceil(queries.count() / _BLOCK_QUERIES)), self.vectors.dimensions
 
         def to_every(rows: DataFrame, name: str, parts: int) -> DataFrame:
@@ -147,9 +148,11 @@ def _search_shard(shard: pa.Table, block: pa.Table, width: int, count: int, beam
     ids, vectors = _in_places(shard.filter(shard["node"].is_valid()), width)
     links = shard.filter(shard["place"].is_valid()).sort_by("place")["links"]
     links = arrays.flat_values(links)[0].reshape(len(ids), -1)
+    entries = entry_nodes(links, beam)
     for batch in block.combine_chunks().to_batches(_WALKS_AT_ONCE) if len(block) else []:
         queries = arrays.matrix(batch["embedding"], width).astype(float)
-        places, scores = greedy_search(vectors, links, queries, beam)
+        own = pc.index_in(batch["node"], pa.array(ids)).fill_null(int(entries[0])).to_numpy()
+        places, scores = greedy_search(vectors, links, entries, queries, own, beam)
         places = np.take_along_axis(places, np.lexsort((ids[places], -scores))[:, :count], axis=1)
         query = np.repeat(np.arange(len(queries)), places.shape[1])
         exact = inner_products(queries, query, vectors, places.ravel())

@@ -81,6 +81,17 @@ def test_search_of_a_full_shard_of_random_directions(spark):
     assert share >= 0.93 and asked == 410, share
 
 
+@pytest.mark.parametrize(("clusters", "shard_rows"), [(100, 8192), (300, 8192), (150, 4096)])
+def test_search_reaches_every_separated_cluster(spark, clusters, shard_rows):
+    rng = np.random.default_rng(4)
+    centres = unit(rng.normal(size=(clusters, 64)))
+    vectors = unit(centres[rng.integers(clusters, size=8192)] + rng.normal(0, 0.03, (8192, 64)))
+    rows = vector_table(spark, vectors)
+    graph = NeighbourGraph.build(rows, shard_rows=shard_rows)
+    share, asked = recall(graph.search(rows.where("vec_id % 20 = 0"), 20), vectors, 20)
+    assert share >= 0.97 and asked == 410, share
+
+
 def test_search_across_shards_with_uneven_lengths_and_copies(spark):
     vectors = planted(np.random.default_rng(3), 1500)
     rows = vector_table(spark, vectors)
