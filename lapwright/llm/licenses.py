@@ -13,7 +13,7 @@ UNRECOGNISED = "NOASSERTION"
 _NO_GRANT = "LicenseRef-All-Rights-Reserved"
 
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
-# Words of which every licence notice has one, in lower case.
+# Words that mark a notice in the body of a file, in lower case.
 _CUES = (
     "licen",
     "rights reserved",
@@ -25,9 +25,12 @@ _CUES = (
     "cc0",
 )
 _CODE_LINE = r"(?m)^(?![ \t]*(?:$|#|//|/?\*|--|;|%|<!--|\"\"\"))"
-# A line without words ends a paragraph, and so does one too long to be part of wrapped text.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n|(?<![^\n])[^\n]{160,}+"
-_HOLDER = r"(?im)^[^\p{L}\n]*(copyright[^\p{L}\n]*(c\)|©|\d{4})|©).*?(?=all rights reserved|licen|$)"
+# A line without words ends a paragraph. A very long line may or may not belong to one, so both readings are scored.
+_BLANK_LINE = r"\n[^\p{L}\d\n]*+\n"
+_PARAGRAPH_BREAK = _BLANK_LINE + r"|(?<![^\n])[^\n]{160,}+"
+# What stands between two words: white space, punctuation and comment marks.
+_GAP = r"[^\p{L}\d]++"
+_HOLDER = r"(?im)^[^\p{L}\n]*(copyright[^\p{L}\n]*(c\)|©|\d{4})|©).*?" + f"(?=all{_GAP}rights{_GAP}reserved|licen|$)"
 _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
 
 
@@ -76,12 +79,17 @@ def _notices(text: Column, whole: Column) -> Column:
     """The distinct stretches of a text that could be a licence notice, without their copyright holders."""
 
     def has_cue(part: Column) -> Column:
-        return F.exists(F.array(F.lower(part)), lambda lowered: F.greatest(*(lowered.contains(cue) for cue in _CUES)))
+        folded = F.regexp_replace(F.lower(part), _GAP, " ")
+        return F.exists(F.array(folded), lambda words: F.greatest(*(words.contains(cue) for cue in _CUES)))
+
+    def parts(passage: Column) -> Column:
+        return F.concat(*(F.split(passage, end) for end in (_BLANK_LINE, _PARAGRAPH_BREAK, "\n")))
 
     header = F.when(whole, text).otherwise(F.split(F.concat(F.lit("\n"), text), _CODE_LINE, 2)[0])
-    stretches = F.concat(F.array(header), F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
-    notices = F.transform(F.filter(stretches, has_cue), lambda notice: F.regexp_replace(notice, _HOLDER, ""))
-    return F.when(has_cue(text), F.array_distinct(notices))
+    cued = F.when(has_cue(text), F.filter(parts(text), has_cue)).otherwise(F.array())
+    stretches = F.concat(F.array(header), parts(header), cued)
+    notices = F.transform(stretches, lambda notice: F.regexp_replace(notice, _HOLDER, ""))
+    return F.array_distinct(F.filter(notices, lambda notice: notice.rlike(_TERM)))
 
 
 def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:

@@ -62,6 +62,32 @@ def test_every_template_is_recognised_and_a_root_licence_covers_all(spark):
         assert (found.license, found.similarity) == (found.expected, 1.0)
 
 
+def test_a_notice_is_found_wherever_its_lines_break(spark):
+    rows = []
+    for name, holder in (("ISC", ""), (RESERVED, "Copyright 2020 Acme. ")):
+        words = STANDARD_TEXTS[name].split()
+        for cut in range(1, len(words)):
+            # Made up for the test: a notice in two comment lines, above and below the code.
+            notice = f"# {holder}{' '.join(words[:cut])}\n# {' '.join(words[cut:])}\n"
+            rows += [(f"top{cut}.py", f"{notice}import os", name), (f"end{cut}.py", f"import os\n\n{notice}", name)]
+    found = scan_licenses(table(spark, rows, "path string, text string, expected string")).collect()
+    missed = [(row.path, row.expected) for row in found if (row.license, row.similarity) != (row.expected, 1.0)]
+    assert (missed, len(found)) == ([], len(rows))
+
+
+def test_licence_files_and_leading_comments_need_no_cue(spark):
+    # Made up for the test: terms without any of the usual words of a licence.
+    terms = "Anyone may share and change this work while the kettle is warm."
+    rows = [
+        ("a/LICENSE", terms),
+        ("b/COPYING", f"{BODY}\n\n{terms}"),
+        ("c/own.py", commented(terms) + BODY),
+        ("d/own.py", f"{commented(BODY)}#\n{commented(terms)}{BODY}"),
+    ]
+    found = scan_licenses(table(spark, rows, "path string, text string"), {**TEMPLATES, "Kettle": [terms]}).collect()
+    assert [(row.license, row.similarity) for row in found] == [("Kettle", 1.0)] * 4
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     files = table(spark, [("f", "license red red")], "path string, text string")
     found = scan_licenses(files, {"Red": ["license red"], "Blue": ["license blue"]}).first()
