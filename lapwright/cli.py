@@ -13,8 +13,10 @@ from lapwright.plans import cleaning, end_to_end, extraction, features, modellin
 from lapwright.schemas import FEATURED_LAPS, RAW_LAPS, SESSION_LAPS, WEATHER_SAMPLES
 from lapwright.session import start_session
 from lapwright.sources.paths import matching_paths, require_apart
+from lapwright.sources.publishing import earlier_outputs, restore_earlier_output
+from lapwright.sources.race_store import CleanRaceStore, RawRaceStore
 from lapwright.sources.scratch import scratch_scope
-from lapwright.sources.tables import Feed, read_table
+from lapwright.sources.tables import Feed, read_table, write_table
 from lapwright.streaming.batch_table import superseded_folders
 from lapwright.streaming.features import LivePaceFeatures, LiveStints
 from lapwright.streaming.feed import LiveCleaningCounts, LiveCleanLaps
@@ -40,11 +42,13 @@ _LIVE_TABLES = {
     "stints": (LiveStints, SESSION_LAPS),
     "issues": (LiveIssues, RAW_LAPS),
 }
+_STORES = {"raw": RawRaceStore, "cleaned": CleanRaceStore}
 
 # Arguments are named like the parameters of the jobs. Those not listed here are plain paths.
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "report": {"choices": _REPORTS},
     "table": {"choices": _LIVE_TABLES},
+    "store": {"choices": _STORES},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--years": {"type": int, "nargs": "+", "default": SEASONS, "help": "seasons to extract"},
     "--valid-only": {"action": argparse.BooleanOptionalAction, "default": True, "help": "leave invalid laps out"},
@@ -69,6 +73,18 @@ def _from_feed(spark: SparkSession, feed_dir: str, circuits_path: str, output_di
     end_to_end.feed_to_features(Feed.read(spark, feed_dir), circuits_path, output_dir, years)
 
 
+def _from_store(spark: SparkSession, raw_path: str, circuits_path: str, output_dir: str) -> None:
+    """Rebuild the master, enriched and featured tables from a table of raw laps."""
+    for table in ("reports", *end_to_end.STAGE_FOLDERS.values()):
+        require_apart(spark, f"{output_dir}/{table}", raw_path, circuits_path)
+    end_to_end.laps_to_features(read_table(spark, raw_path, "table of raw laps"), circuits_path, output_dir)
+
+
+def _census(spark: SparkSession, output_dir: str, report_path: str) -> None:
+    """Count each race's laps in the stored master, enriched and featured tables."""
+    write_table(end_to_end.stage_census(spark, output_dir), report_path, ["race_id", "stage"])
+
+
 def _validate_store(spark: SparkSession, raw_path: str, report_dir: str) -> None:
     """Check every race of a table of raw laps."""
     validation.validate_races(read_table(spark, raw_path, "table of raw laps"), report_dir)
@@ -115,12 +131,20 @@ def _follow_scores(spark: SparkSession, landing_dir: str, model_path: str, table
 
 
 def _list_superseded(spark: SparkSession, table_dir: str) -> None:
-    """Print the folders of a live table that can be removed once the reads now running have ended."""
+    """Print the earlier versions of an output, or the folders that a live table no longer needs."""
+    for folder in earlier_outputs(spark, table_dir):
+        print(folder)
     for table in matching_paths(spark, f"{table_dir}/*"):
         for folder in superseded_folders(spark, table):
             print(folder)
 
 
+def _list_superseded_races(spark: SparkSession, store: str, store_dir: str, report_path: str) -> None:
+    """Write the list of a race store's folders whose races another run owns."""
+    require_apart(spark, report_path, store_dir)
+    write_table(_STORES[store](spark, store_dir).superseded_folders(), report_path)
+
+
 def _keep_current(live: LiveTable, stream: DataFrame, once: bool) -> None:
     if once:
         live.catch_up(stream)
@@ -142,6 +166,8 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "validate-features": (validation.validate_featured_table, "featured_path report_dir"),
     "from-feed": (_from_feed, "feed_dir circuits_path output_dir --years"),
     "from-files": (end_to_end.folder_to_features, "folder circuits_path output_dir"),
+    "from-store": (_from_store, "raw_path circuits_path output_dir"),
+    "census": (_census, "output_dir report_path"),
     "quality": (_quality, "raw_path master_path output_dir"),
     "report": (_report, "report master_path output_dir"),
     "train": (modelling.train_baselines, "featured_path output_dir --test-season --trees --forest-depth"),
@@ -155,7 +181,9 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "follow-weather": (_follow_weather, "laps_dir samples_dir table_dir --once"),
     "follow-files": (_follow_files, "folder table_dir --once"),
     "follow-scores": (_follow_scores, "landing_dir model_path table_dir --once"),
+    "restore": (restore_earlier_output, "path"),
     "list-superseded": (_list_superseded, "table_dir"),
+    "list-superseded-races": (_list_superseded_races, "store store_dir report_path"),
 }
 
 

@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from lapwright.functions.csv_lines import join_fields
 from lapwright.functions.sorting import ascending
 from lapwright.schemas import CSV_HEADERS, MASTER_LAPS
-from lapwright.sources.lap_csv import csv_columns, write_lap_csv
+from lapwright.sources.lap_csv import csv_columns, lap_csv_writer
 from lapwright.sources.literal import name_table
 from lapwright.sources.named_files import write_files
 from lapwright.sources.partitions import FOLDER, folder_name, listed_in_few_tasks
+from lapwright.sources.publishing import published
 from lapwright.sources.race_folder import ADMITTED, SCAN_OPTIONS, RaceFiles, number_lines
 
 _LINES_PER_PART = 50_000
 
 
 def write_cleaned_files(laps: DataFrame, files: RaceFiles, path: str) -> None:
-    """Replace the data sets at a path by the cleaned laps of some files, ordered by driver and lap.
+    """Replace the data sets at a path, all at once, by the cleaned laps of some files, ordered by driver and lap."""
+    with published(laps.sparkSession, path) as draft:
+        lap_csv_writer(laps.where(F.size("other_fields") == 0), MASTER_LAPS, by="file_name").save(draft)
+        wider = files.manifest.where((F.col("status") == ADMITTED) & (F.size("other_headers") > 0))
+        if not wider.isEmpty():
+            _write_wider_files(laps, wider, draft)
 
-    Spark's CSV writer gives all data sets one header, so those with ``other_fields`` are put together as text.
-    """
-    write_lap_csv(laps.where(F.size("other_fields") == 0), path, MASTER_LAPS, by="file_name")
-    wider = files.manifest.where((F.col("status") == ADMITTED) & (F.size("other_headers") > 0))
-    if wider.isEmpty():
-        return
 
+def _write_wider_files(laps: DataFrame, wider: DataFrame, path: str) -> None:
+    """Spark's CSV writer gives all data sets one header, so those with ``other_fields`` are put together as text."""
     fields = F.concat(F.array(*(column.cast("string") for column in csv_columns(MASTER_LAPS))), "other_fields")
     lines = laps.where(F.size("other_fields") > 0).withColumn("line", join_fields(fields))
     ordered = lines.orderBy(*ascending("file_name", "driver", "lap_number", "line"))

@@ -1,11 +1,11 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads from."""
 
+import re
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# What Spark and the jobs leave in an output folder: parts, markers, race folders, reports and model stages.
-_OUTPUT_ENTRIES = "{part-*,_SUCCESS,_temporary,__magic*,.*.crc,.spark-staging-*,race=*,each,metadata,stages}"
-
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds a path, and the path as that file system takes it."""
@@ -38,14 +38,32 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """Return an output path, unless overwriting it would destroy anything but an earlier output."""
-    files, location = hadoop_path(spark, path)
-    if files.exists(location):
-        outputs = files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_ENTRIES))
-        if len(outputs) < len(files.listStatus(location)):
-            raise FileExistsError(f"Refusing to overwrite {path}, which holds files that no job wrote")
-    return path
+def escape_glob(path: str) -> str:
+    """A path as a glob pattern that matches nothing else."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def move_if_absent(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless the target exists or the folder is gone, and tell whether that happened.
+
+    Of several jobs that try one target at once, exactly one succeeds. Their folders must not be empty, and need
+    distinct names that start with an underscore: Hadoop moves a latecomer into the winner's folder, where readers pass
+    over it until it is taken out again.
+    """
+    files, folder = hadoop_path(spark, source)
+    _, location = hadoop_path(spark, target)
+    try:
+        if files.exists(location) or not files.rename(folder, location):
+            return False
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+        return False
+    inside = location.suffix(f"/{folder.getName()}")
+    if folder.getName().startswith("_") and files.exists(inside):
+        files.rename(inside, folder)
+        return False
+    return True
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
@@ -55,7 +73,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an output path whose overwriting would destroy one of the job's inputs."""
+    """Refuse an output path whose replacing would take away one of the job's inputs."""
     target = qualified(spark, output).rstrip("/") + "/"
     for path in inputs:
         if (qualified(spark, path) + "/").startswith(target):

@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from lapwright.sources.lap_csv import CSV_OPTIONS
 from lapwright.sources.named_files import write_files
 from lapwright.sources.partitions import folder_name
-from lapwright.sources.paths import replaceable
+from lapwright.sources.publishing import published
 
 
 def write_csv_report(rows: DataFrame, path: str) -> None:
     """Write a table as CSV. One without rows still gives its header."""
-    rows.write.options(**CSV_OPTIONS).csv(replaceable(rows.sparkSession, path), mode="overwrite")
+    with published(rows.sparkSession, path) as draft:
+        rows.write.options(**CSV_OPTIONS).csv(draft)
 
 
 def write_text_report(lines: DataFrame, path: str) -> None:
     """Write each ``line`` as text, sorted by all columns, in part files that follow on from each other."""
-    lines.orderBy(*lines.columns).select("line").write.mode("overwrite").text(replaceable(lines.sparkSession, path))
+    with published(lines.sparkSession, path) as draft:
+        lines.orderBy(*lines.columns).select("line").write.text(draft)
 
 
 def write_json_reports(reports: DataFrame, by: str, path: str) -> DataFrame:
     """Write all reports as JSON Lines, and each as a file of its own under ``each``. Returns those read back."""
-    reports.write.json(replaceable(reports.sparkSession, path), mode="overwrite")
-    name = F.concat(F.lit("report_"), folder_name(by), F.lit(".json"))
-    write_files(reports.select(name.alias("file_name"), F.to_json(F.struct("*")).alias("file_text")), f"{path}/each")
+    name = F.concat(F.lit("report_"), folder_name(by), F.lit(".json")).alias("file_name")
+    with published(reports.sparkSession, path) as draft:
+        reports.write.json(draft)
+        write_files(reports.select(name, F.to_json(F.struct("*")).alias("file_text")), f"{draft}/each")
     return reports.sparkSession.read.schema(reports.schema).json(f"{path}/each")

@@ -14,7 +14,8 @@ from lapwright.functions.sorting import ascending
 from lapwright.schemas import CSV_HEADERS, FEATURED_LAPS, SOURCE_TABLES
 from lapwright.session import apply_defaults
 from lapwright.sources.lap_csv import CSV_OPTIONS, csv_columns
-from lapwright.sources.paths import replaceable, require
+from lapwright.sources.paths import require
+from lapwright.sources.publishing import current_folder, published
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -47,8 +48,9 @@ class Feed:
 def read_table(spark: SparkSession, path: str, what: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a stored table, failing with a message about ``what`` if it or a required column is missing."""
     apply_defaults(spark)
-    require(spark, path, what)
-    rows = standardise_types(_read_csv_text(spark, path)) if _is_csv(path) else spark.read.parquet(path)
+    folder = current_folder(spark, path)
+    require(spark, folder, what)
+    rows = standardise_types(_read_csv_text(spark, folder)) if _is_csv(path) else spark.read.parquet(folder)
     _require_columns(rows, required, f"{what} at {path}")
     return rows
 
@@ -65,16 +67,22 @@ def read_circuits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a table and return it as read back. With ``order``, its part files follow that order."""
+    """Replace a table and return it as read back. With ``order``, its part files follow that order.
+
+    The earlier table stays in place until the new one is complete, so a failure loses nothing.
+    """
     spark = rows.sparkSession
-    path = replaceable(spark, path)
     if order:
         rows = rows.orderBy(*ascending(*order))
+    with published(spark, path) as draft:
+        if _is_csv(path):
+            rows.select(*csv_columns(rows.schema)).write.options(**CSV_OPTIONS).csv(draft)
+        else:
+            rows.write.parquet(draft)
+    folder = current_folder(spark, path)
     if _is_csv(path):
-        rows.select(*csv_columns(rows.schema)).write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
-        return standardise_types(_read_csv_text(spark, path))
-    rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+        return standardise_types(_read_csv_text(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def standardise_types(text: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def rows_of(frame):
 
 def assert_matches_sql(frame, relation):
     """Require a DataFrame to have the columns, types and rows of a DuckDB result."""
-    spellings = {"varchar": "string", "bigint[]": "array<bigint>"}
+    spellings = {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}
     types = [spellings.get(str(kind).lower(), str(kind).lower()) for kind in relation.types]
     assert frame.dtypes == list(zip(relation.columns, types)), f"{frame.dtypes} is not {relation.columns}, {types}"
     assert_rows(frame, relation.fetchall())
