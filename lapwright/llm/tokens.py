@@ -2,20 +2,24 @@
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from lapwright.llm import arrays
-from lapwright.llm.words import hash_words
+from lapwright.llm.words import find_words
 
 TOKEN = np.dtype("<u4")
 _CHUNK_BYTES = 1 << 17
 _WORDS_PER_CALL = 512
+_REMEMBERED_BYTES = 16
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,25 +27,49 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """A tokenizer that tasks can use, with the id that ends a document and the narrowest type that holds any id."""
+
+    shared: Broadcast
+    end_id: int
+    by_word: bool
+    id_type: np.dtype
+
+    @classmethod
+    def read(cls, spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False) -> "SharedTokenizer":
+        """Read a ``tokenizers`` file once, where the job is submitted.
+
+        With ``by_word`` a worker remembers the ids of words, which is several times faster and gives the same ids
+        if the tokenizer drops white space.
+        """
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        return cls(spark.sparkContext.broadcast({"file": definition}), end_id, by_word, np.min_scalar_type(largest))
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Give some rows at a time, with the ids of each ``text`` and its end id, end to end, and their numbers."""
+        # A worker keeps its copy of a broadcast from task to task, and so the encoder that is stored in it.
+        kept = self.shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = (_WordEncoder if self.by_word else _TextEncoder)(kept["file"])
+        for batch in arrays.bounded(batches, "text", _CHUNK_BYTES):
+            ids, bounds = kept["encoder"].encode(batch["text"].fill_null(""))
+            yield batch, np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
     """Tokenize each whole ``text``, append ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). Other columns are ignored. A null or empty text is the end
     id alone. Every row is a document, whether its id is null or repeated, and no rows give no rows.
-
-    The ``tokenizers`` file is read once, where the job is submitted. With ``by_word`` a worker remembers the
-    ids of words, which is several times faster and gives the same ids if the tokenizer drops white space.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_file).read_text(encoding="utf-8")})
+    tokenizer = SharedTokenizer.read(docs.sparkSession, tokenizer_file, end_id, by_word)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast from task to task, and so the encoder that is stored in it.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = (_WordEncoder if by_word else _TextEncoder)(shared.value["file"])
-        for batch in arrays.bounded(batches, "text", _CHUNK_BYTES):
-            ids, bounds = shared.value["encoder"].encode(batch["text"].fill_null(""))
-            yield _cut(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+        for batch, ids, sizes in tokenizer.encode(batches):
+            yield _cut(batch["doc_id"], ids, sizes, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
@@ -60,46 +88,57 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Tokenizes only the words that it doesn't remember. A word's 64-bit hash picks its slot in a table of fixed size.
+    """Tokenizes only the words that it doesn't remember, in a table of fixed size.
 
-    The slots point into a pool of ids. When that is full, everything is forgotten.
+    A slot holds the very bytes of a short word, so no word is ever taken for another. It points into a pool of ids.
+    When that is full, everything is forgotten.
     """
 
     def __init__(self, definition: str, slots: int = 1 << 22) -> None:
         super().__init__(definition)
         self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self.slots = np.zeros(slots, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
+        self.slots = np.zeros(slots, [("head", "u8"), ("tail", "u8"), ("start", "i4"), ("size", "i4")])
         self.pool, self.used = np.zeros(4 * slots, TOKEN), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = arrays.flat_bytes(texts)
-        words = hash_words(data, bounds, fold_case=False)
+        starts, sizes = find_words(data, bounds)
         if self.used > 3 * len(self.slots):
             self.slots[:], self.used = 0, 0
-        entries = self.slots.take((words.hashes % np.uint64(len(self.slots))).view(np.int64))
-        unknown = np.flatnonzero(entries["hash"] != words.hashes)
-        hashes, first, which = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
-        entries[unknown] = self._learn(data, words.starts[unknown[first]], words.sizes[unknown[first]], hashes)[which]
+        # No word holds a space, so after this swap a zero byte can only be padding.
+        cells = arrays.overlapping_words(np.append(data, np.zeros(8, np.uint8)) ^ np.uint8(ord(" ")))
+        head, tail = (cells[starts + skip] & _BYTE_MASKS.take(sizes - skip, mode="clip") for skip in (0, 8))
+        slot = (arrays.scramble(arrays.scramble(tail) ^ head) % np.uint64(len(self.slots))).view(np.int64)
+        entries, short = self.slots.take(slot), sizes <= _REMEMBERED_BYTES
+
+        unknown = np.flatnonzero((entries["head"] != head) | (entries["tail"] != tail) | ~short)
+        entries["head"], entries["tail"] = head, tail
+        entries["start"][unknown], entries["size"][unknown] = self._learn(data, starts[unknown], sizes[unknown])
+        remembered = unknown[short[unknown]]
+        self.slots[slot[remembered]] = entries[remembered]
         ids = self.pool[arrays.ranges(entries["start"], entries["size"])]
-        return ids, arrays.bounds_of(entries["size"])[words.bounds]
+        return ids, arrays.bounds_of(entries["size"])[np.searchsorted(starts, bounds)]
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids of some words to the pool, and return where each word's start and how many they are.
 
-    def _learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Tokenize some words, many to a call, with a line break as a token after each, and return their entries."""
+        The distinct words are tokenized many to a call, with a line break as a token after each.
+        """
         listed, bounds = data.take(arrays.ranges(starts, sizes + 1), mode="clip"), arrays.bounds_of(sizes + 1)
         listed[bounds[1:] - 1] = ord("\n")
-        calls = arrays.binary_column(listed, np.append(bounds[::_WORDS_PER_CALL], len(listed)))
+        words = arrays.binary_column(listed, bounds).dictionary_encode()
+        distinct, bounds = arrays.flat_bytes(words.dictionary)
+        calls = arrays.binary_column(distinct, np.append(bounds[::_WORDS_PER_CALL], len(distinct)))
         ids, _ = super().encode(calls.cast(pa.string()))
-        breaks = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
+        breaks = self.used + np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
+        counts = np.diff(breaks, prepend=self.used - 1) - 1
 
-        entries = np.empty(len(hashes), self.slots.dtype)
-        entries["hash"], entries["size"] = hashes, np.diff(breaks, prepend=-1) - 1
-        entries["start"] = self.used + breaks - entries["size"]
         if self.used + len(ids) > len(self.pool):
             self.pool = np.resize(self.pool, self.used + len(ids))
         self.pool[self.used : self.used + len(ids)] = ids
         self.used += len(ids)
-        self.slots[hashes % np.uint64(len(self.slots))] = entries
-        return entries
+        which = words.indices.to_numpy()
+        return (breaks - counts)[which], counts[which]
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -21,17 +21,21 @@ class Words:
     bounds: np.ndarray
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> Words:
-    """Find and hash the words of texts that lie end to end. With ``fold_case``, A to Z count as a to z."""
+def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of texts that lie end to end starts, and its number of bytes."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = (data != 0x20) & (data - np.uint8(0x09) > 4)
     continues = inside[:-1] & inside[1:]
     continues[bounds] = False
     starts = np.flatnonzero(inside[1:] & ~continues)
-    sizes = np.flatnonzero(inside[:-1] & ~continues) - starts
+    return starts, np.flatnonzero(inside[:-1] & ~continues) - starts
 
+
+def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Find and hash the words of texts that lie end to end. A to Z count as a to z."""
+    starts, sizes = find_words(data, bounds)
     # A word is hashed in cells of eight bytes, each together with the number of bytes from it to the word's end.
-    spelt = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5) if fold_case else data
+    spelt = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
     cells = (sizes + 7) // 8
     skipped = 8 * ranges(0, cells)
     remaining = (np.repeat(sizes, cells) - skipped).astype(np.uint64)
