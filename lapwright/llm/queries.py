@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from lapwright.llm.attention import GatedAttention
 from lapwright.llm.embedding_dedup import embedding_duplicates
+from lapwright.llm.filter_audit import audit_filters
+from lapwright.llm.merkle import Manifest, fold_proof
 from lapwright.llm.minhash import near_duplicates
 from lapwright.llm.mixing import cycling_weights, mix_sources
+from lapwright.llm.mixture_packing import pack_mixture
 from lapwright.llm.neighbour_graph import NeighbourGraph
 from lapwright.llm.packing import pack_pieces, training_sequences
 from lapwright.llm.quality import fit_quality_model, score_quality
 from lapwright.llm.suffix_dedup import remove_repeats
-from lapwright.llm.tokens import token_pieces, tokenizer_path
+from lapwright.llm.text_filters import VERDICTS, judge_texts, with_hand_labels
+from lapwright.llm.tokens import SharedTokenizer, token_pieces, tokenizer_path
 from lapwright.llm.warc import read_archive, write_archive
 from lapwright.operators.joins import salted_join
 from lapwright.session import apply_defaults
@@ -23,9 +27,10 @@ MIX_SCALE = 1.5
 MAX_EPOCHS = 2
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
+MIXTURE_END_ID = 1
 SEQUENCE_TOKENS = 2048
 
-# DuckDB statements of what two of the queries return, which the tests compare them with.
+# DuckDB statements of what three of the queries return, which the tests compare them with.
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
@@ -57,6 +62,37 @@ reached(doc_id, origin) AS (
 SELECT doc_id, size AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 """
+FILTER_STEPS_SQL = r"""
+WITH RECURSIVE texts AS (SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body FROM documents),
+judged AS (
+    SELECT part, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        concat(if(len(words) < 50, 'A', ''), if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''), if(doc_id > earliest, 'E', '')) AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM (SELECT *, min(doc_id) OVER (PARTITION BY body) AS earliest FROM texts)),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, strpos(filter_order, letter)::INTEGER AS step, letter
+    FROM orders JOIN letters ON length(filter_order) = 5),
+fates AS (
+    SELECT *, contains(fails, letter) AS failing, translate(fails, left(filter_order, step - 1), '') = fails AS arrives
+    FROM (SELECT part, fails, good, toxic, count(*) AS docs FROM judged GROUP BY ALL), steps),
+counts AS (
+    SELECT part, filter_order, step, letter,
+        sum(if(arrives AND NOT failing, docs, 0))::BIGINT AS kept,
+        sum(if(arrives AND failing, docs, 0))::BIGINT AS removed,
+        sum(if(failing AND NOT arrives, docs, 0))::BIGINT AS redundant,
+        sum(if(fails = letter, docs, 0))::BIGINT AS unique_fails,
+        sum(if(arrives AND failing AND good, docs, 0))::BIGINT AS good_lost,
+        sum(if(arrives AND failing AND toxic, docs, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS filter
+FROM counts
+"""
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -146,6 +182,31 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manifest_verification(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Record documents in a manifest, and tell for each whether its ``delivered`` row still leads to the root."""
+    versions = Manifest.build(docs).versions(delivered)
+    folded = F.coalesce(F.element_at("copies", -1), fold_proof(F.col("leaf"), F.col("proof"))).alias("folded_root")
+    siblings = F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256")
+    roots = versions.select("doc_id", "leaf", "subroot", "root", siblings, folded)
+    return roots.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the five text filters, named A to E, removes from each source at every step of every order."""
+    verdicts = judge_texts(read_corpus_table(spark, data_dir, "documents"))
+    labelled = with_hand_labels(verdicts, read_corpus_table(spark, data_dir, "labels"))
+    losses = {"good_lost": "is_good", "toxic_lost": "is_toxic"}
+    return audit_filters(labelled, dict(zip("ABCDE", VERDICTS)), F.col("source"), losses)
+
+
+def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in full sequences of 2,048 tokens, each with every source in its share of tokens."""
+    tokenizer = SharedTokenizer.read(spark, tokenizer_path(TOKENIZER), MIXTURE_END_ID, by_word=True)
+    pieces = pack_mixture(read_corpus_table(spark, data_dir, "documents"), tokenizer, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+
+
 def _pieces(docs: DataFrame) -> DataFrame:
     return token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, END_ID, by_word=True)
 

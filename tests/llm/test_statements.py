@@ -6,14 +6,16 @@ from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "statement"),
+    ("query", "tables", "statement"),
     [
-        (queries.minhash_dedup, "documents", queries.NEAR_DUPLICATE_GROUPS_SQL),
-        (queries.warc_round_trip, "pages", queries.ARCHIVED_PAGES_SQL),
+        (queries.minhash_dedup, ["documents"], queries.NEAR_DUPLICATE_GROUPS_SQL),
+        (queries.warc_round_trip, ["pages"], queries.ARCHIVED_PAGES_SQL),
+        (queries.filter_interactions, ["documents", "labels"], queries.FILTER_STEPS_SQL),
     ],
-    ids=["near duplicates", "archive"],
+    ids=["near duplicates", "archive", "filter audit"],
 )
-def test_corpus_query_matches_its_statement(spark, data_root, query, table, statement):
+def test_corpus_query_matches_its_statement(spark, data_root, query, tables, statement):
     folder, duck = data_root / "sf0.001", duckdb.connect()
-    duck.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for table in tables:
+        duck.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     assert_matches_sql(query(spark, str(folder)), duck.sql(statement))
