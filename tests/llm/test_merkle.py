@@ -90,7 +90,8 @@ def test_versions_share_every_untouched_node_across_blocks_and_tiers(spark, fan_
 
 def test_odd_rows_when_nothing_fits_a_task_or_a_broadcast(spark, settings, tiny_tasks):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    rows = [(None,) * 5, (None, "a", None, None, "-"), (1, None, "", -1, ""), (2, "a", "é", 0, prose(1, 200_000) + "!")]
+    long = prose(1, 200_000) + "!"
+    rows = [(None,) * 5, (None, "a", None, None, "-"), (1, None, "", -1, ""), (2, "a", "é", 0, long)]
     rows += [(3, "a", "en", 5, "same!")] * 40 + [(4, "a", "en", 3, "one"), (4, "a", "en", 3, "two")]
     docs = table(spark, rows, COLUMNS).selectExpr("*", "1 AS digest", "'x' AS tree", "2 AS row", "3 AS root")
     found = queries.manifest_verification(docs, revised(docs)).collect()
