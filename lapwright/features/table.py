@@ -60,9 +60,14 @@ def add_features(
     if travelling:
         rows = hand_out_lengths(rows).where("_counted IS NOT NULL")
 
+    order = sequence_order(laps)
+    if "extra_fields" in kept:
+        # Laps that differ in nothing else follow their extra fields, which can be sorted only as lists.
+        lists = {"_headers": F.map_keys("extra_fields"), "_values": F.map_values("extra_fields")}
+        rows, order = rows.withColumns(lists), [*order, *lists]
     looks = [look.also_within("_counted") for look in (PACE, DEGRADATION)]
     featured = (
-        sequences.look_back(rows, sequence_order(laps), *looks)
+        sequences.look_back(rows, order, *looks)
         .transform(add_race_features)
         .transform(add_tire_life_features)
         .transform(add_circuit_features, learning)

@@ -1,6 +1,6 @@
 """Queries on a delivery of race CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.operators import cleaning
@@ -14,7 +14,7 @@ from lapwright.plans.cleaning import (
 )
 from lapwright.plans.end_to_end import folder_to_features
 from lapwright.queries.inputs import master_laps, unpack_race_files
-from lapwright.schemas import LAP_KEY, LAP_TIME
+from lapwright.schemas import FEATURED_LAPS, LAP_KEY, LAP_TIME
 from lapwright.sources.race_folder import RaceFiles
 from lapwright.sources.race_store import CleanRaceStore
 from lapwright.sources.scratch import scratch_path
@@ -47,8 +47,7 @@ def carry_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "cleaning")
     clean_race_folder(spark, unpack_race_files(spark, data_dir), f"{output}/cleaned", f"{output}/reports")
     master = merge_cleaned_files(spark, f"{output}/cleaned", f"{output}/master", extra_fields=True).master
-    extras = F.map_keys("extra_fields").alias("extra_headers"), F.map_values("extra_fields").alias("extra_values")
-    return master.select(*LAP_KEY, LAP_TIME, "valid_lap", *extras)
+    return master.select(*LAP_KEY, LAP_TIME, "valid_lap", *_extra_lists())
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +81,16 @@ def files_to_featured_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_to_features(spark, folder, source_path(data_dir, "circuits"), scratch_path(spark, "from-files"))
 
 
+def featured_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the featured table with the columns that files add, and return it with those headers and values."""
+    folder, circuits = unpack_race_files(spark, data_dir), source_path(data_dir, "circuits")
+    featured = folder_to_features(spark, folder, circuits, scratch_path(spark, "from-files"), extra_fields=True)
+    return featured.select(*FEATURED_LAPS.names, *_extra_lists())
+
+
+def _extra_lists() -> list[Column]:
+    return [F.map_keys("extra_fields").alias("extra_headers"), F.map_values("extra_fields").alias("extra_values")]
+
+
 def _delivery(spark: SparkSession, data_dir: str) -> RaceFiles:
     return RaceFiles.read(spark, unpack_race_files(spark, data_dir))

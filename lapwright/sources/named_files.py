@@ -5,6 +5,8 @@ start with a dot or an underscore. These helpers use Arrow's file systems instea
 """
 
 import io
+import math
+import os
 import posixpath
 import sys
 import uuid
@@ -17,26 +19,39 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwright.sources.paths import qualified
 
 # Tasks receive this module's functions by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LINES_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
+_MOST_SPLIT_BYTES = 32 * 2**20
+_SPLITS_PER_TASK = 1000
 
 
-def is_scanned(name: str, size: int) -> bool:
-    """Whether Spark's text scan is sure to give a line for a file of this name and size."""
-    return size > len(BOM_UTF8) and not name.startswith((".", "_")) and ":" not in name
+def list_folder(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The ``listed_files`` of a folder as a table, which a task writes batch by batch."""
+    listing = partial(_list, qualified(spark, folder), suffix)
+    return spark.range(0, 1, 1, 1).mapInArrow(listing, "file_name string, file_size long, is_scanned boolean")
 
 
-def file_sizes(folder: str) -> dict[str, int]:
-    """The name and size of each file directly in a folder, whose path must be qualified."""
+def listed_files(folder: str, suffix: str) -> Iterator[tuple[str, int, bool]]:
+    """The name and size of each file with a suffix directly in a folder, whose path must be qualified.
+
+    The third value tells whether Spark's text scan is sure to give a line for the file.
+    """
     files, root = locate(folder)
-    entries = files.get_file_info(fs.FileSelector(root))
-    return {entry.base_name: entry.size for entry in entries if entry.is_file}
+    if isinstance(files, fs.LocalFileSystem):
+        wanted = (entry for entry in os.scandir(root) if entry.name.endswith(suffix))
+        sizes = ((entry.name, entry.stat().st_size) for entry in wanted if entry.is_file())
+    else:
+        wanted = (entry for entry in files.get_file_info(fs.FileSelector(root)) if entry.base_name.endswith(suffix))
+        sizes = ((entry.base_name, entry.size) for entry in wanted if entry.is_file)
+    for name, size in sizes:
+        yield name, size, size > len(BOM_UTF8) and not name.startswith((".", "_")) and ":" not in name
 
 
 def write_files(texts: DataFrame, folder: str) -> None:
@@ -51,10 +66,21 @@ def write_files(texts: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def read_lines(names: DataFrame, folder: str) -> DataFrame:
-    """The lines of the named files as ``file_name``, ``line_id`` and ``line``, streamed in batches."""
-    read = partial(_read, qualified(names.sparkSession, folder))
-    lines = names.select("file_name").mapInArrow(read, "file_name string, line_id long, line binary")
+def read_lines(listing: DataFrame, folder: str) -> DataFrame:
+    """The ``line`` of some listed files, each with its ``file_name``, ``split_start`` and ``line_id`` in that split.
+
+    Files are cut into byte ranges as Spark's own scan would cut them, and a line belongs to the range it starts in.
+    """
+    spark = listing.sparkSession
+    split_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _MOST_SPLIT_BYTES)
+    starts = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(split_bytes))).alias("split_start")
+    files, size = listing.select(F.count("*"), F.sum("file_size")).first()
+    tasks = math.ceil((size or 0) / split_bytes + files / _SPLITS_PER_TASK)
+    splits = listing.where("file_size > 0").select("file_name", starts)
+    lines = splits.repartition(max(tasks, 1), *splits.columns).mapInArrow(
+        partial(_read, qualified(spark, folder), split_bytes),
+        "file_name string, split_start long, line_id long, line binary",
+    )
     return lines.withColumn("line", lines["line"].cast("string"))
 
 
@@ -82,15 +108,24 @@ def _write(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.select(["file_name"])
 
 
-def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(folder: str, suffix: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _in_batches(listed_files(folder, suffix), ["file_name", "file_size", "is_scanned"])
+
+
+def _read(folder: str, split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = locate(folder)
-    for batch in batches:
-        for name in batch["file_name"].to_pylist():
-            with io.BufferedReader(files.open_input_file(f"{root}/{name}")) as stream:
-                if stream.peek(len(BOM_UTF8)).startswith(BOM_UTF8):
-                    stream.read(len(BOM_UTF8))
-                numbered = enumerate(stream)
-                while chunk := list(islice(numbered, _LINES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(
-                        [{"file_name": name, "line_id": at, "line": line.rstrip(b"\n")} for at, line in chunk]
-                    )
+
+    def lines(file_name: str, split_start: int) -> Iterator[tuple]:
+        with io.BufferedReader(files.open_input_file(f"{root}/{file_name}"), 2**20) as stream:
+            at = split_start and stream.seek(split_start - 1) + len(stream.readline(split_bytes + 1))
+            while at < split_start + split_bytes and (line := stream.readline()):
+                yield file_name, split_start, at, (line if at else line.removeprefix(BOM_UTF8)).removesuffix(b"\n")
+                at += len(line)
+
+    rows = (row for batch in batches for split in batch.to_pylist() for row in lines(**split))
+    return _in_batches(rows, ["file_name", "split_start", "line_id", "line"])
+
+
+def _in_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), names)

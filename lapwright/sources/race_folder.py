@@ -16,16 +16,16 @@ from lapwright.functions.fields import NULL_MARKERS, is_one_of, parse_boolean, p
 from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_running_total
 from lapwright.schemas import CSV_HEADERS, MASTER_LAPS, RAW_LAPS
-from lapwright.session import apply_defaults
-from lapwright.sources.literal import name_table
-from lapwright.sources.named_files import file_sizes, is_scanned, read_lines
+from lapwright.session import apply_defaults, run_together
+from lapwright.sources.named_files import list_folder, read_lines
 from lapwright.sources.paths import qualified, require
 from lapwright.sources.scratch import stage, stage_lookup
 
 UNREADABLE, EMPTY, MISSING_COLUMNS, ADMITTED = "unreadable", "empty", "missing_columns", "admitted"
 
+SUFFIX = ".csv"
 # Recursive lookup keeps Spark from taking a subfolder for a partition; its files are filtered out unread.
-SCAN_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True, "lineSep": "\n"}
+SCAN_OPTIONS = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True, "lineSep": "\n"}
 _BYTES_PER_TASK = 32 * 2**20
 _FILES_PER_TASK = 1000
 
@@ -41,16 +41,22 @@ class RaceFiles:
     def read(cls, spark: SparkSession, folder: str) -> "RaceFiles":
         """Read the files directly in a folder whose names end in ``.csv``."""
         apply_defaults(spark)
-        sizes = list_race_files(spark, folder)
+        require(spark, folder, "folder of race files")
+        listing, scan = run_together(
+            spark,
+            lambda: stage(list_race_files(spark, folder)),
+            lambda: spark.read.options(**SCAN_OPTIONS).text(folder),
+        )
+        unread = F.count_if(~F.col("is_scanned") & (F.col("file_size") > 0))
+        files, size, unread = listing.select(F.count("*"), F.sum("file_size"), unread).first()
         # Merging tasks by size turns thousands of tiny files into a few staged ones.
-        by_size = sum(sizes.values()) // _BYTES_PER_TASK + len(sizes) // _FILES_PER_TASK
-        lines = number_lines(scanned_lines(spark.read.options(**SCAN_OPTIONS).text(folder), folder))
+        by_size = (size or 0) // _BYTES_PER_TASK + files // _FILES_PER_TASK
+        lines = number_lines(scanned_lines(scan, folder))
         lines = lines.coalesce(max(2 * spark.sparkContext.defaultParallelism, by_size))
-        passed_over = [name for name, size in sizes.items() if not is_scanned(name, size)]
-        names = name_table(spark, "file_name", passed_over)
-        if any(sizes[name] for name in passed_over):
-            lines = lines.unionByName(unscanned_lines(names, folder))
-        return cls.from_lines(lines, names)
+        passed_over = listing.where("NOT is_scanned")
+        if unread:
+            lines = lines.unionByName(unscanned_lines(passed_over, folder))
+        return cls.from_lines(lines, passed_over.select("file_name"))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, names: DataFrame) -> "RaceFiles":
@@ -136,10 +142,9 @@ class RaceFiles:
         return text.withColumns({"rainfall_is_junk": junk, **{f.name: parse_field(f) for f in RAW_LAPS}})
 
 
-def list_race_files(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The name and size of each race file in a folder. A missing folder is an error."""
-    require(spark, folder, "folder of race files")
-    return {name: size for name, size in file_sizes(qualified(spark, folder)).items() if name.endswith(".csv")}
+def list_race_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``file_size`` of each race file in a folder, and whether it ``is_scanned`` by Spark."""
+    return list_folder(spark, folder, SUFFIX)
 
 
 def scanned_lines(scan: DataFrame, folder: str) -> DataFrame:
@@ -161,9 +166,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", position.alias("position"), "line")
 
 
-def unscanned_lines(names: DataFrame, folder: str) -> DataFrame:
-    """The numbered lines of files that Spark's scans pass over."""
-    return read_lines(names, folder).selectExpr("file_name", "struct(0L AS split_start, line_id) AS position", "line")
+def unscanned_lines(listing: DataFrame, folder: str) -> DataFrame:
+    """The numbered lines of listed files that Spark's scans pass over."""
+    return read_lines(listing, folder).selectExpr("file_name", "struct(split_start, line_id) AS position", "line")
 
 
 def _records_of(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A stream that announces the race files which Spark's own file stream passes over."""
+"""A stream that signals the arrival of race files which Spark's own file stream passes over."""
 
 import hashlib
 import sys
@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from lapwright.sources.named_files import file_sizes, is_scanned
+from lapwright.sources.named_files import listed_files
 from lapwright.sources.paths import qualified
+from lapwright.sources.race_folder import SUFFIX
 
 # Tasks receive this module's classes by value, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def passed_over_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of all such files in a folder, again whenever one arrives. Readers skip those they know."""
+def passed_over_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with ``has_arrivals`` whenever such files arrive in a folder. Readers find them in its listing."""
     spark.dataSource.register(_PassedOverFiles)
     return spark.readStream.format(_PassedOverFiles.name()).option("folder", qualified(spark, folder)).load()
 
@@ -28,33 +29,27 @@ class _PassedOverFiles(DataSource):
         return "passed_over_race_files"
 
     def schema(self) -> str:
-        return "file_name string"
+        return "has_arrivals boolean"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _Listing(self.options["folder"])
 
 
 class _Listing(DataSourceStreamReader):
-    """Its offset is a digest of the names, so the checkpoint doesn't grow with them."""
+    """Its offset is the sum of the names' digests, so neither memory nor the checkpoint grows with them."""
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
 
     def initialOffset(self) -> dict:
-        return self._offset([])
+        return {"names": hex(0)}
 
     def latestOffset(self) -> dict:
-        return self._offset(self._names())
+        names = (name for name, _, is_scanned in listed_files(self.folder, SUFFIX) if not is_scanned)
+        return {"names": hex(sum(int(hashlib.sha256(name.encode()).hexdigest(), 16) for name in names))}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(start != end)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
-        return ((name,) for name in (self._names() if partition.value else []))
-
-    def _names(self) -> list[str]:
-        sizes = file_sizes(self.folder)
-        return sorted(name for name, size in sizes.items() if name.endswith(".csv") and not is_scanned(name, size))
-
-    def _offset(self, names: list[str]) -> dict:
-        return {"names": hashlib.sha256("/".join(names).encode()).hexdigest()}
+    def read(self, partition: InputPartition) -> Iterator[tuple[bool]]:
+        return iter([(True,)] if partition.value else [])

@@ -8,11 +8,12 @@ from lapwright.operators.cleaning import CLEANING_REPORT, clean_and_count, clean
 from lapwright.schemas import INTEGER, MASTER_LAPS, TEXT, schema
 from lapwright.session import default_setting, run_together
 from lapwright.sources import race_folder
+from lapwright.sources.literal import name_table
 from lapwright.sources.race_folder import ADMITTED, RaceFiles
 from lapwright.sources.scratch import stage, stage_lookup
 from lapwright.streaming.batch_table import BatchTable
 from lapwright.streaming.live_table import UpdatedTable
-from lapwright.streaming.passed_over import passed_over_names
+from lapwright.streaming.passed_over import passed_over_arrivals
 from lapwright.streaming.sources import ANY_FILE_AGE
 
 FILES_PER_BATCH = 1000
@@ -38,11 +39,11 @@ class LiveMaster(UpdatedTable):
         return self.table("admissions", schema(_FILE, status=TEXT, data_rows=INTEGER, missing_headers=TEXT))
 
     def arrivals(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream to follow: the lines of each new file in the inbox, or its name if Spark passes over it."""
+        """The stream to follow: the lines of each new file in the inbox, and a signal if Spark passes over any."""
         reader = self.spark.readStream.options(**race_folder.SCAN_OPTIONS, **ANY_FILE_AGE)
         scan = reader.option("maxFilesPerTrigger", files_per_batch).text(self.inbox)
         lines = race_folder.scanned_lines(scan, self.inbox)
-        return lines.unionByName(passed_over_names(self.spark, self.inbox), allowMissingColumns=True)
+        return lines.unionByName(passed_over_arrivals(self.spark, self.inbox), allowMissingColumns=True)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         # With a Python source in the stream, Spark would otherwise put everything that has arrived into one batch.
@@ -67,8 +68,11 @@ class LiveMaster(UpdatedTable):
         return self.admissions.read().where(f"status != '{ADMITTED}'")
 
     def _files_of(self, batch: DataFrame, batch_id: int) -> RaceFiles:
-        """The files whose lines are in the batch, and those that it only names and that weren't taken before."""
-        named = batch.where("line IS NULL").select("file_name")
-        names = stage_lookup(named.join(self.admissions.after(batch_id - 1), "file_name", "anti"))
+        """The files whose lines are in the batch and, on its signal, those passed over that weren't taken before."""
         lines = race_folder.number_lines(batch.where("line IS NOT NULL"))
-        return RaceFiles.from_lines(lines.unionByName(race_folder.unscanned_lines(names, self.inbox)), names)
+        if batch.where("has_arrivals").isEmpty():
+            return RaceFiles.from_lines(lines, name_table(self.spark, "file_name", []))
+        passed_over = race_folder.list_race_files(self.spark, self.inbox).where("NOT is_scanned")
+        new = stage_lookup(passed_over.join(self.admissions.after(batch_id - 1), "file_name", "anti"))
+        lines = lines.unionByName(race_folder.unscanned_lines(new, self.inbox))
+        return RaceFiles.from_lines(lines, new.select("file_name"))

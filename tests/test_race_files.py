@@ -7,19 +7,22 @@ from statistics import fmean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lapwright.plans.end_to_end import folder_to_features
 from lapwright.queries import race_files, sql, streams, validation
 from lapwright.schemas import MASTER_LAPS, RAW_LAPS
-from lapwright.sources.named_files import write_files
-from lapwright.sources.race_folder import RaceFiles
-from tests.odd_rows import race_file, record
+from lapwright.sources.named_files import read_lines, write_files
+from lapwright.sources.race_folder import RaceFiles, list_race_files
+from tests.odd_rows import HEADER, race_file, record
 from tests.plain_files import PlainFile, plain_files
-from tests.support import assert_matches_sql, assert_rows, column, run_side_by_side, table
+from tests.support import assert_matches_sql, assert_rows, column, rows_of, run_side_by_side, table
 
 QUERIES = (
     streams.stream_race_files,
     race_files.files_to_featured_laps,
+    race_files.featured_extra_columns,
     race_files.replace_redelivered_races,
     validation.validation_text_report,
     validation.validation_report_items,
@@ -138,6 +141,57 @@ def test_features_from_files(result_of, duck, admitted):
     assert_matches_sql(result_of(race_files.files_to_featured_laps), duck.sql(statement))
 
 
+def test_extra_columns_reach_the_featured_table_and_change_no_feature(result_of):
+    featured, carried = result_of(race_files.featured_extra_columns), result_of(race_files.carry_extra_columns)
+    assert_rows(featured.select(*carried.columns), rows_of(carried))
+    assert_rows(featured.drop("extra_headers", "extra_values"), rows_of(result_of(race_files.files_to_featured_laps)))
+
+
+def test_extra_fields_order_tied_laps_and_replace_no_column(spark, tmp_path):
+    notes = ["b,9", "a,9", ",", "a,"]
+    laps = [record(lap=1, time=80.0) + ",,", *(f"{record(lap=2)},{note}" for note in notes)]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/wide.csv").write_text(race_file(*laps, header=HEADER + ",Corners,rolling_mean_5"))
+    (tmp_path / "circuits.csv").write_text("Circuit,Length_km,Corners,DRS_Zones\nVelmorath,5,10,2\n")
+    paths = (str(tmp_path / name) for name in ("inbox", "circuits.csv", "out"))
+    tied = folder_to_features(spark, *paths, extra_fields=True).where("lap_number = 2 AND corners = 10")
+    in_sequence = column(tied, "extra_fields", "rolling_mean_5")
+    assert [set(extra.values()) for extra in in_sequence] == [set(), {"a"}, {"a", "9"}, {"b", "9"}]
+    for name in ("master", "enriched"):
+        assert spark.read.parquet(str(tmp_path / "out" / name)).where("extra_fields.Corners = 'a'").count() == 2
+
+
+def test_a_large_file_that_spark_passes_over_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 4096})
+    names = ["Trophée", '"two\r\nlines"', "long" * 3000, *["Cup"] * 97]
+    text = "\ufeff" + race_file(*(record(lap=lap, name=name) for lap, name in enumerate(names * 5))).rstrip()
+    for name in ("x.csv", "_x.csv"):
+        (tmp_path / name).write_bytes(text.encode())
+    lines = read_lines(list_race_files(spark, str(tmp_path)).where("NOT is_scanned"), str(tmp_path))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 5
+    assert "\n".join(column(lines, "line", "split_start", "line_id")) == text[1:]
+    laps = RaceFiles.read(spark, str(tmp_path)).laps()
+    scanned, passed_over = (laps.where(F.col("file_name") == name).drop("file_name") for name in ("x.csv", "_x.csv"))
+    assert_rows(passed_over, expected := rows_of(scanned))
+    assert len(expected) == 500
+
+
+def test_a_line_is_read_once_wherever_a_range_ends(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 4})
+    lines = ["abc", "", "de", "fghijklmnop", "", "é", "qrst", "u"]
+    (tmp_path / ".x.csv").write_bytes("\n".join([*lines, ""]).encode())
+    found = read_lines(list_race_files(spark, str(tmp_path)), str(tmp_path))
+    assert [row.line for row in sorted(found.collect())] == lines
+
+
+def test_the_listing_is_a_table_with_empty_and_hidden_files(spark, tmp_path):
+    for name, text in {"a.csv": "text", "zero.csv": "", ".h.csv": "text", "b:c.csv": "text", "notes.txt": ""}.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "folder.csv").mkdir()
+    expected = [("a.csv", 4, True), ("zero.csv", 0, False), (".h.csv", 4, False), ("b:c.csv", 4, False)]
+    assert_rows(list_race_files(spark, str(tmp_path)), expected)
+
+
 def test_random_quoting_is_read_like_the_csv_module_even_across_splits(spark, tmp_path, settings):
     # The race names are random noise, made up to break the quoting.
     noise = random.Random(5)

@@ -10,6 +10,7 @@ from lapwright.streaming import batch_table, sources
 from lapwright.streaming.batch_table import BatchTable, Touched, superseded_folders
 from lapwright.streaming.features import LivePaceFeatures, LiveStints
 from lapwright.streaming.feed import LiveCleaningCounts, LiveCleanLaps
+from lapwright.streaming.passed_over import passed_over_arrivals
 from lapwright.streaming.race_files import LiveMaster
 from lapwright.streaming.sources import landing_stream, replay
 from lapwright.streaming.validation import LiveIssues
@@ -149,6 +150,19 @@ def test_a_file_that_spark_passes_over_starts_a_batch_of_its_own(spark, folder,
     assert_rows(twice(live, live.arrivals()).groupBy("file_name").count(), [("_x.csv", 6), ("a.csv", 6), ("b.csv", 6)])
 
 
+def test_earlier_passed_over_files_are_not_announced_again(spark, tmp_path):
+    inbox, announced = tmp_path / "inbox", []
+    inbox.mkdir()
+    for names in (["_a.csv", "_b.csv", ".c.csv"], ["_d.csv"], ["scanned.csv"]):
+        for name in names:
+            (inbox / name).write_text(SIX_LAPS)
+        writer = passed_over_arrivals(spark, str(inbox)).writeStream.format("noop").trigger(availableNow=True)
+        query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        announced.append(sum(progress.numInputRows for progress in query.recentProgress))
+    assert announced == [1, 1, 0]
+
+
 def test_a_plain_session_keeps_its_state_off_the_heap(spark, feed, folder, tmp_path):
     plain = spark.newSession()
     feed.send(message(1))
