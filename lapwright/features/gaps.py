@@ -9,34 +9,39 @@ from lapwright.operators.weather import CLOCK
 from lapwright.session import run_together
 from lapwright.sources.scratch import stage, stage_lookup
 
-_CROSSING = ("session_id", "driver", "lap_number")
-_FIELD = ("session_id", "lap_number")
+CROSSING = ("session_id", "driver", "lap_number")
+FIELD = ("session_id", "lap_number")
 _GAPS = ("running_order", "gap_to_leader_ms", "gap_ahead_ms", "gap_behind_ms", "places_gained", "gap_trend_ms")
 
 
+def line_crossings(messages: DataFrame) -> DataFrame:
+    """Each driver's laps, with the earliest clock sent for them, and ``is_stop`` if any message enters the pits."""
+    timed = messages.dropna(subset=["driver", CLOCK]).where("lap_number >= 1 AND lap_number < double('inf')")
+    return timed.groupBy(*CROSSING).agg(F.min(CLOCK).alias(CLOCK), (F.count("pit_in_ms") > 0).alias("is_stop"))
+
+
 def race_gaps(messages: DataFrame) -> DataFrame:
     """For each driver and lap: the running order, the gaps to the leader and both neighbours, and their change.
 
     A lap ends at the earliest clock sent for it, and ties go by driver. The changes are those since the lap with
     the number before, and null without one. A field too large for a task is worked through in slices.
     """
-    timed = messages.dropna(subset=["driver", CLOCK]).where("lap_number >= 1 AND lap_number < double('inf')")
-    crossings = stage(timed.groupBy(*_CROSSING).agg(F.min(CLOCK).alias(CLOCK)))
+    crossings = stage(line_crossings(messages).drop("is_stop"))
     fields, drivers, leaders = run_together(
         messages.sparkSession,
-        lambda: Sequences.measure(crossings, _FIELD),
+        lambda: Sequences.measure(crossings, FIELD),
         lambda: Sequences.measure(crossings, ("session_id", "driver")),
-        lambda: stage_lookup(crossings.groupBy(*_FIELD).agg(F.min(CLOCK).alias("leader_clock"))),
+        lambda: stage_lookup(crossings.groupBy(*FIELD).agg(F.min(CLOCK).alias("leader_clock"))),
     )
     return (
-        with_ranks(crossings.join(leaders, list(_FIELD)), _FIELD, running_order=[CLOCK, "driver"])
+        with_ranks(crossings.join(leaders, list(FIELD)), FIELD, running_order=[CLOCK, "driver"])
         .withColumns({"gap_to_leader_ms": F.try_subtract(CLOCK, "leader_clock"), "from_back": -F.col("running_order")})
         .transform(fields.look_back, ["running_order"], LookBack(1, _gap_ahead))
         .transform(fields.look_back, ["from_back"], LookBack(1, _gap_behind))
         # A garbled lap 2.5 must not come between laps 2 and 3.
         .withColumn("fraction", F.col("lap_number") % 1)
         .transform(drivers.look_back, ["lap_number"], LookBack(1, _changes, within=("fraction",)))
-        .select(*_CROSSING, CLOCK, *_GAPS)
+        .select(*CROSSING, CLOCK, *_GAPS)
     )
 
 

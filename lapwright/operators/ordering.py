@@ -76,6 +76,21 @@ def with_running_total(
     return rows.withColumns({"before": earlier(group.orderBy(*order)), "total": F.sum(weight).over(group)})
 
 
+def with_marks_passed(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], along: str, ties: Sequence[str], inclusive: bool = True
+) -> DataFrame:
+    """Add ``passed``: how many ``marks`` of a row's group lie before it ``along`` a column, or also level with it.
+
+    Both tables are sorted together and counted through, which is a range join without its pairs. The ``ties`` must
+    tell apart the rows of either table that are level with each other.
+    """
+    kept = [name for name in (*keys, along, *ties) if name in marks.columns]
+    both = rows.withColumn("_mark", F.lit(0)).unionByName(marks.select(*kept, F.lit(1).alias("_mark")), True)
+    order = [along, F.desc("_mark") if inclusive else F.asc("_mark"), *ties]
+    counted = with_running_total(both, keys, order, F.col("_mark"))
+    return counted.where("_mark = 0").select(*rows.columns, F.col("before").alias("passed"))
+
+
 def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number from 1 a table whose size the data can't change, such as one row per column or model."""
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))

@@ -1,4 +1,4 @@
-"""The job that recommends pit strategies for a season from the seasons before it."""
+"""The jobs that recommend pit strategies for a season from the seasons before it, and judge that advice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from lapwright.schemas import MASTER_LAPS
 from lapwright.session import run_together
 from lapwright.sources.scratch import scratch_scope, stage, stage_lookup
 from lapwright.sources.tables import read_table, write_table
+from lapwright.strategy.backtest import backtest, completed_races
 from lapwright.strategy.costs import dry_laps, pit_losses, wear_lines
 from lapwright.strategy.one_stop import one_stop_candidates, recommendations
 
@@ -21,16 +22,33 @@ def plan_one_stop(
 
     It writes ``pit_losses`` and ``wear_lines`` from earlier seasons, all ``candidates`` and the ``recommendations``.
     """
-    master = read_table(spark, master_path, "master table", MASTER_LAPS.names)
     with scratch_scope(spark):
-        dry = stage(dry_laps(master))
-        losses, lines, lengths = run_together(
-            spark,
-            lambda: write_table(pit_losses(dry, test_season), f"{output_dir}/pit_losses"),
-            lambda: write_table(wear_lines(dry, test_season), f"{output_dir}/wear_lines"),
-            lambda: stage_lookup(race_lengths(valid_laps(master))),
-        )
-        planned = dry.where(F.col("race_year") == test_season)
-        candidates = write_table(one_stop_candidates(planned, lengths, losses, lines), f"{output_dir}/candidates")
-        chosen = write_table(recommendations(candidates), f"{output_dir}/recommendations")
+        return _plan(*_dry_laps_and_lengths(spark, master_path), output_dir, test_season)
+
+
+def backtest_one_stop(
+    spark: SparkSession, master_path: str, output_dir: str, test_season: int = TEST_SEASON
+) -> DataFrame:
+    """Recommend strategies for a season, and write beside them the ``backtest`` against its real races."""
+    with scratch_scope(spark):
+        dry, lengths = _dry_laps_and_lengths(spark, master_path)
+        plan = _plan(dry, lengths, output_dir, test_season)
+        compared = backtest(plan["recommendations"], plan["candidates"], completed_races(dry, lengths))
+        return write_table(compared, f"{output_dir}/backtest")
+
+
+def _dry_laps_and_lengths(spark: SparkSession, master_path: str) -> list[DataFrame]:
+    master = read_table(spark, master_path, "master table", MASTER_LAPS.names)
+    return run_together(spark, lambda: stage(dry_laps(master)), lambda: stage_lookup(race_lengths(valid_laps(master))))
+
+
+def _plan(dry: DataFrame, lengths: DataFrame, output_dir: str, test_season: int) -> dict[str, DataFrame]:
+    losses, lines = run_together(
+        dry.sparkSession,
+        lambda: write_table(pit_losses(dry, test_season), f"{output_dir}/pit_losses"),
+        lambda: write_table(wear_lines(dry, test_season), f"{output_dir}/wear_lines"),
+    )
+    planned = dry.where(F.col("race_year") == test_season)
+    candidates = write_table(one_stop_candidates(planned, lengths, losses, lines), f"{output_dir}/candidates")
+    chosen = write_table(recommendations(candidates), f"{output_dir}/recommendations")
     return {"pit_losses": losses, "wear_lines": lines, "candidates": candidates, "recommendations": chosen}

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwright.features.gaps import line_crossings
 from lapwright.limits import TEST_SEASON
-from lapwright.plans.strategy import plan_one_stop
+from lapwright.plans.strategy import backtest_one_stop, plan_one_stop
 from lapwright.queries.inputs import store_master, valid_master_laps
 from lapwright.sources.scratch import scratch_path, stage
+from lapwright.sources.tables import read_source
 from lapwright.strategy.costs import DRY_LAP_INPUTS, dry_laps, pit_losses, wear_lines
+from lapwright.strategy.traffic import pit_duels, rejoin_positions, running_orders, session_pit_losses
 
 
 def pit_stop_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +27,25 @@ def one_stop_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_one_stop(spark, store_master(spark, data_dir), scratch_path(spark, "strategy"))["recommendations"]
 
 
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the recommended pit lap, compound, race time and finishing order with what the drivers did."""
+    return backtest_one_stop(spark, store_master(spark, data_dir), scratch_path(spark, "strategy"))
+
+
+def pit_rejoin_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each lap of the feed where its driver would rejoin after pitting now, and between which cars."""
+    losses = session_pit_losses(read_source(spark, data_dir, "race_calendar"), pit_stop_loss(spark, data_dir))
+    return rejoin_positions(_field(spark, data_dir), losses)
+
+
+def undercut_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every undercut and overcut in the feed, and tell whether it won the place."""
+    return pit_duels(_field(spark, data_dir))
+
+
+def _field(spark: SparkSession, data_dir: str) -> DataFrame:
+    return running_orders(line_crossings(read_source(spark, data_dir, "session_laps")))
+
+
 def _dry_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return dry_laps(stage(valid_master_laps(spark, data_dir).select(*DRY_LAP_INPUTS)))
