@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.limits import SEASONS, TEST_SEASON
-from lapwright.models.regressors import FOREST_DEPTH, TREES
+from lapwright.models.comparison import FOREST_DEPTH, TREES
+from lapwright.models.forecast import FORECASTER, HORIZON
 from lapwright.plans import cleaning, end_to_end, extraction, features, modelling, reports, strategy, validation
 from lapwright.schemas import FEATURED_LAPS, RAW_LAPS, SESSION_LAPS, WEATHER_SAMPLES
 from lapwright.session import start_session
@@ -57,6 +58,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--season": {"type": int, "help": "score this season alone"},
     "--trees": {"type": int, "default": TREES, "help": "trees per ensemble"},
     "--forest-depth": {"type": int, "default": FOREST_DEPTH, "help": "depth limit of the forest, at most 30"},
+    "--horizon": {"type": int, "default": HORIZON, "help": "laps to look ahead"},
+    "--forecast-trees": {"type": int, "default": FORECASTER.trees, "help": "trees of the forecasting model"},
     "--depths": {"type": int, "nargs": "+", "default": modelling.TUNED_DEPTHS, "help": "tree depths to try"},
     "--rates": {"type": float, "nargs": "+", "default": modelling.TUNED_RATES, "help": "learning rates to try"},
     "--extra-fields": {"action": "store_true", "help": "keep the columns that files add, as one map column"},
@@ -158,14 +161,14 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "clean-store": (_clean_store, "raw_path master_path report_dir"),
     "validate-files": (validation.validate_race_folder, "folder report_dir"),
     "clean-files": (cleaning.clean_race_folder, "folder output_dir report_dir"),
-    "merge-files": (cleaning.merge_race_folder, "folder master_path"),
+    "merge-files": (cleaning.merge_race_folder, "folder master_path --extra-fields"),
     "merge-cleaned": (cleaning.merge_cleaned_files, "cleaned_dir master_path --extra-fields"),
     "apply-delivery": (cleaning.apply_delivery, "folder store_dir report_path"),
     "enrich": (features.enrich_master, "master_path circuits_path output_path report_dir"),
     "features": (features.build_features, "enriched_path output_path --valid-only --learn-before"),
     "validate-features": (validation.validate_featured_table, "featured_path report_dir"),
     "from-feed": (_from_feed, "feed_dir circuits_path output_dir --years"),
-    "from-files": (end_to_end.folder_to_features, "folder circuits_path output_dir"),
+    "from-files": (end_to_end.folder_to_features, "folder circuits_path output_dir --extra-fields"),
     "from-store": (_from_store, "raw_path circuits_path output_dir"),
     "census": (_census, "output_dir report_path"),
     "quality": (_quality, "raw_path master_path output_dir"),
@@ -176,6 +179,7 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "ablate": (modelling.run_ablation, "featured_path output_dir --test-season --trees"),
     "analyse": (modelling.analyse_model, "featured_path model_path output_dir --test-season"),
     "score": (modelling.score_featured_table, "featured_path model_path output_path --season"),
+    "forecast": (modelling.forecast_next_laps, "featured_path output_dir --test-season --horizon --forecast-trees"),
     "strategy": (strategy.plan_one_stop, "master_path output_dir --test-season"),
     "follow": (_follow, "table landing_dir table_dir --once"),
     "follow-weather": (_follow_weather, "laps_dir samples_dir table_dir --once"),

@@ -1 +1 @@
-"""Lap-time models on MLlib: their rows, their encoding, fitting and evaluation."""
+"""Lap-time models: their rows, their encoding, fitting and evaluation."""

@@ -4,19 +4,95 @@ Both are tables, numbered by Spark and applied by joins, so the number of labels
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.models.dataset import CATEGORICAL
+from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_ranks
 from lapwright.session import run_together
-from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.sources.literal import literal_table
+from lapwright.sources.scratch import TRUE_SIZE, is_broadcast, scratch_path, stage, stage_lookup
 
 NULL_LABEL = "nan"
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """The inputs of a model: ``numeric`` columns, and the indicator slots of a table of ``category_slots``.
+
+    The table lies in ``folder``, in a part for each predictor. Only the sizes of those parts are known outside Spark.
+    """
+
+    spark: SparkSession
+    folder: str
+    numeric: tuple[str, ...]
+    slot_counts: Mapping[str, int]
+
+    @classmethod
+    def learn(cls, laps: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = CATEGORICAL) -> "Encoding":
+        """Give a slot to each category of some laps."""
+        spark = laps.sparkSession
+        folder = scratch_path(spark, "slots")
+        _write_slots(category_slots(laps, categorical), folder)
+        counts = dict(_read_slots(spark, folder).groupBy("column_name").count().collect())
+        return cls(spark, folder, tuple(numeric), {name: counts[name] for name in categorical if name in counts})
+
+    def save(self, folder: str) -> None:
+        """Copy the slot table into a new folder."""
+        _write_slots(_read_slots(self.spark, self.folder), folder)
+
+    def encode(self, laps: DataFrame) -> DataFrame:
+        """Add the ``code_names``: each predictor's slot among its own, or their number for a null or unseen value.
+
+        Each part of the table is joined on its own, and broadcast only if it passes Spark's size check. Otherwise
+        the laps are staged, since looking for hot labels reads them once more.
+        """
+        codes, firsts = {}, accumulate(self.slot_counts.values(), initial=0)
+        for (name, count), code, first in zip(self.slot_counts.items(), self.code_names(), firsts):
+            part = self.spark.read.schema("label string, code long").parquet(f"{self.folder}/column_name={name}")
+            stored = laps if laps.isStreaming or is_broadcast(part) else stage(laps)
+            labelled = stored.withColumn("_label", F.col(name).cast("string"))
+            laps = salted_join(labelled, part.toDF("_label", code), ["_label"], self.numeric, "left").drop("_label")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+            codes[code] = F.coalesce(F.col(code) - first, F.lit(count)).alias(code, metadata=nominal)
+        return laps.select(*(codes.get(name, name) for name in laps.columns))
+
+    def code_names(self) -> list[str]:
+        """The columns that ``encode`` adds."""
+        return [f"_{name}" for name in self.slot_counts]
+
+    def numeric_inputs(self) -> list[Column]:
+        """The numeric columns as doubles. Flags are 0 or 1."""
+        return [F.col(name).cast("double") for name in self.numeric]
+
+    def inputs(self) -> Column:
+        """An encoded lap as one list: its numeric inputs, then its codes."""
+        return F.array(*self.numeric_inputs(), *self.code_names()).alias("inputs")
+
+    def input_names(self) -> DataFrame:
+        """The ``feature`` name of each numeric input and slot, by its ``column`` in the inputs and its code there."""
+        numeric = [{"column": column, "slot": 0, "feature": name} for column, name in enumerate(self.numeric)]
+        number = F.array_position(F.lit([*self.slot_counts]).cast("array<string>"), F.col("column_name")) - 1
+        first = F.lit([*accumulate(self.slot_counts.values(), initial=0)])[number.cast("int")]
+        name = F.concat_ws("=", "column_name", "label")
+        slots = _read_slots(self.spark, self.folder).select(number + len(numeric), F.col("code") - first, name)
+        return literal_table(self.spark, numeric, "column long, slot long, feature string").union(slots)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored rows that have every numeric input of an encoding, and the name of the column to learn."""
+
+    rows: DataFrame
+    encoding: Encoding
+    target: str
+
+
 def label_codes(laps: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's labels from 0 in code point order, and count their laps. Null is "nan"."""
     labels = laps.select(*columns).fillna(NULL_LABEL).unpivot([], None, "column_name", "label")
@@ -53,6 +129,14 @@ def with_hot_slots(laps: DataFrame, slots: DataFrame, columns: Sequence[str] = C
     )
 
 
+def _write_slots(slots: DataFrame, folder: str) -> None:
+    slots.write.options(**TRUE_SIZE).partitionBy("column_name").parquet(folder)
+
+
+def _read_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("label string, code long, column_name string").parquet(folder)
+
+
 def _join_codes(laps: DataFrame, codes: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
     """Join a lookup per column, so that one with too many labels to broadcast doesn't make the others shuffle."""
     parts = (codes.where(F.col("column_name") == name).select("label", "code") for name in labels)

@@ -26,10 +26,11 @@ def salted_join(
     A lookup that passes Spark's size check is broadcast. Otherwise the rows of each hot key, null included, are
     dealt into parts of about ``part_rows`` by a hash of the ``spread`` columns, and each part meets its own copy
     of the key's lookup rows. A hash, unlike a random number, sends a row the same way when a task is run again.
+    A stream is joined as it is, since its batches are bounded.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join would show the copies of the lookup's rows")
-    if is_broadcast(lookup):
+    if is_broadcast(lookup) or rows.isStreaming:
         return rows.join(lookup, list(keys), how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

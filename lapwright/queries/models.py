@@ -1,14 +1,16 @@
 """Queries that prepare model rows, fit lap-time models on the stored laps and judge them."""
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwright.limits import TEST_SEASON
-from lapwright.models import comparison, evaluation, regressors
+from lapwright.models import comparison, evaluation
 from lapwright.models.dataset import TEST, complete_laps, split_by_season, training_laps
 from lapwright.models.encoding import category_slots, with_hot_slots
-from lapwright.models.lap_time_model import LapTimeModel, ModelData
+from lapwright.models.lap_time_model import LapTimeModel, ModelData, Regressor
+from lapwright.models.linear import LeastSquares
+from lapwright.models.trees.boosting import GradientBoosting
+from lapwright.models.trees.forest import RandomForest
 from lapwright.plans import modelling
 from lapwright.queries.extraction import sessions_to_featured_laps
 from lapwright.queries.inputs import featured_laps, store_boosted_model, store_featured
@@ -39,17 +41,17 @@ def rolling_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every model row with a linear model trained on the earlier seasons."""
-    return _predict_all(spark, data_dir, regressors.linear_regression())
+    return _predict_all(spark, data_dir, LeastSquares())
 
 
 def forest_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every model row with a random forest trained on the earlier seasons."""
-    return _predict_all(spark, data_dir, regressors.random_forest())
+    return _predict_all(spark, data_dir, RandomForest())
 
 
 def boosted_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every model row with gradient-boosted trees trained on the earlier seasons."""
-    return _predict_all(spark, data_dir, regressors.gradient_boosting())
+    return _predict_all(spark, data_dir, GradientBoosting())
 
 
 def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +73,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 most important inputs of the forest and of the two reduced boosted models."""
     data = _model_data(spark, data_dir)
     reduced = {name: each for name, each in comparison.ablation_candidates().items() if each.without}
-    candidates = {"forest": comparison.Candidate(regressors.random_forest()), **reduced}
-    return comparison.compare_inputs(data, comparison.fit_all(data, candidates))
+    candidates = {"forest": comparison.Candidate(RandomForest()), **reduced}
+    return comparison.compare_inputs(comparison.fit_all(data, candidates))
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +113,22 @@ def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.worst_misses(_boosted_test_scores(spark, data_dir))
 
 
+def future_lap_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from every test lap the next five lap times on the same tyres, and the drop-off in pace."""
+    featured = store_featured(spark, data_dir)
+    return modelling.forecast_next_laps(spark, featured, scratch_path(spark, "forecast"))["forecasts"]
+
+
 def _model_data(spark: SparkSession, data_dir: str) -> ModelData:
     return ModelData.prepare(stage(featured_laps(spark, data_dir, valid_only=True)))
 
 
-def _predict_all(spark: SparkSession, data_dir: str, regressor: Estimator) -> DataFrame:
+def _predict_all(spark: SparkSession, data_dir: str, regressor: Regressor) -> DataFrame:
     data = _model_data(spark, data_dir)
-    return data.encode().fit(regressor).score(data.rows).select(*_MODEL_ROW, "prediction")
+    return data.fit(regressor).score(data.rows).select(*_MODEL_ROW, "prediction")
 
 
 def _boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _model_data(spark, data_dir)
-    model = data.encode().fit(regressors.gradient_boosting())
+    model = data.fit(GradientBoosting())
     return model.score(data.test).select(*evaluation.SCORED_COLUMNS)

@@ -9,10 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwright.sources.paths import hadoop_path
 
+# Parquet files written with these options are as large as their data, so Spark's size check for a broadcast holds.
+TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
 
@@ -37,7 +41,7 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     broadcasts the table if that is within ``spark.sql.autoBroadcastJoinThreshold``, and the large side is
     never shuffled. Beyond it the join shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    return _write_and_read(rows, {"compression": "none", "parquet.enable.dictionary": "false"})
+    return _write_and_read(rows, TRUE_SIZE)
 
 
 def is_broadcast(lookup: DataFrame) -> bool:
@@ -46,13 +50,13 @@ def is_broadcast(lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows that must keep their partitions, with a reliable checkpoint."""
-    spark = rows.sparkSession
+def checkpoint(spark: SparkSession, blocks: RDD) -> None:
+    """Compute cached blocks once and cut their lineage with a reliable checkpoint."""
     folder = _shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    blocks.checkpoint()
+    blocks.count()
 
 
 @contextmanager

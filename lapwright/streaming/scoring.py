@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lapwright.models.dataset import NUMERIC
 from lapwright.models.lap_time_model import LapTimeModel
 from lapwright.schemas import LAP_KEY, LAP_TIME
+from lapwright.sources.scratch import scratch_path
 from lapwright.streaming.live_table import AppendedTable
 
 
@@ -17,5 +18,8 @@ class LiveScores(AppendedTable):
     model_path: str
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = LapTimeModel.load(self.spark, self.model_path).score(stream.dropna(subset=NUMERIC))
+        # A stream scores with a copy, so that a model saved to the same path takes over only at its next start.
+        copy = scratch_path(self.spark, "model")
+        LapTimeModel.load(self.spark, self.model_path).save(self.spark, copy)
+        scored = LapTimeModel.load(self.spark, copy).score(stream.dropna(subset=NUMERIC))
         return scored.select(*LAP_KEY, LAP_TIME, "prediction", "residual")
