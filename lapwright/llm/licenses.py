@@ -1,8 +1,9 @@
 """Licence scans by sparse TF-IDF cosine and directory inheritance, in DataFrame functions alone."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm.license_templates import TEMPLATES
@@ -12,26 +13,21 @@ from lapwright.sources.scratch import stage, stage_lookup
 UNRECOGNISED = "NOASSERTION"
 _NO_GRANT = "LicenseRef-All-Rights-Reserved"
 
-_LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?$"
-# Words that mark a notice in the body of a file, in lower case.
-_CUES = (
-    "licen",
-    "rights reserved",
-    "public domain",
-    "hereby granted",
-    "redistribut",
-    "creative commons",
-    "cc by",
-    "cc0",
-)
-_CODE_LINE = r"(?m)^(?![ \t]*(?:$|#|//|/?\*|--|;|%|<!--|\"\"\"))"
+_LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)(-[\w-]+(\.\d[\w-]*)*)?(\.(txt|md|rst|lesser))?$"
+# What can stand before a file's code: its opening tag, block comments, docstrings and line comments.
+_BLOCKS = (r"<\?php", r"<\?xml.*?>", r"/\*.*?\*/", "<!--.*?-->", '""".*?"""', "'''.*?'''")
+_HEADER = rf"(?s)\A(?:\s++|{'|'.join(_BLOCKS)}|(?:#|//|/?\*|--|;|%)[^\n]*+)*+"
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERATOR = r"(?i)\s(?:OR|AND|WITH)\s"
 # A line without words ends a paragraph. A very long line may or may not belong to one, so both readings are scored.
 _BLANK_LINE = r"\n[^\p{L}\d\n]*+\n"
 _PARAGRAPH_BREAK = _BLANK_LINE + r"|(?<![^\n])[^\n]{160,}+"
 # What stands between two words: white space, punctuation and comment marks.
 _GAP = r"[^\p{L}\d]++"
-_HOLDER = r"(?im)^[^\p{L}\n]*(copyright[^\p{L}\n]*(c\)|©|\d{4})|©).*?" + f"(?=all{_GAP}rights{_GAP}reserved|licen|$)"
+_AFTER_HOLDER = rf"(?=(?<!\p{{L}})(all{_GAP}rights{_GAP}reserved|licen)|$)"
+_HOLDER = r"(?im)^[^\p{L}\n]*(copyright[^\p{L}\n]*(c\)|©|\d{4})|©).*?" + _AFTER_HOLDER
 _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
+_NOTICE_BYTES_PER_TASK = 1 << 20
 
 
 def scan_licenses(
@@ -39,8 +35,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Name the licence of each file (``path`` with forward slashes, ``text``).
 
-    The whole text of a licence file, the leading comments of any other file, and every paragraph and line that
-    speaks of licensing, wherever it stands, are compared with the ``templates`` by the cosine of TF-IDF vectors
+    The whole text of a licence file, the leading comments of any other file, every paragraph and line wherever it
+    stands, and each operand of an SPDX expression are compared with the ``templates`` by the cosine of TF-IDF vectors
     of words and word pairs. The best match from ``threshold`` on is the file's own licence. Ties go to the name
     that sorts first, and any grant beats a bare "all rights reserved". A file without one inherits from the
     licence file of its nearest ancestor directory. An unrecognised licence file passes on ``NOASSERTION``.
@@ -50,6 +46,9 @@ def scan_licenses(
     stay, unless they have one of those names. A null text is empty. A file without a path inherits nothing.
     Rows that repeat a path are each judged by their own text, and no rows give no rows.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie in (0, 1]")
+    idf, patterns = _template_vectors(files.sparkSession, templates)
     files = files.drop("license", "similarity", "evidence", "inherited")
     governs = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
     scanned = stage(
@@ -57,11 +56,11 @@ def scan_licenses(
             F.struct("*").dropFields("text").alias("row"),
             F.regexp_replace("path", r"(?<![^/])[^/]*+\z", "").alias("directory"),
             governs.alias("governs"),
-            _notices(F.col("text"), governs).alias("notices"),
+            _notices(F.col("text"), governs, _key_words(patterns, idf, threshold)).alias("notices"),
         ).withColumn("wording", F.when(F.size("notices") > 0, F.sha2(F.array_join("notices", "\0"), 256)))
     )
     worded = scanned.where("wording IS NOT NULL")
-    matches = _best_matches(worded.select("wording", "notices"), templates, threshold)
+    matches = _best_matches(worded.select("wording", "notices"), idf, patterns, threshold)
     unknown_terms = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).alias("similarity"))
     own = F.coalesce("match", F.when(F.col("governs"), unknown_terms)).withField("evidence", F.col("row.path"))
     judged = stage(
@@ -75,62 +74,88 @@ def scan_licenses(
     return ruled.withColumn("found", found).select("row.*", "found.*")
 
 
-def _notices(text: Column, whole: Column) -> Column:
-    """The distinct stretches of a text that could be a licence notice, without their copyright holders."""
+def _notices(text: Column, whole: Column, key_words: Sequence[str]) -> Column:
+    """The distinct stretches of a text that could reach the threshold, without their copyright holders."""
 
-    def has_cue(part: Column) -> Column:
-        folded = F.regexp_replace(F.lower(part), _GAP, " ")
-        return F.exists(F.array(folded), lambda words: F.greatest(*(words.contains(cue) for cue in _CUES)))
+    def has_key_word(passage: Column) -> Column:
+        return F.arrays_overlap(_words(passage), F.lit(list(key_words)))
 
-    def parts(passage: Column) -> Column:
-        return F.concat(*(F.split(passage, end) for end in (_BLANK_LINE, _PARAGRAPH_BREAK, "\n")))
+    def operands(expression: Column) -> Column:
+        return F.transform(F.split(expression, _SPDX_OPERATOR), lambda name: F.concat(F.lit(_SPDX_TAG), name))
 
-    header = F.when(whole, text).otherwise(F.split(F.concat(F.lit("\n"), text), _CODE_LINE, 2)[0])
-    cued = F.when(has_cue(text), F.filter(parts(text), has_cue)).otherwise(F.array())
-    stretches = F.concat(F.array(header), parts(header), cued)
-    notices = F.transform(stretches, lambda notice: F.regexp_replace(notice, _HOLDER, ""))
-    return F.array_distinct(F.filter(notices, lambda notice: notice.rlike(_TERM)))
+    header = F.when(whole, text).otherwise(F.regexp_extract(text, _HEADER, 0))
+    parts = (F.split(text, end) for end in (_BLANK_LINE, _PARAGRAPH_BREAK, "\n"))
+    tags = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"{_SPDX_TAG}(.*)"), 1), operands))
+    stretches = F.array_distinct(F.concat(F.array(header), F.split(header, _BLANK_LINE), *parts, tags))
+    notices = F.transform(F.filter(stretches, has_key_word), lambda notice: F.regexp_replace(notice, _HOLDER, ""))
+    return F.when(has_key_word(text), F.array_distinct(notices))
 
 
-def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
-    """The best ``match`` of each distinct ``wording``, however many files share it.
+def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, DataFrame]:
+    """Each term's ``idf``, and the templates as unit vectors.
 
-    Term weights come from the templates, so a file's result doesn't depend on the rest of the corpus. The tables
-    that are broadcast are made from that argument alone.
+    Term weights come from the templates, so a file's result doesn't depend on the rest of the corpus. Both tables
+    are made from that argument alone, which bounds their broadcast.
     """
     names, texts = zip(*((name, text) for name, texts in templates.items() for text in texts))
-    listed = wordings.sparkSession.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(F.lit([*names]), F.lit([*texts]))))
-    known = _term_counts(listed.toDF("license", "notice"), "license")
-    rarity = F.log((len(templates) + 1) / F.count_distinct("license")).alias("idf")
+    listed = spark.range(0, 1, 1, 1).select(F.posexplode(F.lit([*texts])).alias("notice", "text"))
+    license_of = F.lit([*names])[F.col("notice")].alias("license")
+    known = _term_counts(listed)
+    rarity = F.log((len(templates) + 1) / F.count_distinct(license_of)).alias("idf")
     idf = stage_lookup(known.groupBy("term").agg(rarity))
+    vectors = _unit_vectors(known, idf).select(license_of, "*")
+    return idf, stage_lookup(vectors.toDF("license", "template", "term", "template_weight"))
 
-    def unit_vectors(counts: DataFrame, owner: str) -> DataFrame:
-        weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(owner, "notice")))
-        weighted = counts.join(F.broadcast(idf), "term", "left")
-        return weighted.select(owner, "notice", "term", (weight / norm).alias("weight"))
 
-    patterns = stage_lookup(unit_vectors(known, "license").toDF("license", "template", "term", "template_weight"))
-    notices = wordings.dropDuplicates(["wording"]).select("wording", F.explode("notices").alias("notice"))
+def _key_words(patterns: DataFrame, idf: DataFrame, threshold: float) -> list[str]:
+    """Words of the templates, of which a text needs one to reach the threshold with any of them.
+
+    A cosine is at most the norm of the template's terms that the text has too. So words are taken from each template,
+    the rare and long ones first, until the terms without any of them fall short of the threshold. No match is lost.
+    """
+    words = patterns.withColumn("word", F.explode(F.split("term", " "))).join(idf.toDF("word", "idf"), "word")
+    telling = F.max(F.struct(F.col("idf") * F.length("word"), "word")).alias("key")
+    terms = words.groupBy("template", "term", "template_weight").agg(telling)
+    left = F.sqrt(F.sum(F.col("template_weight") ** 2).over(Window.partitionBy("template").orderBy("key")))
+    needed = terms.withColumn("left", left).where(F.round("left", 9) >= threshold)
+    return sorted(word for (word,) in needed.select("key.word").distinct().collect())
+
+
+def _best_matches(wordings: DataFrame, idf: DataFrame, patterns: DataFrame, threshold: float) -> DataFrame:
+    """The best ``match`` of each distinct ``wording``. A notice is scored once, however many files share it."""
+    stretches = wordings.dropDuplicates(["wording"]).select("wording", F.explode("notices").alias("text"))
+    stretches = stage(stretches.withColumn("notice", F.xxhash64("text")))
+    tasks = math.ceil((stretches.select(F.sum(F.octet_length("text"))).first()[0] or 1) / _NOTICE_BYTES_PER_TASK)
+    notices = stretches.select("notice", "text").distinct().repartition(tasks, "notice")
     cosines = (
-        unit_vectors(_term_counts(notices, "wording"), "wording")
+        _unit_vectors(_term_counts(notices), idf)
         .join(F.broadcast(patterns), "term")
-        .groupBy("wording", "notice", "license", "template")
+        .groupBy("notice", "license", "template")
         .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+    matched = salted_join(stretches.drop("text"), stage_lookup(cosines), ["notice"], ["wording"])
     preference = F.struct(F.col("license") == _NO_GRANT, -F.col("similarity"), "license")
-    return cosines.groupBy("wording").agg(F.min_by(F.struct("license", "similarity"), preference).alias("match"))
+    return matched.groupBy("wording").agg(F.min_by(F.struct("license", "similarity"), preference).alias("match"))
+
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
 
-def _term_counts(notices: DataFrame, owner: str) -> DataFrame:
-    """How often each word and pair of words occurs in each notice, which is then named by its hash."""
-    words = F.regexp_extract_all(F.replace(F.lower("notice"), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
-    worded = notices.select(owner, F.xxhash64("notice").alias("notice"), words.alias("words"))
+
+def _term_counts(notices: DataFrame) -> DataFrame:
+    """How often each word and pair of words occurs in the ``text`` of each ``notice``."""
+    worded = notices.select("notice", _words(F.col("text")).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda one, other: F.concat(one, F.lit(" "), other))
-    terms = worded.select(owner, "notice", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(owner, "notice", "term").count()
+    terms = worded.select("notice", F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    return terms.groupBy("notice", "term").count()
+
+
+def _unit_vectors(counts: DataFrame, idf: DataFrame) -> DataFrame:
+    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice")))
+    return counts.join(F.broadcast(idf), "term", "left").select("notice", "term", (weight / norm).alias("weight"))
 
 
 def _directory_rulings(judged: DataFrame) -> DataFrame:

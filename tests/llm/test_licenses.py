@@ -1,3 +1,10 @@
+import math
+import posixpath
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 
 from lapwright.llm.license_templates import STANDARD_TEXTS, TEMPLATES
@@ -5,6 +12,7 @@ from lapwright.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.support import prose, table
 
 BODY = prose(1, 200)
+GPL = "Released under the GNU GPL v3."
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
@@ -21,6 +29,13 @@ FILES = [
     ("a/deep/er/null.py", None, "MIT", "a/LICENSE"),
     ("a/empty.py", "", "MIT", "a/LICENSE"),
     ("a/license.py", "import os\n", "MIT", "a/LICENSE"),
+    ("a/tools/license-check.py", "import os\n", "MIT", "a/LICENSE"),
+    ("a/tools/beside.py", BODY, "MIT", "a/LICENSE"),
+    ("a/docstring.py", f'"""A tool.\n\n{GPL}\n"""\nimport os', "GPL-3.0", "own"),
+    ("a/block.c", f"/*\nA tool.\n{GPL}\n*/\nint x;", "GPL-3.0", "own"),
+    ("a/page.php", f"<?php\n// {GPL}\necho 1;", "GPL-3.0", "own"),
+    ("a/late.py", f"{BODY}\n{GPL}\n{BODY}", "GPL-3.0", "own"),
+    ("a/either.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}", "Apache-2.0", "own"),
     ("ab/sibling.py", BODY, None, None),
     ("a/vendor/COPYING", STANDARD_TEXTS["GPL-2.0"], "GPL-2.0", "a/vendor/COPYING"),
     ("a/vendor/lib/y.c", BODY, "GPL-2.0", "a/vendor/COPYING"),
@@ -97,5 +112,48 @@ def test_similarity_is_the_tf_idf_cosine(spark):
     assert (found.license, found.similarity) == ("Red", pytest.approx(product / norms**0.5, abs=1e-5))
 
 
+def test_scan_equals_scoring_every_line_and_paragraph_and_walking_up(spark):
+    def counts(text):
+        words = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", text.lower().replace("licenc", "licens"))
+        return Counter([*words, *pairwise(words)])
+
+    def unit_vector(text):
+        weights = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in counts(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def best_match(stretches):
+        cosines = [
+            (name == RESERVED, -round(sum(weight * pattern.get(term, 0) for term, weight in vector.items()), 9), name)
+            for vector in map(unit_vector, stretches)
+            for name, pattern in patterns
+        ]
+        return min((each for each in cosines if -each[1] >= 0.7), default=[None])[-1]
+
+    def reworded(text):
+        """Made up for the test: a part of a template, with its longer words more often replaced."""
+        words = text.replace("copyright", "").split()[rng.randrange(2) :][:18]
+        return " ".join("zork" if rng.random() < len(word) / 50 else word for word in words)[:150]
+
+    licences = Counter(term for texts in TEMPLATES.values() for term in set().union(*map(counts, texts)))
+    idf = {term: math.log((len(TEMPLATES) + 1) / n) for term, n in licences.items()}
+    patterns = [(name, unit_vector(text)) for name, texts in TEMPLATES.items() for text in texts]
+    rng, wordings, files, own = random.Random(0), [text for texts in TEMPLATES.values() for text in texts], {}, {}
+    for number in range(300):
+        path = "/".join([*rng.choices("xyz", k=rng.randrange(1, 4)), "LICENSE" if number < 15 else f"{number}.txt"])
+        lines = [prose(number, 6), reworded(rng.choice(wordings)), prose(number, 1)]
+        text = files[path] = "".join(line + rng.choice(["\n", "\n\n"]) for line in lines)
+        own[path] = best_match([*text.split("\n"), *text.split("\n\n"), text * (number < 15)])
+
+    expected = []
+    for path in files:
+        evidence, folder = path if own[path] else None, path
+        while not evidence and (folder := posixpath.dirname(folder)):
+            evidence = f"{folder}/LICENSE" if f"{folder}/LICENSE" in files else None
+        expected.append((path, evidence and (own[evidence] or UNRECOGNISED), evidence))
+    found = scan_licenses(table(spark, files.items(), "path string, text string")).select("path", "license", "evidence")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert 60 < sum(map(bool, own.values())) < 240
+
+
 def test_empty_table(spark):
     assert scan_licenses(table(spark, [], "path string, text string")).collect() == []
