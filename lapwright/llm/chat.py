@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lapwright.functions.sorting import ascending
 from lapwright.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
+from lapwright.operators.ordering import with_running_total
+from lapwright.sources.scratch import stage
 
 _DIGESTS = pa.schema(
     {
@@ -64,6 +67,20 @@ class Template:
         return self.unescape(F.array_join(pieces, ""))
 
 
+def conversation_parts(rows: DataFrame, part_turns: int = 64) -> DataFrame:
+    """Gather a table of turns (``conv_id``, ``turn``, ``role``, ``text``) into each ``part``'s list of ``messages``.
+
+    Rows go by turn, then by role and text, nulls last, and repeated rows each stay. A null role or text becomes empty,
+    and null is an id like any other. A conversation of any length is numbered across tasks and cut into parts of
+    ``part_turns``. As JSON, a part is a record for ``format_chats``. Other columns are ignored.
+    """
+    stored = stage(rows.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("row")))
+    numbered = with_running_total(stored, ["conv_id"], ascending("turn", "role", "text", "row"), F.lit(1))
+    placed = F.struct("before", F.struct("role", F.col("text").alias("content")).alias("message"))
+    parts = numbered.fillna("", ["role", "text"]).groupBy("conv_id", F.expr(f"before DIV {part_turns} AS part"))
+    return parts.agg(F.sort_array(F.collect_list(placed))["message"].alias("messages"))
+
+
 def format_chats(
     records: DataFrame, template: Template = Template(), layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
@@ -99,7 +116,7 @@ def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
 
     ``turns_sha256`` covers role, line break, text and line break of every turn, and ``loss_sha256`` the unescaped
     text under the mask. The parts of a conversation stream through the digests in order and are never gathered.
-    A record that fitted no layout adds nothing.
+    Parts with the same number go by what they say, and a record that fitted no layout adds nothing.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = chats.fillna({"formatted": ""}).withColumn("turns", template.parse(F.col("formatted")))
@@ -111,7 +128,7 @@ def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
         F.coalesce(template.trained_text(F.col("formatted"), F.col("loss_spans")), F.lit("")).alias("trained"),
         F.length("formatted").alias("chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "lines", "trained")
     return in_order.mapInArrow(_digests, from_arrow_schema(_DIGESTS))
 
 

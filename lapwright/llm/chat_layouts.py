@@ -39,7 +39,10 @@ class Say:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each object of the list at ``path``. ``aliases`` rename roles, and other roles stay as they are."""
+    """A turn for each object of the list at ``path``. ``aliases`` rename roles, and other roles stay as they are.
+
+    A ``text`` such as ``content[].text`` joins the parts of a list, and takes a plain string in its place as it is.
+    """
 
     path: str
     role: str
@@ -52,19 +55,39 @@ class Messages:
     def turns(self, record: Column) -> Column:
         renamed = F.create_map(*map(F.lit, chain(*self.aliases.items()))).cast("map<string, string>")
         parts, _, part_text = self.text.partition("[].")
-        text_type = f"array<struct<`{part_text}`: string>>" if part_text else "string"
+        text_type = "variant" if part_text else "string"
 
         def turn(message: Column) -> Column:
-            text = F.array_join(message[parts][part_text], "") if part_text else message[parts]
+            text = _joined(message[parts], part_text) if part_text else message[parts]
             return _turn(F.coalesce(F.try_element_at(renamed, message[self.role]), message[self.role]), text)
 
         messages = _at(record, self.path, f"array<struct<`{self.role}`: string, `{parts}`: {text_type}>>")
         return F.transform(messages, turn)
 
 
-Layout = Sequence[Say | Messages]
+@dataclass(frozen=True)
+class History:
+    """The earlier turns in the list at ``path``, if any: pairs of what user and assistant said, or messages."""
+
+    path: str
+
+    def required_paths(self) -> list[str]:
+        return []
+
+    def turns(self, record: Column) -> Column:
+        def said(entry: Column) -> Column:
+            pair = F.try_variant_get(entry, "$", "array<string>")
+            exchange = F.transform(pair, lambda text, place: _turn(F.lit(["user", "assistant"])[place % 2], text))
+            content = _joined(F.coalesce(F.try_variant_get(entry, "$.content", "variant"), entry), "text")
+            return F.coalesce(exchange, F.array(_turn(F.try_variant_get(entry, "$.role", "string"), content)))
+
+        return F.coalesce(F.flatten(F.transform(_at(record, self.path, "array<variant>"), said)), F.array())
+
+
+Layout = Sequence[Say | Messages | History]
 
 _SYSTEM = Say("system", "system", optional=True)
+_HISTORY = History("history")
 _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 # Layouts that public instruction and chat data sets commonly use. The first whose paths a record has is taken.
@@ -73,8 +96,8 @@ LAYOUTS: Mapping[str, Layout] = {
     "messages": [_SYSTEM, Messages("messages", "role", "content")],
     "speakers": [_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)],
     "dialogue": [_SYSTEM, Messages("dialogue.turns", "speaker", "utterance", _SPEAKERS)],
-    "instruction": [_SYSTEM, Say("user", "instruction", more="input"), Say("assistant", "output")],
-    "completion": [_SYSTEM, Say("user", "prompt"), Say("assistant", "completion")],
+    "instruction": [_SYSTEM, _HISTORY, Say("user", "instruction", more="input"), Say("assistant", "output")],
+    "completion": [_SYSTEM, _HISTORY, Say("user", "prompt"), Say("assistant", "completion")],
     "question": [_SYSTEM, Say("user", "question.text"), Say("assistant", "answer.text")],
 }
 
@@ -136,5 +159,15 @@ def _at(record: Column, path: str, kind: str = "string") -> Column:
     return value
 
 
+def _joined(content: Column, name: str) -> Column:
+    """The text of a variant that is a string or a list of parts. A part without a text of that name stays as JSON."""
+
+    def text(part: Column) -> Column:
+        return F.coalesce(F.try_variant_get(part, f"$.{name}", "variant"), part).cast("string")
+
+    parts = F.coalesce(F.try_variant_get(content, "$", "array<variant>"), F.array(content))
+    return F.array_join(F.transform(parts, text), "")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))

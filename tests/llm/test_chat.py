@@ -4,12 +4,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from lapwright.llm.chat import Template, audit_chats, format_chats
+from lapwright.llm.chat import Template, audit_chats, conversation_parts, format_chats
 from lapwright.llm.chat_layouts import Say, canonical_turns, field_paths
 from tests.llm.support import table
 
 # All turns here are made up for the tests.
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
+MIXED = [("system", '[{"text": "x"}]'), ("user", [{"text": "H"}, "i", {"image": 1}]), EXCHANGE[1], ("x", None)]
+HISTORY = [["Hi", "Hello"], {"role": "tool", "content": "42"}]
 RECORDS = [
     ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, "messages", EXCHANGE),
     ({"messages": [{"content": None, "role": None}]}, "messages", [("", "")]),
@@ -20,6 +22,17 @@ RECORDS = [
     ({"instruction": "Add", "input": "1", "output": "Hello"}, "instruction", [("user", "Add\n\n1"), EXCHANGE[1]]),
     ({"system": "Be kind", "prompt": "Hi", "completion": "Hello"}, "completion", [("system", "Be kind"), *EXCHANGE]),
     ({"question": {"text": "Hi"}, "answer": {"text": "Hello", "votes": [1]}}, "question", EXCHANGE),
+    (
+        {"messages": [{"role": role, "content": content} for role, content in MIXED]},
+        "message_parts",
+        [MIXED[0], ("user", 'Hi{"image":1}'), EXCHANGE[1], ("x", "")],
+    ),
+    (
+        {"history": HISTORY, "instruction": "Hi", "output": "Hello"},
+        "instruction",
+        [*EXCHANGE, ("tool", "42"), *EXCHANGE],
+    ),
+    ({"history": [], "prompt": "Hi", "completion": "Hello"}, "completion", EXCHANGE),
     ({"title": "no chat"}, None, None),
     ("{not json", None, None),
     (None, None, None),
@@ -78,5 +91,18 @@ def test_audit_joins_the_parts_of_a_conversation(spark):
     assert [row[1:5] for row in found] == [(3, digests[0], 10, digests[1])] * 2
 
 
+def test_a_table_of_turns_is_cut_into_parts_whose_ties_are_settled(spark, tiny_tasks):
+    rows = [(1, turn // 2, "user", f"{turn:02d}") for turn in range(30)] + [(1, None, None, None)] * 11
+    turns = table(spark, [*rows[::-1], (None, 0, "a", "b")], "conv_id long, turn int, role string, text string")
+    parts = conversation_parts(turns.selectExpr("*", "1 AS before"), 4).orderBy("conv_id", "part").collect()
+    assert [len(part.messages) for part in parts] == [1, *[4] * 10, 1]
+    said = [tuple(message) for part in parts for message in part.messages]
+    assert said == [("a", "b"), *((role or "", text or "") for *_, role, text in rows)]
+
+    tied = [(conv_id, 0, as_record([turn])) for conv_id in (1, -1) for turn in EXCHANGE[::conv_id]]
+    one, other = audit_chats(format_chats(table(spark, tied, "conv_id long, part long, record string"))).collect()
+    assert one[1:] == other[1:]
+
+
 def test_empty_table(spark):
     assert audit_chats(format_chats(table(spark, [], "conv_id long, part long, record string"))).collect() == []
