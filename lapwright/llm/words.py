@@ -34,14 +34,14 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def hash_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """Find and hash the words of texts that lie end to end. A to Z count as a to z."""
     starts, sizes = find_words(data, bounds)
-    # A word is hashed in cells of eight bytes, each together with the number of bytes from it to the word's end.
+    # A word is hashed in cells of eight bytes, each mixed first alone and then with the bytes left in the word.
     spelt = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
     cells = (sizes + 7) // 8
     skipped = 8 * ranges(0, cells)
     remaining = (np.repeat(sizes, cells) - skipped).astype(np.uint64)
     loaded = overlapping_words(spelt)[np.repeat(starts, cells) + skipped]
     loaded <<= np.uint64(64) - np.uint64(8) * np.minimum(remaining, np.uint64(8))
-    hashes = np.add.reduceat(scramble(loaded + remaining * _ODD), bounds_of(cells)[:-1])
+    hashes = np.add.reduceat(scramble(scramble(loaded) ^ remaining * _ODD), bounds_of(cells)[:-1])
     return Words(starts, sizes, scramble(hashes), np.searchsorted(starts, bounds))
 
 

@@ -62,6 +62,11 @@ def test_hashed_sets_overlap_as_the_shingles_do(texts):
         assert len(hashed[one] & hashed[other]) == len(shingles(texts[one]) & shingles(texts[other]))
 
 
+def test_a_difference_in_length_cannot_cancel_one_in_bytes():
+    # Made up for the test: these two words collide if length and bytes are added before they are mixed.
+    assert len(set(hashed_sets(["a0!0aa9", "mc\u05bawbxb"])[0])) == 2
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_chance_agreement(spark, bits):
     method = MinHash(bits=bits)
