@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.llm.packing_plan import Layout, plan_layouts
+from lapwright.llm.packing_plan import PRICINGS, Layout, plan_layouts
 from lapwright.llm.prefix_sums import with_sum_before
 from lapwright.sources.literal import literal_table
 from lapwright.sources.scratch import stage
@@ -13,12 +13,15 @@ from lapwright.sources.scratch import stage
 _SLOTS = "length long, first_piece long, pieces long, per_sequence long, first_sequence long, first_offset long"
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, small_share: float = 0.25, groups: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, small_share: float = 0.25, groups: int = 256, pricings: int = PRICINGS
+) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     The corpus is reduced to its histogram of lengths, on which ``plan_layouts`` packs all of it at once. Each
     piece then finds its place from its rank among the pieces of its length. Histogram and plan have sizes that
     depend on ``capacity`` and ``groups`` alone, and a length that most pieces share is ranked across tasks.
+    The plan is improved in at most ``pricings`` rounds. Stopping there, which is logged, costs tightness but no piece.
 
     Other columns stay, unless they have one of the two new names. Repeated rows each get a place of their own,
     equal lengths are ordered by a hash of ``doc_id`` and ``piece``, which may be null, and no rows give no rows.
@@ -32,7 +35,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, small_share: float = 0.25, gro
     histogram = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = literal_table(rows.sparkSession, _slots(plan_layouts(histogram, capacity, small_share, groups)), _SLOTS)
+    layouts = plan_layouts(histogram, capacity, small_share, groups, pricings)
+    slots = literal_table(rows.sparkSession, _slots(layouts), _SLOTS)
 
     turn = F.col("before") - F.col("first_piece")
     placed = with_sum_before(rows, "length", F.lit(1), []).join(F.broadcast(slots), "length")
@@ -44,7 +48,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, small_share: float = 0.25, gro
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces that carry their ``ids`` into sequences, with the ``offsets`` at which pieces start."""
+    """Join packed pieces that carry their ``ids`` into sequences, with the ``offsets`` at which pieces start.
+
+    Every row is a piece, so a repeated one is joined twice, and pieces at the same offset go by their ids. A null
+    ``ids`` makes its sequence's null. Other columns are ignored, and no rows give no rows.
+    """
     pieces = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return pieces.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))

@@ -3,6 +3,7 @@
 There are at most as many lengths as a sequence has tokens, so the size of a plan doesn't depend on the corpus.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Mapping
 from itertools import accumulate
@@ -10,8 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
+PRICINGS = 200
 _TOLERANCE = 1e-4
-_MOST_PRICINGS = 200
 
 
 class Layout(NamedTuple):
@@ -21,7 +24,9 @@ class Layout(NamedTuple):
     contents: tuple[tuple[int, int], ...]
 
 
-def plan_layouts(histogram: Mapping[int, int], capacity: int, small_share: float, groups: int) -> list[Layout]:
+def plan_layouts(
+    histogram: Mapping[int, int], capacity: int, small_share: float, groups: int, pricings: int = PRICINGS
+) -> list[Layout]:
     """Layouts with exactly one place for each piece of a histogram, which maps lengths to numbers of pieces.
 
     Pieces above ``small_share`` of the capacity are rounded up within ``groups`` groups of equal cardinality.
@@ -33,7 +38,7 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int, small_share: float
     demands = {size: members.total() for size, members in grouped.items()}
     layouts = [
         layout
-        for sequences, sizes in solve_configurations(demands, capacity)
+        for sequences, sizes in solve_configurations(demands, capacity, pricings)
         for layout in _substitute(sequences, [grouped[size] for size in sizes])
     ]
     others = Counter({length: count for length, count in histogram.items() if length not in large})
@@ -53,7 +58,7 @@ def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counte
     return rounded
 
 
-def solve_configurations(demands: Mapping[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+def solve_configurations(demands: Mapping[int, int], capacity: int, pricings: int) -> list[tuple[int, list[int]]]:
     """How many sequences get each configuration of sizes: the optimum of the linear program, rounded down.
 
     This is the simplex method with Gilmore and Gomory's column generation. Every basis is a valid packing.
@@ -64,7 +69,7 @@ def solve_configurations(demands: Mapping[int, int], capacity: int) -> list[tupl
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
     amounts = inverse @ np.array(list(demands.values()), float)
-    for _ in range(_MOST_PRICINGS):
+    for _ in range(pricings):
         prices = inverse.sum(axis=0)
         offers = _dearest_configurations(sizes, prices, capacity)
         gains = np.append(prices, 0)[offers].sum(axis=1) - 1
@@ -83,6 +88,8 @@ def solve_configurations(demands: Mapping[int, int], capacity: int) -> list[tupl
                 inverse[leaving], amounts[leaving] = row, amount
                 basis[leaving] = np.bincount(items, minlength=len(sizes))
                 prices -= gain * row
+    else:
+        log.warning("The packing plan may still be short of its optimum after %d rounds of pricing", pricings)
     return [(int(amount + 1e-6), np.repeat(sizes, counts).tolist()) for amount, counts in zip(amounts, basis)]
 
 

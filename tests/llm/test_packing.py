@@ -66,6 +66,14 @@ def test_a_full_word_memory_changes_no_ids(tokenizer):
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
+def test_words_that_are_nearly_or_hash_alike_keep_their_own_ids(tokenizer):
+    # Made up for the test: words that differ only in their length, beyond 16 bytes, or in what a weak hash drops.
+    words = ["a0!0aa9", "mc\u05bawbxb", "x", "x\0", "\0" * 16, "k" * 8, "k" * 16, "k" * 16 + "a", "k" * 16 + "b"]
+    encoder = _WordEncoder(tokenizer.to_str(), slots=1024)
+    for text in [*words, *words, " ".join(words)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 9) | st.integers(1, 10**12)), st.integers(1, 20))
 def test_every_piece_gets_exactly_one_place(histogram, groups):
@@ -89,5 +97,8 @@ def test_configurations_are_optimal_where_best_fit_alone_is_at_its_worst():
 
 def test_empty_table_and_impossible_lengths(spark):
     assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert queries.packed_sequences(documents(spark, [])).collect() == []
+    repeated = table(spark, [(0, 0, b"b"), (0, 0, b"a"), (0, 0, b"a")], "sequence_id long, offset long, ids binary")
+    assert list(map(tuple, training_sequences(repeated).collect())) == [(0, b"aab", [0, 0, 0])]
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(table(spark, [(1, 0, None), (2, 0, 9)], "doc_id long, piece int, length long"), 8)
