@@ -24,7 +24,10 @@ _INPUTS = ("documents", "labels")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's ``labels``, rejects. Null text scores as empty."""
+    """Drop the documents that a classifier, fitted on the folder's ``labels``, rejects. Null text scores as empty.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. A score of exactly one half stays.
+    """
     return keep_good_documents(docs, queries.quality_model(docs, sf_dir))
 
 
@@ -34,12 +37,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what repeats 100 earlier bytes, and drop the documents that this empties. Null text stays null."""
+    """Cut out what repeats 100 earlier bytes, and drop the documents that this empties. Null text stays null.
+
+    A repeated row is cut like any other repeat. ``n_chars`` is counted again from what is left.
+    """
     return _recounted(without_repeats(docs))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, under its own id, once per time that the mix takes it. Those without words go."""
+    """Give each document, under its own id, once per time that the mix takes it. Those without words go.
+
+    Repeated rows each count, and a hash settles the order. ``n_chars`` is counted again, since a last copy may be cut.
+    """
     weights = cycling_weights(docs, queries.SOURCE_WEIGHTS)
     return _recounted(mixed_documents(docs, weights, queries.MIX_SCALE, queries.MAX_EPOCHS))
 
