@@ -19,6 +19,7 @@ from lapwright.sources.literal import literal_table
 from lapwright.sources.scratch import TRUE_SIZE, is_broadcast, scratch_path, stage, stage_lookup
 
 NULL_LABEL = "nan"
+NUMBERS = "_numbers"
 
 
 @dataclass(frozen=True)
@@ -50,20 +51,22 @@ class Encoding:
         """Add the ``code_names``: each predictor's slot among its own, or their number for a null or unseen value.
 
         Each part of the table is joined on its own, and broadcast only if it passes Spark's size check. Otherwise
-        the laps are staged, since looking for hot labels reads them once more.
+        the laps are staged, since looking for hot labels reads them once more. The numeric inputs pass through the
+        joins as one list, ``NUMBERS``, which is cheaper to copy than many columns.
         """
+        laps = laps.withColumn(NUMBERS, F.array(*self.numeric_inputs()))
         codes, firsts = {}, accumulate(self.slot_counts.values(), initial=0)
         for (name, count), code, first in zip(self.slot_counts.items(), self.code_names(), firsts):
             part = self.spark.read.schema("label string, code long").parquet(f"{self.folder}/column_name={name}")
             stored = laps if laps.isStreaming or is_broadcast(part) else stage(laps)
             labelled = stored.withColumn("_label", F.col(name).cast("string"))
-            laps = salted_join(labelled, part.toDF("_label", code), ["_label"], self.numeric, "left").drop("_label")
+            laps = salted_join(labelled, part.toDF("_label", code), ["_label"], [NUMBERS], "left").drop("_label")
             nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
             codes[code] = F.coalesce(F.col(code) - first, F.lit(count)).alias(code, metadata=nominal)
         return laps.select(*(codes.get(name, name) for name in laps.columns))
 
     def code_names(self) -> list[str]:
-        """The columns that ``encode`` adds."""
+        """The columns of codes that ``encode`` adds."""
         return [f"_{name}" for name in self.slot_counts]
 
     def numeric_inputs(self) -> list[Column]:
@@ -72,7 +75,7 @@ class Encoding:
 
     def inputs(self) -> Column:
         """An encoded lap as one list: its numeric inputs, then its codes."""
-        return F.array(*self.numeric_inputs(), *self.code_names()).alias("inputs")
+        return F.concat(NUMBERS, F.array(*self.code_names()).cast("array<double>")).alias("inputs")
 
     def input_names(self) -> DataFrame:
         """The ``feature`` name of each numeric input and slot, by its ``column`` in the inputs and its code there."""
