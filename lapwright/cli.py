@@ -181,6 +181,8 @@ JOBS: dict[str, tuple[Callable[..., Any], str]] = {
     "score": (modelling.score_featured_table, "featured_path model_path output_path --season"),
     "forecast": (modelling.forecast_next_laps, "featured_path output_dir --test-season --horizon --forecast-trees"),
     "strategy": (strategy.plan_one_stop, "master_path output_dir --test-season"),
+    "backtest": (strategy.backtest_one_stop, "master_path output_dir --test-season"),
+    "traffic": (strategy.study_traffic, "feed_dir master_path output_dir --test-season"),
     "follow": (_follow, "table landing_dir table_dir --once"),
     "follow-weather": (_follow_weather, "laps_dir samples_dir table_dir --once"),
     "follow-files": (_follow_files, "folder table_dir --once"),

@@ -1,18 +1,20 @@
-"""The jobs that recommend pit strategies for a season from the seasons before it, and judge that advice."""
+"""The jobs that recommend pit strategies from earlier seasons, judge that advice, and study stops in traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapwright.features.gaps import line_crossings
 from lapwright.features.race import race_lengths
 from lapwright.limits import TEST_SEASON
 from lapwright.operators.cleaning import valid_laps
 from lapwright.schemas import MASTER_LAPS
 from lapwright.session import run_together
 from lapwright.sources.scratch import scratch_scope, stage, stage_lookup
-from lapwright.sources.tables import read_table, write_table
+from lapwright.sources.tables import read_source, read_table, write_table
 from lapwright.strategy.backtest import backtest, completed_races
 from lapwright.strategy.costs import dry_laps, pit_losses, wear_lines
 from lapwright.strategy.one_stop import one_stop_candidates, recommendations
+from lapwright.strategy.traffic import pit_duels, rejoin_positions, running_orders, session_pit_losses
 
 
 def plan_one_stop(
@@ -37,6 +39,29 @@ def backtest_one_stop(
         return write_table(compared, f"{output_dir}/backtest")
 
 
+def study_traffic(
+    spark: SparkSession, feed_dir: str, master_path: str, output_dir: str, test_season: int = TEST_SEASON
+) -> dict[str, DataFrame]:
+    """Write where each car of the feed would rejoin after a stop, and every undercut and overcut that took place.
+
+    The ``rejoins`` use the pit losses of the master table's races before a season. The ``duels`` need only the feed.
+    """
+    master = read_table(spark, master_path, "master table", MASTER_LAPS.names)
+    calendar, messages = (read_source(spark, feed_dir, name) for name in ("race_calendar", "session_laps"))
+    with scratch_scope(spark):
+        field, losses = run_together(
+            spark,
+            lambda: running_orders(line_crossings(messages)),
+            lambda: session_pit_losses(calendar, pit_losses(dry_laps(master), test_season)),
+        )
+        rejoins, duels = run_together(
+            spark,
+            lambda: write_table(rejoin_positions(field, losses), f"{output_dir}/rejoins"),
+            lambda: write_table(pit_duels(field), f"{output_dir}/duels"),
+        )
+    return {"rejoins": rejoins, "duels": duels}
+
+
 def _dry_laps_and_lengths(spark: SparkSession, master_path: str) -> list[DataFrame]:
     master = read_table(spark, master_path, "master table", MASTER_LAPS.names)
     return run_together(spark, lambda: stage(dry_laps(master)), lambda: stage_lookup(race_lengths(valid_laps(master))))

@@ -2,13 +2,16 @@
 
 import pytest
 
+from lapwright.cli import main
 from lapwright.features.gaps import line_crossings
 from lapwright.features.race import race_lengths
 from lapwright.operators.cleaning import clean_laps
+from lapwright.queries import sql
+from lapwright.queries.inputs import store_master
 from lapwright.strategy.backtest import backtest, completed_races
 from lapwright.strategy.costs import dry_laps
 from lapwright.strategy.traffic import pit_duels, rejoin_positions, running_orders, session_pit_losses
-from tests.support import assert_rows, lap, table
+from tests.support import assert_matches_sql, assert_rows, lap, table
 
 MESSAGES = "session_id long, driver string, lap_number double, session_time_ms long, pit_in_ms long"
 CANDIDATES = "race_id string, driver string, pit_lap long, next_compound string, race_time double"
@@ -83,3 +86,11 @@ def test_the_backtest_judges_only_complete_races(spark):
             (*advice[2], False, *[None] * 9),
         ],
     )
+
+
+def test_the_traffic_job_stores_rejoins_and_duels(spark, odd_dir, duck, tmp_path):
+    main(["traffic", odd_dir, store_master(spark, odd_dir), str(tmp_path)])
+    for name, statement in [("rejoins", "pit_rejoin_position"), ("duels", "undercut_outcomes")]:
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert_matches_sql(stored, duck.sql(sql.statement(statement)))
+        assert not stored.dropna().isEmpty()
