@@ -1,7 +1,8 @@
 """Licence scans by sparse TF-IDF cosine and directory inheritance, in DataFrame functions alone."""
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ _GAP = r"[^\p{L}\d]++"
 _AFTER_HOLDER = rf"(?=(?<!\p{{L}})(all{_GAP}rights{_GAP}reserved|licen)|$)"
 _HOLDER = r"(?im)^[^\p{L}\n]*(copyright[^\p{L}\n]*(c\)|©|\d{4})|©).*?" + _AFTER_HOLDER
 _TERM = r"\p{L}++|\d++(?:\.\d++)*+"
+_BOUNDS = "array<struct<keys: array<string>, terms: array<struct<term: string, share: double>>>>"
+_ROUNDING = 1e-8
 _NOTICE_BYTES_PER_TASK = 1 << 20
 
 
@@ -37,9 +40,9 @@ def scan_licenses(
 
     The whole text of a licence file, the leading comments of any other file, every paragraph and line wherever it
     stands, and each operand of an SPDX expression are compared with the ``templates`` by the cosine of TF-IDF vectors
-    of words and word pairs. The best match from ``threshold`` on is the file's own licence. Ties go to the name
-    that sorts first, and any grant beats a bare "all rights reserved". A file without one inherits from the
-    licence file of its nearest ancestor directory. An unrecognised licence file passes on ``NOASSERTION``.
+    of words and word pairs. The best match from ``threshold`` on that rests on more than one term is the file's own
+    licence. Ties go to the name that sorts first, and any grant beats a bare "all rights reserved". A file without one
+    inherits from the licence file of its nearest ancestor directory. An unrecognised one passes on ``NOASSERTION``.
 
     Returns a row per input row, in which ``text`` has given way to ``license``, ``similarity``, ``evidence``
     (the path of the file that said so) and ``inherited``; all four are null where nothing is found. Other columns
@@ -56,7 +59,7 @@ def scan_licenses(
             F.struct("*").dropFields("text").alias("row"),
             F.regexp_replace("path", r"(?<![^/])[^/]*+\z", "").alias("directory"),
             governs.alias("governs"),
-            _notices(F.col("text"), governs, _key_words(patterns, idf, threshold)).alias("notices"),
+            _notices(F.col("text"), governs, _cosine_bound(patterns, idf, threshold)).alias("notices"),
         ).withColumn("wording", F.when(F.size("notices") > 0, F.sha2(F.array_join("notices", "\0"), 256)))
     )
     worded = scanned.where("wording IS NOT NULL")
@@ -74,12 +77,9 @@ def scan_licenses(
     return ruled.withColumn("found", found).select("row.*", "found.*")
 
 
-def _notices(text: Column, whole: Column, key_words: Sequence[str]) -> Column:
+def _notices(text: Column, whole: Column, could_match: Callable[[Column], Column]) -> Column:
     """The distinct stretches of a text that could reach the threshold, without their copyright holders."""
 
-    def has_key_word(passage: Column) -> Column:
-        return F.arrays_overlap(_words(passage), F.lit(list(key_words)))
-
     def operands(expression: Column) -> Column:
         return F.transform(F.split(expression, _SPDX_OPERATOR), lambda name: F.concat(F.lit(_SPDX_TAG), name))
 
@@ -87,8 +87,8 @@ def _notices(text: Column, whole: Column, key_words: Sequence[str]) -> Column:
     parts = (F.split(text, end) for end in (_BLANK_LINE, _PARAGRAPH_BREAK, "\n"))
     tags = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(f"{_SPDX_TAG}(.*)"), 1), operands))
     stretches = F.array_distinct(F.concat(F.array(header), F.split(header, _BLANK_LINE), *parts, tags))
-    notices = F.transform(F.filter(stretches, has_key_word), lambda notice: F.regexp_replace(notice, _HOLDER, ""))
-    return F.when(has_key_word(text), F.array_distinct(notices))
+    notices = F.transform(F.filter(stretches, could_match), lambda notice: F.regexp_replace(notice, _HOLDER, ""))
+    return F.when(could_match(text), F.array_distinct(notices))
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, DataFrame]:
@@ -107,18 +107,43 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return idf, stage_lookup(vectors.toDF("license", "template", "term", "template_weight"))
 
 
-def _key_words(patterns: DataFrame, idf: DataFrame, threshold: float) -> list[str]:
-    """Words of the templates, of which a text needs one to reach the threshold with any of them.
+def _cosine_bound(patterns: DataFrame, idf: DataFrame, threshold: float) -> Callable[[Column], Column]:
+    """A test that a text passes if it or any stretch of it could match a template. No match is lost by it.
 
-    A cosine is at most the norm of the template's terms that the text has too. So words are taken from each template,
-    the rare and long ones first, until the terms without any of them fall short of the threshold. No match is lost.
+    A squared cosine is at most the share of the template's squared weight that lies on terms which the text has too.
+    That share is added up only for templates of which the text has a key word. Those are their rare and long words,
+    as many as it takes for the terms without any of them to fall short.
     """
+    needed, share = threshold**2 - _ROUNDING, F.col("template_weight") ** 2
     words = patterns.withColumn("word", F.explode(F.split("term", " "))).join(idf.toDF("word", "idf"), "word")
     telling = F.max(F.struct(F.col("idf") * F.length("word"), "word")).alias("key")
     terms = words.groupBy("template", "term", "template_weight").agg(telling)
-    left = F.sqrt(F.sum(F.col("template_weight") ** 2).over(Window.partitionBy("template").orderBy("key")))
-    needed = terms.withColumn("left", left).where(F.round("left", 9) >= threshold)
-    return sorted(word for (word,) in needed.select("key.word").distinct().collect())
+    keyed = terms.withColumn("is_key", F.sum(share).over(Window.partitionBy("template").orderBy("key")) >= needed)
+    # One term alone is no match, so none counts for quite enough.
+    spaced, counted = F.format_string(" %s ", "term"), F.least(share, F.lit(needed - _ROUNDING))
+    rows = keyed.groupBy("template").agg(
+        F.collect_set(F.when(F.col("is_key"), F.col("key.word"))).alias("keys"),
+        F.collect_list(F.struct(spaced.alias("term"), counted.alias("share"))).alias("terms"),
+    )
+    described = [row.asDict(recursive=True) for row in rows.collect()]
+    bounds = F.from_json(F.lit(json.dumps(described)), _BOUNDS)
+    all_keys = F.lit(sorted({key for template in described for key in template["keys"]}))
+
+    def reaches_any(seen: Column) -> Column:
+        def add(total: Column, term: Column) -> Column:
+            return total + F.when(seen["words"].contains(term["term"]), term["share"]).otherwise(0.0)
+
+        def reaches(bound: Column) -> Column:
+            has_key = F.arrays_overlap(bound["keys"], seen["keys"])
+            return has_key & (F.aggregate(bound["terms"], F.lit(0.0), add) >= needed)
+
+        return (F.size(seen["keys"]) > 0) & F.exists(bounds, reaches)
+
+    def look_at(words: Column) -> Column:
+        joined = F.concat_ws(" ", F.lit(""), words, F.lit(""))
+        return F.struct(F.array_intersect(words, all_keys).alias("keys"), joined.alias("words"))
+
+    return lambda text: F.exists(F.transform(F.array(_words(text)), look_at), reaches_any)
 
 
 def _best_matches(wordings: DataFrame, idf: DataFrame, patterns: DataFrame, threshold: float) -> DataFrame:
@@ -131,8 +156,8 @@ def _best_matches(wordings: DataFrame, idf: DataFrame, patterns: DataFrame, thre
         _unit_vectors(_term_counts(notices), idf)
         .join(F.broadcast(patterns), "term")
         .groupBy("notice", "license", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        .agg(F.expr("round(sum(weight * template_weight), 9) AS similarity"), F.count("*").alias("terms"))
+        .where((F.col("similarity") >= threshold) & (F.col("terms") > 1))
     )
     matched = salted_join(stretches.drop("text"), stage_lookup(cosines), ["notice"], ["wording"])
     preference = F.struct(F.col("license") == _NO_GRANT, -F.col("similarity"), "license")

@@ -50,6 +50,7 @@ FILES = [
     ("b/gpl.txt", f"{BODY}\nThis work is licensed under the GNU General Public License, version 3.", "GPL-3.0", "own"),
     ("b/both.c", "// Copyright 2020 Acme. All rights reserved.\n// Released under the MIT Licence.", "MIT", "own"),
     ("b/closed.c", f"// Copyright 2020 Acme. All rights reserved.\n{BODY}", RESERVED, "own"),
+    ("b/heading.txt", f"Mit\n\n{BODY}", None, None),
     ("b/story.txt", "She lost her driving licence under the bridge last week.", None, None),
     (None, "SPDX-License-Identifier: MPL-2.0", "MPL-2.0", None),
     (None, None, None, None),
@@ -126,6 +127,7 @@ def test_scan_equals_scoring_every_line_and_paragraph_and_walking_up(spark):
             (name == RESERVED, -round(sum(weight * pattern.get(term, 0) for term, weight in vector.items()), 9), name)
             for vector in map(unit_vector, stretches)
             for name, pattern in patterns
+            if len(vector.keys() & pattern.keys()) > 1
         ]
         return min((each for each in cosines if -each[1] >= 0.7), default=[None])[-1]
 
