@@ -24,6 +24,7 @@ _TILE_ROWS = 2048
 _TILE_SHINGLES = 1 << 20
 _VISITORS_AT_ONCE = 16
 _LEADERS_TRIED = 2
+_FEW_PAIRS_PER_SET = 4
 _FOLLOWERS_PER_TASK = 16_384
 _LINKS = "one long, other long"
 
@@ -211,8 +212,11 @@ def _link_tile(method: MinHash, confirm: bool, visitors: pa.Table, hosts: pa.Tab
     plausible = _plausible_pairs(method, visitors, hosts)
     if confirm:
         host_sets = arrays.flat_values(hosts["shingles"])
+        sizes, shareable = _shareable(visitors, hosts, places, np.count_nonzero(plausible))
+        host_sizes, host_shareable = sizes[len(visitors) :], shareable[len(visitors) :]
         for row, place in enumerate(visitor_places):
-            met = np.flatnonzero(plausible[row] & (roots[host_places] != roots[place]))
+            possible = method.similar(np.minimum(shareable[row], host_shareable), sizes[row] + host_sizes)
+            met = np.flatnonzero(plausible[row] & possible & (roots[host_places] != roots[place]))
             met = met[_similar_sets(method, visitors["shingles"][row].values.to_numpy(), *host_sets, met)]
             unite(roots, np.full(len(met), place), host_places[met])
     else:
@@ -222,6 +226,22 @@ def _link_tile(method: MinHash, confirm: bool, visitors: pa.Table, hosts: pa.Tab
     return pa.table({"one": labels[joined], "other": labels[roots[joined]]})
 
 
+def _shareable(visitors: pa.Table, hosts: pa.Table, places: np.ndarray, pairs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set of a tile, and the most shingles that it can share with a set of another component.
+
+    Pages from one template look alike to their signatures, but their own shingles occur nowhere else. Counting those
+    once rules out all their pairs and loses no link. It isn't worth a sort while the ``pairs`` are few.
+    """
+    shingles, bounds = arrays.flat_values(pa.concat_tables([visitors, hosts])["shingles"])
+    sizes = np.diff(bounds)
+    if pairs <= _FEW_PAIRS_PER_SET * len(sizes):
+        return sizes, sizes
+    order = np.argsort(shingles)
+    rows, runs = arrays.owners(bounds)[order], arrays.run_bounds(shingles[order])
+    is_shared = np.minimum.reduceat(places[rows], runs[:-1]) < np.maximum.reduceat(places[rows], runs[:-1])
+    return sizes, np.bincount(rows[np.repeat(is_shared, np.diff(runs))], minlength=len(sizes))
+
+
 def _plausible_pairs(method: MinHash, visitors: pa.Table, hosts: pa.Table) -> np.ndarray:
     own, theirs = (
         arrays.flat_values(side["signature"])[0].view(np.uint64).reshape(len(side), method.bits, -1).T.copy()

@@ -46,6 +46,19 @@ def test_groups_match_brute_force_when_buckets_span_many_tiles(spark, monkeypatc
     assert sorted(map(tuple, near_duplicates(documents(spark, texts)).collect())) == brute_force(texts)
 
 
+@pytest.mark.parametrize("pages", [200, 400])
+def test_pages_from_one_template_are_not_compared_pair_by_pair(monkeypatch, pages):
+    method, template, compared, compare = MinHash(), prose(5, 400), [], minhash._similar_sets
+    texts = [f"{template} {' '.join(f'p{page}w{word}' for word in range(100))}" for page in range(pages)]
+    texts.append(mutated(texts[7], 0, 2))
+    batch = pa.record_batch({"node": range(pages + 1), "text": texts})
+    sets = pa.Table.from_batches(minhash._full_sets(method, [batch]))
+    tile = sets.append_column("component", sets["node"])
+    monkeypatch.setattr(minhash, "_similar_sets", lambda *given: compared.extend(given[-1]) or compare(*given))
+    assert minhash._link_tile(method, True, tile, tile).to_pylist() == [{"one": pages, "other": 7}]
+    assert minhash._plausible_pairs(method, tile, tile).mean() > 0.5 and len(compared) == 1
+
+
 def test_query_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = [row.text for row in queries.read_corpus_table(spark, folder, "documents").orderBy("doc_id").collect()]
