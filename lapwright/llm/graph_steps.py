@@ -50,6 +50,22 @@ def entry_nodes(links: np.ndarray, beam: int) -> np.ndarray:
     return np.flatnonzero(is_entry)
 
 
+def wide_enough_beam(
+    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, count: int, beam: int, recall: float
+) -> int:
+    """Double a beam until walks for a few queries find that share of their ``count`` nearest by an exact search."""
+    count = min(count, len(vectors))
+    exact = queries @ vectors.T
+    is_near = exact >= np.partition(exact, -count, axis=1)[:, -count, None]
+    while beam < len(vectors):
+        entries = entry_nodes(links, beam)
+        found, _ = greedy_search(vectors, links, entries, queries, np.full(len(queries), entries[0]), beam)
+        if np.minimum(np.take_along_axis(is_near, found, axis=1).sum(axis=1), count).mean() >= recall * count:
+            break
+        beam *= 2
+    return beam
+
+
 def greedy_search(
     vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray, own: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.llm import arrays
-from lapwright.llm.graph_steps import best_candidates, entry_nodes, greedy_search, inner_products, with_reverse_links
+from lapwright.llm.graph_steps import (
+    best_candidates,
+    entry_nodes,
+    greedy_search,
+    inner_products,
+    wide_enough_beam,
+    with_reverse_links,
+)
 from lapwright.llm.vectors import Vectors
 from lapwright.operators.joins import salted_join
 from lapwright.session import default_setting
@@ -23,6 +30,7 @@ from lapwright.sources.scratch import stage, stage_lookup
 _LINKS = "shard int, place int, links array<int>, changed long"
 _BLOCK_QUERIES = 2048
 _WALKS_AT_ONCE = 256
+_TRIAL_QUERIES = 48
 
 
 @dataclass(frozen=True)
@@ -61,11 +69,12 @@ class NeighbourGraph:
                     break
         return cls(vectors, shards, links)
 
-    def search(self, query_ids: DataFrame, count: int, beam: int = 128) -> DataFrame:
+    def search(self, query_ids: DataFrame, count: int, beam: int = 128, recall: float = 0.93) -> DataFrame:
         """The ``count`` nearest other vectors found for each indexed ``vec_id`` of ``query_ids``, or all if fewer.
 
         Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the inner product
-        of the original vectors in double precision. A wider ``beam`` finds more of the true neighbours.
+        of the original vectors in double precision. A wider ``beam`` finds more of the true neighbours. Each task tries
+        it on 48 of its queries against an exact search of its shard, and widens it until they reach the ``recall``.
         """
         usable = stage(self.vectors.usable)
         queries = stage(usable.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
@@ -81,7 +90,7 @@ class NeighbourGraph:
             .groupBy("shard", "block")
             .cogroup(to_every(asked, "shard", self.shards).groupBy("shard", "block"))
             .applyInArrow(
-                lambda shard, block: _search_shard(shard, block, width, count + 1, max(beam, count + 1)),
+                lambda shard, block: _search_shard(shard, block, width, count + 1, max(beam, count + 1), recall),
                 "query_id long, node long, score double",
             )
         )
@@ -141,15 +150,17 @@ def _keep_nearest(nodes: pa.Table, candidates: np.ndarray, previous: np.ndarray,
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, width: int, count: int, beam: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, width: int, count: int, beam: int, recall: float) -> pa.Table:
     found = [pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(shard):
+    if not len(shard) or not len(block):
         return found[0]
     ids, vectors = _in_places(shard.filter(shard["node"].is_valid()), width)
     links = shard.filter(shard["place"].is_valid()).sort_by("place")["links"]
     links = arrays.flat_values(links)[0].reshape(len(ids), -1)
+    trial = block["embedding"].take(np.argsort(arrays.scramble(block["vec_id"].to_numpy()))[:_TRIAL_QUERIES])
+    beam = wide_enough_beam(vectors, links, arrays.matrix(trial, width).astype(float), count, beam, recall)
     entries = entry_nodes(links, beam)
-    for batch in block.combine_chunks().to_batches(_WALKS_AT_ONCE) if len(block) else []:
+    for batch in block.combine_chunks().to_batches(_WALKS_AT_ONCE):
         queries = arrays.matrix(batch["embedding"], width).astype(float)
         own = pc.index_in(batch["node"], pa.array(ids)).fill_null(int(entries[0])).to_numpy()
         places, scores = greedy_search(vectors, links, entries, queries, own, beam)

@@ -81,6 +81,14 @@ def test_search_of_a_full_shard_of_random_directions(spark):
     assert share >= 0.93 and asked == 410, share
 
 
+@pytest.mark.parametrize("dimensions", [128, 384])
+def test_search_widens_until_wide_vectors_are_found(spark, dimensions):
+    vectors = unit(np.random.default_rng(5).normal(size=(8192, dimensions)))
+    rows = vector_table(spark, vectors)
+    share, asked = recall(NeighbourGraph.build(rows).search(rows.where("vec_id % 20 = 0"), 20), vectors, 20)
+    assert share >= 0.9 and asked == 410, share
+
+
 @pytest.mark.parametrize(("clusters", "shard_rows"), [(100, 8192), (300, 8192), (150, 4096)])
 def test_search_reaches_every_separated_cluster(spark, clusters, shard_rows):
     rng = np.random.default_rng(4)
