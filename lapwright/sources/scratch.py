@@ -5,17 +5,19 @@ A written table cuts the lineage, outlives any executor, and tells the optimizer
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
+from lapwright.session import default_setting
 from lapwright.sources.paths import hadoop_path
 
 # Parquet files written with these options are as large as their data, so Spark's size check for a broadcast holds.
 TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -44,6 +46,28 @@ def stage_lookup(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, TRUE_SIZE)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and free the scratch tables and shuffle files that it made on the way."""
+    return _compute_into(spark, compute, scratch_path(spark, "stage"))
+
+
+class LoopTable:
+    """The ``rows`` that a loop carries from step to step. However long it runs, at most two versions are stored."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._spark = rows.sparkSession
+        self._path = scratch_path(self._spark, "loop")
+        self.rows = _compute_into(self._spark, lambda: rows, self._path)
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by what ``step`` makes of them. The earlier version goes once the new one is complete."""
+        path = scratch_path(self._spark, "loop")
+        self.rows = _compute_into(self._spark, lambda: step(self.rows), path)
+        files, earlier = hadoop_path(self._spark, self._path)
+        files.delete(earlier, True)
+        self._path = path
+
+
 def is_broadcast(lookup: DataFrame) -> bool:
     """Whether a staged lookup passes Spark's size check for a broadcast."""
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -73,9 +97,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
-def _write_and_read(rows: DataFrame, options: dict[str, str]) -> DataFrame:
+def _compute_into(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    with scratch_scope(spark), default_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        return _write_and_read(compute(), {}, path)
+
+
+def _write_and_read(rows: DataFrame, options: dict[str, str], path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    path = path or scratch_path(spark, "stage")
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

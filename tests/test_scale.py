@@ -14,7 +14,15 @@ from lapwright.queries import extraction, features, inputs, models, validation
 from lapwright.schemas import LAP_KEY, RAW_LAPS
 from lapwright.session import run_together
 from lapwright.sources.lap_csv import write_lap_csv
-from lapwright.sources.scratch import is_broadcast, scratch_path, scratch_scope, stage, stage_lookup
+from lapwright.sources.scratch import (
+    LoopTable,
+    is_broadcast,
+    scratch_path,
+    scratch_scope,
+    stage,
+    stage_lookup,
+    stage_result,
+)
 from tests.support import PLAIN_LAP, physical_plan, shuffled_rows
 
 
@@ -82,10 +90,33 @@ def test_copies_of_one_lap_are_exported_by_several_tasks(spark, settings, tmp_pa
     assert sum(lines) == 800 and max(lines) <= 400
 
 
-def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
-    def is_stored(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+def is_stored(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark):
+    on_the_way = []
+
+    def compute():
+        on_the_way.append(stage(spark.range(3)))
+        return on_the_way[0].where("id > 0")
+
+    with scratch_scope(spark):
+        result = stage_result(spark, compute)
+        assert result.count() == 2 and not is_stored(on_the_way[0])
+    assert not is_stored(result)
+
+
+def test_a_loop_keeps_only_its_last_complete_version(spark):
+    loop = LoopTable(spark.range(3))
+    first = loop.rows
+    loop.advance(lambda rows: rows.selectExpr("id * 2 AS id"))
+    with pytest.raises(Exception, match="step failed"):
+        loop.advance(lambda rows: rows.selectExpr("if(id = 4, raise_error('step failed'), id) AS id"))
+    assert sorted(row.id for row in loop.rows.collect()) == [0, 2, 4] and not is_stored(first)
 
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = stage(spark.range(1))
     with scratch_scope(spark):
         (inside,) = run_together(spark, lambda: stage(spark.range(1)))
