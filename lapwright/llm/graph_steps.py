@@ -1,109 +1,137 @@
-"""The two steps that a task takes on one shard of a neighbour graph: keeping the best candidates, and searching.
+"""What one task does in a step of building or searching a neighbour graph.
 
-Nodes are row numbers of the shard's vectors, and nearer means a larger inner product.
+Nodes are named by their ``place``, a number from 0, and nearer means a larger inner product. A ranked list is a row
+with the ``place`` that owns it, its ``nearest`` places, best first, and their ``scores``. Offers have the same columns.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from lapwright.llm import arrays
 
+OFFERS = "place long, nearest array<long>, scores array<double>"
+
+_PLACE_BITS = 40
 _VALUES_AT_ONCE = 1 << 18
-_EXPANDED_AT_ONCE = 8
-
-
-def best_candidates(vectors: np.ndarray, candidates: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's ``degree`` nearest distinct candidates and their scores. A node short of them names itself."""
-    nodes = np.arange(len(vectors))[:, None]
-    candidates = np.sort(candidates, axis=1)
-    scores = np.empty(candidates.shape, vectors.dtype)
-    step = max(1, _VALUES_AT_ONCE // (candidates.shape[1] * vectors.shape[1]))
-    for start in range(0, len(vectors), step):
-        rows = slice(start, start + step)
-        scores[rows] = (vectors.take(candidates[rows], axis=0) @ vectors[rows, :, None])[:, :, 0]
-    scores[candidates == nodes] = -np.inf
-    scores[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -np.inf
-    best = np.argpartition(-scores, degree - 1, axis=1)[:, :degree]
-    return np.where(scores[nodes, best] > -np.inf, candidates[nodes, best], nodes), scores[nodes, best]
-
-
-def with_reverse_links(nearest: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Each node's nearest, followed by as many of the nodes that chose it, nearest first."""
-    count, degree = nearest.shape
-    order = np.lexsort((-scores.ravel(), nearest.ravel()))
-    chosen = nearest.ravel()[order]
-    place = arrays.ranges(0, np.diff(arrays.run_bounds(chosen)))
-    reverse = np.repeat(np.arange(count)[:, None], degree, axis=1)
-    reverse[chosen[place < degree], place[place < degree]] = order[place < degree] // degree
-    return np.hstack([nearest, reverse])
-
-
-def entry_nodes(links: np.ndarray, beam: int) -> np.ndarray:
-    """The first ``beam`` nodes, and each further one that no earlier entry links to.
-
-    Every node is then at most one link from an entry. One entry per connected component would not do: a walk
-    doesn't cross the poor matches that lie between two loosely linked clusters.
+_FIRST_OFFERS = 2
+
+
+def compare_circles(circles: pa.Table, members: pa.Table, width: int, scale: float, degree: int) -> pa.Table:
+    """Offer each member of a circle those of the others that beat its ``bar``, at most ``degree`` from all circles.
+
+    A member without a bar takes its best two from each circle. Vectors are divided by ``scale`` to fit float32.
     """
-    is_entry, covered = np.zeros((2, len(links)), bool)
-    for node, linked in enumerate(links):
-        if node < beam or not covered[node]:
-            is_entry[node] = covered[linked] = True
-    return np.flatnonzero(is_entry)
-
-
-def wide_enough_beam(
-    vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, count: int, beam: int, recall: float
-) -> int:
-    """Double a beam until walks for a few queries find that share of their ``count`` nearest by an exact search."""
-    count = min(count, len(vectors))
-    exact = queries @ vectors.T
-    is_near = exact >= np.partition(exact, -count, axis=1)[:, -count, None]
-    while beam < len(vectors):
-        entries = entry_nodes(links, beam)
-        found, _ = greedy_search(vectors, links, entries, queries, np.full(len(queries), entries[0]), beam)
-        if np.minimum(np.take_along_axis(is_near, found, axis=1).sum(axis=1), count).mean() >= recall * count:
-            break
-        beam *= 2
-    return beam
-
-
-def greedy_search(
-    vectors: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray, own: np.ndarray, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the best ``beam`` nodes that a best-first walk meets, and their scores, in no order.
-
-    A walk starts at the best of all ``entries`` and the query's ``own`` node, which is any entry for a query from
-    another shard. It ends when it has followed the links of all its best nodes.
+    members = members.sort_by("place")
+    places, nobody = members["place"].to_numpy(), len(members)
+    vectors = np.zeros((nobody + 1, width), np.float32)
+    np.divide(arrays.matrix(members["embedding"], width), scale, out=vectors[:-1], casting="same_kind")
+    bars = np.append(members["bar"].to_numpy(), np.inf).astype(np.float32)
+    seated, bounds = arrays.flat_values(circles["circle"])
+    seats = np.full((len(circles), 2 * degree + 1), nobody)
+    seats[np.arange(seats.shape[1]) < np.diff(bounds)[:, None]] = np.searchsorted(places, seated)
+
+    step = max(1, _VALUES_AT_ONCE // (seats.shape[1] * max(width, seats.shape[1])))
+    found = [_pairs_above_bars(vectors, seats[start : start + step], bars) for start in range(0, len(seats), step)]
+    owner, other, scores = map(np.concatenate, zip(*found))
+    best = _best_of_each(owner, other, scores, degree)
+    return _offers(places, owner[best], places[other[best]], scores[best])
+
+
+def keep_best(lists: pa.Table, offers: pa.Table, length: int) -> pa.Table:
+    """Merge offers into ranked lists of at most ``length`` distinct places. Ties go to the smaller place."""
+    parts = []
+    for rows in filter(len, (offers, lists)):
+        nearest, bounds = arrays.flat_values(rows["nearest"])
+        row = pc.index_in(rows["place"], lists["place"].combine_chunks()).to_numpy().astype(np.int64)
+        parts.append((row[arrays.owners(bounds)], nearest, arrays.flat_values(rows["scores"])[0]))
+    owner, other, scores = map(np.concatenate, zip(*parts))
+    best = _best_of_each(owner, other, scores, length)
+    bounds = arrays.bounds_of(np.bincount(owner[best], minlength=len(lists)))
+    merged = {"nearest": arrays.list_column(other[best], bounds), "scores": arrays.list_column(scores[best], bounds)}
+    return pa.table(dict(zip(lists.column_names, lists.columns)) | merged)
+
+
+def ask_shards(walks: pa.Table, circles: pa.Table, beam: int, nodes: int, shard_rows: int) -> pa.Table:
+    """A request per walk and shard for the ``wanted`` rows: those that its frontier links to and its list lacks.
+
+    A walk without a frontier has run out of links before its beam was full, and asks for evenly spread nodes.
     """
-    walks, beam = np.arange(len(queries))[:, None], min(beam, len(entries))
-    starts = np.column_stack([np.tile(entries, (len(queries), 1)), own])
-    own_scores = np.where(np.isin(own, entries), -np.inf, inner_products(queries, walks[:, 0], vectors, own))
-    pooled = np.column_stack([queries @ vectors[entries].T, own_scores])
-    kept = np.argpartition(-pooled, beam - 1, axis=1)[:, :beam]
-    best, scores = starts[walks, kept], pooled[walks, kept]
-    unexplored = np.ones(best.shape, bool)
-    # Zero until a walk meets a node. The number written then tells apart the links that reach it in one step.
-    met = np.zeros((len(queries), len(vectors)), np.int16)
-    met[walks, starts] = 1
-    while unexplored.any():
-        chosen = np.argsort(np.where(unexplored, -scores, np.inf), axis=1)[:, :_EXPANDED_AT_ONCE]
-        unexplored[walks, chosen] = False
-        reached = links[best[walks, chosen]].reshape(len(queries), -1)
-        walk, link = np.nonzero(met[walks, reached] == 0)
-        node = reached[walk, link]
-        met[walk, node] = link + 1
-        new = met[walk, node] == link + 1
-        walk, link, node = walk[new], link[new], node[new]
-
-        gained = np.full(reached.shape, -np.inf)
-        gained[walk, link] = inner_products(queries, walk, vectors, node)
-        pooled = np.hstack([scores, gained])
-        kept = np.argpartition(-pooled, best.shape[1] - 1, axis=1)[:, : best.shape[1]]
-        best, scores = np.hstack([best, reached])[walks, kept], pooled[walks, kept]
-        unexplored = np.hstack([unexplored, gained > -np.inf])[walks, kept]
-    return best, scores
-
-
-def inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    frontier, bounds = arrays.flat_values(walks["frontier"])
+    stuck = np.flatnonzero(np.diff(bounds) == 0)[:, None]
+    keys = _pairs(stuck, (walks["place"].to_numpy()[stuck] + np.arange(beam) * (nodes // beam)) % nodes).ravel()
+    if len(frontier):
+        row = pc.index_in(frontier, circles["via"].combine_chunks())
+        linked, link_bounds = arrays.flat_values(circles["circle"].take(row))
+        keys = np.append(keys, _pairs(np.repeat(arrays.owners(bounds), np.diff(link_bounds)), linked))
+    keys.sort()
+    listed, list_bounds = arrays.flat_values(walks["nearest"])
+    keys = np.setdiff1d(keys[arrays.run_bounds(keys)[:-1]], _pairs(arrays.owners(list_bounds), listed), True)
+
+    walk, (shard, wanted) = keys >> _PLACE_BITS, np.divmod(keys & (1 << _PLACE_BITS) - 1, shard_rows)
+    runs = arrays.run_bounds(_pairs(walk, shard))
+    requests = walks.select(["place", "embedding", "bar"]).take(walk[runs[:-1]])
+    requests = requests.append_column("shard", pa.array(shard[runs[:-1]]))
+    return requests.append_column("wanted", arrays.list_column(wanted.astype(np.int32), runs))
+
+
+def answer_requests(requests: pa.Table, shard: pa.Table, width: int) -> pa.Table:
+    """Score the wanted rows of a shard in double precision, and offer each walk those that reach its ``bar``."""
+    if not len(requests):
+        return pa.table({})
+    shard = shard.sort_by("place")
+    wanted, bounds = arrays.flat_values(requests["wanted"])
+    request = arrays.owners(bounds)
+    queries, vectors = (arrays.matrix(rows["embedding"], width).astype(float) for rows in (requests, shard))
+    scores = _inner_products(queries, request, vectors, wanted)
+    good = ~(scores < requests["bar"].to_numpy()[request])
+    return _offers(requests["place"].to_numpy(), request[good], shard["place"].to_numpy()[wanted[good]], scores[good])
+
+
+def best_scores(batches: Iterator[pa.RecordBatch], trial: pa.Table, width: int, count: int) -> Iterator[pa.RecordBatch]:
+    """The ``count`` largest scores of each trial query in each batch of vectors, by an exact search."""
+    queries = arrays.matrix(trial["embedding"], width).astype(float)
+    for batch in filter(len, batches):
+        vectors, taken = arrays.matrix(batch["embedding"], width).astype(float), min(count, len(batch))
+        best = np.argpartition(queries @ vectors.T, -taken, axis=1)[:, -taken:]
+        query = np.repeat(np.arange(len(queries)), taken)
+        scores = _inner_products(queries, query, vectors, best.ravel())
+        yield pa.record_batch({"place": trial["place"].to_numpy()[query], "score": scores})
+
+
+def _pairs_above_bars(vectors: np.ndarray, seats: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The last row of ``vectors`` stands for an empty seat."""
+    seated, own = vectors.take(seats, axis=0), np.arange(seats.shape[1])
+    scores = seated @ np.ascontiguousarray(seated.swapaxes(1, 2))
+    np.copyto(scores, -np.inf, where=(seats == len(vectors) - 1)[:, None, :])
+    scores[:, own, own] = -np.inf
+    bars = bars[seats]
+    unset = np.isneginf(bars)
+    bars[unset] = np.sort(scores[unset], axis=1)[:, -_FIRST_OFFERS - 1]
+    circle, one, other = np.unravel_index(np.flatnonzero(scores > bars[:, :, None]), scores.shape)
+    return seats[circle, one], seats[circle, other], scores[circle, one, other]
+
+
+def _best_of_each(owner: np.ndarray, other: np.ndarray, scores: np.ndarray, length: int) -> np.ndarray:
+    """Where each owner's best ``length`` distinct others stand, by owner and rank. Of repeats, the first counts."""
+    distinct = np.unique(_pairs(owner, other), return_index=True)[1]
+    ranked = distinct[np.lexsort((-scores[distinct], owner[distinct]))]
+    return ranked[arrays.ranges(0, np.diff(arrays.run_bounds(owner[ranked]))) < length]
+
+
+def _offers(places: np.ndarray, owner: np.ndarray, nearest: np.ndarray, scores: np.ndarray) -> pa.Table:
+    runs = arrays.run_bounds(owner)
+    lists = {"nearest": arrays.list_column(nearest, runs), "scores": arrays.list_column(scores.astype(float), runs)}
+    return pa.table({"place": places[owner[runs[:-1]]], **lists})
+
+
+def _pairs(owner: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return owner << _PLACE_BITS | place
+
+
+def _inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """The inner products of pairs of rows, gathered a cache's worth at a time."""
     products, step = np.empty(len(left_rows)), max(1, _VALUES_AT_ONCE // 8 // left.shape[1])
     for start in range(0, len(products), step):

@@ -1,171 +1,72 @@
-"""Approximate nearest neighbours by inner product, on a graph built by NN-descent (Dong, Charikar and Li, 2011).
+"""Approximate nearest neighbours by inner product: greedy walks on one graph of all vectors, built by NN-descent."""
 
-The vectors are dealt into shards by a hash, and links stay within a shard. That bounds what a task holds and spreads
-any dense region over all shards. Each query walks every shard, from entries that leave no node out of reach.
-"""
-
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwright.llm import arrays
-from lapwright.llm.graph_steps import (
-    best_candidates,
-    entry_nodes,
-    greedy_search,
-    inner_products,
-    wide_enough_beam,
-    with_reverse_links,
-)
+from lapwright.llm.graph_descent import PlacedNodes, descend, first_rows
+from lapwright.llm.graph_walks import walk_graph
 from lapwright.llm.vectors import Vectors
 from lapwright.operators.joins import salted_join
-from lapwright.session import default_setting
+from lapwright.operators.ordering import with_ranks
 from lapwright.sources.scratch import stage, stage_lookup
 
-_LINKS = "shard int, place int, links array<int>, changed long"
-_BLOCK_QUERIES = 2048
-_WALKS_AT_ONCE = 256
-_TRIAL_QUERIES = 48
+_GATHERED_VALUES = 1 << 24
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index of vectors. ``links`` lists for each ``place`` of a ``shard`` its nearest and then its reverse links."""
+    """An index of vectors. ``circles`` gives each ``place`` of the ``nodes`` the ``circle`` of places it links to."""
 
     vectors: Vectors
-    shards: int
-    links: DataFrame
+    nodes: PlacedNodes
+    circles: DataFrame
+    degree: int
 
     @classmethod
     def build(
-        cls, rows: DataFrame, degree: int = 20, shard_rows: int = 8192, settled: float = 0.1, max_steps: int = 10
+        cls, rows: DataFrame, degree: int = 20, shard_rows: int = 8192, settled: float = 0.1, max_steps: int = 20
     ) -> "NeighbourGraph":
         """Index every usable vector of a table (``vec_id``, ``embedding``). Other columns are ignored.
 
-        Each node starts with random neighbours. A step joins the graph with itself to offer a node the links of
-        its neighbours, of which it keeps the ``degree`` nearest. The steps end once they replace less than the
-        ``settled`` share of all neighbours.
+        Each node starts with random neighbours from the whole table. A step joins the graph with itself and the
+        vectors to offer a node the neighbours of its neighbours, of which it keeps the ``degree`` nearest. The steps
+        end once they replace less than the ``settled`` share of all neighbours, or after ``max_steps``; a rougher
+        graph costs a wider search, not recall. A task takes at most ``shard_rows`` nodes, and fewer of wide vectors.
 
         Vectors that are null, empty, zero or have a null or non-finite component take no part, nor do rows without
         an id. A shorter vector is read as ending in zeros. Rows that repeat an id are one vector, the usable one
         that sorts first. Exact copies share a node. No rows give a graph in which nothing is found.
         """
         vectors = Vectors.prepare(rows)
-        shards, width = max(1, math.ceil(vectors.count / shard_rows)), vectors.dimensions
-        by_shard = _sharded(vectors, shards).repartitionById(shards, "shard").groupBy("shard")
-        links = stage(by_shard.applyInArrow(lambda nodes: _random_links(nodes, width, degree), _LINKS))
-        # The join and the step after it can then both use one partitioning by shard, so no offer is shuffled.
-        with default_setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-            for _ in range(max_steps):
-                offers = _neighbours_of_neighbours(links.repartitionById(shards, "shard"), degree)
-                met = by_shard.cogroup(offers.groupBy("shard"))
-                links = stage(met.applyInArrow(lambda nodes, offered: _descend(nodes, offered, width, degree), _LINKS))
-                if (links.select(F.avg("changed")).first()[0] or 0) < settled * degree:
-                    break
-        return cls(vectors, shards, links)
+        ranked = with_ranks(vectors.nodes.select("node"), [], rank=["node"])
+        placed = vectors.nodes.join(ranked, "node").select((F.col("rank") - 1).alias("place"), "node", "embedding")
+        shard_rows = max(1, min(shard_rows, _GATHERED_VALUES // ((2 * degree + 1) * vectors.dimensions)))
+        nodes = PlacedNodes(stage_lookup(placed), vectors.count, vectors.dimensions, shard_rows)
+        return cls(vectors, nodes, stage_lookup(descend(nodes, degree, settled, max_steps)), degree)
 
     def search(self, query_ids: DataFrame, count: int, beam: int = 128, recall: float = 0.93) -> DataFrame:
         """The ``count`` nearest other vectors found for each indexed ``vec_id`` of ``query_ids``, or all if fewer.
 
         Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the inner product
-        of the original vectors in double precision. A wider ``beam`` finds more of the true neighbours. Each task tries
-        it on 48 of its queries against an exact search of its shard, and widens it until they reach the ``recall``.
+        of the original vectors in double precision. Each walk starts at the query's own node. A wider ``beam`` finds
+        more of the true neighbours: it is widened until 128 of the queries reach the ``recall`` against an exact
+        search of all rows. That search only measures, and adds nothing to any result.
         """
-        usable = stage(self.vectors.usable)
-        queries = stage(usable.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
-        blocks, width = max(1, math.ceil(queries.count() / _BLOCK_QUERIES)), self.vectors.dimensions
-
-        def to_every(rows: DataFrame, name: str, parts: int) -> DataFrame:
-            return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-
-        graph = _sharded(self.vectors, self.shards).unionByName(self.links.drop("changed"), allowMissingColumns=True)
-        asked = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-        found = (
-            to_every(graph, "block", blocks)
-            .groupBy("shard", "block")
-            .cogroup(to_every(asked, "shard", self.shards).groupBy("shard", "block"))
-            .applyInArrow(
-                lambda shard, block: _search_shard(shard, block, width, count + 1, max(beam, count + 1), recall),
-                "query_id long, node long, score double",
-            )
-        )
-        nearest = stage(_first(found, "query_id", [F.desc("score"), "node"], count + 1).drop("rank"))
-        members = stage_lookup(_first(usable.select("node", "vec_id"), "node", ["vec_id"], count + 1).drop("rank"))
-        others = salted_join(nearest, members, ["node"], ["query_id"]).where("vec_id != query_id")
-        ranked = _first(others, "query_id", [F.desc("score"), "vec_id"], count)
+        queries = stage(self.vectors.usable.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
+        best = F.slice(F.arrays_zip("nearest", "scores"), 1, count + 1).alias("best")
+        found = stage_lookup(self.walks(queries, count, beam, recall).select("node", best))
+        answered = salted_join(queries, found, ["node"], ["vec_id"])
+        nearest = stage(answered.select("vec_id", F.inline("best")).toDF("query_id", "place", "score"))
+
+        copies = first_rows(self.vectors.usable, "node", ["vec_id"], count + 1)
+        members = stage_lookup(copies.join(self.nodes.rows, "node").select("place", "vec_id"))
+        others = salted_join(nearest, members, ["place"], ["query_id"]).where("vec_id != query_id")
+        ranked = first_rows(others, "query_id", [F.desc("score"), "vec_id"], count)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
-
-def _sharded(vectors: Vectors, shards: int) -> DataFrame:
-    return vectors.nodes.select(F.pmod(F.hash("node"), F.lit(shards)).alias("shard"), "node", "embedding")
-
-
-def _neighbours_of_neighbours(links: DataFrame, degree: int) -> DataFrame:
-    """Offer each node its own links and those of its nearest neighbours."""
-    via = F.explode(F.array_append(F.slice("links", 1, degree), F.col("place")))
-    hops = links.select("shard", "place", via.alias("via"))
-    return hops.join(links.select("shard", F.col("place").alias("via"), "links").hint("shuffle_hash"), ["shard", "via"])
-
-
-def _first(rows: DataFrame, key: str, order: list, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
-def _in_places(nodes: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's ids and vectors in the hash-random order that defines their places."""
-    ids = nodes["node"].to_numpy()
-    order = np.argsort(arrays.scramble(ids))
-    return ids[order], arrays.matrix(nodes["embedding"], width).astype(float)[order]
-
-
-def _random_links(nodes: pa.Table, width: int, degree: int) -> pa.Table:
-    candidates = np.random.default_rng(0).integers(len(nodes), size=(len(nodes), 8 * degree))
-    return _keep_nearest(nodes, candidates, candidates[:, :degree], width)
-
-
-def _descend(nodes: pa.Table, offers: pa.Table, width: int, degree: int) -> pa.Table:
-    place = offers["place"].to_numpy()
-    own_first = np.argsort(2 * place + (offers["via"].to_numpy() != place))
-    candidates = arrays.flat_values(offers["links"])[0].reshape(len(offers), -1)[own_first].reshape(len(nodes), -1)
-    return _keep_nearest(nodes, candidates, candidates[:, :degree], width)
-
-
-def _keep_nearest(nodes: pa.Table, candidates: np.ndarray, previous: np.ndarray, width: int) -> pa.Table:
-    _, vectors = _in_places(nodes, width)
-    scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
-    nearest, scores = best_candidates(scaled, candidates, previous.shape[1])
-    return pa.table(
-        {
-            "shard": nodes["shard"],
-            "place": np.arange(len(nodes), dtype=np.int32),
-            "links": arrays.matrix_column(with_reverse_links(nearest, scores).astype(np.int32)),
-            "changed": (nearest[:, :, None] != previous[:, None, :]).all(axis=2).sum(axis=1),
-        }
-    )
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, width: int, count: int, beam: int, recall: float) -> pa.Table:
-    found = [pa.schema({"query_id": pa.int64(), "node": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(shard) or not len(block):
-        return found[0]
-    ids, vectors = _in_places(shard.filter(shard["node"].is_valid()), width)
-    links = shard.filter(shard["place"].is_valid()).sort_by("place")["links"]
-    links = arrays.flat_values(links)[0].reshape(len(ids), -1)
-    trial = block["embedding"].take(np.argsort(arrays.scramble(block["vec_id"].to_numpy()))[:_TRIAL_QUERIES])
-    beam = wide_enough_beam(vectors, links, arrays.matrix(trial, width).astype(float), count, beam, recall)
-    entries = entry_nodes(links, beam)
-    for batch in block.combine_chunks().to_batches(_WALKS_AT_ONCE):
-        queries = arrays.matrix(batch["embedding"], width).astype(float)
-        own = pc.index_in(batch["node"], pa.array(ids)).fill_null(int(entries[0])).to_numpy()
-        places, scores = greedy_search(vectors, links, entries, queries, own, beam)
-        places = np.take_along_axis(places, np.lexsort((ids[places], -scores))[:, :count], axis=1)
-        query = np.repeat(np.arange(len(queries)), places.shape[1])
-        exact = inner_products(queries, query, vectors, places.ravel())
-        found.append(pa.table({"query_id": batch["vec_id"].take(query), "node": ids[places.ravel()], "score": exact}))
-    return pa.concat_tables(found)
+    def walks(self, queries: DataFrame, count: int, beam: int, recall: float) -> DataFrame:
+        """The finished walk from each distinct ``node`` of ``queries``, with the places that it ``explored``."""
+        starts = stage(self.nodes.rows.join(queries.select("node").distinct(), "node", "left_semi"))
+        return walk_graph(starts, self.nodes, self.circles, self.degree, count, beam, recall)

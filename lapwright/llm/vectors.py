@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.operators.joins import salted_join
-from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.sources.scratch import stage, stage_lookup, stage_result
 
 
 @dataclass(frozen=True)
 class Vectors:
     """The rows that can take part in a comparison, with exact copies folded into one node.
 
-    ``usable`` has ``vec_id``, ``embedding`` and the row's ``node``: the smallest id with the same embedding.
+    ``usable`` has ``vec_id`` and the row's ``node``: the smallest id with the same embedding.
     ``nodes`` has ``node``, ``embedding`` and the number of its ``copies``.
     """
 
@@ -28,13 +28,24 @@ class Vectors:
 
         Rows that repeat an id count once, with the usable vector that sorts first.
         """
-        finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-        valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-        by_id = valid.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        unique = stage(by_id.agg(F.min("embedding").alias("embedding")))
-        nodes = stage(unique.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        copied = stage_lookup(nodes.where("copies > 1").select("embedding", "node"))
-        matched = salted_join(unique, copied, ["embedding"], ["vec_id"], "left")
-        usable = matched.withColumn("node", F.coalesce("node", "vec_id"))
+        folded = stage_result(rows.sparkSession, lambda: _fold_copies(rows))
+        nodes = folded.where("vec_id = node").select("embedding", "node", "copies")
         count, dimensions = nodes.select(F.count("*"), F.max(F.size("embedding"))).first()
-        return cls(usable, nodes, count, dimensions or 1)
+        return cls(folded.select("vec_id", "node"), nodes, count, dimensions or 1)
+
+
+def _fold_copies(rows: DataFrame) -> DataFrame:
+    """A row per usable id with its ``node``. Only the node's own row keeps the embedding."""
+    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    by_id = valid.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    unique = stage(by_id.agg(F.min("embedding").alias("embedding")))
+    distinct = unique.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    matched = salted_join(unique, stage_lookup(distinct.where("copies > 1")), ["embedding"], ["vec_id"], "left")
+    node = F.coalesce("node", "vec_id")
+    return matched.select(
+        "vec_id",
+        node.alias("node"),
+        F.when(node == F.col("vec_id"), F.col("embedding")).alias("embedding"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+    )
