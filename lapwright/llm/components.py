@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import task_rows
-from lapwright.sources.scratch import stage
+from lapwright.sources.scratch import stage, stage_result
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     the nodes whatever the shape of the graph. The steps are aggregates and salted joins, so a node with very
     many links is no burden. They end when the links that are left fit a task.
     """
-    return stage(_contract(links, 0))
+    return stage_result(links.sparkSession, lambda: _contract(links, 0))
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:

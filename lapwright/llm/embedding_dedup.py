@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,22 @@ from lapwright.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from lapwright.llm.tiles import compare_in_tiles
 from lapwright.llm.vectors import Vectors
 from lapwright.operators.joins import salted_join
-from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.sources.scratch import stage, stage_lookup, stage_result
 
 _TILE_VALUES = 1 << 18
 _VECTORS_AT_ONCE = 256
-_SAMPLE_ROWS_PER_LIST = 8
+_SAMPLE_ROWS_PER_CENTRE = 8
+_LEAST_WAVE_VALUES = 1 << 22
 _ROUNDING_SLACK = 1e-4
 
 
 def embedding_duplicates(
-    rows: DataFrame, threshold: float = 0.95, sample_rows: int = 32_768, probe_sigmas: float = 2.5
+    rows: DataFrame,
+    threshold: float = 0.95,
+    sample_rows: int = 32_768,
+    probe_sigmas: float = 2.5,
+    list_rows: int = 4096,
+    wave_copies: float = 1.5,
 ) -> DataFrame:
     """Link the vectors (``vec_id``, ``embedding``) whose cosine, in double precision, is ``threshold`` or more.
 
@@ -34,31 +42,28 @@ def embedding_duplicates(
     without an id. A shorter vector is read as ending in zeros. Rows that repeat an id are one vector, the
     usable one that sorts first. No rows give no rows.
 
-    The quantizer is fitted on at most ``sample_rows`` vectors, which also bounds its size: there are as many
-    lists as the square root of the table, up to an eighth of the sample. Every vector is indexed. It probes each
-    list whose border is within ``probe_sigmas`` deviations of a duplicate's offset in one direction, however
-    many those are. A pair is missed only if neither probes the other's list, which takes twice that offset.
-    Table lookups discard only what the triangle inequality rules out. Links are counted where they are found,
-    and never emitted as pairs.
+    The quantizer is fitted on at most ``sample_rows`` vectors, which also bounds its size: each of its two levels
+    has at most an eighth as many centres. Within that, lists hold at most ``list_rows`` vectors on average. Every
+    vector is indexed. It probes each list whose borders are within ``probe_sigmas`` deviations of a duplicate's
+    offset in one direction, however many those are. A pair is missed only if neither probes the other's list.
+    Table lookups discard only what the triangle inequality rules out.
+
+    The lists are worked through in waves, each of which shuffles about ``wave_copies`` copies of the vectors and
+    frees them before the next. Links are counted where they are found, and never emitted as pairs.
     """
     vectors = Vectors.prepare(rows)
     width = SUBSPACE_WIDTH * math.ceil(vectors.dimensions / SUBSPACE_WIDTH)
-    quantizer = _fit_quantizer(vectors, width, sample_rows)
+    quantizer = _fit_quantizer(vectors, width, sample_rows, list_rows)
     margin = math.sqrt(2 - 2 * threshold) * min(0.5, probe_sigmas / math.sqrt(quantizer.used_dimensions))
     shared = rows.sparkSession.sparkContext.broadcast(vars(quantizer))
 
     added = {"home": "long", "code": "binary", "error": "double", "probes": "array<long>"}
     columns = vectors.nodes.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
     index = stage(vectors.nodes.mapInArrow(lambda batches: _index(batches, Quantizer(**shared.value), margin), columns))
-    roles = {"visits": F.lit(True), "hosts": F.col("group") == F.col("home")}
-    found = stage(
-        compare_in_tiles(
-            index.withColumn("group", F.explode("probes")).withColumns(roles),
-            lambda visitors, hosts: _link_tile(visitors, hosts, Quantizer(**shared.value), threshold),
-            "node long, links long, root long",
-            F.lit(width / _TILE_VALUES),
-        )
-    )
+    probes = index.select(F.sum(F.size("probes"))).first()[0] or 1
+    waves = math.ceil(probes / max(wave_copies * vectors.count, _LEAST_WAVE_VALUES / width))
+    steps = (partial(_link_wave, index, wave, waves, shared, threshold) for wave in range(waves))
+    found = reduce(DataFrame.union, [stage_result(rows.sparkSession, step) for step in steps])
 
     among_copies = vectors.nodes.where("copies > 1").select("node", F.col("copies") - 1)
     counts = found.select("node", "links").union(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
@@ -77,13 +82,19 @@ def embedding_duplicates(
     )
 
 
-def _fit_quantizer(vectors: Vectors, width: int, sample_rows: int) -> Quantizer:
+def list_layout(count: int, sampled: int, list_rows: int) -> tuple[int, int]:
+    """The number of cells for ``count`` vectors, and of lists in each, that a sample of that size can fit."""
+    most = math.ceil(sampled / _SAMPLE_ROWS_PER_CENTRE)
+    cells = min(math.isqrt(count), most)
+    return cells, min(math.ceil(count / (cells * list_rows)), most)
+
+
+def _fit_quantizer(vectors: Vectors, width: int, sample_rows: int, list_rows: int) -> Quantizer:
     if not vectors.count:
         return Quantizer.fit(np.zeros((1, width)), 1)
     draw = F.pmod(F.xxhash64("node"), F.lit(vectors.count))
     sample = vectors.nodes.where(draw < 2 * sample_rows).orderBy(draw, "node").limit(sample_rows).toArrow()
-    lists = min(math.isqrt(vectors.count), math.ceil(len(sample) / _SAMPLE_ROWS_PER_LIST))
-    return Quantizer.fit(_unit_rows(sample["embedding"], width), lists)
+    return Quantizer.fit(_unit_rows(sample["embedding"], width), *list_layout(vectors.count, len(sample), list_rows))
 
 
 def _unit_rows(embeddings: arrays.ArrowColumn, width: int) -> np.ndarray:
@@ -98,23 +109,37 @@ def _index(batches: Iterator[pa.RecordBatch], quantizer: Quantizer, margin: floa
             batch = whole.slice(start, _VECTORS_AT_ONCE)
             units = _unit_rows(batch["embedding"], quantizer.centroids.shape[1])
             homes, codes, errors = quantizer.encode(units)
-            probed = quantizer.lists_within(units, homes, margin)
+            row, probed = quantizer.lists_within(units, margin)
             added = {
                 "home": homes,
                 "code": arrays.binary_column(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
                 "error": errors,
-                "probes": arrays.list_column(probed.nonzero()[1], arrays.bounds_of(probed.sum(axis=1))),
+                "probes": arrays.list_column(probed, arrays.run_bounds(row)),
             }
             yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
 
+def _link_wave(index: DataFrame, wave: int, waves: int, shared: Broadcast, threshold: float) -> DataFrame:
+    """Link the vectors of one wave's lists with their visitors. Only at home does a vector need its code and probes."""
+    at_home = F.col("group") == F.col("home")
+    carried = {name: F.when(at_home, F.col(name)) for name in ("code", "error", "probes")}
+    in_wave = F.filter("probes", lambda probe: F.pmod(F.hash(probe), waves) == wave)
+    visits = index.withColumn("group", F.explode(in_wave))
+    return compare_in_tiles(
+        visits.withColumns({"visits": F.lit(True), "hosts": at_home, **carried}),
+        lambda visitors, hosts: _link_tile(visitors, hosts, Quantizer(**shared.value), threshold),
+        "node long, links long, root long",
+        F.lit(shared.value["centroids"].shape[1] / _TILE_VALUES),
+    )
+
+
 def _link_tile(visitors: pa.Table, hosts: pa.Table, quantizer: Quantizer, threshold: float) -> pa.Table:
     """For each vector that a tile links: how many rows it links it with, and one vector of its group there."""
     both = pa.concat_tables([hosts, visitors])
-    nodes, copies, homes, errors = (both[name].to_numpy() for name in ("node", "copies", "home", "error"))
+    nodes, copies, homes = (both[name].to_numpy() for name in ("node", "copies", "home"))
     units = _unit_rows(both["embedding"], quantizer.centroids.shape[1])
     codes = arrays.flat_bytes(hosts["code"])[0].reshape(len(hosts), len(quantizer.codebooks))
-    limits = (math.sqrt(2 - 2 * threshold) + errors[: len(hosts), None]) ** 2 + _ROUNDING_SLACK
+    limits = (math.sqrt(2 - 2 * threshold) + hosts["error"].to_numpy()[:, None]) ** 2 + _ROUNDING_SLACK
     probes, bounds = arrays.flat_values(hosts["probes"])
     host_probes = arrays.owners(bounds) << 32 | probes
 

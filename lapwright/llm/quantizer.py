@@ -12,40 +12,60 @@ _CELLS_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The ``centroids`` of the lists, a codebook per subspace, and how many dimensions the data really use."""
+    """A coarse quantizer in two levels, a codebook per subspace, and how many dimensions the data really use.
+
+    The cell of each of the ``centroids`` is divided again by the same ``offsets`` from it. There is a list for every
+    pair of the two, so a few thousand of each keep the lists of billions of vectors short.
+    """
 
     centroids: np.ndarray
+    offsets: np.ndarray
     codebooks: np.ndarray
     used_dimensions: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int) -> "Quantizer":
+    def fit(cls, sample: np.ndarray, cells: int, lists_per_cell: int = 1) -> "Quantizer":
         """Fit by k-means on a sample that is in random order and a whole number of subspaces wide."""
-        centroids = _kmeans(sample, lists)
+        centroids = _kmeans(sample, cells)
         residuals = sample - centroids[_nearest(sample, centroids)]
+        # The first rows seeded the centroids, so their residuals are too short to seed the offsets.
+        offsets = _kmeans(residuals[::-1], lists_per_cell)
+        residuals -= offsets[_nearest(residuals, offsets)]
         codebooks = np.stack([_kmeans(part, _CODEWORDS) for part in _subspaces(residuals)])
         centred = sample - sample.mean(axis=0)
         covariance = centred.T @ centred
-        return cls(centroids, codebooks, max(1.0, np.trace(covariance) ** 2 / max((covariance**2).sum(), 1e-300)))
+        used_dimensions = max(1.0, np.trace(covariance) ** 2 / max((covariance**2).sum(), 1e-300))
+        return cls(centroids, offsets, codebooks, used_dimensions)
+
+    def centres(self, lists: np.ndarray | int) -> np.ndarray:
+        """The points from which the residuals of some lists are measured."""
+        cell, offset = np.divmod(lists, len(self.offsets))
+        return self.centroids[cell] + self.offsets[offset]
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's list, its code of one byte per subspace, and its distance from what the code stands for."""
-        homes = _nearest(vectors, self.centroids)
-        parts = _subspaces(vectors - self.centroids[homes])
+        cells = _nearest(vectors, self.centroids)
+        homes = cells * len(self.offsets) + _nearest(vectors - self.centroids[cells], self.offsets)
+        parts = _subspaces(vectors - self.centres(homes))
         codes = np.stack([_nearest(part, book) for part, book in zip(parts, self.codebooks)])
         errors = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return homes, codes.T.astype(np.uint8), np.sqrt((errors**2).sum(axis=(0, 2)))
 
-    def lists_within(self, vectors: np.ndarray, homes: np.ndarray, margin: float) -> np.ndarray:
-        """For each vector and list, whether the vector is within ``margin`` of the border between it and its own."""
-        distances = _squared_distances(vectors, self.centroids)
-        excess = distances - np.take_along_axis(distances, homes[:, None], axis=1)
-        return excess <= 2 * margin * np.sqrt(_squared_distances(self.centroids[homes], self.centroids)) + 1e-9
+    def lists_within(self, vectors: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the pairs of a row and a list whose borders are within ``margin`` of it at both levels."""
+        row, cell = _cells_within(vectors, self.centroids, margin)
+        step, rows, lists = max(1, _CELLS_AT_ONCE // max(self.offsets.shape)), [], []
+        for start in range(0, len(row), step):
+            visitors, visited = row[start : start + step], cell[start : start + step]
+            visit, offset = _cells_within(vectors[visitors] - self.centroids[visited], self.offsets, margin)
+            rows.append(visitors[visit])
+            lists.append(visited[visit] * len(self.offsets) + offset)
+        return np.concatenate(rows), np.concatenate(lists)
 
     def asymmetric_distances(self, vectors: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances by table lookup, with a row per code of one list and a column per exact vector."""
         distances = np.zeros((len(codes), len(vectors)), np.float32)
-        for part, book, column in zip(_subspaces(vectors - self.centroids[home]), self.codebooks, codes.T):
+        for part, book, column in zip(_subspaces(vectors - self.centres(home)), self.codebooks, codes.T):
             distances += _squared_distances(book.astype(np.float32), part.astype(np.float32))[column]
         return distances
 
@@ -61,6 +81,13 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def _cells_within(points: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a point and a centre whose border with the point's nearest centre is within ``margin`` of it."""
+    distances = _squared_distances(points, centres)
+    apart = np.sqrt(_squared_distances(centres[distances.argmin(axis=1)], centres))
+    return np.nonzero(distances - distances.min(axis=1, keepdims=True) <= 2 * margin * apart + 1e-9)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     step, halves = max(1, _CELLS_AT_ONCE // len(centres)), (centres**2).sum(axis=1) / 2
     chunks = (points[start : start + step] for start in range(0, len(points), step))
