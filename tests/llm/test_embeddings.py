@@ -1,10 +1,14 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
-from lapwright.llm import embedding_dedup, queries
-from lapwright.llm.embedding_dedup import embedding_duplicates
+from lapwright.llm import embedding_dedup, graph_walks, queries
+from lapwright.llm.embedding_dedup import embedding_duplicates, list_layout
 from lapwright.llm.neighbour_graph import NeighbourGraph
 from lapwright.llm.quantizer import Quantizer
+from lapwright.session import run_together
+from lapwright.sources.scratch import stage
 from tests.llm.support import smallest_reachable, table
 
 COLUMNS = "vec_id long, embedding array<double>"
@@ -56,6 +60,32 @@ def test_links_match_brute_force_when_lists_span_tiles(spark, monkeypatch):
     assert sorted(map(tuple, embedding_duplicates(vector_table(spark, vectors), sample_rows=800).collect())) == expected
 
 
+@pytest.mark.parametrize("dimensions", [64, 384])
+def test_links_are_found_through_two_levels_of_lists_in_waves(spark, monkeypatch, record_property, dimensions):
+    monkeypatch.setattr(embedding_dedup, "_LEAST_WAVE_VALUES", 1)
+    rng = np.random.default_rng(8)
+    base, aside = unit(rng.normal(size=(2, 1500, dimensions)))
+    aside = unit(aside - (aside * base).sum(axis=1, keepdims=True) * base)
+    vectors = np.vstack([base, 0.9501 * base + np.sqrt(1 - 0.9501**2) * aside])
+    exact = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    linked = embedding_duplicates(stage(vector_table(spark, vectors)), sample_rows=800, list_rows=8, wave_copies=6)
+    found = linked.toPandas().sort_values("vec_id").n_links.to_numpy()
+    record_property("recall", found.sum() / exact.sum())
+    assert (found <= exact).all() and found.sum() >= 0.995 * exact.sum()
+
+
+@pytest.mark.parametrize("count", [10**5, 10**7, 10**9, 6 * 10**10])
+def test_lists_stay_short_as_the_table_grows(count):
+    cells, lists_per_cell = list_layout(count, 32_768, 4096)
+    assert count / (cells * lists_per_cell) <= 4096 and max(cells, lists_per_cell) <= 4096
+
+
+def test_the_second_level_divides_cells_evenly():
+    vectors = unit(np.random.default_rng(9).normal(size=(20_000, 32)))
+    sizes = np.bincount(Quantizer.fit(vectors[:2000], 20, 10).encode(vectors)[0])
+    assert len(sizes) == 200 and sizes.max() < 2 * sizes.mean()
+
+
 def test_table_lookups_stay_within_the_stated_error():
     vectors = unit(np.random.default_rng(1).normal(size=(2000, 32)))
     quantizer = Quantizer.fit(vectors[:1500], 10)
@@ -74,38 +104,66 @@ def test_odd_vectors_link_with_nothing(spark):
     assert list(map(tuple, found.orderBy("vec_id").collect())) == expected
 
 
-def test_search_of_a_full_shard_of_random_directions(spark):
-    vectors = unit(np.random.default_rng(2).normal(size=(8192, 64)))
-    rows = vector_table(spark, vectors)
-    share, asked = recall(NeighbourGraph.build(rows).search(rows.where("vec_id % 20 = 0"), 20), vectors, 20)
-    assert share >= 0.93 and asked == 410, share
+def clustered(clusters):
+    rng = np.random.default_rng(4)
+    centres = unit(rng.normal(size=(clusters, 64)))
+    return unit(centres[rng.integers(clusters, size=8192)] + rng.normal(0, 0.03, (8192, 64)))
 
 
-@pytest.mark.parametrize("dimensions", [128, 384])
-def test_search_widens_until_wide_vectors_are_found(spark, dimensions):
-    vectors = unit(np.random.default_rng(5).normal(size=(8192, dimensions)))
-    rows = vector_table(spark, vectors)
-    share, asked = recall(NeighbourGraph.build(rows).search(rows.where("vec_id % 20 = 0"), 20), vectors, 20)
-    assert share >= 0.9 and asked == 410, share
+def on_a_subspace(count):
+    """Directions that vary in only 8 of their 32 dimensions, as learnt embeddings use few of theirs."""
+    rng = np.random.default_rng(6)
+    return unit(rng.normal(size=(count, 8)) @ np.linalg.qr(rng.normal(size=(32, 8)))[0].T)
 
 
-@pytest.mark.parametrize(("clusters", "shard_rows"), [(100, 8192), (300, 8192), (150, 4096)])
-def test_search_reaches_every_separated_cluster(spark, clusters, shard_rows):
-    rng = np.random.default_rng(4)
-    centres = unit(rng.normal(size=(clusters, 64)))
-    vectors = unit(centres[rng.integers(clusters, size=8192)] + rng.normal(0, 0.03, (8192, 64)))
-    rows = vector_table(spark, vectors)
-    graph = NeighbourGraph.build(rows, shard_rows=shard_rows)
-    share, asked = recall(graph.search(rows.where("vec_id % 20 = 0"), 20), vectors, 20)
-    assert share >= 0.97 and asked == 410, share
+# The vectors, the rows of a shard, the step between query ids and the recall that must be reached.
+SEARCHES = {
+    "random directions": (lambda: unit(np.random.default_rng(2).normal(size=(8192, 64))), 8192, 20, 0.93),
+    "128 dimensions": (lambda: unit(np.random.default_rng(5).normal(size=(8192, 128))), 8192, 20, 0.9),
+    "384 dimensions": (lambda: unit(np.random.default_rng(5).normal(size=(8192, 384))), 8192, 20, 0.9),
+    "100 separated clusters": (lambda: clustered(100), 8192, 20, 0.97),
+    "300 separated clusters": (lambda: clustered(300), 8192, 20, 0.97),
+    "150 separated clusters": (lambda: clustered(150), 4096, 20, 0.97),
+    "uneven lengths and copies": (lambda: planted(np.random.default_rng(3), 1500), 2000, 10, 0.95),
+}
+
+
+@pytest.fixture(scope="module")
+def recalls(spark):
+    """A search is many small jobs, so all of them run side by side."""
+
+    def measure(make, shard_rows, step):
+        vectors = make()
+        rows = stage(vector_table(spark, vectors))
+        found = NeighbourGraph.build(rows, shard_rows=shard_rows).search(rows.where(f"vec_id % {step} = 0"), 20)
+        return *recall(found, vectors, 20), len(vectors[::step])
+
+    return dict(zip(SEARCHES, run_together(spark, *(partial(measure, *case[:3]) for case in SEARCHES.values()))))
+
+
+@pytest.mark.parametrize("case", SEARCHES)
+def test_search_reaches_its_recall_for_every_query(recalls, case, record_property):
+    share, answered, asked = recalls[case]
+    record_property("recall", share)
+    assert share >= SEARCHES[case][3] and answered == asked, share
+
+
+def test_a_walk_hardly_grows_with_the_table(spark):
+    def explored(count):
+        graph = NeighbourGraph.build(stage(vector_table(spark, on_a_subspace(count))), shard_rows=1000)
+        walks = graph.walks(graph.vectors.usable.where("vec_id % 20 = 0"), 20, 32, 0.93)
+        return walks.selectExpr("avg(size(explored))").first()[0]
+
+    small, large = run_together(spark, partial(explored, 1000), partial(explored, 8000))
+    assert large < 1.5 * small and large < 64, (small, large)
 
 
-def test_search_across_shards_with_uneven_lengths_and_copies(spark):
-    vectors = planted(np.random.default_rng(3), 1500)
+def test_shards_that_every_query_wants_are_split_into_lanes(spark, monkeypatch):
+    monkeypatch.setattr(graph_walks, "_TASK_VALUES", 2000)
+    vectors = np.random.default_rng(7).uniform(size=(300, 8))
+    vectors[:30] *= 10
     rows = vector_table(spark, vectors)
-    graph = NeighbourGraph.build(rows, shard_rows=2000)
-    share, _ = recall(graph.search(rows.where("vec_id % 10 = 0"), 20), vectors, 20)
-    assert share >= 0.95, share
+    assert recall(NeighbourGraph.build(rows, shard_rows=50).search(rows, 20, beam=32), vectors, 20) == (1.0, 300)
 
 
 def test_search_query(spark, data_root):
