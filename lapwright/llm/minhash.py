@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwright.llm import arrays
+from lapwright.llm import arrays, meetings
 from lapwright.llm.components import components, unite
 from lapwright.llm.tiles import compare_in_tiles
 from lapwright.llm.words import hash_words, shingle_sets
@@ -22,6 +22,8 @@ from lapwright.sources.scratch import stage, stage_lookup
 _CHUNK_BYTES = 1 << 19
 _TILE_ROWS = 2048
 _TILE_SHINGLES = 1 << 20
+# A pair of full sets costs far more than a pair of signatures, so a set takes this many of a tile's rows.
+_ROWS_PER_SET = 4
 _VISITORS_AT_ONCE = 16
 _LEADERS_TRIED = 2
 _FEW_PAIRS_PER_SET = 4
@@ -98,7 +100,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     Equal sets are folded into one before banding. Each document is then tried against the leaders of its
     buckets, which settles a group of near copies in linear time. Whatever that leaves apart inside a bucket
-    is compared exhaustively in tiles, so no bucket is capped and no candidate is lost.
+    is ruled out by an exact bound or compared in tiles, so no bucket is capped and no candidate is lost.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     columns = "doc_id long, n_shingles long, content binary, signature array<long>, bands array<long>"
@@ -107,9 +109,9 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     copies = _copies(linkable)
     members = _bucket_members(linkable.join(copies, ["doc_id", "content"], "left_anti"))
-    wanted = texts.toDF("node", "text").join(members.select("node").distinct(), "node", "left_semi").distinct()
     columns = "node long, signature array<long>, shingles array<long>"
-    sets = stage(wanted.mapInArrow(partial(_full_sets, method), columns))
+    sets = _candidate_texts(texts, sketches, members).mapInArrow(partial(_full_sets, method), columns)
+    sets = stage(sets.withColumn("size", F.size("shingles").cast("long")).where("size > 0"))
 
     settled = components(_links_to_leaders(members, sets, method))
     links = _remaining_links(members, sets, settled, method).union(settled).union(copies.select("doc_id", "first"))
@@ -155,6 +157,15 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return stage(salted_join(entries, shared, ["group"], ["node"]))
 
 
+def _candidate_texts(texts: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct texts of each ``node`` in a bucket. Only those of ids that repeat are compared for that."""
+    ids = sketches.groupBy(F.col("doc_id").alias("node")).agg((F.count("*") > 1).alias("repeats"))
+    wanted = stage_lookup(ids.join(members.select("node").distinct(), "node", "left_semi"))
+    texts, repeating = texts.toDF("node", "text"), wanted.where("repeats")
+    single = texts.join(wanted.where("NOT repeats"), "node", "left_semi")
+    return single if repeating.isEmpty() else single.union(texts.join(repeating, "node", "left_semi").distinct())
+
+
 def _links_to_leaders(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
         values = sets.select("node", column)
@@ -183,23 +194,17 @@ def _remaining_links(members: DataFrame, sets: DataFrame, settled: DataFrame, me
     travels only to its neighbourhood, not to each of its buckets.
     """
     labelled = sets.join(settled, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    in_buckets = stage(members.join(labelled, "node").select("group", "node", "component", "signature"))
-    by_signature = partial(_link_tile, method, False)
-    plausible = compare_in_tiles(_strays_visit(in_buckets), by_signature, _LINKS, F.lit(1 / _TILE_ROWS))
+    in_buckets = members.join(labelled, "node").select("group", "node", "component", "size", "signature")
+    in_buckets = meetings.mark_strays(stage(in_buckets))
+    bounds = meetings.overlap_bounds(in_buckets, labelled)
+    seated = meetings.bucket_roles(in_buckets, bounds, method.similar)
+    plausible = compare_in_tiles(seated, partial(_link_tile, method, False), _LINKS, F.lit(1 / _TILE_ROWS))
 
     neighbourhoods = components(plausible).toDF("component", "group")
-    in_neighbourhoods = stage(salted_join(labelled, neighbourhoods, ["component"], ["node"]))
-    load = 1 / _TILE_ROWS + F.size("shingles") / _TILE_SHINGLES
-    return compare_in_tiles(_strays_visit(in_neighbourhoods), partial(_link_tile, method, True), _LINKS, load)
-
-
-def _strays_visit(rows: DataFrame) -> DataFrame:
-    """Have all rows outside a group's largest component visit it. Pairs inside that one are linked already."""
-    sizes = rows.groupBy("group", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = sizes.groupBy("group").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    roles = {"visits": F.col("component") != F.col("largest"), "hosts": F.lit(True)}
-    return stage(salted_join(rows, stage_lookup(mixed), ["group"], ["node"]).withColumns(roles).drop("largest"))
+    in_neighbourhoods = meetings.mark_strays(stage(salted_join(labelled, neighbourhoods, ["component"], ["node"])))
+    seated = meetings.roles(in_neighbourhoods, bounds, method.similar)
+    load = _ROWS_PER_SET / _TILE_ROWS + F.size("shingles") / _TILE_SHINGLES
+    return compare_in_tiles(seated, partial(_link_tile, method, True), _LINKS, load)
 
 
 def _link_tile(method: MinHash, confirm: bool, visitors: pa.Table, hosts: pa.Table) -> pa.Table:

@@ -1,4 +1,6 @@
 import random
+import threading
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -8,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapwright.llm import minhash, queries
+from lapwright.llm import meetings, minhash, queries
 from lapwright.llm.arrays import flat_bytes
 from lapwright.llm.components import components
 from lapwright.llm.minhash import MinHash, differing_minima, drop_near_duplicates, near_duplicates
 from lapwright.llm.words import hash_words, shingle_sets
+from lapwright.session import run_together
 from tests.llm.support import documents, mutated, prose, shingles, smallest_reachable, table
 
 
@@ -59,6 +62,68 @@ def test_pages_from_one_template_are_not_compared_pair_by_pair(monkeypatch, page
     assert minhash._plausible_pairs(method, tile, tile).mean() > 0.5 and len(compared) == 1
 
 
+def templated_page(template, page, own_words):
+    return f"{template} {' '.join(f'p{page}w{word}' for word in range(own_words))}"
+
+
+def test_doubling_a_templated_family_at_most_doubles_the_pairs_that_meet(spark, monkeypatch, record_property):
+    template, tally, compare = prose(5, 400), threading.local(), minhash.compare_in_tiles
+
+    def counting(rows, *given):
+        groups = rows.groupBy("group").agg((F.count_if("visits") * F.count_if("hosts")).alias("pairs"))
+        tally.pairs += groups.select(F.sum("pairs")).first()[0] or 0
+        return compare(rows, *given)
+
+    def pairs_met(pages):
+        texts = [templated_page(template, page, 100) for page in range(pages)]
+        texts += [mutated(texts[page], page, 2) for page in range(0, pages, 10)]
+        texts.append(" ".join(template.split()[:350]))
+        tally.pairs = 0
+        found = dict(near_duplicates(documents(spark, texts)).select("doc_id", "component_id").collect())
+        assert found == dict(enumerate([*range(pages), *range(0, pages, 10), len(texts) - 1]))
+        return tally.pairs
+
+    monkeypatch.setattr(minhash, "compare_in_tiles", counting)
+    small, large = run_together(spark, partial(pairs_met, 500), partial(pairs_met, 1000))
+    record_property("pairs", (small, large))
+    assert large <= 2.2 * small and large < 50 * 1000, (small, large)
+
+
+def test_overlap_bounds_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "_FEW_STRAYS", 6)
+    monkeypatch.setattr(minhash, "_LEADERS_TRIED", 0)
+    rng, texts = random.Random(1), []
+    for family in range(40):
+        template, fewest = prose(100 + family, 100), rng.randrange(30)
+        pages = [templated_page(template, f"{family}x{page}", rng.randint(fewest, 45)) for page in range(family)]
+        texts += [*pages, *(mutated(page, family, rng.randint(1, 5)) for page in pages[::5])]
+        texts += [page.split(" ", rng.randint(15, 40))[-1] for page in pages[1::7]]
+    assert sorted(map(tuple, near_duplicates(documents(spark, texts)).collect())) == brute_force(texts)
+
+
+def test_every_pair_meets_unless_it_is_linked_or_both_sets_are_distinctive(spark):
+    kinds = [(stray, shareable) for stray in (False, True) for shareable in (None, 80, 90)] * 2
+    marked = [(0, node, 100, stray) for node, (stray, _) in enumerate(kinds)]
+    bounds = [(node, 100, shareable) for node, (_, shareable) in enumerate(kinds) if shareable]
+    seats = meetings.roles(
+        table(spark, marked, "group long, node long, size long, stray boolean"),
+        table(spark, bounds, "node long, size long, shareable long"),
+        MinHash().similar,
+    ).collect()
+    visitors, hosts = ([seat for seat in seats if seat[role]] for role in ("visits", "hosts"))
+    met = {(one.node, other.node) for one in visitors for other in hosts if one.group == other.group}
+    for one, other in combinations(range(len(kinds)), 2):
+        strays, shareables = zip(kinds[one], kinds[other])
+        assert bool(met & {(one, other), (other, one)}) == (any(strays) and shareables != (80, 80))
+
+
+def test_blank_texts_do_not_link_the_ids_that_they_repeat(spark):
+    template = prose(6, 400)
+    rows = [(page, text) for page in range(4) for text in (templated_page(template, page, 80), "")]
+    found = near_duplicates(table(spark, rows, "doc_id long, text string")).collect()
+    assert len(found) == 8 and all(row.kept for row in found)
+
+
 def test_query_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     texts = [row.text for row in queries.read_corpus_table(spark, folder, "documents").orderBy("doc_id").collect()]
