@@ -51,7 +51,7 @@ def overlap_bounds(marked: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def bucket_roles(marked: DataFrame, bounds: DataFrame, similar: Similar) -> DataFrame:
-    """The ``roles`` in the groups that gave the bounds. A set leaves a crowd in which even the smallest is too large."""
+    """The ``roles`` in the groups that gave the bounds. A set leaves a crowd if even its smallest is too large."""
     within_reach = similar(F.col("shareable"), F.col("size") + F.col("smallest"))
     return _roles(marked.join(bounds, ["node", "size"], "left").where(~F.col("crowded") | within_reach), similar)
 
@@ -59,17 +59,15 @@ def bucket_roles(marked: DataFrame, bounds: DataFrame, similar: Similar) -> Data
 def roles(marked: DataFrame, bounds: DataFrame, similar: Similar) -> DataFrame:
     """Say who ``visits`` and who ``hosts``, so that every pair of a group meets unless it is linked or ruled out.
 
-    The smaller set of a link shares enough for a partner of its own size, so two ``distinctive`` sets, which don't,
-    are never linked. A group becomes two. In one, the other strays visit everyone. In the second, distinctive strays
-    visit those of the largest component that aren't distinctive.
+    A new link has a stray at one end. It also has an anchor at one end, since its smaller set shares enough for a
+    partner of its own size. So either the strays or the anchors visit everyone, whichever are fewer in the group.
     """
     return _roles(marked.join(bounds, ["node", "size"], "left"), similar)
 
 
 def _roles(rows: DataFrame, similar: Similar) -> DataFrame:
-    stray, distinctive = F.col("stray"), ~similar(F.coalesce("shareable", "size"), 2 * F.col("size"))
-    second = F.col("second")
-    both = rows.withColumn("second", F.explode(F.array(F.lit(False), F.lit(True))))
-    seats = {"group": F.struct("group", second), "visits": stray & (distinctive == second), "hosts": ~(second & stray)}
-    seated = both.where(~second | (stray == distinctive)).withColumns(seats)
-    return seated.drop("second", "stray", "crowded", "smallest", "size", "shareable")
+    anchor = similar(F.coalesce("shareable", "size"), 2 * F.col("size"))
+    groups = rows.groupBy("group").agg((F.count_if(anchor) < F.count_if("stray")).alias("few_anchors"))
+    chosen = salted_join(rows, stage_lookup(groups.where("few_anchors")), ["group"], ["node"], "left")
+    seats = {"visits": F.when(F.col("few_anchors"), anchor).otherwise(F.col("stray")), "hosts": F.lit(True)}
+    return chosen.withColumns(seats).drop("few_anchors", "stray", "crowded", "smallest", "size", "shareable")

@@ -101,8 +101,9 @@ def test_overlap_bounds_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates(documents(spark, texts)).collect())) == brute_force(texts)
 
 
-def test_every_pair_meets_unless_it_is_linked_or_both_sets_are_distinctive(spark):
-    kinds = [(stray, shareable) for stray in (False, True) for shareable in (None, 80, 90)] * 2
+@pytest.mark.parametrize("majority", [(True, 80), (False, 90)])
+def test_every_pair_with_a_stray_and_an_anchor_meets_and_the_fewer_visit(spark, majority):
+    kinds = [(stray, shareable) for stray in (False, True) for shareable in (None, 80, 90)] * 2 + [majority] * 20
     marked = [(0, node, 100, stray) for node, (stray, _) in enumerate(kinds)]
     bounds = [(node, 100, shareable) for node, (_, shareable) in enumerate(kinds) if shareable]
     seats = meetings.roles(
@@ -110,11 +111,11 @@ def test_every_pair_meets_unless_it_is_linked_or_both_sets_are_distinctive(spark
         table(spark, bounds, "node long, size long, shareable long"),
         MinHash().similar,
     ).collect()
-    visitors, hosts = ([seat for seat in seats if seat[role]] for role in ("visits", "hosts"))
-    met = {(one.node, other.node) for one in visitors for other in hosts if one.group == other.group}
+    visitors = {seat.node for seat in seats if seat.visits}
+    assert sorted(seat.node for seat in seats if seat.hosts) == list(range(len(kinds))) and len(visitors) <= 8
     for one, other in combinations(range(len(kinds)), 2):
         strays, shareables = zip(kinds[one], kinds[other])
-        assert bool(met & {(one, other), (other, one)}) == (any(strays) and shareables != (80, 80))
+        assert visitors & {one, other} or not any(strays) or shareables == (80, 80)
 
 
 def test_blank_texts_do_not_link_the_ids_that_they_repeat(spark):
