@@ -17,7 +17,7 @@ from lapwright.llm.components import components, unite
 from lapwright.llm.tiles import compare_in_tiles
 from lapwright.llm.words import hash_words, shingle_sets
 from lapwright.operators.joins import salted_join
-from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.sources.scratch import stage, stage_lookup, stage_result
 
 _CHUNK_BYTES = 1 << 19
 _TILE_ROWS = 2048
@@ -108,7 +108,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     copies = _copies(linkable)
-    members = _bucket_members(linkable.join(copies, ["doc_id", "content"], "left_anti"))
+    originals = linkable.join(copies, ["doc_id", "content"], "left_anti")
+    members = stage_result(docs.sparkSession, partial(_bucket_members, originals))
     columns = "node long, signature array<long>, shingles array<long>"
     sets = _candidate_texts(texts, sketches, members).mapInArrow(partial(_full_sets, method), columns)
     sets = stage(sets.withColumn("size", F.size("shingles").cast("long")).where("size > 0"))
@@ -154,16 +155,22 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     entries = sketches.select(F.col("doc_id").alias("node"), F.explode("bands").alias("group"))
     buckets = entries.groupBy("group").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     shared = stage_lookup(buckets.where(F.col("leader") < F.col("last")).drop("last"))
-    return stage(salted_join(entries, shared, ["group"], ["node"]))
+    return salted_join(entries, shared, ["group"], ["node"])
 
 
 def _candidate_texts(texts: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct texts of each ``node`` in a bucket. Only those of ids that repeat are compared for that."""
+    """The distinct texts of each ``node`` in a bucket. Only those of ids that repeat are compared for that.
+
+    The ids are packed into a bitmap, 64 to a row. While that passes Spark's size check, no text is shuffled.
+    """
     ids = sketches.groupBy(F.col("doc_id").alias("node")).agg((F.count("*") > 1).alias("repeats"))
-    wanted = stage_lookup(ids.join(members.select("node").distinct(), "node", "left_semi"))
-    texts, repeating = texts.toDF("node", "text"), wanted.where("repeats")
-    single = texts.join(wanted.where("NOT repeats"), "node", "left_semi")
-    return single if repeating.isEmpty() else single.union(texts.join(repeating, "node", "left_semi").distinct())
+    wanted = ids.join(members.select("node").distinct(), "node", "left_semi")
+    word, bit = F.shiftright("node", 6), F.expr("shiftleft(1L, int(node & 63))")
+    bitmap = stage_lookup(wanted.groupBy(word.alias("word"), "repeats").agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    texts, repeating = texts.toDF("node", "text"), bitmap.where("repeats")
+    single = texts.join(bitmap.where("NOT repeats"), is_set, "left_semi")
+    return single if repeating.isEmpty() else single.union(texts.join(repeating, is_set, "left_semi").distinct())
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
