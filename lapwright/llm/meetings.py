@@ -35,14 +35,15 @@ def mark_strays(rows: DataFrame) -> DataFrame:
     return stage(mixed.withColumns(marks).drop("largest", "strays"))
 
 
-def overlap_bounds(marked: DataFrame, sets: DataFrame) -> DataFrame:
+def overlap_bounds(marked: DataFrame, sets: DataFrame) -> DataFrame | None:
     """For each ``node`` and ``size`` in a crowded group, its ``shareable`` shingles: those that another component has.
 
     Only the sets of crowded groups are counted, so the bound holds between any two of them and for no other pair.
+    Without such a group there are no bounds.
     """
     crowd = marked.where("crowded")
     if crowd.isEmpty():
-        return crowd.select("node", "size", F.col("size").alias("shareable")).limit(0)
+        return None
     counted = stage(sets.join(stage_lookup(crowd.select("node").distinct()), "node", "left_semi").drop("signature"))
     uses = counted.select("node", "size", "component", F.explode("shingles").alias("shingle"))
     shared = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared")).where("shared")
@@ -50,18 +51,22 @@ def overlap_bounds(marked: DataFrame, sets: DataFrame) -> DataFrame:
     return stage_lookup(matched.groupBy("node", "size").agg(F.count("shared").alias("shareable")))
 
 
-def bucket_roles(marked: DataFrame, bounds: DataFrame, similar: Similar) -> DataFrame:
+def bucket_roles(marked: DataFrame, bounds: DataFrame | None, similar: Similar) -> DataFrame:
     """The ``roles`` in the groups that gave the bounds. A set leaves a crowd if even its smallest is too large."""
+    if bounds is None:
+        return _seated(marked, F.col("stray"))
     within_reach = similar(F.col("shareable"), F.col("size") + F.col("smallest"))
     return _roles(marked.join(bounds, ["node", "size"], "left").where(~F.col("crowded") | within_reach), similar)
 
 
-def roles(marked: DataFrame, bounds: DataFrame, similar: Similar) -> DataFrame:
+def roles(marked: DataFrame, bounds: DataFrame | None, similar: Similar) -> DataFrame:
     """Say who ``visits`` and who ``hosts``, so that every pair of a group meets unless it is linked or ruled out.
 
     A new link has a stray at one end. It also has an anchor at one end, since its smaller set shares enough for a
     partner of its own size. So either the strays or the anchors visit everyone, whichever are fewer in the group.
     """
+    if bounds is None:
+        return _seated(marked, F.col("stray"))
     return _roles(marked.join(bounds, ["node", "size"], "left"), similar)
 
 
@@ -69,5 +74,9 @@ def _roles(rows: DataFrame, similar: Similar) -> DataFrame:
     anchor = similar(F.coalesce("shareable", "size"), 2 * F.col("size"))
     groups = rows.groupBy("group").agg((F.count_if(anchor) < F.count_if("stray")).alias("few_anchors"))
     chosen = salted_join(rows, stage_lookup(groups.where("few_anchors")), ["group"], ["node"], "left")
-    seats = {"visits": F.when(F.col("few_anchors"), anchor).otherwise(F.col("stray")), "hosts": F.lit(True)}
-    return chosen.withColumns(seats).drop("few_anchors", "stray", "crowded", "smallest", "size", "shareable")
+    return _seated(chosen, F.when(F.col("few_anchors"), anchor).otherwise(F.col("stray")))
+
+
+def _seated(rows: DataFrame, visits: Column) -> DataFrame:
+    seated = rows.withColumns({"visits": visits, "hosts": F.lit(True)})
+    return seated.drop("few_anchors", "stray", "crowded", "smallest", "size", "shareable")

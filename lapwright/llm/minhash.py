@@ -111,7 +111,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     originals = linkable.join(copies, ["doc_id", "content"], "left_anti")
     members = stage_result(docs.sparkSession, partial(_bucket_members, originals))
     columns = "node long, signature array<long>, shingles array<long>"
-    sets = _candidate_texts(texts, sketches, members).mapInArrow(partial(_full_sets, method), columns)
+    sets = _candidate_texts(texts, members).mapInArrow(partial(_full_sets, method), columns)
     sets = stage(sets.withColumn("size", F.size("shingles").cast("long")).where("size > 0"))
 
     settled = components(_links_to_leaders(members, sets, method))
@@ -158,19 +158,15 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     return salted_join(entries, shared, ["group"], ["node"])
 
 
-def _candidate_texts(texts: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct texts of each ``node`` in a bucket. Only those of ids that repeat are compared for that.
+def _candidate_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The distinct texts of each ``node`` in a bucket.
 
-    The ids are packed into a bitmap, 64 to a row. While that passes Spark's size check, no text is shuffled.
+    The ids are packed into a bitmap, 64 to a row. While that passes Spark's size check, no other text is shuffled.
     """
-    ids = sketches.groupBy(F.col("doc_id").alias("node")).agg((F.count("*") > 1).alias("repeats"))
-    wanted = ids.join(members.select("node").distinct(), "node", "left_semi")
     word, bit = F.shiftright("node", 6), F.expr("shiftleft(1L, int(node & 63))")
-    bitmap = stage_lookup(wanted.groupBy(word.alias("word"), "repeats").agg(F.bit_or(bit).alias("bits")))
+    bitmap = stage_lookup(members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
     is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    texts, repeating = texts.toDF("node", "text"), bitmap.where("repeats")
-    single = texts.join(bitmap.where("NOT repeats"), is_set, "left_semi")
-    return single if repeating.isEmpty() else single.union(texts.join(repeating, is_set, "left_semi").distinct())
+    return texts.toDF("node", "text").join(bitmap, is_set, "left_semi").distinct()
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
