@@ -90,6 +90,23 @@ def answer_requests(requests: pa.Table, shard: pa.Table, width: int) -> pa.Table
     return _offers(requests["place"].to_numpy(), request[good], shard["place"].to_numpy()[wanted[good]], scores[good])
 
 
+def offer_entries(walks: pa.Table, cell: pa.Table, width: int, count: int) -> pa.Table:
+    """Offer each walk the best ``count`` nodes of a cell, as far as they reach its ``bar``."""
+    if not len(walks) or not len(cell):
+        return pa.table({})
+    queries, vectors = (arrays.matrix(rows["embedding"], width).astype(float) for rows in (walks, cell))
+    bars, step, found = walks["bar"].to_numpy(), max(1, _VALUES_AT_ONCE // len(cell)), []
+    for start in range(0, len(walks), step):
+        scores = queries[start : start + step] @ vectors.T
+        good = scores >= bars[start : start + step, None]
+        if (crowded := np.count_nonzero(good, axis=1) > count).any():
+            good[crowded] = scores[crowded] >= np.partition(scores[crowded], -count, axis=1)[:, [-count]]
+        found.append(np.flatnonzero(good) + start * len(cell))
+    walk, node = np.divmod(np.concatenate(found), len(cell))
+    scores = _inner_products(queries, walk, vectors, node)
+    return _offers(walks["place"].to_numpy(), walk, cell["place"].to_numpy()[node], scores)
+
+
 def best_scores(batches: Iterator[pa.RecordBatch], trial: pa.Table, width: int, count: int) -> Iterator[pa.RecordBatch]:
     """The ``count`` largest scores of each trial query in each batch of vectors, by an exact search."""
     queries = arrays.matrix(trial["embedding"], width).astype(float)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwright.llm.graph_descent import PlacedNodes, bar, first_rows, merge_offers
+from lapwright.llm.graph_entries import EntryCells
 from lapwright.llm.graph_steps import OFFERS, answer_requests, ask_shards, best_scores
 from lapwright.operators.joins import salted_join
 from lapwright.sources.scratch import LoopTable, stage, stage_lookup
@@ -20,6 +21,7 @@ TRIAL_QUERIES = 128
 
 _TASK_VALUES = 1 << 22
 _SLOW_FRONTIER = 0.1
+_FIRST_CELLS = 16
 
 
 def walk_graph(
@@ -27,8 +29,9 @@ def walk_graph(
 ) -> DataFrame:
     """Walk from each of some rows of ``nodes`` until no frontier is left. ``explored`` lists the nodes followed.
 
-    Whenever the walks slow down while the trial queries lack that ``recall`` of their ``count`` nearest others, the
-    beam is doubled and all walks go on. A beam as wide as the graph is an exact search, so the recall is always met.
+    Whenever the walks slow down while the trial queries lack that ``recall`` of their ``count`` nearest others, all
+    walks go on from new entry points, in twice as many cells as before. Entering at every cell finds all true
+    neighbours, so the recall is always met. The beam stays as it is, which bounds a walk's list and its frontier.
     """
     queries, needed = starts.count(), min(count + 1, nodes.count)
     none = F.array().cast("array<long>")
@@ -40,13 +43,18 @@ def walk_graph(
     missed = F.avg(F.when(F.col("target").isNotNull(), (needed - hits) / count))
     beam, hops = min(max(beam, needed), nodes.count), queries
     step = partial(_round, nodes=nodes, circles=circles, links=2 * degree + 1, queries=queries)
+    cells, entered, entries = None, 0, None
     while True:
-        walks.advance(partial(step, beam=beam, hops=hops))
+        walks.advance(partial(step, beam=beam, hops=hops, entries=entries))
         hops, lacking = walks.rows.select(F.sum(_hops(beam)), missed).first()
-        if lacking > 1 - recall and hops <= _SLOW_FRONTIER * queries * beam and beam < nodes.count:
-            beam = min(2 * beam, nodes.count)
-            hops = queries * beam
-        elif not hops:
+        stalled = lacking > 1 - recall and hops <= _SLOW_FRONTIER * queries * beam
+        if stalled and (cells is None or entered < len(cells.centres)):
+            cells, ranks = cells or EntryCells.build(nodes), slice(entered, max(2 * entered, _FIRST_CELLS))
+            entries = cells.offers(walks.rows.select("place", "embedding", bar(beam)), ranks, needed)
+            entered = ranks.stop
+        elif hops:
+            entries = None
+        else:
             return walks.rows.drop("target")
 
 
@@ -68,9 +76,16 @@ def _hops(beam: int) -> Column:
 
 
 def _round(
-    walks: DataFrame, nodes: PlacedNodes, circles: DataFrame, links: int, queries: int, beam: int, hops: int
+    walks: DataFrame,
+    nodes: PlacedNodes,
+    circles: DataFrame,
+    links: int,
+    queries: int,
+    beam: int,
+    hops: int,
+    entries: DataFrame | None,
 ) -> DataFrame:
-    """Lists hold twice the beam, so that a wider beam finds its frontier in them."""
+    """Follow all frontiers, and merge the nodes reached and any offered ``entries`` into the lists."""
     count, shard_rows, reach = nodes.count, nodes.shard_rows, beam * links
     most_values = queries * (reach + nodes.width * min(reach, math.ceil(count / shard_rows)))
     block = F.pmod(F.xxhash64("place"), F.lit(math.ceil(most_values / _TASK_VALUES)))
@@ -84,7 +99,8 @@ def _round(
 
     moved = walks.withColumn("explored", F.concat("explored", frontier))
     most_per_shard = hops * links + min(hops, queries) * nodes.width
-    return merge_offers(moved, _answers(requests, nodes, most_per_shard), block, 2 * beam)
+    offers = _answers(requests, nodes, most_per_shard)
+    return merge_offers(moved, offers if entries is None else offers.union(entries), block, beam)
 
 
 def _answers(requests: DataFrame, nodes: PlacedNodes, most_per_shard: int) -> DataFrame:

@@ -51,8 +51,8 @@ class NeighbourGraph:
 
         Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the inner product
         of the original vectors in double precision. Each walk starts at the query's own node. A wider ``beam`` finds
-        more of the true neighbours: it is widened until 128 of the queries reach the ``recall`` against an exact
-        search of all rows. That search only measures, and adds nothing to any result.
+        more of the true neighbours. Walks get further entry points until 128 of the queries reach the ``recall``
+        against an exact search of all rows. That search only measures, and adds nothing to any result.
         """
         queries = stage(self.vectors.usable.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
         best = F.slice(F.arrays_zip("nearest", "scores"), 1, count + 1).alias("best")

@@ -158,6 +158,15 @@ def test_a_walk_hardly_grows_with_the_table(spark):
     assert large < 1.5 * small and large < 64, (small, large)
 
 
+def test_stalled_walks_reach_the_recall_without_outgrowing_their_beam(spark):
+    vectors = unit(np.random.default_rng(8).normal(size=(2000, 64)))
+    graph = NeighbourGraph.build(stage(vector_table(spark, vectors)), degree=4, shard_rows=30, max_steps=1)
+    walks = graph.walks(graph.vectors.usable.where("vec_id % 20 = 0"), 20, 32, 0.93).collect()
+    found = [np.isin(np.argsort(-vectors @ vectors[walk.node])[1:21], walk.nearest).mean() for walk in walks]
+    assert len(walks) == 100 and np.mean(found) >= 0.93
+    assert max(len(walk.nearest) for walk in walks) == 32 and np.mean([len(walk.explored) for walk in walks]) < 160
+
+
 def test_shards_that_every_query_wants_are_split_into_lanes(spark, monkeypatch):
     monkeypatch.setattr(graph_walks, "_TASK_VALUES", 2000)
     vectors = np.random.default_rng(7).uniform(size=(300, 8))
