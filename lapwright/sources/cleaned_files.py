@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapwright.functions.csv_lines import join_fields
 from lapwright.functions.sorting import ascending
 from lapwright.schemas import CSV_HEADERS, MASTER_LAPS
-from lapwright.sources.lap_csv import csv_columns, lap_csv_writer
+from lapwright.sources.lap_csv import create_lap_csv, csv_columns
 from lapwright.sources.literal import name_table
 from lapwright.sources.named_files import write_files
 from lapwright.sources.partitions import FOLDER, folder_name, listed_in_few_tasks
@@ -19,7 +19,7 @@ _LINES_PER_PART = 50_000
 def write_cleaned_files(laps: DataFrame, files: RaceFiles, path: str) -> None:
     """Replace the data sets at a path, all at once, by the cleaned laps of some files, ordered by driver and lap."""
     with published(laps.sparkSession, path) as draft:
-        lap_csv_writer(laps.where(F.size("other_fields") == 0), MASTER_LAPS, by="file_name").save(draft)
+        create_lap_csv(laps.where(F.size("other_fields") == 0), draft, MASTER_LAPS, by="file_name")
         wider = files.manifest.where((F.col("status") == ADMITTED) & (F.size("other_headers") > 0))
         if not wider.isEmpty():
             _write_wider_files(laps, wider, draft)
