@@ -10,6 +10,7 @@ from lapwright.sources.lap_csv import create_lap_csv, csv_columns
 from lapwright.sources.literal import name_table
 from lapwright.sources.named_files import write_files
 from lapwright.sources.partitions import FOLDER, folder_name, listed_in_few_tasks
+from lapwright.sources.paths import qualified
 from lapwright.sources.publishing import published
 from lapwright.sources.race_folder import ADMITTED, SCAN_OPTIONS, RaceFiles, number_lines
 
@@ -45,6 +46,8 @@ def read_cleaned_files(spark: SparkSession, path: str) -> RaceFiles:
     """Read the parts of all data sets at a path, each by its own header."""
     with listed_in_few_tasks(spark):
         scan = spark.read.options(**SCAN_OPTIONS).text(path)
-    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    # Every line is sorted and joined by its file's name, so the folder that all files share is cut off.
+    name = F.substr("_metadata.file_path", F.lit(len(qualified(spark, path)) + 1))
+    lines = scan.select(name, "_metadata.file_block_start", "value")
     numbered = number_lines(lines.toDF("file_name", "split_start", "line"))
     return RaceFiles.from_lines(numbered, name_table(spark, "file_name", []))
