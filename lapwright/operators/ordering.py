@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.sources.task_sizes import shuffle_tasks
 
 SLICE = "_slice"
 TASK_ROWS_SETTING = "spark.lapwright.taskRows"
@@ -34,7 +35,7 @@ def cut_slices(rows: DataFrame, order: Sequence[Column | str], row_count: int) -
 
 def spread_slices(sliced: DataFrame) -> DataFrame:
     """Deal whole slices out to tasks in turn. Hashing them would give some tasks several and others none."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), SLICE)
 
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], **orders: Sequence[Column | str]) -> DataFrame:

@@ -20,6 +20,7 @@ from lapwright.session import apply_defaults, run_together
 from lapwright.sources.named_files import list_folder, read_lines
 from lapwright.sources.paths import qualified, require
 from lapwright.sources.scratch import stage, stage_lookup
+from lapwright.sources.task_sizes import fit_tasks_to
 
 UNREADABLE, EMPTY, MISSING_COLUMNS, ADMITTED = "unreadable", "empty", "missing_columns", "admitted"
 
@@ -61,7 +62,7 @@ class RaceFiles:
     @classmethod
     def from_lines(cls, lines: DataFrame, names: DataFrame) -> "RaceFiles":
         """Judge whole files from their numbered lines. ``names`` adds the files that have none."""
-        lines = stage(lines)
+        lines = fit_tasks_to(stage(lines))
         manifest = stage_lookup(_manifest(lines, names))
         spanning = manifest.where("may_span_lines").select("file_name")
         if not spanning.isEmpty():

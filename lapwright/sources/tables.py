@@ -16,6 +16,7 @@ from lapwright.session import apply_defaults
 from lapwright.sources.lap_csv import CSV_OPTIONS, csv_columns
 from lapwright.sources.paths import require
 from lapwright.sources.publishing import current_folder, published
+from lapwright.sources.task_sizes import fit_tasks_to
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -26,7 +27,7 @@ def source_path(data_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
     apply_defaults(spark)
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(source_path(data_dir, name))
+    return fit_tasks_to(spark.read.schema(SOURCE_TABLES[name]).parquet(source_path(data_dir, name)))
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def read_table(spark: SparkSession, path: str, what: str, required: Sequence[str
     require(spark, folder, what)
     rows = standardise_types(_read_csv_text(spark, folder)) if _is_csv(path) else spark.read.parquet(folder)
     _require_columns(rows, required, f"{what} at {path}")
-    return rows
+    return rows if _is_csv(path) else fit_tasks_to(rows)
 
 
 def read_circuits(spark: SparkSession, path: str) -> DataFrame:
