@@ -16,7 +16,7 @@ from lapwright.plans.features import build_features
 from lapwright.queries.inputs import featured_laps, store_enriched, valid_master_laps, valid_sequences
 from lapwright.schemas import LAP_KEY, LAP_TIME
 from lapwright.sources.reports import write_csv_report
-from lapwright.sources.scratch import scratch_path
+from lapwright.sources.scratch import scratch_path, stage
 from lapwright.sources.tables import read_source
 from lapwright.statistics.profiles import null_profile
 
@@ -97,8 +97,9 @@ def circuit_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each valid lap's heat, and write a report of the laps per temperature category."""
     laps = add_temperature_features(valid_master_laps(spark, data_dir))
-    write_csv_report(temperature_category_counts(laps), scratch_path(spark, "temperature-categories"))
-    return laps.select(*LAP_KEY, "air_temp", "track_temp", *schemas.TEMPERATURE_FEATURES.names)
+    heat = stage(laps.select(*LAP_KEY, "air_temp", "track_temp", *schemas.TEMPERATURE_FEATURES.names))
+    write_csv_report(temperature_category_counts(heat), scratch_path(spark, "temperature-categories"))
+    return heat
 
 
 def temperature_category_laps(spark: SparkSession, data_dir: str) -> DataFrame:

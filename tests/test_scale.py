@@ -50,6 +50,12 @@ def test_all_jobs_of_a_feature_build_together_shuffle_the_laps_once(
         assert sum(count > laps / 2 for count in rows.values()) == 1, rows
 
 
+def test_the_heat_of_laps_and_its_report_share_one_removal_of_repeats(spark, odd_dir, tmp_path):
+    with shuffled_rows(spark, tmp_path) as rows:
+        laps = len(features.temperature_features(spark, odd_dir).collect())
+    assert laps <= sum(rows.values()) < 1.2 * laps
+
+
 def test_too_many_drivers_to_broadcast_leave_the_other_codes_broadcast(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
     laps = stage(spark.range(30_000).selectExpr("md5(string(id)) AS driver", "'a' AS team", "'b' AS compound"))
