@@ -1,5 +1,6 @@
 """Cleaning race files into the master table as they arrive in a folder."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from lapwright.schemas import INTEGER, MASTER_LAPS, TEXT, schema
 from lapwright.session import default_setting, run_together
 from lapwright.sources import race_folder
 from lapwright.sources.literal import name_table
+from lapwright.sources.partitions import listed_in_few_tasks
 from lapwright.sources.race_folder import ADMITTED, RaceFiles
 from lapwright.sources.scratch import stage, stage_lookup
 from lapwright.streaming.batch_table import BatchTable
@@ -17,6 +19,7 @@ from lapwright.streaming.passed_over import passed_over_arrivals
 from lapwright.streaming.sources import ANY_FILE_AGE
 
 FILES_PER_BATCH = 1000
+BACKLOG_BYTES_PER_BATCH = 512 * 2**20
 _FILE = schema(file_name=TEXT)
 
 
@@ -45,10 +48,20 @@ class LiveMaster(UpdatedTable):
         lines = race_folder.scanned_lines(scan, self.inbox)
         return lines.unionByName(passed_over_arrivals(self.spark, self.inbox), allowMissingColumns=True)
 
+    def backlog(self, batches: int) -> DataFrame:
+        """The ``arrivals``, with the files that are waiting spread over some batches, or more if their bytes need it.
+
+        A batch costs a dozen jobs however small its files are, so a fixed number of them would make a backlog slow.
+        """
+        waiting = race_folder.list_race_files(self.spark, self.inbox)
+        files, size = waiting.selectExpr("count(*)", "coalesce(sum(file_size), 0)").first()
+        return self.arrivals(max(math.ceil(files / max(batches, size / BACKLOG_BYTES_PER_BATCH)), 1))
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         # With a Python source in the stream, Spark would otherwise put everything that has arrived into one batch.
         with default_setting(stream.sparkSession, "spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true"):
-            return super().catch_up(stream)
+            with listed_in_few_tasks(stream.sparkSession):
+                return super().catch_up(stream)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         files = self._files_of(batch, batch_id)

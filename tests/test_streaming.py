@@ -6,7 +6,7 @@ import pytest
 
 from lapwright.cli import main
 from lapwright.schemas import INTEGER, RAW_LAPS, SESSION_LAPS, TEXT, WEATHER_SAMPLES, schema
-from lapwright.streaming import batch_table, sources
+from lapwright.streaming import batch_table, race_files, sources
 from lapwright.streaming.batch_table import BatchTable, Touched, superseded_folders
 from lapwright.streaming.features import LivePaceFeatures, LiveStints
 from lapwright.streaming.feed import LiveCleaningCounts, LiveCleanLaps
@@ -196,3 +196,13 @@ def test_folded_batches_keep_the_latest_rows_and_the_removals(spark, tmp_path, m
     assert_rows(stored.read(), [("a", 3), ("b", 4), ("d", 5)])
     assert {path.split("/")[-2][-1] for path in stored.read().inputFiles()} == {"3", "5"}
     assert [path[-1] for path in superseded_folders(spark, stored.path)] == ["0", "1", "2"]
+
+
+def test_the_batches_of_a_backlog_are_bounded_by_bytes_instead_of_files(spark, tmp_path, monkeypatch):
+    for number in range(3000):
+        (tmp_path / f"{number}.csv").write_text("RaceID\nA\n")
+    monkeypatch.setattr(LiveMaster, "arrivals", lambda _, files_per_batch: files_per_batch)
+    live = LiveMaster(spark, str(tmp_path / "live"), inbox=str(tmp_path))
+    assert live.backlog(2) == 1500
+    monkeypatch.setattr(race_files, "BACKLOG_BYTES_PER_BATCH", 900)
+    assert live.backlog(2) == 100
