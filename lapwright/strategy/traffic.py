@@ -1,16 +1,18 @@
 """What a pit stop does to a car's place in the field: where it would rejoin, and who won each duel at the pits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwright.features.gaps import CROSSING, FIELD
 from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_marks_passed, with_ranks
+from lapwright.operators.sequences import Sequences
 from lapwright.operators.weather import CLOCK
 from lapwright.sources.scratch import stage, stage_lookup
 
 # A loss this close to half a millisecond counts as a half, which rounds up.
 _HALF_MS = 0.5 + 1e-4
+_GIVEN = (*CROSSING, "running_order", "pit_loss_ms")
 _DUEL = ("session_id", "driver", "first_pit_lap", "rival", "second_pit_lap", "tactic", "gap_before_ms")
 
 
@@ -32,22 +34,13 @@ def rejoin_positions(field: DataFrame, session_losses: DataFrame) -> DataFrame:
     A rival that passes at the very moment is ahead. The rejoin times are sorted in among the crossings and counted
     past, so no car is compared with the whole field. All new columns are null in a session without a loss.
     """
-    laps = stage(salted_join(field, stage_lookup(session_losses), ["session_id"], ["driver", "lap_number"], "left"))
-    rejoins = laps.dropna(subset="pit_loss_ms").withColumn("time", _wide_clock() + F.col("pit_loss_ms"))
-    # The car's own crossing is among those passed, which makes their number its position.
-    placed = with_marks_passed(rejoins, field.withColumn("time", _wide_clock()), FIELD, "time", ["driver"])
-    own_is_last = (F.col("passed") == F.col("running_order")).cast("long")
-    found = stage(placed.withColumns({"ahead": F.col("passed") - own_is_last, "behind": F.col("passed") + 1}))
-
-    cars, described = field.select(*FIELD, "running_order", "driver", CLOCK), []
-    for side in ("ahead", "behind"):
-        rivals = cars.toDF(*FIELD, side, f"driver_{side}", f"{side}_ms")
-        found = salted_join(found, rivals, [*FIELD, side], ["driver"], "left")
-        gap = F.abs(F.col("time") - F.col(f"{side}_ms")).try_cast("long")
-        described += [f"driver_{side}", gap.alias(f"rejoin_gap_{side}_ms")]
-    given = [*CROSSING, "running_order", "pit_loss_ms"]
-    known = found.select(*given, F.col("passed").alias("rejoin_position"), *described)
-    return known.unionByName(laps.where("pit_loss_ms IS NULL").select(*given), allowMissingColumns=True)
+    losses = stage_lookup(session_losses)
+    oversized = Sequences.measure(field, FIELD).oversized
+    if oversized is None:
+        return _rejoins_within_tasks(field, losses)
+    keyed = field.withColumn("_key", F.struct(*FIELD))
+    small, large = (keyed.join(oversized, "_key", how).drop("_key") for how in ("anti", "semi"))
+    return _rejoins_within_tasks(small, losses).unionByName(_rejoins_across_tasks(large, losses))
 
 
 def pit_duels(field: DataFrame) -> DataFrame:
@@ -85,6 +78,55 @@ def pit_duels(field: DataFrame) -> DataFrame:
     return duels.select(*_DUEL, gap.alias("gap_after_ms"), (gap < 0).alias("succeeded"))
 
 
+def _with_losses(field: DataFrame, losses: DataFrame) -> DataFrame:
+    return salted_join(field, losses, ["session_id"], ["driver", "lap_number"], "left")
+
+
+def _rejoins_within_tasks(field: DataFrame, losses: DataFrame) -> DataFrame:
+    """Fields that fit a task need one shuffle: each crossing carries its neighbours to the rejoins that follow it."""
+    lap, car = Window.partitionBy(*FIELD), F.struct("driver", CLOCK)
+    in_order = lap.orderBy("running_order")
+    neighbours = F.lag(car).over(in_order).alias("before"), F.lead(car).over(in_order).alias("after")
+    events = (
+        _with_losses(field, losses)
+        .withColumn("cars", F.struct("running_order", car.alias("own"), *neighbours))
+        .withColumn("rejoins", F.explode(F.lit([False, True])))
+        .withColumn("time", _wide_clock() + F.when(F.col("rejoins"), F.col("pit_loss_ms")).otherwise(0))
+        .withColumn("cars", F.when(~F.col("rejoins"), F.col("cars")))
+    )
+    # A rejoin without a time sorts before all crossings, and so finds none.
+    so_far = lap.orderBy("time", "rejoins", "running_order").rowsBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn("last", F.last("cars", ignorenulls=True).over(so_far)).where("rejoins")
+    ahead = F.expr("IF(last.running_order = running_order, last.before, last.own)")
+    for side, rival in (("ahead", ahead), ("behind", F.col("last.after"))):
+        found = found.withColumns({f"driver_{side}": rival["driver"], f"{side}_ms": rival[CLOCK]})
+    return _described(found.withColumn("passed", F.col("last.running_order")))
+
+
+def _rejoins_across_tasks(field: DataFrame, losses: DataFrame) -> DataFrame:
+    """Larger fields are counted through in slices, and the cars ahead and behind are joined by their places."""
+    laps = stage(_with_losses(field, losses))
+    rejoins = laps.dropna(subset="pit_loss_ms").withColumn("time", _wide_clock() + F.col("pit_loss_ms"))
+    # The car's own crossing is among those passed, which makes their number its position.
+    placed = with_marks_passed(rejoins, field.withColumn("time", _wide_clock()), FIELD, "time", ["driver"])
+    own_is_last = (F.col("passed") == F.col("running_order")).cast("long")
+    found = stage(placed.withColumns({"ahead": F.col("passed") - own_is_last, "behind": F.col("passed") + 1}))
+
+    cars = field.select(*FIELD, "running_order", "driver", CLOCK)
+    for side in ("ahead", "behind"):
+        rivals = cars.toDF(*FIELD, side, f"driver_{side}", f"{side}_ms")
+        found = salted_join(found, rivals, [*FIELD, side], ["driver"], "left")
+    return _described(found).unionByName(laps.where("pit_loss_ms IS NULL").select(*_GIVEN), allowMissingColumns=True)
+
+
+def _described(found: DataFrame) -> DataFrame:
+    rivals = []
+    for side in ("ahead", "behind"):
+        gap = F.abs(F.col("time") - F.col(f"{side}_ms")).try_cast("long")
+        rivals += [f"driver_{side}", gap.alias(f"rejoin_gap_{side}_ms")]
+    return found.select(*_GIVEN, F.col("passed").alias("rejoin_position"), *rivals)
+
+
 def _numbered_stops(field: DataFrame) -> DataFrame:
     """Each stop with the number of its driver's ``earlier_stops``, and the lap of their ``next_stop``."""
     driver = ["session_id", "driver"]

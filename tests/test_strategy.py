@@ -6,12 +6,13 @@ from lapwright.cli import main
 from lapwright.features.gaps import line_crossings
 from lapwright.features.race import race_lengths
 from lapwright.operators.cleaning import clean_laps
+from lapwright.operators.ordering import TASK_ROWS_SETTING
 from lapwright.queries import sql
 from lapwright.queries.inputs import store_master
 from lapwright.strategy.backtest import backtest, completed_races
 from lapwright.strategy.costs import dry_laps
 from lapwright.strategy.traffic import pit_duels, rejoin_positions, running_orders, session_pit_losses
-from tests.support import assert_matches_sql, assert_rows, lap, table
+from tests.support import assert_matches_sql, assert_rows, lap, rows_of, shuffled_rows, table
 
 MESSAGES = "session_id long, driver string, lap_number double, session_time_ms long, pit_in_ms long"
 CANDIDATES = "race_id string, driver string, pit_lap long, next_compound string, race_time double"
@@ -94,3 +95,14 @@ def test_the_traffic_job_stores_rejoins_and_duels(spark, odd_dir, duck, tmp_path
         stored = spark.read.parquet(str(tmp_path / name))
         assert_matches_sql(stored, duck.sql(sql.statement(statement)))
         assert not stored.dropna().isEmpty()
+
+
+def test_fields_that_fit_a_task_are_shuffled_once_and_rejoin_as_larger_ones_do(spark, settings, tmp_path):
+    sizes = {1: 60, 2: 8, 3: 30, 4: 2}
+    cars = [(session, f"D{n}", 1.0, n * n % 47, None) for session, size in sizes.items() for n in range(size)]
+    orders, losses = field(spark, cars), table(spark, [(1, 9), (2, 0)], "session_id long, pit_loss_ms long")
+    with shuffled_rows(spark, tmp_path) as rows:
+        found = rows_of(rejoin_positions(orders, losses))
+    assert len(found) == 100 and sum(rows.values()) < 120
+    settings({TASK_ROWS_SETTING: 20})
+    assert_rows(rejoin_positions(orders, losses), found)
