@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwright.llm.graph_steps import OFFERS, compare_circles, keep_best
+from lapwright.llm import graph_parcels
+from lapwright.llm.graph_steps import compare_circles, keep_best
 from lapwright.sources.scratch import LoopTable, stage
 
 
@@ -66,18 +68,40 @@ def first_rows(rows: DataFrame, key: str, order: Sequence[Column | str], count:
 
 
 def _step(graph: DataFrame, nodes: PlacedNodes, scale: float, degree: int) -> DataFrame:
-    """A vector goes to a shard once, however many of its circles hold it, so a hub is no hot key."""
-    width = nodes.width
-    circles = graph.select(nodes.shard.alias("shard"), "circle")
-    wanted = graph.select(nodes.shard.alias("shard"), F.explode("circle").alias("place")).distinct()
-    members = wanted.join(nodes.rows.drop("node").join(graph.select("place", bar(degree)), "place"), "place")
-    met = circles.groupBy("shard").cogroup(members.groupBy("shard"))
-    offers = met.applyInArrow(lambda own, seated: compare_circles(own, seated, width, scale, degree), OFFERS)
-
-    lists = graph.select("place", "nearest", "scores", F.col("nearest").alias("before"))
+    """Compare the members of every circle, and merge what that offers them into their lists."""
+    width, shard_rows, shard = nodes.width, nodes.shard_rows, nodes.shard.alias("shard")
+
+    def compare(circles: pa.Table, parcels: pa.Table) -> pa.Table:
+        offers = compare_circles(circles, graph_parcels.unpack_members(parcels, width), degree)
+        return graph_parcels.pack_offers(offers, shard_rows)
+
+    def merge(own: pa.Table, parcels: pa.Table) -> pa.Table:
+        return keep_best(own.drop_columns("shard"), graph_parcels.unpack_offers(parcels), degree)
+
+    members = _members(graph, nodes, scale, degree).groupBy("shard")
+    circles = graph.select(shard, "circle").groupBy("shard")
+    offers = circles.cogroup(members).applyInArrow(compare, graph_parcels.PARCELS)
+    lists = graph.select(shard, "place", "nearest", "scores", F.col("nearest").alias("before"))
+    merged = lists.groupBy("shard").cogroup(offers.groupBy("shard")).applyInArrow(merge, lists.drop("shard").schema)
     changed = F.size(F.array_except("nearest", "before"))
-    merged = merge_offers(lists, offers, nodes.shard, degree).withColumn("changed", changed).drop("before")
-    return _with_circles(stage(merged), degree)
+    return _with_circles(stage(merged.withColumn("changed", changed).drop("before")), degree)
+
+
+def _members(graph: DataFrame, nodes: PlacedNodes, scale: float, degree: int) -> DataFrame:
+    """Parcels with the members of each shard's circles.
+
+    A vector goes to a shard once, however many of its circles hold it, so a hub is no hot key. A shard gets at most
+    one vector for each seat of its circles, whatever the size of the table.
+    """
+    width, shard_rows, shard = nodes.width, nodes.shard_rows, nodes.shard.alias("shard")
+
+    def order(circles: pa.Table, vectors: pa.Table) -> pa.Table:
+        return graph_parcels.stock_and_orders(circles, vectors, width, scale, shard_rows)
+
+    circles = graph.select(shard, "place", "circle", bar(degree)).groupBy("shard")
+    own = circles.cogroup(nodes.rows.select(shard, "place", "embedding").groupBy("shard"))
+    orders = own.applyInArrow(order, graph_parcels.ORDERS).repartition("home").sortWithinPartitions("home", "shard")
+    return orders.mapInArrow(partial(graph_parcels.fill_orders, width), graph_parcels.PARCELS)
 
 
 def _with_circles(lists: DataFrame, degree: int) -> DataFrame:

@@ -19,21 +19,19 @@ _VALUES_AT_ONCE = 1 << 18
 _FIRST_OFFERS = 2
 
 
-def compare_circles(circles: pa.Table, members: pa.Table, width: int, scale: float, degree: int) -> pa.Table:
+def compare_circles(circles: pa.Table, members: np.ndarray, degree: int) -> pa.Table:
     """Offer each member of a circle those of the others that beat its ``bar``, at most ``degree`` from all circles.
 
-    A member without a bar takes its best two from each circle. Vectors are divided by ``scale`` to fit float32.
+    A member without a bar takes its best two from each circle. The ``members`` ascend by ``place``.
     """
-    members = members.sort_by("place")
-    places, nobody = members["place"].to_numpy(), len(members)
-    vectors = np.zeros((nobody + 1, width), np.float32)
-    np.divide(arrays.matrix(members["embedding"], width), scale, out=vectors[:-1], casting="same_kind")
-    bars = np.append(members["bar"].to_numpy(), np.inf).astype(np.float32)
+    places, nobody = members["place"].copy(), len(members)
+    vectors = np.pad(members["vector"], ((0, 1), (0, 0)))
+    bars = np.append(members["bar"], np.float32(np.inf))
     seated, bounds = arrays.flat_values(circles["circle"])
     seats = np.full((len(circles), 2 * degree + 1), nobody)
     seats[np.arange(seats.shape[1]) < np.diff(bounds)[:, None]] = np.searchsorted(places, seated)
 
-    step = max(1, _VALUES_AT_ONCE // (seats.shape[1] * max(width, seats.shape[1])))
+    step = max(1, _VALUES_AT_ONCE // (seats.shape[1] * max(vectors.shape[1], seats.shape[1])))
     found = [_pairs_above_bars(vectors, seats[start : start + step], bars) for start in range(0, len(seats), step)]
     owner, other, scores = map(np.concatenate, zip(*found))
     best = _best_of_each(owner, other, scores, degree)

@@ -3,13 +3,14 @@ from functools import partial
 import numpy as np
 import pytest
 
-from lapwright.llm import embedding_dedup, graph_walks, queries
+from lapwright.llm import embedding_dedup, graph_descent, graph_walks, queries
 from lapwright.llm.embedding_dedup import embedding_duplicates, list_layout
 from lapwright.llm.neighbour_graph import NeighbourGraph
 from lapwright.llm.quantizer import Quantizer
 from lapwright.session import run_together
 from lapwright.sources.scratch import stage
 from tests.llm.support import smallest_reachable, table
+from tests.support import shuffled_rows
 
 COLUMNS = "vec_id long, embedding array<double>"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
@@ -158,6 +159,18 @@ def test_a_walk_hardly_grows_with_the_table(spark):
     assert large < 1.5 * small and large < 64, (small, large)
 
 
+def test_a_step_of_the_descent_shuffles_no_row_for_each_node_and_shard(spark, tmp_path, monkeypatch):
+    rows = stage(vector_table(spark, on_a_subspace(2000)).toDF("place", "embedding"))
+    nodes, degree = graph_descent.PlacedNodes(rows, 2000, 32, 200), 10
+    nearest = f"transform(sequence(1, {degree}), step -> (place + 173 * step) % 2000) AS nearest"
+    lists = rows.selectExpr("place", nearest, f"array_repeat(double('-inf'), {degree}) AS scores")
+    graph = stage(graph_descent._with_circles(lists, degree))
+    monkeypatch.setattr(graph_descent, "_with_circles", lambda merged, _: merged)
+    with shuffled_rows(spark, tmp_path) as shuffled:
+        merged = graph_descent._step(graph, nodes, 1.0, degree)
+    assert max(shuffled.values()) == 2000 == merged.where("changed > 0").count()
+
+
 def test_stalled_walks_reach_the_recall_without_outgrowing_their_beam(spark):
     vectors = unit(np.random.default_rng(8).normal(size=(2000, 64)))
     graph = NeighbourGraph.build(stage(vector_table(spark, vectors)), degree=4, shard_rows=30, max_steps=1)
