@@ -4,6 +4,7 @@ Nearly all sequences are one driver's race and fit a plain window. One that is t
 into slices, and each slice borrows the last rows before it, so the results are exactly the same.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from lapwright.functions.sorting import ascending
 from lapwright.operators.ordering import SLICE, cut_slices, spread_slices, task_rows
 from lapwright.sources.scratch import stage_lookup
+from lapwright.sources.task_sizes import shuffle_tasks
+
+# A task holds its rows once for each sort and hash table on their way, which comes to about 1.5 kB for a featured lap.
+GATHERED_ROWS = 160_000
 
 
 @dataclass(frozen=True)
@@ -40,15 +45,17 @@ class Sequences:
     keys: tuple[str, ...]
     oversized: DataFrame | None = None
     oversized_rows: int = 0
+    other_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Sequences":
         """Count the rows per sequence, reading only the keys. The result holds for any subset of the rows."""
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows))
-        oversized_rows = oversized.agg(F.sum("count")).first()[0]
+        counts, too_long = rows.groupBy(*keys).count(), F.col("count") > task_rows(rows)
+        total, oversized_rows = counts.agg(F.sum("count"), F.sum(F.when(too_long, F.col("count")))).first()
         if not oversized_rows:
-            return cls(tuple(keys))
-        return cls(tuple(keys), stage_lookup(oversized.select(F.struct(*keys).alias("_key"))), oversized_rows)
+            return cls(tuple(keys), other_rows=total or 0)
+        oversized = stage_lookup(counts.where(too_long).select(F.struct(*keys).alias("_key")))
+        return cls(tuple(keys), oversized, oversized_rows, total - oversized_rows)
 
     def gather(self, rows: DataFrame, in_key_order: bool = False) -> DataFrame:
         """Bring each sequence together, if all of them fit a task.
@@ -59,8 +66,8 @@ class Sequences:
         if self.oversized is not None:
             return rows
         if in_key_order:
-            return rows.repartitionByRange(*ascending(*self.keys))
-        return rows.repartition(*self.keys)
+            return rows.repartitionByRange(*self._tasks(rows), *ascending(*self.keys))
+        return rows.repartition(*self._tasks(rows), *self.keys)
 
     def look_back(self, rows: DataFrame, order: Sequence[str], *looks: LookBack) -> DataFrame:
         """Add the columns of each look. A row with a null key belongs to no sequence and gets nulls."""
@@ -74,9 +81,15 @@ class Sequences:
             borrowed = _rows_to_borrow(sliced, [*self.keys, *look.within], order, look.depth)
             padded = padded.unionByName(borrowed.withColumn("_for_look", F.lit(number)), allowMissingColumns=True)
         of_long = self._windows(spread_slices(padded), order, looks, sliced=True)
-        of_short = self._windows(short.repartition(*self.keys), order, looks)
+        of_short = self._windows(short.repartition(*self._tasks(short), *self.keys), order, looks)
         return of_short.unionByName(of_long.where("_for_look IS NULL").drop(SLICE, "_for_look"))
 
+    def _tasks(self, rows: DataFrame) -> list[int]:
+        """The number of tasks for a large table. Left to Spark, they would be merged by their compressed bytes."""
+        spark, needed = rows.sparkSession, math.ceil(self.other_rows / GATHERED_ROWS)
+        at_once = min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+        return [at_once * math.ceil(needed / at_once)] if needed > at_once else []
+
     def _windows(
         self, rows: DataFrame, order: Sequence[str], looks: Sequence[LookBack], sliced: bool = False
     ) -> DataFrame:
