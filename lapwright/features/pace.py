@@ -19,6 +19,15 @@ def sequence_order(laps: DataFrame) -> list[str]:
     return [name for name in _SEQUENCE_ORDER if name in present]
 
 
+def by_sequence(laps: DataFrame) -> DataFrame:
+    """The same laps with each driver's race in one task, unless one is too long for that.
+
+    Removing repeats then needs no shuffle of its own, which would scatter the laps. Kept together, they compress
+    better in every later shuffle and file, and aggregates by driver or stint shrink before they are shuffled.
+    """
+    return Sequences.measure(laps, SEQUENCE_KEYS).gather(laps)
+
+
 def _history(window: WindowSpec) -> dict[str, Column]:
     return {
         "prev_lap_time": F.lag(LAP_TIME, 1).over(window),

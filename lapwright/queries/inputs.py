@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwright.features.pace import SEQUENCE_KEYS
+from lapwright.features.pace import SEQUENCE_KEYS, by_sequence
 from lapwright.features.table import add_features
 from lapwright.operators.circuits import with_circuit_attributes
 from lapwright.operators.cleaning import clean_laps, clean_valid_laps, flag_laps, realistic_laps, without_nan
@@ -38,7 +38,8 @@ def valid_sequences(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequ
 
 def enriched_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned laps with their circuit's attributes."""
-    return with_circuit_attributes(master_laps(spark, data_dir), read_source(spark, data_dir, "circuits"))
+    master = clean_laps(by_sequence(raw_laps(spark, data_dir)))
+    return with_circuit_attributes(master, read_source(spark, data_dir, "circuits"))
 
 
 def featured_laps(spark: SparkSession, data_dir: str, valid_only: bool) -> DataFrame:
