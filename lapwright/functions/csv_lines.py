@@ -25,6 +25,13 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    """The number of ``split_fields``, which takes no unquoting and, without quotes, no splitting."""
+    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), quoted).otherwise(commas + 1)
+
+
 def join_fields(fields: Column) -> Column:
     """The record that holds some fields, quoted where they need it. Null is an empty field."""
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwright.functions.csv_lines import ends_inside_quotes, split_fields
+from lapwright.functions.csv_lines import count_fields, ends_inside_quotes, split_fields
 from lapwright.functions.fields import NULL_MARKERS, is_one_of, parse_boolean, parse_field, parse_text
 from lapwright.operators.joins import salted_join
 from lapwright.operators.ordering import with_running_total
@@ -192,7 +192,7 @@ def _manifest(lines: DataFrame, names: DataFrame) -> DataFrame:
             F.min("position").alias("header_position"),
             F.min_by(record, "position").alias("first_record"),
             (F.count(record) - 1).alias("data_rows"),
-            F.max(F.array_size(split_fields(record))).alias("most_fields"),
+            F.max(count_fields(record)).alias("most_fields"),
             F.min(F.when(ends_inside_quotes(record), F.col("position"))).alias("first_open_quote"),
             F.max(F.when(record.contains('"'), F.col("position"))).alias("last_quote"),
             F.bool_and(F.is_valid_utf8(record)).alias("is_utf8"),
