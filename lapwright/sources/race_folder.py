@@ -6,7 +6,7 @@ columns lie. Joining the lines to it binds their fields by name.
 """
 
 from codecs import BOM_UTF8
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ class RaceFiles:
 
     manifest: DataFrame
     lines: DataFrame
+    typed: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RaceFiles":
@@ -73,6 +74,12 @@ class RaceFiles:
             manifest = stage_lookup(settled.unionByName(_manifest(rejoined, spanning)))
         return cls(manifest, lines)
 
+    def parsed(self) -> "RaceFiles":
+        """The same files with their records ``typed`` once and staged, for a job that reads them several times."""
+        if self.typed is not None:
+            return self
+        return replace(self, typed=stage(self._records(ADMITTED, MISSING_COLUMNS)))
+
     def admission(self) -> DataFrame:
         """Each file's ``status``, its number of data rows, and the standard headers that it lacks."""
         missing = F.array_join("missing_headers", ",").alias("missing_headers")
@@ -123,8 +130,11 @@ class RaceFiles:
 
     def _records(self, *statuses: str) -> DataFrame:
         """The data records of the files with some status: standard columns typed, and the others as text."""
-        layouts = self.manifest.where(F.col("status").isin(*statuses)).select(
-            "file_name", "header_position", "places", "other_places", "other_headers"
+        wanted = F.col("status").isin(*statuses)
+        if self.typed is not None:
+            return self.typed.where(wanted)
+        layouts = self.manifest.where(wanted).select(
+            "file_name", "status", "header_position", "places", "other_places", "other_headers"
         )
         fields = (
             salted_join(_records_of(self.lines), layouts, ["file_name"], ["position"])
@@ -134,6 +144,7 @@ class RaceFiles:
         marker = is_one_of("get(fields, place)", NULL_MARKERS)
         text = fields.selectExpr(
             "file_name",
+            "status",
             *(f"get(fields, places.{name}) AS {name}" for name in MASTER_LAPS.names),
             f"transform(other_places, place -> IF({marker}, NULL, get(fields, place))) AS other_fields",
             "other_headers",
