@@ -5,7 +5,7 @@ import pytest
 from lapwright.schemas import RAW_LAPS
 from lapwright.sources import partitions
 from lapwright.sources.lap_csv import read_lap_csv, write_lap_csv
-from tests.support import assert_rows, lap, rows_of, table
+from tests.support import assert_rows, lap, physical_plan, rows_of, table
 
 # Made up for the test, to need every kind of quoting.
 TEAMS = [None, " spaced ", 'say "go"', "a,b", "two\nlines", "cr\r\nlf", "#1", "back\\slash", "Équipe 疾"]
@@ -36,6 +36,12 @@ def test_writing_the_same_parquet_parts_again_doubles_nothing(spark, laps, tmp_p
     assert_rows(partitions.load_folders(spark, spark.read.format("parquet"), str(tmp_path), RAW_LAPS), rows_of(laps))
 
 
+def test_folders_are_named_only_after_the_shuffle(spark):
+    laps = spark.range(9).selectExpr("string(id % 3) AS race_id", "'A' AS driver", "id AS lap_number")
+    after, before = physical_plan(partitions.arrange_in_folders(laps, "race_id")).split("Exchange")
+    assert "sha2" in after and "sha2" not in before
+
+
 def test_an_export_without_laps_reads_back_empty(spark, tmp_path):
     write_lap_csv(table(spark, []), str(tmp_path), RAW_LAPS, by="race_id")
     assert read_lap_csv(spark, str(tmp_path), RAW_LAPS).isEmpty()
