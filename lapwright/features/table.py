@@ -20,6 +20,8 @@ from lapwright.schemas import FEATURES
 from lapwright.session import run_together
 from lapwright.sources.scratch import is_broadcast, stage_lookup
 
+_FEW_COMPOUNDS = 32
+
 
 def add_features(
     enriched: DataFrame, valid_only: bool = True, learn_from: Column | None = None, drop_repeats: bool = False
@@ -34,6 +36,9 @@ def add_features(
     driver, which serve both windows and a later sort by race, driver and lap. With ``drop_repeats`` that shuffle
     goes by hash and also removes repeated rows, which the lookups, being maxima, needn't wait for. Race lengths
     too many to broadcast travel through the same shuffle, as one more row per driver.
+
+    A join copies every wide row, and one before a shuffle into ranges runs once more to sample them. So broadcast
+    lengths are joined after such a shuffle, and the lives of a few compounds are looked up in place.
     """
     kept = [name for name in enriched.columns if name not in FEATURES.names]
     counted = F.col("valid_lap").eqNullSafe(True) if valid_only and "valid_lap" in kept else F.lit(True)
@@ -46,17 +51,23 @@ def add_features(
         lambda: stage_lookup(compound_lives(learning).drop("stints")),
         lambda: Sequences.measure(laps, SEQUENCE_KEYS),
     )
-    rows = laps.join(lives, "compound", "left")
+    few_lives, late_lengths = lives.count() <= _FEW_COMPOUNDS, is_broadcast(lengths) and not drop_repeats
+    rows = laps if few_lives else laps.join(lives, "compound", "left")
     travelling = sequences.oversized is None and not is_broadcast(lengths)
     if travelling:
         rows = rows.unionByName(lengths_per_driver(laps, lengths), allowMissingColumns=True)
-    else:
+    elif not late_lengths:
         rows = join_race_lengths(rows, lengths)
     rows = sequences.gather(rows, in_key_order=not drop_repeats)
     if drop_repeats:
         rows = rows.distinct()
         # A filter would be pushed below the shuffle, and the mean length could then no longer share it.
         learning = rows.select(F.when(learnt, F.col("length_km")).alias("length_km"))
+    if late_lengths:
+        rows = join_race_lengths(rows, lengths)
+    if few_lives:
+        by_compound = lives.select(F.map_from_entries(F.collect_list(F.struct("compound", "avg_compound_life"))))
+        rows = rows.withColumn("avg_compound_life", F.try_element_at(by_compound.scalar(), F.col("compound")))
     if travelling:
         rows = hand_out_lengths(rows).where("_counted IS NOT NULL")
 
