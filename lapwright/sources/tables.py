@@ -18,6 +18,8 @@ from lapwright.sources.paths import require
 from lapwright.sources.publishing import current_folder, published
 from lapwright.sources.task_sizes import fit_tasks_to
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 def source_path(data_dir: str, name: str) -> str:
     """Where a source table lies in a folder of them."""
@@ -70,7 +72,8 @@ def read_circuits(spark: SparkSession, path: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Replace a table and return it as read back. With ``order``, its part files follow that order.
 
-    The earlier table stays in place until the new one is complete, so a failure loses nothing.
+    The earlier table stays in place until the new one is complete, so a failure loses nothing. Parquet is
+    compressed with Zstandard, unless the session names a codec of its own.
     """
     spark = rows.sparkSession
     if order:
@@ -79,7 +82,7 @@ def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFr
         if _is_csv(path):
             rows.select(*csv_columns(rows.schema)).write.options(**CSV_OPTIONS).csv(draft)
         else:
-            rows.write.parquet(draft)
+            rows.write.parquet(draft, compression=spark.conf.get(_CODEC_SETTING, None) or "zstd")
     folder = current_folder(spark, path)
     if _is_csv(path):
         return standardise_types(_read_csv_text(spark, folder))
