@@ -14,6 +14,7 @@ from lapwright.features.race import (
 )
 from lapwright.features.temperature import add_temperature_features
 from lapwright.features.tires import DEGRADATION, add_tire_life_features, compound_lives
+from lapwright.functions.sorting import ascending
 from lapwright.operators.cleaning import without_nan
 from lapwright.operators.sequences import Sequences
 from lapwright.schemas import FEATURES
@@ -68,14 +69,16 @@ def add_features(
     if few_lives:
         by_compound = lives.select(F.map_from_entries(F.collect_list(F.struct("compound", "avg_compound_life"))))
         rows = rows.withColumn("avg_compound_life", F.try_element_at(by_compound.scalar(), F.col("compound")))
-    if travelling:
-        rows = hand_out_lengths(rows).where("_counted IS NOT NULL")
 
     order = sequence_order(laps)
     if "extra_fields" in kept:
         # Laps that differ in nothing else follow their extra fields, which can be sorted only as lists.
         lists = {"_headers": F.map_keys("extra_fields"), "_values": F.map_values("extra_fields")}
         rows, order = rows.withColumns(lists), [*order, *lists]
+    if travelling:
+        # The order of the pace window also suits handing out the lengths, so one sort serves both.
+        rows = rows.sortWithinPartitions(*SEQUENCE_KEYS, "_counted", *ascending(*order))
+        rows = hand_out_lengths(rows).where("_counted IS NOT NULL")
     looks = [look.also_within("_counted") for look in (PACE, DEGRADATION)]
     featured = (
         sequences.look_back(rows, order, *looks)

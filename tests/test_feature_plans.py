@@ -25,3 +25,11 @@ def test_many_compounds_are_joined_and_give_the_same_features(enriched, monkeypa
     joined = add_features(enriched)
     assert physical_plan(joined).count("Join") == 2
     assert_rows(joined, expected)
+
+
+def test_too_many_races_to_broadcast_cost_no_further_sort(enriched, monkeypatch):
+    broadcast = add_features(enriched)
+    monkeypatch.setattr("lapwright.features.table.is_broadcast", lambda lookup: False)
+    travelling = add_features(enriched)
+    assert physical_plan(travelling).count("Sort [") == physical_plan(broadcast).count("Sort [")
+    assert_rows(travelling, rows_of(broadcast))
