@@ -1,6 +1,7 @@
 """Categories as numbers: label codes for statistics, and indicator slots for the models.
 
-Both are tables, numbered by Spark and applied by joins, so the number of labels is free to grow.
+Both are tables, numbered by Spark and applied by joins, so the number of labels is free to grow. A predictor with
+only a handful of slots is looked up in place, since each join holds a hash table of at least one memory page.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,7 @@ from lapwright.sources.scratch import TRUE_SIZE, is_broadcast, scratch_path, sta
 
 NULL_LABEL = "nan"
 NUMBERS = "_numbers"
+_FEW_SLOTS = 16
 
 
 @dataclass(frozen=True)
@@ -135,13 +137,26 @@ def category_slots(laps: DataFrame, columns: Sequence[str] = CATEGORICAL) -> Dat
 def with_hot_slots(laps: DataFrame, slots: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Add ``slot_count`` and each lap's ascending ``hot_slots``. A null or unseen value sets no slot."""
     slots = stage(slots)
-    return _join_codes(laps, slots, {name: F.col(name).cast("string") for name in columns}).select(
+    counts = dict(slots.groupBy("column_name").count().collect())
+    in_place = _codes_in_place(slots, counts)
+    joined = {name: F.col(name).cast("string") for name in columns if name not in in_place}
+    return (_join_codes(laps, slots, joined) if joined else laps).select(
         *laps.columns,
-        F.lit(slots.count()).cast("long").alias("slot_count"),
-        F.array_compact(F.array(*(f"_{name}" for name in columns))).alias("hot_slots"),
+        F.lit(sum(counts.values())).cast("long").alias("slot_count"),
+        F.array_compact(F.array(*(in_place.get(name, f"_{name}") for name in columns))).alias("hot_slots"),
     )
 
 
+def _codes_in_place(slots: DataFrame, counts: Mapping[str, int]) -> dict[str, Column]:
+    """For each predictor that has few slots, the code of a lap's value, or null if it has none."""
+    entries = {name: [] for name, count in counts.items() if count <= _FEW_SLOTS}
+    few = slots.where(F.col("column_name").isin(list(entries)))
+    # As bytes, a label comes back unchanged even if it isn't valid UTF-8.
+    for name, label, code in few.select("column_name", F.col("label").cast("binary"), "code").collect():
+        entries[name] += [F.lit(label).cast("string"), F.lit(code).cast("long")]
+    return {name: F.try_element_at(F.create_map(*own), F.col(name).cast("string")) for name, own in entries.items()}
+
+
 def _write_slots(slots: DataFrame, folder: str) -> None:
     slots.write.options(**TRUE_SIZE).partitionBy("column_name").parquet(folder)
 
