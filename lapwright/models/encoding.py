@@ -61,21 +61,24 @@ class Encoding:
     def encode(self, laps: DataFrame) -> DataFrame:
         """Add the ``code_names``: each predictor's slot among its own, or their number for a null or unseen value.
 
-        Each part of the table is joined on its own, and broadcast only if it passes Spark's size check. Otherwise
+        Each part with many slots is joined on its own, and broadcast only if it passes Spark's size check. Otherwise
         the laps are staged, since looking for hot labels reads them once more. The numeric inputs pass through the
         joins as one list, ``NUMBERS``, which is cheaper to copy than many columns.
         """
         laps = laps.withColumn(NUMBERS, F.array(*self.numeric_inputs()))
         codes, firsts = {}, accumulate(self.slot_counts.values(), initial=0)
         parts = [(*part, first) for part, first in zip(self.slot_counts.items(), firsts) if part[0] not in self.skipped]
+        in_place = _codes_in_place(_read_slots(self.spark, self.folder), {name: count for name, count, _ in parts})
         for (name, count, first), code in zip(parts, self.code_names()):
-            part = self.spark.read.schema("label string, code long").parquet(f"{self.folder}/column_name={name}")
-            stored = laps if laps.isStreaming or is_broadcast(part) else stage(laps)
-            labelled = stored.withColumn("_label", F.col(name).cast("string"))
-            laps = salted_join(labelled, part.toDF("_label", code), ["_label"], [NUMBERS], "left").drop("_label")
+            if name not in in_place:
+                part = self.spark.read.schema("label string, code long").parquet(f"{self.folder}/column_name={name}")
+                stored = laps if laps.isStreaming or is_broadcast(part) else stage(laps)
+                labelled = stored.withColumn("_label", F.col(name).cast("string"))
+                laps = salted_join(labelled, part.toDF("_label", code), ["_label"], [NUMBERS], "left").drop("_label")
             nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-            codes[code] = F.coalesce(F.col(code) - first, F.lit(count)).alias(code, metadata=nominal)
-        return laps.select(*(codes.get(name, name) for name in laps.columns))
+            slot = in_place.get(name, F.col(code))
+            codes[code] = F.coalesce(slot - first, F.lit(count)).alias(code, metadata=nominal)
+        return laps.select(*(name for name in laps.columns if name not in codes), *codes.values())
 
     def code_names(self) -> list[str]:
         """The columns of codes that ``encode`` adds."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lapwright.models.encoding import category_slots, with_hot_slots
+from lapwright.models.encoding import Encoding, category_slots, with_hot_slots
 from lapwright.sources.scratch import stage
 from tests.support import assert_rows, physical_plan
 
@@ -21,3 +21,10 @@ def test_hot_slots_join_only_the_drivers(laps):
     assert physical_plan(encoded).count("Join") == 1
     seen = [(n, 44, [n, *([40 + n % 3] if n % 3 < 2 else []), 42 + n % 2]) for n in range(40)]
     assert_rows(encoded.select("id", "slot_count", "hot_slots"), [*seen, (40, 44, [42]), (41, 44, [43])])
+
+
+def test_the_inputs_of_a_model_join_only_the_drivers(laps):
+    encoding = Encoding.learn(laps.where("id < 40"), ["id"], PREDICTORS)
+    inputs = encoding.encode(laps).select(encoding.inputs())
+    assert physical_plan(inputs).count("Join") == 1
+    assert_rows(inputs, [([n, min(n, 40), n % 3 if n < 40 else 2, n % 2],) for n in range(42)])
